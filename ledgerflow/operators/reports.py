@@ -91,7 +91,7 @@ def customer_portfolio(customers: DataFrame, accounts: DataFrame) -> DataFrame:
         a, F.col("customer_id") == F.col("_owner"), "left")
     out = joined.groupBy("customer_id", "customer_name").agg(
         F.count("account_id").alias("account_count"),
-        F.listagg("account_type", ", ").alias("account_types"))
+        F.expr("listagg(account_type, ', ') WITHIN GROUP (ORDER BY account_type)").alias("account_types"))
     return sort_report(out, ("account_count", True))
 
 
