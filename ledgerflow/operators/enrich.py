@@ -49,7 +49,8 @@ def account_owners(accounts: DataFrame, customers: DataFrame, ctx: RunContext, h
             .withColumn("_has_account", F.lit(True)))
 
 
-def _join_transactions(staged: DataFrame, owners: DataFrame, how: str, ctx: RunContext) -> DataFrame:
+def _join_transactions(staged: DataFrame, owners: DataFrame, how: str, ctx: RunContext,
+                       keep: tuple[str, ...] = ()) -> DataFrame:
     t = staged.withColumnRenamed("account_id", "_txn_account_id")
     joined = t.join(owners, t["_txn_account_id"] == owners["_acct_key"], how)
     return joined.select(
@@ -62,18 +63,20 @@ def _join_transactions(staged: DataFrame, owners: DataFrame, how: str, ctx: RunC
         is_high_value("amount").alias("is_high_value"),
         risk_flag("risk_category", "credit_score").alias("risk_flag"),
         size_band("amount").alias("transaction_size_band"),
+        *keep,
     )
 
 
 def enrich_transactions(staged_transactions: DataFrame, accounts: DataFrame, customers: DataFrame,
-                        ctx: RunContext) -> DataFrame:
+                        ctx: RunContext, keep: tuple[str, ...] = ()) -> DataFrame:
     """Left-join staged transactions to accounts and owners, keeping orphans.
 
     ``account_id`` and ``customer_id`` come from the matched parents, so an
-    orphan shows NULL for both and is flagged.
+    orphan shows NULL for both and is flagged.  ``keep`` names extra staged
+    columns to carry along.
     """
     owners = account_owners(accounts, customers, ctx, "left")
-    return _join_transactions(staged_transactions, owners, "left", ctx)
+    return _join_transactions(staged_transactions, owners, "left", ctx, keep)
 
 
 def matched_transactions(staged_transactions: DataFrame, accounts: DataFrame, customers: DataFrame,

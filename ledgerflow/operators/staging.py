@@ -21,17 +21,18 @@ CUSTOMER_COLUMNS = ["customer_id", "customer_name", "email", "customer_type", "r
                     "state", "age_group", "credit_score"]
 
 
-def stage_transactions(transactions: DataFrame, ctx: RunContext) -> DataFrame:
+def stage_transactions(transactions: DataFrame, ctx: RunContext, keep: tuple[str, ...] = ()) -> DataFrame:
     """Non-failed transactions with their age in days and the load time.
 
     A NULL status is dropped with the failed rows; the comparison is exact, so
-    variants such as ``FAILED`` stay.
+    variants such as ``FAILED`` stay.  ``keep`` names raw columns to carry
+    along (for example ``ingested_at`` for load replays).
     """
     return (transactions
             .where(F.col("status") != "failed")
             .select(*TRANSACTION_COLUMNS,
                     days_between(F.lit(ctx.as_of), "transaction_date").alias("transaction_age_days"),
-                    F.lit(ctx.now).alias("loaded_at")))
+                    F.lit(ctx.now).alias("loaded_at"), *keep))
 
 
 def stage_accounts(accounts: DataFrame, ctx: RunContext) -> DataFrame:

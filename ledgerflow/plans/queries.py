@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.context import RunContext
 from ledgerflow.operators import enrich, marts, quality, reports, staging
-from ledgerflow.plans import checks
+from ledgerflow.plans import checks, refresh
 from ledgerflow.plans import warehouse as wh
 from ledgerflow.sources.tables import RawTables, publish_view
 
@@ -380,3 +380,27 @@ def store_check_failures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep the failing rows of each row-returning check."""
     run = _run(spark, source_dir)
     return checks.store_failures(spark, run.tables(), run.ctx, wh.default_warehouse(spark))
+
+
+# incremental upkeep ---------------------------------------------------------------------
+
+def refresh_fact_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact after replaying every daily load with a one-day look-back."""
+    return refresh.refresh_from_history(spark, source_dir, wh.default_warehouse(spark),
+                                        "fct_daily_transactions_incremental")
+
+
+def resume_interrupted_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest daily load is stopped after replacing its first partition, then restarted."""
+    def stop_after_first_partition(step: str, done: int) -> None:
+        if step == "replaced" and done == 1:
+            raise refresh.BatchInterrupted("stopped while replacing partitions")
+
+    return refresh.refresh_from_history(spark, source_dir, wh.default_warehouse(spark),
+                                        "fct_daily_transactions_resumed", hook=stop_after_first_partition,
+                                        partitions_per_chunk=1, interruptions=1)
+
+
+def guard_fact_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Try incremental writes with an added, a removed and a retyped column; all are refused."""
+    return refresh.schema_guard_report(spark, source_dir, wh.default_warehouse(spark))
