@@ -9,14 +9,16 @@ reporting run: as of 2024-07-01, loaded at midnight UTC that day, run
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.context import RunContext
-from ledgerflow.operators import enrich, marts, quality, reports, staging
-from ledgerflow.plans import checks, refresh
+from ledgerflow.operators import enrich, identity, marts, quality, reports, sketches, staging
+from ledgerflow.plans import checks, history, refresh
 from ledgerflow.plans import warehouse as wh
+from ledgerflow.sources import feed
 from ledgerflow.sources.tables import RawTables, publish_view
 
 REPORTING_RUN = RunContext.at(date(2024, 7, 1), "run-0001")
@@ -404,3 +406,49 @@ def resume_interrupted_refresh(spark: SparkSession, source_dir: str) -> DataFram
 def guard_fact_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Try incremental writes with an added, a removed and a retyped column; all are refused."""
     return refresh.schema_guard_report(spark, source_dir, wh.default_warehouse(spark))
+
+
+# history, ingest, sketches and identity ---------------------------------------------------
+
+def snapshot_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 history of risk category and credit score from the monthly extracts.
+
+    The extracts are appended to a fresh append-only history table, then read
+    back with validity ranges.
+    """
+    path = f"{wh.default_warehouse(spark).path('customer_risk_history', 'history')}/{uuid.uuid4().hex}"
+    history.append_snapshots(spark, path, RawTables(spark, source_dir).customer_snapshots)
+    return history.read_history(spark, path)
+
+
+def ingest_transaction_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parse the CSV drop files: typed rows to bronze, malformed lines to quarantine."""
+    warehouse = wh.default_warehouse(spark)
+    parsed = feed.parse_feed_lines(RawTables(spark, source_dir).feed_lines)
+    warehouse.write(feed.quarantined(parsed), "transaction_feed_rejects", namespace="quarantine")
+    return warehouse.write(feed.well_formed(parsed), "transaction_feed", namespace="bronze")
+
+
+def approx_distinct_merchants_per_account(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct merchants per account."""
+    return sketches.distinct_merchants_per_account(RawTables(spark, source_dir).transactions)
+
+
+def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate amount quantiles per category of staged transactions."""
+    return sketches.amount_quantiles(_run(spark, source_dir).stg_transactions)
+
+
+def approx_daily_active_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated accounts with completed activity per date."""
+    return sketches.daily_active_accounts(RawTables(spark, source_dir).transactions)
+
+
+def merchant_heavy_hitters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merchants with at least 1% of completed debit rows."""
+    return sketches.merchant_heavy_hitters(RawTables(spark, source_dir).transactions)
+
+
+def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers linked through shared e-mail addresses."""
+    return identity.connected_customers(RawTables(spark, source_dir).customers)

@@ -464,6 +464,60 @@ STORE_CHECK_FAILURES_SQL = _with(_union(
     + [f"SELECT '{name}', CAST(COUNT(*) AS BIGINT) FROM ({rows})" for name, rows in _ROW_CHECKS.items()]
     + [f"SELECT 'check_customer_chain', CAST(COUNT(*) AS BIGINT) FROM ({_CHAIN_ROWS})"]))
 
+SNAPSHOT_CUSTOMER_HISTORY_SQL = """
+WITH s AS (SELECT DISTINCT customer_id, snapshot_date, risk_category, credit_score FROM customer_snapshots),
+l AS (SELECT *, LAG(risk_category) OVER w AS prev_risk, LAG(credit_score) OVER w AS prev_score,
+             ROW_NUMBER() OVER w AS rn
+      FROM s WINDOW w AS (PARTITION BY customer_id ORDER BY snapshot_date)),
+o AS (SELECT customer_id, risk_category, credit_score, snapshot_date AS valid_from FROM l
+      WHERE rn = 1 OR risk_category IS DISTINCT FROM prev_risk OR credit_score IS DISTINCT FROM prev_score)
+SELECT customer_id, risk_category, credit_score, valid_from,
+       LEAD(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to,
+       LEAD(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) IS NULL AS is_current
+FROM o"""
+CUSTOMER_IDENTITY_CLUSTERS_SQL = r"""
+WITH RECURSIVE links AS (
+  SELECT DISTINCT customer_id, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS address
+  FROM customers WHERE email IS NOT NULL),
+usable AS (SELECT * FROM links WHERE address <> ''),
+pairs AS (SELECT DISTINCT a.customer_id AS src, b.customer_id AS dst FROM usable a JOIN usable b ON a.address = b.address),
+reach(src, dst) AS (SELECT src, dst FROM pairs UNION SELECT r.src, p.dst FROM reach r JOIN pairs p ON r.dst = p.src),
+nodes AS (SELECT DISTINCT customer_id FROM customers WHERE customer_id IS NOT NULL),
+clusters AS (SELECT n.customer_id, LEAST(n.customer_id, COALESCE(MIN(r.dst), n.customer_id)) AS cluster_id
+             FROM nodes n LEFT JOIN reach r ON r.src = n.customer_id GROUP BY n.customer_id)
+SELECT customer_id, cluster_id, COUNT(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM clusters"""
+MERCHANT_HEAVY_HITTERS_SQL = """
+WITH d AS (SELECT merchant_name FROM transactions
+           WHERE status = 'completed' AND transaction_type = 'debit' AND merchant_name IS NOT NULL)
+SELECT merchant_name, COUNT(*) AS est_count FROM d GROUP BY merchant_name
+HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM d)"""
+_FEED_FIELD = '("(?:[^"]|"")*"|[^,"]*)'
+_FEED_LINE = "^" + ",".join([_FEED_FIELD] * 8) + "$"
+_FEED_NAMES = ["transaction_id", "account_id", "transaction_date", "amount", "transaction_type", "status",
+               "merchant_name", "category"]
+_FEED_VALUES = ",\n       ".join(
+    f"NULLIF(CASE WHEN starts_with(regexp_extract(text, '{_FEED_LINE}', {i}), '\"') "
+    f"THEN replace(regexp_extract(text, '{_FEED_LINE}', {i})[2:-2], '\"\"', '\"') "
+    f"ELSE regexp_extract(text, '{_FEED_LINE}', {i}) END, '') AS f_{name}"
+    for i, name in enumerate(_FEED_NAMES, start=1))
+INGEST_TRANSACTION_FEED_SQL = f"""
+WITH l AS (SELECT file_name, line_number,
+                  CASE WHEN suffix(line, chr(13)) THEN line[1:-2] ELSE line END AS text
+           FROM feed_lines WHERE line_number <> 1),
+f AS (SELECT file_name, line_number, text, regexp_full_match(text, '{_FEED_LINE}') AS shape_ok,
+       {_FEED_VALUES}
+      FROM l),
+v AS (SELECT *, CAST(try_strptime(f_transaction_date, '%Y-%m-%d') AS DATE) AS d,
+             TRY_CAST(f_amount AS DECIMAL(10,2)) AS a FROM f)
+SELECT f_transaction_id AS transaction_id, f_account_id AS account_id, d AS transaction_date, a AS amount,
+       f_transaction_type AS transaction_type, f_status AS status, f_merchant_name AS merchant_name,
+       f_category AS category, file_name, line_number
+FROM v
+WHERE text <> '' AND shape_ok
+  AND (f_transaction_date IS NULL OR (regexp_full_match(f_transaction_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                                      AND d IS NOT NULL))
+  AND (f_amount IS NULL OR (regexp_full_match(f_amount, '-?[0-9]+(\\.[0-9]{{1,2}})?') AND a IS NOT NULL))"""
+
 
 def by_query() -> dict[str, str]:
     """Reference SQL by job name: every ``<NAME>_SQL`` constant of this module."""
