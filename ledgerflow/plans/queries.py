@@ -13,9 +13,10 @@ import uuid
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.context import RunContext
-from ledgerflow.operators import enrich, identity, marts, quality, reports, sketches, staging
+from ledgerflow.operators import enrich, fraud, identity, marts, quality, reports, sketches, staging
 from ledgerflow.plans import checks, history, refresh
 from ledgerflow.plans import warehouse as wh
 from ledgerflow.sources import feed
@@ -452,3 +453,24 @@ def merchant_heavy_hitters(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers linked through shared e-mail addresses."""
     return identity.connected_customers(RawTables(spark, source_dir).customers)
+
+
+# fraud scoring ------------------------------------------------------------------------------
+
+def fraud_flag_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fraud score of every account from a model trained on past flags.
+
+    The held-out ROC area is written to ``audit/fraud_model_metrics``.
+    """
+    raw = RawTables(spark, source_dir)
+    labelled = fraud.labelled_accounts(raw.accounts, raw.customers, raw.transactions, raw.fraud_flags)
+    labelled = labelled.persist()
+    model = fraud.train(labelled)
+    counts = labelled.agg(F.count_if(~F.col("held_out")).alias("training_accounts"),
+                          F.count_if(F.col("held_out")).alias("held_out_accounts"))
+    metrics = counts.select(F.lit(model.held_out_auc).cast("double").alias("held_out_roc_auc"), "*")
+    warehouse = wh.default_warehouse(spark)
+    warehouse.write(metrics, "fraud_model_metrics", namespace="audit")
+    scores = warehouse.write(model.score(labelled), "account_fraud_scores")
+    labelled.unpersist()
+    return scores
