@@ -108,14 +108,14 @@ class PartitionedTable:
     def overwrite(self, df: DataFrame) -> None:
         """Replace the whole table (a full build)."""
         (df.select(*self.schema.fieldNames())
-         .repartitionByRange(self.partition_column)
+         .hint("rebalance", self.partition_column)
          .write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(self.partition_column).parquet(self.path))
 
     def replace_partitions(self, df: DataFrame) -> None:
         """Replace exactly the date partitions present in ``df``."""
         (df.select(*self.schema.fieldNames())
-         .repartitionByRange(self.partition_column)
+         .hint("rebalance", self.partition_column)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.partition_column).parquet(self.path))
 
@@ -179,7 +179,7 @@ class IncrementalRefresh:
         affected = t.read().where(F.col(date_col) >= F.lit(cutoff))
         merged = upsert(affected, delta, self.merge_keys)
         stage = f"{t.state_path}/staged/{batch_id}"
-        merged.write.mode("overwrite").partitionBy(date_col).parquet(stage)
+        merged.hint("rebalance", date_col).write.mode("overwrite").partitionBy(date_col).parquet(stage)
         marker = {"batch_id": batch_id, "cutoff": cutoff.isoformat(), "stage": stage}
         t.storage.write_text(t._marker("pending", batch_id), json.dumps(marker))
         self.hook("staged", 0)

@@ -223,3 +223,26 @@ def running_account_net_change(enriched: DataFrame) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow)
     return daily.select("account_id", "transaction_date", "daily_net_change",
                         F.sum("daily_net_change").over(running).alias("running_net_change"))
+
+
+def dim_date(bounds: DataFrame, start: str = "start_date", end: str = "end_date") -> DataFrame:
+    """Calendar dimension: one row per day from ``start`` to ``end``, both included.
+
+    ``bounds`` holds one row with the two dates (for example the minimum and
+    maximum of a date column); the days are generated from it, so the
+    calendar is as long as the span of calendar days, whatever the data size.
+    """
+    days = bounds.select(F.explode(F.sequence(F.col(start), F.col(end))).alias("date_day"))
+    return days.select(
+        "date_day",
+        F.year("date_day").alias("year"),
+        F.quarter("date_day").alias("quarter"),
+        F.month("date_day").alias("month"),
+        F.date_format("date_day", "MMMM").alias("month_name"),
+        F.dayofmonth("date_day").alias("day_of_month"),
+        F.dayofweek("date_day").alias("day_of_week"),
+        F.date_format("date_day", "EEEE").alias("day_name"),
+        F.weekofyear("date_day").alias("week_of_year"),
+        F.dayofweek("date_day").isin(1, 7).alias("is_weekend"),
+        F.trunc("date_day", "month").alias("month_start"),
+    )

@@ -92,13 +92,13 @@ def unique_failures(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
                                 for c in columns])).alias("p")
     stacked = df.select(pairs).select("p.column_name", "p.value").where(F.col("value").isNotNull())
     per_value = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    counted = per_value.groupBy("column_name").agg(count_where(F.col("n") > 1).alias("failures"))
-    # Every checked column appears, with zero failures when it has no values.
-    names = df.sparkSession.range(len(columns)).select(
-        F.element_at(F.array(*[F.lit(c) for c in columns]), (F.col("id") + 1).cast("int")).alias("column_name"))
-    return (names.join(counted, "column_name", "left")
-            .select(F.lit(table).alias("table_name"), "column_name",
-                    F.coalesce("failures", F.lit(0).cast("bigint")).alias("failures")))
+    # One global aggregate counts repeated values of every column, so each
+    # checked column gets a row, with zero when it has no repeats or no values.
+    counted = per_value.agg(*[count_where((F.col("column_name") == c) & (F.col("n") > 1)).alias(f"_u{i}")
+                              for i, c in enumerate(columns)])
+    rows = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_u{i}").alias("failures"))
+                               for i, c in enumerate(columns)])).alias("u")
+    return counted.select(rows).select(F.lit(table).alias("table_name"), "u.column_name", "u.failures")
 
 
 def relationship_failures(child: DataFrame, child_table: str, child_column: str,

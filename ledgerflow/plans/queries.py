@@ -370,8 +370,11 @@ def check_amount_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole suite, run against freshly written marts."""
     run = _run(spark, source_dir)
-    written = wh.write_marts(run, wh.default_warehouse(spark))
-    return checks.quality_report(run.tables(written), run.ctx)
+    warehouse = wh.default_warehouse(spark)
+    with wh.persisted(run.enriched):
+        written = wh.write_marts(run, warehouse)
+        report = checks.quality_report(run.tables(written), run.ctx)
+        return warehouse.write(report, "quality_report", namespace="audit")
 
 
 def publish_marts_if_valid(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -474,3 +477,10 @@ def fraud_flag_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     scores = warehouse.write(model.score(labelled), "account_fraud_scores")
     labelled.unpersist()
     return scores
+
+
+def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar of every day from the first to the last transaction date."""
+    t = RawTables(spark, source_dir).transactions
+    bounds = t.agg(F.min("transaction_date").alias("start_date"), F.max("transaction_date").alias("end_date"))
+    return marts.dim_date(bounds)

@@ -518,6 +518,16 @@ WHERE text <> '' AND shape_ok
                                       AND d IS NOT NULL))
   AND (f_amount IS NULL OR (regexp_full_match(f_amount, '-?[0-9]+(\\.[0-9]{{1,2}})?') AND a IS NOT NULL))"""
 
+DIM_DATE_SQL = """
+WITH b AS (SELECT MIN(transaction_date) AS s, MAX(transaction_date) AS e FROM transactions),
+d AS (SELECT CAST(g.generate_series AS DATE) AS date_day FROM b, generate_series(b.s, b.e, INTERVAL 1 DAY) g)
+SELECT date_day, CAST(year(date_day) AS INTEGER) AS year, CAST(quarter(date_day) AS INTEGER) AS quarter,
+       CAST(month(date_day) AS INTEGER) AS month, monthname(date_day) AS month_name,
+       CAST(day(date_day) AS INTEGER) AS day_of_month, CAST(dayofweek(date_day) + 1 AS INTEGER) AS day_of_week,
+       dayname(date_day) AS day_name, CAST(weekofyear(date_day) AS INTEGER) AS week_of_year,
+       dayofweek(date_day) IN (0, 6) AS is_weekend, CAST(date_trunc('month', date_day) AS DATE) AS month_start
+FROM d"""
+
 
 def by_query() -> dict[str, str]:
     """Reference SQL by job name: every ``<NAME>_SQL`` constant of this module."""

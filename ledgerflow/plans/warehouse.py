@@ -7,6 +7,7 @@ written or a result is collected.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -103,31 +104,44 @@ def default_warehouse(spark: SparkSession) -> Warehouse:
 def write_fact(warehouse: Warehouse, fact: DataFrame, name: str = "fct_daily_transactions") -> DataFrame:
     """Replace the fact table, partitioned by transaction date.
 
-    Range partitioning on (date, account) before the write gives each task a
-    contiguous slice of dates, so a date's files come from few tasks and no
-    task holds a whole large date.
+    Rows are rebalanced by date before the write: adaptive execution merges
+    small dates into one task and splits a large date over several, so each
+    date gets few files and no task holds more than its share.
     """
-    laid_out = fact.repartitionByRange("transaction_date", "account_id")
-    return warehouse.write(laid_out, name, partition_by=["transaction_date"])
+    return warehouse.write(rebalance_by(fact, "transaction_date"), name, partition_by=["transaction_date"])
+
+
+def rebalance_by(df: DataFrame, column: str) -> DataFrame:
+    """Hash rows by ``column`` into partitions that adaptive execution sizes."""
+    return df.hint("rebalance", column)
+
+
+@contextmanager
+def persisted(df: DataFrame):
+    """Keep ``df`` cached while the block runs (spilling to disk; blocks lost
+    with an executor are recomputed from lineage)."""
+    already = df.storageLevel != StorageLevel.NONE
+    if not already:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        if not already:
+            df.unpersist()
 
 
 def write_marts(run: WarehouseRun, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Build and write the fact and both dimensions of one run.
 
     The enriched rows feed all three marts, so they are persisted for the
-    length of the run (spilling to disk; lost blocks are recomputed from
-    lineage) instead of being joined three times.
+    length of the run instead of being joined three times.
     """
-    enriched = run.enriched.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        written = {
+    with persisted(run.enriched):
+        return {
             "fct_daily_transactions": write_fact(warehouse, run.fact),
             "dim_customers": warehouse.write(run.dim_customers, "dim_customers"),
             "dim_accounts": warehouse.write(run.dim_accounts, "dim_accounts"),
         }
-    finally:
-        enriched.unpersist()
-    return written
 
 
 def build_warehouse(spark: SparkSession, source_dir: str, ctx: RunContext,
