@@ -1,8 +1,8 @@
 """Gold marts: the daily fact, account and customer measures and dimensions.
 
-Every measure is an aggregate over completed enriched rows.  Aggregations run
-partially on each partition before the shuffle, so a hot account or customer
-never lands whole in one task.  Where a distinct count is fixed by the group
+Every measure is an aggregate over completed transactions joined to their
+account owners.  Aggregations run partially on each partition before the
+shuffle, so a hot account or customer never lands whole in one task.  Where a distinct count is fixed by the group
 key (an account-level group has at most one account), it is derived from the
 key instead of counted, which avoids the row expansion of several distinct
 aggregates.
@@ -12,13 +12,13 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.context import RunContext
 from ledgerflow.functions.rules import (account_health, amount_if_type, count_where, customer_segment,
-                                        customer_value_tier, days_between, mean_as_double, signed_amount,
-                                        transaction_fee)
+                                        customer_value_tier, days_between, is_high_value, mean_as_double,
+                                        risk_flag, signed_amount, transaction_fee)
 
 FACT_KEYS = ["transaction_date", "customer_id", "customer_name", "customer_type", "account_id", "account_type"]
 # The fact's update key: a recomputed row replaces every row sharing these.
@@ -36,20 +36,6 @@ def completed(enriched: DataFrame) -> DataFrame:
     return enriched.where(F.col("status") == "completed")
 
 
-def _amount_measures() -> list:
-    return [
-        F.count(F.lit(1)).alias("transaction_count"),
-        F.sum("amount").alias("total_amount"),
-        F.count("amount").alias("_amount_count"),
-        F.min("amount").alias("min_amount"),
-        F.max("amount").alias("max_amount"),
-        F.sum(amount_if_type("debit")).alias("total_debits"),
-        F.sum(amount_if_type("credit")).alias("total_credits"),
-        F.sum(amount_if_type("transfer")).alias("total_transfers"),
-        F.sum(transaction_fee("amount", "transaction_type")).alias("total_fees"),
-    ]
-
-
 def audit_columns(df: DataFrame, ctx: RunContext) -> DataFrame:
     """Append ``created_at`` and ``updated_at`` (equal) and the run's ID."""
     return df.withColumns({
@@ -59,14 +45,80 @@ def audit_columns(df: DataFrame, ctx: RunContext) -> DataFrame:
     })
 
 
-def daily_fact_measures(enriched: DataFrame) -> DataFrame:
+# Pre-aggregated activity ------------------------------------------------------------
+#
+# The marts never need single transactions, only sums, counts, extremes and
+# distinct dates, categories and accounts.  Completed transactions are first
+# aggregated per date, raw account ID and category (partially on every
+# partition, then once per key), and only these rows are joined to the
+# account owners.  The join input shrinks from every transaction to one row
+# per account, day and category, so a clearing account holding a large share
+# of all rows is a few hundred rows by the time it is shuffled for the join.
+# Joining pre-aggregated rows to owners reproduces the row-level join
+# exactly: each owner row matching an account takes a full copy of the
+# account's sums, as each transaction would have been copied.
+
+ACTIVITY_GRAIN = ["transaction_date", "_txn_account_id", "category"]
+
+
+def completed_activity(staged_transactions: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Completed staged transactions aggregated per date, account ID and category."""
+    return (completed(staged_transactions)
+            .groupBy("transaction_date", F.col("account_id").alias("_txn_account_id"), "category", *extra_keys)
+            .agg(F.count(F.lit(1)).alias("_n"),
+                 F.sum("amount").alias("_amount"),
+                 F.count("amount").alias("_amount_n"),
+                 F.min("amount").alias("_min"),
+                 F.max("amount").alias("_max"),
+                 F.sum(amount_if_type("debit")).alias("_debits"),
+                 F.sum(amount_if_type("credit")).alias("_credits"),
+                 F.sum(amount_if_type("transfer")).alias("_transfers"),
+                 F.sum(signed_amount()).alias("_net"),
+                 F.sum(transaction_fee("amount", "transaction_type")).alias("_fees"),
+                 count_where(is_high_value("amount")).alias("_high_value")))
+
+
+def activity_with_owners(activity: DataFrame, owners: DataFrame) -> DataFrame:
+    """Activity rows left-joined to account owners, with the owner's risk flag.
+
+    ``owners`` comes from ``enrich.account_owners``; unknown accounts keep one
+    row with NULL account and owner columns.
+    """
+    o = owners.select("_acct_key", "account_id", "account_type", "customer_id", "customer_name", "customer_type",
+                      risk_flag("risk_category", "credit_score").alias("_risky"))
+    return activity.join(o, activity["_txn_account_id"] == o["_acct_key"], "left").drop("_acct_key")
+
+
+def _total(c: str, dtype: str = "decimal(20,2)") -> Column:
+    """Sum of partial sums, cast back to the type a single sum has."""
+    return F.sum(c).cast(dtype)
+
+
+def _activity_measures() -> list:
+    return [
+        F.sum("_n").cast("bigint").alias("transaction_count"),
+        _total("_amount").alias("total_amount"),
+        F.sum("_amount_n").alias("_amount_count"),
+        F.min("_min").alias("min_amount"),
+        F.max("_max").alias("max_amount"),
+        _total("_debits").alias("total_debits"),
+        _total("_credits").alias("total_credits"),
+        _total("_transfers").alias("total_transfers"),
+        _total("_fees", "decimal(25,5)").alias("total_fees"),
+    ]
+
+
+def _risk_count() -> Column:
+    return F.sum(F.when(F.col("_risky"), F.col("_n")).otherwise(F.lit(0))).cast("bigint")
+
+
+def daily_fact_measures(activity: DataFrame) -> DataFrame:
     """Completed activity per date, customer and account, without audit columns."""
-    agg = (completed(enriched)
-           .groupBy(*FACT_KEYS)
-           .agg(*_amount_measures(),
+    agg = (activity.groupBy(*FACT_KEYS)
+           .agg(*_activity_measures(),
                 F.count_distinct("category").alias("unique_categories"),
-                count_where(F.col("is_high_value")).alias("high_value_count"),
-                count_where(F.col("risk_flag")).alias("risk_flagged_count")))
+                F.sum("_high_value").cast("bigint").alias("high_value_count"),
+                _risk_count().alias("risk_flagged_count")))
     return agg.select(
         *FACT_KEYS, "transaction_count",
         F.when(F.col("account_id").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("unique_accounts"),
@@ -76,45 +128,43 @@ def daily_fact_measures(enriched: DataFrame) -> DataFrame:
         "risk_flagged_count", "total_fees")
 
 
-def fact_daily_transactions(enriched: DataFrame, ctx: RunContext) -> DataFrame:
+def fact_daily_transactions(activity: DataFrame, ctx: RunContext) -> DataFrame:
     """The daily fact: measures per date, customer and account plus audit columns."""
-    return audit_columns(daily_fact_measures(enriched), ctx).select(*FACT_COLUMNS)
+    return audit_columns(daily_fact_measures(activity), ctx).select(*FACT_COLUMNS)
 
 
-def customer_daily_summary(enriched: DataFrame) -> DataFrame:
+def customer_daily_summary(activity: DataFrame) -> DataFrame:
     """Completed activity per date and customer across all of their accounts."""
     keys = ["transaction_date", "customer_id", "customer_name", "customer_type"]
-    agg = (completed(enriched)
-           .groupBy(*keys)
-           .agg(*_amount_measures(),
+    agg = (activity.groupBy(*keys)
+           .agg(*_activity_measures(),
                 F.count_distinct("account_id").alias("unique_accounts"),
                 F.count_distinct("category").alias("unique_categories"),
-                count_where(F.col("is_high_value")).alias("high_value_transaction_count")))
+                F.sum("_high_value").cast("bigint").alias("high_value_transaction_count")))
     return agg.select(*keys, "transaction_count", "unique_accounts", "unique_categories", "total_amount",
                       mean_as_double(F.col("total_amount"), F.col("_amount_count")).alias("avg_amount"),
                       "min_amount", "max_amount", "total_debits", "total_credits", "total_transfers",
                       "high_value_transaction_count", "total_fees")
 
 
-def account_balances(enriched: DataFrame) -> DataFrame:
+def account_balances(activity: DataFrame) -> DataFrame:
     """Completed activity per account: counts, totals by type and signed net change.
 
     Transfers count 0 towards the net change.
     """
     keys = ["account_id", "account_type", "customer_id", "customer_name"]
-    return (completed(enriched)
-            .groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("transaction_count"),
+    return (activity.groupBy(*keys)
+            .agg(F.sum("_n").cast("bigint").alias("transaction_count"),
                  F.count_distinct("transaction_date").alias("active_days"),
                  F.count_distinct("category").alias("unique_categories"),
-                 F.sum(amount_if_type("credit")).alias("total_credits"),
-                 F.sum(amount_if_type("debit")).alias("total_debits"),
-                 F.sum(amount_if_type("transfer")).alias("total_transfers"),
-                 F.sum(signed_amount()).alias("net_balance_change"),
+                 _total("_credits").alias("total_credits"),
+                 _total("_debits").alias("total_debits"),
+                 _total("_transfers").alias("total_transfers"),
+                 _total("_net").alias("net_balance_change"),
                  F.min("transaction_date").alias("first_transaction_date"),
                  F.max("transaction_date").alias("last_transaction_date"),
-                 count_where(F.col("risk_flag")).alias("risk_flagged_count"),
-                 count_where(F.col("is_high_value")).alias("high_value_count")))
+                 _risk_count().alias("risk_flagged_count"),
+                 F.sum("_high_value").cast("bigint").alias("high_value_count")))
 
 
 def dim_accounts(staged_accounts: DataFrame, balances: DataFrame) -> DataFrame:
@@ -137,13 +187,12 @@ def dim_accounts(staged_accounts: DataFrame, balances: DataFrame) -> DataFrame:
         account_health(matched, F.col("_b_net")).alias("account_health"))
 
 
-def customer_metrics(enriched: DataFrame, ctx: RunContext) -> DataFrame:
+def customer_metrics(activity: DataFrame, ctx: RunContext) -> DataFrame:
     """Completed activity per customer; lifetime value is the unsigned sum."""
-    agg = (completed(enriched)
-           .groupBy("customer_id")
-           .agg(F.count(F.lit(1)).alias("total_transactions"),
-                F.sum("amount").alias("total_lifetime_value"),
-                F.count("amount").alias("_amount_count"),
+    agg = (activity.groupBy("customer_id")
+           .agg(F.sum("_n").cast("bigint").alias("total_transactions"),
+                _total("_amount").alias("total_lifetime_value"),
+                F.sum("_amount_n").alias("_amount_count"),
                 F.min("transaction_date").alias("first_transaction_date"),
                 F.max("transaction_date").alias("last_transaction_date"),
                 F.count_distinct("account_id").alias("account_count"),
@@ -210,15 +259,15 @@ def top_spending_category(category_totals: DataFrame) -> DataFrame:
     return best.select("customer_id", "pick.category", "pick.category_total", "pick.category_count")
 
 
-def running_account_net_change(enriched: DataFrame) -> DataFrame:
+def running_account_net_change(activity: DataFrame) -> DataFrame:
     """Daily and running net change per account from completed activity.
 
     The window runs over one row per account and date, after aggregation, so
     its partitions stay small even for the busiest account.
     """
-    daily = (completed(enriched).where(F.col("account_id").isNotNull())
+    daily = (activity.where(F.col("account_id").isNotNull())
              .groupBy("account_id", "transaction_date")
-             .agg(F.sum(signed_amount()).alias("daily_net_change")))
+             .agg(_total("_net").alias("daily_net_change")))
     running = Window.partitionBy("account_id").orderBy("transaction_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return daily.select("account_id", "transaction_date", "daily_net_change",

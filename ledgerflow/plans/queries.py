@@ -96,7 +96,7 @@ def customer_value_tier(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Completed activity per date and customer."""
-    return marts.customer_daily_summary(_run(spark, source_dir).enriched)
+    return marts.customer_daily_summary(_run(spark, source_dir).activity)
 
 
 def customer_category_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def top_spending_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def running_account_net_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily and running net change per account."""
-    return marts.running_account_net_change(_run(spark, source_dir).enriched)
+    return marts.running_account_net_change(_run(spark, source_dir).activity)
 
 
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -371,7 +371,7 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole suite, run against freshly written marts."""
     run = _run(spark, source_dir)
     warehouse = wh.default_warehouse(spark)
-    with wh.persisted(run.enriched):
+    with wh.persisted(run.enriched), wh.persisted(run.activity):
         written = wh.write_marts(run, warehouse)
         report = checks.quality_report(run.tables(written), run.ctx)
         return warehouse.write(report, "quality_report", namespace="audit")

@@ -51,11 +51,16 @@ def batch_context(batch_day: date) -> RunContext:
     return RunContext.at(batch_day + timedelta(days=1), f"run-{batch_day:%Y%m%d}")
 
 
-def enriched_with_load_day(raw: RawTables, ctx: RunContext) -> DataFrame:
-    """Enriched transactions carrying ``load_day``, the UTC day they were ingested."""
-    staged = staging.stage_transactions(raw.transactions, ctx, keep=("ingested_at",))
-    rows = enrich.enrich_transactions(staged, raw.accounts, raw.customers, ctx, keep=("ingested_at",))
-    return rows.withColumn("load_day", utc_date("ingested_at")).drop("ingested_at")
+def activity_with_load_day(raw: RawTables, ctx: RunContext) -> DataFrame:
+    """Completed activity per date, account, category and load day, joined to owners.
+
+    ``load_day`` is the UTC day the rows were ingested; a batch selects its
+    rows by load day and date.
+    """
+    staged = (staging.stage_transactions(raw.transactions, ctx, keep=("ingested_at",))
+              .withColumn("load_day", utc_date("ingested_at")))
+    activity = marts.completed_activity(staged, extra_keys=("load_day",))
+    return marts.activity_with_owners(activity, enrich.account_owners(raw.accounts, raw.customers, ctx))
 
 
 def batch_days(transactions: DataFrame) -> list[date]:
@@ -81,7 +86,7 @@ def batch_cutoffs(rows: DataFrame, batches: list[date]) -> list[date | None]:
     date its source holds; the next batch's cutoff is that minus one day.  The
     per-day maxima behind this are one row per calendar day.
     """
-    per_day = (marts.completed(rows).groupBy(_entry_day().alias("entry"))
+    per_day = (rows.groupBy(_entry_day().alias("entry"))
                .agg(F.max("transaction_date").alias("latest")).collect())
     per_day = sorted((r["entry"], r["latest"]) for r in per_day)
     cutoffs: list[date | None] = []
@@ -98,7 +103,7 @@ def replay_fact(spark: SparkSession, rows: DataFrame, batches: list[date], throu
     """The fact as it stands after batch ``through``, computed in one job."""
     batches = [b for b in batches if b <= through]
     cutoffs = batch_cutoffs(rows, batches)
-    dates = sorted(r[0] for r in marts.completed(rows).select("transaction_date").distinct().collect())
+    dates = sorted(r[0] for r in rows.select("transaction_date").distinct().collect())
     # Cutoffs never decrease, so the batches reaching date d form a prefix.
     keys = [date.min if c is None else c for c in cutoffs]
     last = {d: batches[bisect_right(keys, d) - 1] for d in dates if bisect_right(keys, d) > 0}
@@ -149,7 +154,7 @@ def refresh_from_history(spark: SparkSession, source_dir: str, warehouse: Wareho
     """
     raw = RawTables(spark, source_dir)
     batches = batch_days(raw.transactions)
-    rows = enriched_with_load_day(raw, batch_context(batches[-1]))
+    rows = activity_with_load_day(raw, batch_context(batches[-1]))
     state = f"{warehouse.path(name)}__state/{uuid.uuid4().hex}"
     table = fact_table(spark, warehouse, name, state)
     if len(batches) > 1:
@@ -181,7 +186,7 @@ def schema_guard_report(spark: SparkSession, source_dir: str, warehouse: Warehou
     """
     raw = RawTables(spark, source_dir)
     batches = batch_days(raw.transactions)
-    rows = enriched_with_load_day(raw, batch_context(batches[-1]))
+    rows = activity_with_load_day(raw, batch_context(batches[-1]))
     state = f"{warehouse.path('fct_daily_transactions_guarded')}__state/{uuid.uuid4().hex}"
     table = fact_table(spark, warehouse, "fct_daily_transactions_guarded", state)
     table.overwrite(replay_fact(spark, rows, batches, batches[-1]))

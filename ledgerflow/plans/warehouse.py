@@ -60,14 +60,23 @@ class WarehouseRun:
     def enriched(self) -> DataFrame:
         return enrich.enrich_transactions(self.stg_transactions, self.raw.accounts, self.raw.customers, self.ctx)
 
+    @cached_property
+    def owners(self) -> DataFrame:
+        return enrich.account_owners(self.raw.accounts, self.raw.customers, self.ctx)
+
+    @cached_property
+    def activity(self) -> DataFrame:
+        """Completed activity per date, account and category, joined to owners."""
+        return marts.activity_with_owners(marts.completed_activity(self.stg_transactions), self.owners)
+
     # marts -----------------------------------------------------------------
     @cached_property
     def fact(self) -> DataFrame:
-        return marts.fact_daily_transactions(self.enriched, self.ctx)
+        return marts.fact_daily_transactions(self.activity, self.ctx)
 
     @cached_property
     def account_balances(self) -> DataFrame:
-        return marts.account_balances(self.enriched)
+        return marts.account_balances(self.activity)
 
     @cached_property
     def dim_accounts(self) -> DataFrame:
@@ -75,7 +84,7 @@ class WarehouseRun:
 
     @cached_property
     def customer_metrics(self) -> DataFrame:
-        return marts.customer_metrics(self.enriched, self.ctx)
+        return marts.customer_metrics(self.activity, self.ctx)
 
     @cached_property
     def dim_customers(self) -> DataFrame:
@@ -133,10 +142,10 @@ def persisted(df: DataFrame):
 def write_marts(run: WarehouseRun, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Build and write the fact and both dimensions of one run.
 
-    The enriched rows feed all three marts, so they are persisted for the
-    length of the run instead of being joined three times.
+    The pre-aggregated activity feeds all three marts, so it is persisted for
+    the length of the run instead of being computed three times.
     """
-    with persisted(run.enriched):
+    with persisted(run.activity):
         return {
             "fct_daily_transactions": write_fact(warehouse, run.fact),
             "dim_customers": warehouse.write(run.dim_customers, "dim_customers"),

@@ -62,7 +62,7 @@ def loads_dir(spark, scratch):
 def _rows(spark, folder):
     raw = RawTables(spark, folder)
     batches = refresh.batch_days(raw.transactions)
-    return batches, refresh.enriched_with_load_day(raw, refresh.batch_context(batches[-1]))
+    return batches, refresh.activity_with_load_day(raw, refresh.batch_context(batches[-1]))
 
 
 def test_nightly_loop_equals_one_job_replay(spark, scratch, loads_dir):

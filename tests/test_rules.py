@@ -94,11 +94,13 @@ def test_enrichment_orphans_and_missing_owners(spark):
 
 def test_dimensions_by_hand(spark):
     customers, accounts, txns = _small_world(spark)
-    e = enrich.enrich_transactions(staging.stage_transactions(txns, CTX), accounts, customers, CTX)
-    dim_c = marts.dim_customers(staging.stage_customers(customers, CTX), marts.customer_metrics(e, CTX)).first()
+    activity = marts.activity_with_owners(marts.completed_activity(staging.stage_transactions(txns, CTX)),
+                                         enrich.account_owners(accounts, customers, CTX))
+    dim_c = marts.dim_customers(staging.stage_customers(customers, CTX),
+                                marts.customer_metrics(activity, CTX)).first()
     assert (dim_c.total_lifetime_value, dim_c.customer_segment, dim_c.account_count) == (D("1005.00"), "silver", 2)
     health = {r.account_id: r.account_health for r in marts.dim_accounts(
-        staging.stage_accounts(accounts, CTX), marts.account_balances(e)).collect()}
+        staging.stage_accounts(accounts, CTX), marts.account_balances(activity)).collect()}
     assert health == {"A1": "healthy", "A2": "inactive", "A3": "declining", "A4": "healthy", "A5": "inactive"}
 
 
