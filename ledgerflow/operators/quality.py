@@ -75,9 +75,19 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def row_check_failures(df: DataFrame, checks: list[ColumnCheck]) -> DataFrame:
-    """Failure counts of row-level checks on one table, from one scan."""
-    aggs = [count_where(ch.failing()).alias(f"_c{i}") for i, ch in enumerate(checks)]
+def row_check_failures(df: DataFrame, checks: list[ColumnCheck], row_filters: dict | None = None) -> DataFrame:
+    """Failure counts of row-level checks from one scan of ``df``.
+
+    ``row_filters`` maps a check's table name to a predicate selecting its
+    rows within ``df`` (for a table that is a filtered view of ``df``).
+    """
+    row_filters = row_filters or {}
+
+    def predicate(ch: ColumnCheck) -> Column:
+        keep = row_filters.get(ch.table)
+        return ch.failing() if keep is None else keep & ch.failing()
+
+    aggs = [count_where(predicate(ch)).alias(f"_c{i}") for i, ch in enumerate(checks)]
     counted = df.agg(*aggs)
     stacked = F.explode(F.array(*[
         F.struct(F.lit(ch.table).alias("table_name"), F.lit(ch.column).alias("column_name"),
@@ -86,19 +96,33 @@ def row_check_failures(df: DataFrame, checks: list[ColumnCheck]) -> DataFrame:
     return counted.select(stacked).select("r.table_name", "r.column_name", "r.failures")
 
 
-def unique_failures(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
-    """Per column: number of distinct non-NULL values found on more than one row."""
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                                for c in columns])).alias("p")
-    stacked = df.select(pairs).select("p.column_name", "p.value").where(F.col("value").isNotNull())
-    per_value = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    # One global aggregate counts repeated values of every column, so each
-    # checked column gets a row, with zero when it has no repeats or no values.
-    counted = per_value.agg(*[count_where((F.col("column_name") == c) & (F.col("n") > 1)).alias(f"_u{i}")
-                              for i, c in enumerate(columns)])
-    rows = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_u{i}").alias("failures"))
-                               for i, c in enumerate(columns)])).alias("u")
-    return counted.select(rows).select(F.lit(table).alias("table_name"), "u.column_name", "u.failures")
+def unique_failures(df: DataFrame, checks: list[tuple[str, str]], row_filters: dict | None = None) -> DataFrame:
+    """Per (table, column): distinct non-NULL values found on more than one row.
+
+    All checked columns of ``df`` (and of views filtered from it) are stacked
+    into (table, column, value) rows and counted in one grouped aggregation.
+    """
+    row_filters = row_filters or {}
+
+    def value(table: str, column: str) -> Column:
+        keep = row_filters.get(table)
+        v = F.col(column).cast("string")
+        return v if keep is None else F.when(keep, v)
+
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), value(t, c).alias("value"))
+        for t, c in checks])).alias("p")
+    stacked = df.select(pairs).select("p.*").where(F.col("value").isNotNull())
+    per_value = stacked.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # One global aggregate counts repeated values of every checked column, so
+    # each gets a row, with zero when it has no repeats or no values.
+    counted = per_value.agg(*[
+        count_where((F.col("table_name") == t) & (F.col("column_name") == c) & (F.col("n") > 1)).alias(f"_u{i}")
+        for i, (t, c) in enumerate(checks)])
+    rows = F.explode(F.array(*[F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
+                                        F.col(f"_u{i}").alias("failures"))
+                               for i, (t, c) in enumerate(checks)])).alias("u")
+    return counted.select(rows).select("u.table_name", "u.column_name", "u.failures")
 
 
 def relationship_failures(child: DataFrame, child_table: str, child_column: str,
@@ -112,24 +136,34 @@ def relationship_failures(child: DataFrame, child_table: str, child_column: str,
         F.lit(child_table).alias("table_name"), F.lit(child_column).alias("column_name"), "failures")
 
 
-def run_column_checks(tables: dict[str, DataFrame], checks: list[ColumnCheck]) -> DataFrame:
-    """Failure counts of column checks, sharing one scan per table and kind family."""
+def run_column_checks(tables: dict[str, DataFrame], checks: list[ColumnCheck],
+                      views: dict[str, tuple[str, Column | None]] | None = None) -> DataFrame:
+    """Failure counts of column checks, with one scan per underlying table.
+
+    ``views`` names tables that are row filters of another table, as
+    ``{view: (base table, predicate or None)}``; their row-level and
+    uniqueness checks run in the base table's scan.
+    """
+    views = views or {}
     parts: list[DataFrame] = []
-    by_table: dict[str, list[ColumnCheck]] = {}
+    by_base: dict[str, list[ColumnCheck]] = {}
     for ch in checks:
-        by_table.setdefault(ch.table, []).append(ch)
-    for table, table_checks in by_table.items():
-        df = tables[table]
-        row_level = [ch for ch in table_checks if ch.kind in ROW_LEVEL]
+        base = views.get(ch.table, (ch.table, None))[0]
+        by_base.setdefault(base, []).append(ch)
+    filters = {view: keep for view, (_, keep) in views.items() if keep is not None}
+    for base, base_checks in by_base.items():
+        df = tables[base]
+        row_level = [ch for ch in base_checks if ch.kind in ROW_LEVEL]
         if row_level:
-            parts.append(row_check_failures(df, row_level))
-        unique_cols = [ch.column for ch in table_checks if ch.kind == "unique"]
-        if unique_cols:
-            parts.append(unique_failures(df, table, unique_cols))
-        for ch in table_checks:
+            parts.append(row_check_failures(df, row_level, filters))
+        unique = [(ch.table, ch.column) for ch in base_checks if ch.kind == "unique"]
+        if unique:
+            parts.append(unique_failures(df, unique, filters))
+        for ch in base_checks:
             if ch.kind == "relationship":
                 parent_table, parent_column = ch.args
-                parts.append(relationship_failures(df, table, ch.column, tables[parent_table], parent_column))
+                parts.append(relationship_failures(tables[ch.table], ch.table, ch.column, tables[parent_table],
+                                                   parent_column))
     return _union(parts)
 
 

@@ -7,7 +7,7 @@ time of the run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.context import RunContext
@@ -21,6 +21,19 @@ CUSTOMER_COLUMNS = ["customer_id", "customer_name", "email", "customer_type", "r
                     "state", "age_group", "credit_score"]
 
 
+def is_staged_transaction() -> Column:
+    """Rows kept by transaction staging: status present and not exactly ``failed``."""
+    return F.col("status") != "failed"
+
+
+def staged_views() -> dict[str, tuple[str, Column | None]]:
+    """Each staged table as (raw table, row filter): staging keeps the raw
+    columns unchanged, so checks on both can share one scan of the raw table."""
+    return {"stg_transactions": ("transactions", is_staged_transaction()),
+            "stg_accounts": ("accounts", None),
+            "stg_customers": ("customers", None)}
+
+
 def stage_transactions(transactions: DataFrame, ctx: RunContext, keep: tuple[str, ...] = ()) -> DataFrame:
     """Non-failed transactions with their age in days and the load time.
 
@@ -29,7 +42,7 @@ def stage_transactions(transactions: DataFrame, ctx: RunContext, keep: tuple[str
     along (for example ``ingested_at`` for load replays).
     """
     return (transactions
-            .where(F.col("status") != "failed")
+            .where(is_staged_transaction())
             .select(*TRANSACTION_COLUMNS,
                     days_between(F.lit(ctx.as_of), "transaction_date").alias("transaction_age_days"),
                     F.lit(ctx.now).alias("loaded_at"), *keep))

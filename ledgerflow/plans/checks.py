@@ -20,6 +20,7 @@ from ledgerflow.context import RunContext
 from ledgerflow.operators import quality as q
 from ledgerflow.operators.enrich import broken_customer_chain
 from ledgerflow.operators.quality import ColumnCheck
+from ledgerflow.operators.staging import staged_views
 from ledgerflow.sources.tables import Warehouse
 
 RAW_TABLES = ("transactions", "accounts", "customers")
@@ -146,7 +147,7 @@ def quality_report(tables: dict[str, DataFrame], ctx: RunContext, limits: SuiteL
 
     Every check is reported whatever the others find.
     """
-    parts = [q.run_column_checks(tables, column_suite(ctx, limits))]
+    parts = [q.run_column_checks(tables, column_suite(ctx, limits), staged_views())]
     for name, check in ROW_CHECKS.items():
         parts.append(_count_as_check(check(tables, ctx), name))
     parts.append(_count_as_check(q.malformed_emails(tables["dim_customers"]), "check_email_format"))
@@ -174,7 +175,7 @@ def gate_failures(tables: dict[str, DataFrame], ctx: RunContext) -> int:
     Only this one number returns to the driver.
     """
     gate = [ch for ch in column_suite(ctx) if ch.table in SOURCE_AND_STAGING]
-    report = q.run_column_checks(tables, gate)
+    report = q.run_column_checks(tables, gate, staged_views())
     return int(report.agg(F.count_if(F.col("failures") > 0)).first()[0])
 
 

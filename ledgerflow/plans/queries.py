@@ -281,7 +281,7 @@ def source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
 # checks ---------------------------------------------------------------------------------
 
 def _column_checks(spark: SparkSession, source_dir: str, checks) -> DataFrame:
-    return quality.run_column_checks(_run(spark, source_dir).tables(), checks)
+    return quality.run_column_checks(_run(spark, source_dir).tables(), checks, staging.staged_views())
 
 
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:

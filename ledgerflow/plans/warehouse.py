@@ -7,6 +7,7 @@ written or a result is collected.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -143,14 +144,19 @@ def write_marts(run: WarehouseRun, warehouse: Warehouse) -> dict[str, DataFrame]
     """Build and write the fact and both dimensions of one run.
 
     The pre-aggregated activity feeds all three marts, so it is persisted for
-    the length of the run instead of being computed three times.
+    the length of the run and computed once.  The three writes are then
+    submitted together as concurrent Spark jobs, which share the executors.
     """
-    with persisted(run.activity):
-        return {
-            "fct_daily_transactions": write_fact(warehouse, run.fact),
-            "dim_customers": warehouse.write(run.dim_customers, "dim_customers"),
-            "dim_accounts": warehouse.write(run.dim_accounts, "dim_accounts"),
-        }
+    writes = {
+        "fct_daily_transactions": lambda: write_fact(warehouse, run.fact),
+        "dim_customers": lambda: warehouse.write(run.dim_customers, "dim_customers"),
+        "dim_accounts": lambda: warehouse.write(run.dim_accounts, "dim_accounts"),
+    }
+    with persisted(run.activity) as activity:
+        activity.count()
+        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            futures = {name: pool.submit(write) for name, write in writes.items()}
+            return {name: future.result() for name, future in futures.items()}
 
 
 def build_warehouse(spark: SparkSession, source_dir: str, ctx: RunContext,
