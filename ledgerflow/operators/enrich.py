@@ -5,8 +5,8 @@ keyed by account.  The large transaction table is then shuffled exactly once,
 on ``account_id``.  This equals joining transaction -> account -> customer in
 turn, because the second join only looks at account and customer columns.
 Neither side is forced to broadcast: accounts and customers grow with the
-data, so Spark (with adaptive execution) picks the strategy and splits skewed
-partitions such as a clearing account's.
+data.  Accounts with more rows than one task's share (a clearing account) are
+salted over several tasks (``operators.skew``).
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.context import RunContext
 from ledgerflow.functions.rules import days_between, is_high_value, risk_flag, size_band
+from ledgerflow.operators.skew import salted_join
 
 ENRICHED_COLUMNS = [
     "transaction_id", "transaction_date", "amount", "transaction_type", "status", "category", "merchant_name",
@@ -52,7 +53,7 @@ def account_owners(accounts: DataFrame, customers: DataFrame, ctx: RunContext, h
 def _join_transactions(staged: DataFrame, owners: DataFrame, how: str, ctx: RunContext,
                        keep: tuple[str, ...] = ()) -> DataFrame:
     t = staged.withColumnRenamed("account_id", "_txn_account_id")
-    joined = t.join(owners, t["_txn_account_id"] == owners["_acct_key"], how)
+    joined = salted_join(t, owners, "_txn_account_id", "_acct_key", how)
     return joined.select(
         "transaction_id", "transaction_date", "amount", "transaction_type", "status", "category", "merchant_name",
         "transaction_age_days", "account_id", "account_type", "account_status", "current_balance",
@@ -91,5 +92,5 @@ def broken_customer_chain(staged_transactions: DataFrame, accounts: DataFrame, c
     """Transactions that reach no customer, with their own account ID."""
     owners = account_owners(accounts, customers, ctx, "left")
     t = staged_transactions.select("transaction_id", "account_id")
-    joined = t.join(owners.select("_acct_key", "_has_customer"), t["account_id"] == owners["_acct_key"], "left")
+    joined = salted_join(t, owners.select("_acct_key", "_has_customer"), "account_id", "_acct_key", "left")
     return joined.where(F.col("_has_customer").isNull()).select("transaction_id", "account_id")
