@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.skew import hot_keys, salted_join
 from ledgerflow.session import checkpoint_dir
 
 
@@ -37,13 +38,18 @@ def connected_customers(customers: DataFrame, max_rounds: int = 100) -> DataFram
     spark = customers.sparkSession
     checkpoint_dir(spark)
     links = email_links(customers).persist()
+    # An address shared by a large share of customers is salted over several
+    # tasks when address labels are joined back to its customers.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot = hot_keys(links, "address", partitions).persist()
     labels = (customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
               .withColumn("label", F.col("customer_id"))).checkpoint()
     for _ in range(max_rounds):
         per_address = (links.join(labels, "customer_id")
                        .groupBy("address").agg(F.min("label").alias("address_label")))
-        per_customer = (links.join(per_address, "address")
-                        .groupBy("customer_id").agg(F.min("address_label").alias("offered")))
+        offers = salted_join(links, per_address.withColumnRenamed("address", "_offered_address"), "address",
+                             "_offered_address", "inner", partitions, hot)
+        per_customer = offers.groupBy("customer_id").agg(F.min("address_label").alias("offered"))
         updated = (labels.join(per_customer, "customer_id", "left")
                    .select("customer_id", "label",
                            F.least("label", F.coalesce("offered", "label")).alias("new_label")))
@@ -55,6 +61,7 @@ def connected_customers(customers: DataFrame, max_rounds: int = 100) -> DataFram
     else:
         raise RuntimeError(f"labels still changing after {max_rounds} rounds")
     links.unpersist()
+    hot.unpersist()
     sizes = labels.groupBy(F.col("label").alias("cluster_id")).agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, labels["label"] == sizes["cluster_id"]).select("customer_id", "cluster_id",
                                                                              "cluster_size")

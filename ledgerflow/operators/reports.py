@@ -71,17 +71,23 @@ def fact_totals(fact: DataFrame) -> DataFrame:
 
 def customer_cash_flow(staged_customers: DataFrame, staged_accounts: DataFrame,
                        staged_transactions: DataFrame, ctx: RunContext) -> DataFrame:
-    """Completed credits and debits per customer that has accounts and activity."""
+    """Completed credits and debits per customer that has accounts and activity.
+
+    Completed transactions are summed per account before the join, so each
+    owned account contributes one row however busy it is.
+    """
     owners = account_owners(staged_accounts, staged_customers, ctx, "inner").select(
         "_acct_key", "account_id", "customer_id", "customer_name")
-    t = staged_transactions.where(F.col("status") == "completed").select(
-        F.col("account_id").alias("_t_account"), "amount", "transaction_type")
-    joined = t.join(owners, t["_t_account"] == owners["_acct_key"], "inner")
+    per_account = (staged_transactions.where(F.col("status") == "completed")
+                   .groupBy(F.col("account_id").alias("_t_account"))
+                   .agg(_n().alias("_rows"), F.sum(amount_if_type("credit")).alias("_credits"),
+                        F.sum(amount_if_type("debit")).alias("_debits")))
+    joined = per_account.join(owners, per_account["_t_account"] == owners["_acct_key"], "inner")
     return joined.groupBy("customer_id", "customer_name").agg(
         F.count_distinct("account_id").alias("account_count"),
-        _n().alias("transaction_count"),
-        F.sum(amount_if_type("credit")).alias("total_credits"),
-        F.sum(amount_if_type("debit")).alias("total_debits"))
+        F.sum("_rows").cast("bigint").alias("transaction_count"),
+        F.sum("_credits").cast("decimal(20,2)").alias("total_credits"),
+        F.sum("_debits").cast("decimal(20,2)").alias("total_debits"))
 
 
 def customer_portfolio(customers: DataFrame, accounts: DataFrame) -> DataFrame:
