@@ -9,6 +9,7 @@ every source and staging check passes.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 from typing import Callable
@@ -142,14 +143,25 @@ STORED_CHECKS: dict[str, RowCheck] = {
 }
 
 
-def quality_report(tables: dict[str, DataFrame], ctx: RunContext, limits: SuiteLimits = SuiteLimits()) -> DataFrame:
-    """One line per check: table (or check name), column, failures and status.
+MART_TABLES = ("fct_daily_transactions", "dim_customers")
 
-    Every check is reported whatever the others find.
+
+def input_checks(tables: dict[str, DataFrame], ctx: RunContext, limits: SuiteLimits = SuiteLimits()) -> DataFrame:
+    """Report lines of every check that reads no mart: raw, staged and enriched data.
+
+    These can run before, or while, the marts are written.
     """
-    parts = [q.run_column_checks(tables, column_suite(ctx, limits), staged_views())]
+    suite = [ch for ch in column_suite(ctx, limits) if ch.table not in MART_TABLES]
+    parts = [q.run_column_checks(tables, suite, staged_views())]
     for name, check in ROW_CHECKS.items():
         parts.append(_count_as_check(check(tables, ctx), name))
+    return _with_status(_union(parts))
+
+
+def mart_checks(tables: dict[str, DataFrame], ctx: RunContext, limits: SuiteLimits = SuiteLimits()) -> DataFrame:
+    """Report lines of every check on the published fact and customer dimension."""
+    suite = [ch for ch in column_suite(ctx, limits) if ch.table in MART_TABLES]
+    parts = [q.run_column_checks(tables, suite)]
     parts.append(_count_as_check(q.malformed_emails(tables["dim_customers"]), "check_email_format"))
     fact, dim = tables["fct_daily_transactions"], tables["dim_customers"]
     for name, verdict in (
@@ -158,10 +170,26 @@ def quality_report(tables: dict[str, DataFrame], ctx: RunContext, limits: SuiteL
             ("check_customer_count", q.row_count_equals(dim, limits.customer_rows))):
         parts.append(verdict.select(F.lit(name).alias("table_name"), F.lit(None).cast("string").alias("column_name"),
                                     F.when(F.col("status") == "fail", 1).otherwise(0).cast("bigint").alias("failures")))
+    return _with_status(_union(parts))
+
+
+def quality_report(tables: dict[str, DataFrame], ctx: RunContext, limits: SuiteLimits = SuiteLimits()) -> DataFrame:
+    """One line per check: table (or check name), column, failures and status.
+
+    Every check is reported whatever the others find.
+    """
+    return input_checks(tables, ctx, limits).unionByName(mart_checks(tables, ctx, limits))
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+    return out
+
+
+def _with_status(report: DataFrame) -> DataFrame:
+    return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
 def _count_as_check(rows: DataFrame, name: str) -> DataFrame:
@@ -186,13 +214,12 @@ def store_failures(spark: SparkSession, tables: dict[str, DataFrame], ctx: RunCo
     Each table is replaced on every run.  Returns the number of rows stored
     per check, read from the stored tables.
     """
-    counts = []
-    for name, check in STORED_CHECKS.items():
-        rows = check(tables, ctx)
-        stored = warehouse.write(rows, name, namespace=namespace)
-        counts.append(stored.agg(F.count(F.lit(1)).alias("stored_rows")).select(
-            F.lit(name).alias("check_name"), "stored_rows"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    def store(name: str, check: RowCheck) -> DataFrame:
+        stored = warehouse.write(check(tables, ctx), name, namespace=namespace)
+        return stored.agg(F.count(F.lit(1)).alias("stored_rows")).select(F.lit(name).alias("check_name"),
+                                                                          "stored_rows")
+
+    # Each table is its own Spark job; they are submitted together.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        futures = [pool.submit(store, name, check) for name, check in STORED_CHECKS.items()]
+        return _union([f.result() for f in futures])

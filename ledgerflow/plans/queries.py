@@ -10,6 +10,7 @@ reporting run: as of 2024-07-01, loaded at midnight UTC that day, run
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -371,9 +372,12 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole suite, run against freshly written marts."""
     run = _run(spark, source_dir)
     warehouse = wh.default_warehouse(spark)
-    with wh.persisted(run.enriched), wh.persisted(run.activity):
+    with wh.persisted(run.enriched), ThreadPoolExecutor(max_workers=2) as pool:
+        # Checks on raw, staged and enriched data run while the marts are written.
+        inputs = pool.submit(warehouse.write, checks.input_checks(run.tables(marts={}), run.ctx),
+                             "quality_report_inputs", "audit")
         written = wh.write_marts(run, warehouse)
-        report = checks.quality_report(run.tables(written), run.ctx)
+        report = inputs.result().unionByName(checks.mart_checks(run.tables(written), run.ctx))
         return warehouse.write(report, "quality_report", namespace="audit")
 
 
