@@ -143,7 +143,7 @@ STORED_CHECKS: dict[str, RowCheck] = {
 }
 
 
-MART_TABLES = ("fct_daily_transactions", "dim_customers")
+CHECKED_MARTS = ("fct_daily_transactions", "dim_customers")
 
 
 def input_checks(tables: dict[str, DataFrame], ctx: RunContext, limits: SuiteLimits = SuiteLimits()) -> DataFrame:
@@ -151,7 +151,7 @@ def input_checks(tables: dict[str, DataFrame], ctx: RunContext, limits: SuiteLim
 
     These can run before, or while, the marts are written.
     """
-    suite = [ch for ch in column_suite(ctx, limits) if ch.table not in MART_TABLES]
+    suite = [ch for ch in column_suite(ctx, limits) if ch.table not in CHECKED_MARTS]
     parts = [q.run_column_checks(tables, suite, staged_views())]
     for name, check in ROW_CHECKS.items():
         parts.append(_count_as_check(check(tables, ctx), name))
@@ -160,7 +160,7 @@ def input_checks(tables: dict[str, DataFrame], ctx: RunContext, limits: SuiteLim
 
 def mart_checks(tables: dict[str, DataFrame], ctx: RunContext, limits: SuiteLimits = SuiteLimits()) -> DataFrame:
     """Report lines of every check on the published fact and customer dimension."""
-    suite = [ch for ch in column_suite(ctx, limits) if ch.table in MART_TABLES]
+    suite = [ch for ch in column_suite(ctx, limits) if ch.table in CHECKED_MARTS]
     parts = [q.run_column_checks(tables, suite)]
     parts.append(_count_as_check(q.malformed_emails(tables["dim_customers"]), "check_email_format"))
     fact, dim = tables["fct_daily_transactions"], tables["dim_customers"]

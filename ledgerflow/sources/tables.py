@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ledgerflow.sources.schemas import RAW_SCHEMAS
+from ledgerflow.sources.storage import Storage
 
 
 def read_raw(spark: SparkSession, source_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
@@ -94,10 +95,8 @@ class Warehouse:
         return f"{self.location.rstrip('/')}/{namespace}/{name}"
 
     def exists(self, name: str, namespace: str = "marts") -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(name, namespace))
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(jpath, "_SUCCESS"))
+        """Whether the table has been written completely."""
+        return Storage(self.spark).exists(f"{self.path(name, namespace)}/_SUCCESS")
 
     def write(self, df: DataFrame, name: str, namespace: str = "marts",
               partition_by: list[str] | None = None) -> DataFrame:

@@ -6,7 +6,6 @@ import math
 from datetime import date
 from decimal import Decimal
 
-import pytest
 
 from ledgerflow.operators import identity, sketches
 from ledgerflow.plans import history, queries

@@ -159,3 +159,10 @@ def test_calendar_includes_both_ends(spark):
     bounds = spark.createDataFrame([(date(2024, 2, 27), date(2024, 3, 2))], "start_date date, end_date date")
     days = [r.date_day for r in marts.dim_date(bounds).orderBy("date_day").collect()]
     assert days[0] == date(2024, 2, 27) and days[-1] == date(2024, 3, 2) and len(days) == 5
+
+
+def test_warehouse_knows_complete_tables(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh-exists")
+    assert not wh.exists("t")
+    wh.write(spark.range(2), "t")
+    assert wh.exists("t")
