@@ -177,14 +177,45 @@ class IncrementalRefresh:
         delta = build(source.where(F.col(date_col) >= F.lit(cutoff)))
         guard_schema(t.schema, delta.schema)
         affected = t.read().where(F.col(date_col) >= F.lit(cutoff))
-        merged = upsert(affected, delta, self.merge_keys)
+        self._stage_and_replace(batch_id, upsert(affected, delta, self.merge_keys), {"cutoff": cutoff.isoformat()})
+        return "incremental"
+
+    def merge(self, batch_id: str, delta: DataFrame, keys: list[str] | None = None) -> str:
+        """Upsert ready-built rows into exactly the date partitions they touch.
+
+        Used for micro-batches whose rows carry the current value of each group
+        they changed: a row replaces the target row with the same ``keys``
+        (NULL-safe) or is inserted.  The same staged, restartable protocol as
+        ``run`` applies, so replaying a batch after a failure is harmless.
+        Returns ``skipped``, ``resumed`` or ``merged``.
+        """
+        t = self.table
+        if t.is_committed(batch_id):
+            return "skipped"
+        marker = t.pending(batch_id)
+        if marker is not None:
+            self._replace_from_stage(batch_id, marker)
+            return "resumed"
+        date_col = t.partition_column
+        if t.exists():
+            guard_schema(t.schema, delta.schema)
+            # One row per touched calendar day comes back to the driver.
+            days = [r[0] for r in delta.select(date_col).distinct().collect()]
+            affected = t.read().where(F.col(date_col).isin(days))
+        else:
+            affected = t.spark.createDataFrame([], t.schema)
+        self._stage_and_replace(batch_id, upsert(affected, delta, keys or self.merge_keys), {})
+        return "merged"
+
+    def _stage_and_replace(self, batch_id: str, merged: DataFrame, info: dict) -> None:
+        t = self.table
+        date_col = t.partition_column
         stage = f"{t.state_path}/staged/{batch_id}"
         merged.hint("rebalance", date_col).write.mode("overwrite").partitionBy(date_col).parquet(stage)
-        marker = {"batch_id": batch_id, "cutoff": cutoff.isoformat(), "stage": stage}
+        marker = {"batch_id": batch_id, "stage": stage, **info}
         t.storage.write_text(t._marker("pending", batch_id), json.dumps(marker))
         self.hook("staged", 0)
         self._replace_from_stage(batch_id, marker, created_stage=True)
-        return "incremental"
 
     def _replace_from_stage(self, batch_id: str, marker: dict, created_stage: bool = False) -> None:
         t = self.table

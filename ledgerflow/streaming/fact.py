@@ -7,22 +7,24 @@ row, however late, still updates its group, so the final table equals a full
 batch build.  The state holds one entry per fact group.
 
 The aggregation runs in update mode: every micro-batch emits the current value
-of each group it touched.  The sink keeps these as versions, one folder per
-micro-batch, overwritten as a whole if that micro-batch is ever replayed, so
-replays after a restart are idempotent.  ``read_fact`` returns the newest
-version of every group.
+of each group it touched.  Those rows are upserted into the sink, a fact
+table partitioned by date, rewriting only the dates the micro-batch touched,
+through the same staged and committed protocol as the nightly refresh.  A
+micro-batch replayed after a restart is skipped if it committed, finished
+from its staged copy if it was interrupted, and otherwise recomputed; since
+its rows hold full group values, applying it again changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.context import RunContext
 from ledgerflow.functions.rules import amount_if_type, count_where, mean_as_double, transaction_fee
 from ledgerflow.operators import enrich, marts, staging
+from ledgerflow.operators.incremental import IncrementalRefresh, PartitionedTable
 from ledgerflow.plans.refresh import FACT_SCHEMA
 
 _STATE_COLUMNS = ["transaction_count", "total_amount", "_amount_count", "min_amount", "max_amount", "total_debits",
@@ -70,21 +72,25 @@ def start_fact_stream(transactions: DataFrame, accounts: DataFrame, customers: D
     enriched = enrich.enrich_transactions(staged, accounts, customers, ctx)
     state = group_state(enriched)
 
-    def write_versions(batch: DataFrame, batch_id: int) -> None:
-        rows = to_fact_rows(batch, F.lit(f"stream-{batch_id}"), F.current_timestamp())
-        rows.write.mode("overwrite").parquet(f"{sink_path}/batch={batch_id:012d}")
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = to_fact_rows(batch, F.lit(f"stream-{batch_id}"), F.current_timestamp()).persist()
+        try:
+            sink_table(batch.sparkSession, sink_path).merge(f"stream-{batch_id:012d}", rows)
+        finally:
+            rows.unpersist()
 
-    writer = (state.writeStream.outputMode("update").foreachBatch(write_versions)
+    writer = (state.writeStream.outputMode("update").foreachBatch(merge_batch)
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def sink_table(spark: SparkSession, sink_path: str) -> IncrementalRefresh:
+    """The sink fact and its commit log; groups are identified by all six keys."""
+    table = PartitionedTable(spark, sink_path, FACT_SCHEMA, "transaction_date")
+    return IncrementalRefresh(table, marts.FACT_KEYS)
+
+
 def read_fact(spark: SparkSession, sink_path: str) -> DataFrame:
-    """Newest version of every fact group in the sink."""
-    schema = T.StructType(FACT_SCHEMA.fields + [T.StructField("batch", T.LongType())])
-    versions = spark.read.schema(schema).parquet(sink_path)
-    latest = versions.groupBy(*marts.FACT_KEYS).agg(
-        F.max_by(F.struct(*[c for c in marts.FACT_COLUMNS if c not in marts.FACT_KEYS]),
-                 F.col("batch")).alias("v"))
-    return latest.select(*marts.FACT_KEYS, "v.*").select(*marts.FACT_COLUMNS)
+    """The fact as the stream has built it so far."""
+    return PartitionedTable(spark, sink_path, FACT_SCHEMA, "transaction_date").read()
