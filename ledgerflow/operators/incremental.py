@@ -97,7 +97,9 @@ class PartitionedTable:
         return Storage(self.spark)
 
     def exists(self) -> bool:
-        return self.storage.exists(f"{self.path}/_SUCCESS")
+        # A full build leaves _SUCCESS at the root; a table grown only by
+        # partition replacement has none there, but has committed batches.
+        return self.storage.exists(f"{self.path}/_SUCCESS") or bool(self.committed_batches())
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames())
