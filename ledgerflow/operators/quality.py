@@ -34,17 +34,26 @@ class ColumnCheck:
 
     ``kind`` is one of ``not_null``, ``accepted_values`` (``args`` = values),
     ``positive``, ``id_format`` (``args`` = (prefix, width)), ``between``
-    (``args`` = (low, high), inclusive), ``unique`` and ``relationship``
-    (``args`` = (parent table, parent column)).
+    (``args`` = (low, high), inclusive), ``unique``, ``relationship``
+    (``args`` = (parent table, parent column)) and ``predicate`` (``args`` =
+    (violation predicate,)).  A check with a ``label`` reports under that name
+    with no column, as the one-off checks do.
     """
 
     table: str
-    column: str
+    column: str | None
     kind: str
     args: tuple = field(default=())
+    label: str | None = None
+
+    def report_key(self) -> tuple[str, str | None]:
+        """(table_name, column_name) of the check's line in a report."""
+        return (self.label, None) if self.label else (self.table, self.column)
 
     def failing(self) -> Column:
         """Predicate that is true exactly on a violating row."""
+        if self.kind == "predicate":
+            return self.args[0]
         c = F.col(self.column)
         if self.kind == "not_null":
             return c.isNull()
@@ -65,7 +74,7 @@ def _lit(value) -> Column:
     return value if isinstance(value, Column) else F.lit(value)
 
 
-ROW_LEVEL = {"not_null", "accepted_values", "positive", "id_format", "between"}
+ROW_LEVEL = {"not_null", "accepted_values", "positive", "id_format", "between", "predicate"}
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -90,7 +99,8 @@ def row_check_failures(df: DataFrame, checks: list[ColumnCheck], row_filters: di
     aggs = [count_where(predicate(ch)).alias(f"_c{i}") for i, ch in enumerate(checks)]
     counted = df.agg(*aggs)
     stacked = F.explode(F.array(*[
-        F.struct(F.lit(ch.table).alias("table_name"), F.lit(ch.column).alias("column_name"),
+        F.struct(F.lit(ch.report_key()[0]).alias("table_name"),
+                 F.lit(ch.report_key()[1]).cast("string").alias("column_name"),
                  F.col(f"_c{i}").alias("failures"))
         for i, ch in enumerate(checks)])).alias("r")
     return counted.select(stacked).select("r.table_name", "r.column_name", "r.failures")
@@ -169,20 +179,34 @@ def run_column_checks(tables: dict[str, DataFrame], checks: list[ColumnCheck],
 
 # Row-returning checks --------------------------------------------------------------
 
+# The predicates below are shared by the row-returning checks and by the
+# report, which counts them in the shared scan of their table.
+
+def credit_score_outside(low: int = 300, high: int = 850) -> Column:
+    return (F.col("credit_score") < low) | (F.col("credit_score") > high)
+
+
+def amount_below_zero() -> Column:
+    return F.col("amount") < 0
+
+
+def dated_after(as_of: date) -> Column:
+    return F.col("transaction_date") > F.lit(as_of)
+
+
 def credit_score_out_of_range(staged_customers: DataFrame, low: int = 300, high: int = 850) -> DataFrame:
     """Customers whose credit score is outside the valid range."""
-    return staged_customers.where((F.col("credit_score") < low) | (F.col("credit_score") > high)).select(
-        "customer_id", "credit_score")
+    return staged_customers.where(credit_score_outside(low, high)).select("customer_id", "credit_score")
 
 
 def negative_amounts(staged_transactions: DataFrame) -> DataFrame:
     """Transactions with an amount below zero (zero passes)."""
-    return staged_transactions.where(F.col("amount") < 0).select("transaction_id", "amount")
+    return staged_transactions.where(amount_below_zero()).select("transaction_id", "amount")
 
 
 def future_dates(staged_transactions: DataFrame, as_of: date) -> DataFrame:
     """Transactions dated after today."""
-    return staged_transactions.where(F.col("transaction_date") > F.lit(as_of)).select(
+    return staged_transactions.where(dated_after(as_of)).select(
         "transaction_id", "transaction_date", F.lit(as_of).alias("today"))
 
 

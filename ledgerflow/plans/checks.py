@@ -134,6 +134,25 @@ ROW_CHECKS: dict[str, RowCheck] = {
     "check_missing_customers": lambda t, ctx: q.missing_customers(t["enriched"]),
 }
 
+
+
+def counted_row_checks(ctx: RunContext) -> list[ColumnCheck]:
+    """The one-off checks that read one table, as predicates.
+
+    The report only needs how many rows each returns, so they are counted in
+    the scan their table shares with its column checks instead of scanning it
+    again.
+    """
+    return [
+        ColumnCheck("stg_customers", None, "predicate", (q.credit_score_outside(),), "check_credit_score_range"),
+        ColumnCheck("stg_transactions", None, "predicate", (q.amount_below_zero(),), "check_no_negative_amounts"),
+        ColumnCheck("stg_transactions", None, "predicate", (q.dated_after(ctx.as_of),), "check_no_future_dates"),
+        ColumnCheck("enriched", None, "predicate", (F.col("is_orphaned_transaction"),),
+                    "check_orphaned_transactions"),
+        ColumnCheck("enriched", None, "predicate", (F.col("is_missing_customer"),), "check_missing_customers"),
+    ]
+
+
 # Checks whose failing rows are worth keeping for inspection.
 STORED_CHECKS: dict[str, RowCheck] = {
     "check_email_format": lambda t, ctx: q.malformed_emails(t["dim_customers"]),
@@ -152,9 +171,12 @@ def input_checks(tables: dict[str, DataFrame], ctx: RunContext, limits: SuiteLim
     These can run before, or while, the marts are written.
     """
     suite = [ch for ch in column_suite(ctx, limits) if ch.table not in CHECKED_MARTS]
-    parts = [q.run_column_checks(tables, suite, staged_views())]
+    counted = counted_row_checks(ctx)
+    parts = [q.run_column_checks(tables, suite + counted, staged_views())]
+    counted_names = {ch.label for ch in counted}
     for name, check in ROW_CHECKS.items():
-        parts.append(_count_as_check(check(tables, ctx), name))
+        if name not in counted_names:
+            parts.append(_count_as_check(check(tables, ctx), name))
     return _with_status(_union(parts))
 
 
