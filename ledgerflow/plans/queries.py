@@ -411,6 +411,11 @@ def resume_interrupted_refresh(spark: SparkSession, source_dir: str) -> DataFram
                                         partitions_per_chunk=1, interruptions=1)
 
 
+def late_row_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per daily load, the completed rows the look-back refresh never applies."""
+    return refresh.late_row_impact(spark, RawTables(spark, source_dir))
+
+
 def guard_fact_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Try incremental writes with an added, a removed and a retyped column; all are refused."""
     return refresh.schema_guard_report(spark, source_dir, wh.default_warehouse(spark))

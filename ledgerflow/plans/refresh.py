@@ -99,17 +99,31 @@ def batch_cutoffs(rows: DataFrame, batches: list[date]) -> list[date | None]:
     return cutoffs
 
 
-def replay_fact(spark: SparkSession, rows: DataFrame, batches: list[date], through: date) -> DataFrame:
-    """The fact as it stands after batch ``through``, computed in one job."""
+def last_batch_per_date(spark: SparkSession, rows: DataFrame, batches: list[date], through: date) -> DataFrame:
+    """(transaction_date, last_batch): the last batch up to ``through`` whose
+    look-back reaches each date, so that it recomputes the date's groups.
+
+    Dates no batch reaches have no row.  One row per calendar date.
+    """
     batches = [b for b in batches if b <= through]
     cutoffs = batch_cutoffs(rows, batches)
-    dates = sorted(r[0] for r in rows.select("transaction_date").distinct().collect())
+    dates = sorted(r[0] for r in rows.select("transaction_date").distinct().collect() if r[0] is not None)
     # Cutoffs never decrease, so the batches reaching date d form a prefix.
     keys = [date.min if c is None else c for c in cutoffs]
     last = {d: batches[bisect_right(keys, d) - 1] for d in dates if bisect_right(keys, d) > 0}
-    mapping = spark.createDataFrame(list(last.items()), "transaction_date date, last_batch date")
+    return spark.createDataFrame(list(last.items()), "transaction_date date, last_batch date")
+
+
+def _applied() -> F.Column:
+    """A row counts in the fact when a batch reaching its date has seen it."""
+    return F.col("load_day").isNotNull() & (_entry_day() <= F.col("last_batch"))
+
+
+def replay_fact(spark: SparkSession, rows: DataFrame, batches: list[date], through: date) -> DataFrame:
+    """The fact as it stands after batch ``through``, computed in one job."""
+    mapping = last_batch_per_date(spark, rows, batches, through)
     # One row per calendar date: small by construction, so it is broadcast.
-    placed = rows.join(F.broadcast(mapping), "transaction_date").where(_entry_day() <= F.col("last_batch"))
+    placed = rows.join(F.broadcast(mapping), "transaction_date").where(_applied())
     measures = marts.daily_fact_measures(placed)
     audited = measures.join(F.broadcast(mapping), "transaction_date")
     stamp = F.timestamp_seconds(F.unix_date(F.date_add("last_batch", 1)).cast("bigint") * F.lit(86400))
@@ -173,6 +187,33 @@ def refresh_from_history(spark: SparkSession, source_dir: str, warehouse: Wareho
     return table.read()
 
 
+def late_row_impact(spark: SparkSession, raw: RawTables) -> DataFrame:
+    """Per daily load: completed rows it brought and those the fact never gets.
+
+    A row is missed when it arrives after the last load whose look-back
+    reaches its date, so the incremental fact lacks it until a full refresh.
+    The counts come from completed transactions aggregated per date, account,
+    category and load day, so the work is one partial aggregation of the
+    transactions and a broadcast join to one row per calendar date.
+    """
+    batches = batch_days(raw.transactions)
+    ctx = batch_context(batches[-1]) if batches else RunContext.at(date.today(), "run-late-rows")
+    staged = (staging.stage_transactions(raw.transactions, ctx, keep=("ingested_at",))
+              .withColumn("load_day", utc_date("ingested_at")))
+    activity = marts.completed_activity(staged, extra_keys=("load_day",))
+    mapping = last_batch_per_date(spark, activity, batches, batches[-1] if batches else date.min)
+    placed = activity.join(F.broadcast(mapping), "transaction_date", "left")
+    missed = F.coalesce(~_applied(), F.lit(True))
+    return (placed.groupBy("load_day")
+            .agg(F.sum("_n").cast("bigint").alias("loaded_rows"),
+                 F.sum(F.when(missed, F.col("_n")).otherwise(F.lit(0))).cast("bigint").alias("missed_rows"),
+                 F.coalesce(F.sum(F.when(missed, F.col("_amount"))), F.lit(0)).cast("decimal(20,2)")
+                 .alias("missed_amount"),
+                 F.min(F.when(missed, F.col("transaction_date"))).alias("oldest_missed_date"),
+                 F.max(F.when(missed, F.col("transaction_date"))).alias("newest_missed_date"))
+            .orderBy(F.col("load_day").asc_nulls_first()))
+
+
 class BatchInterrupted(RuntimeError):
     """Raised by a hook to stop a batch part-way, as a lost driver would."""
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
-from datetime import date, datetime, timezone
+from collections import defaultdict
+from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerflow.operators.incremental import SchemaChangedError, upsert
@@ -161,3 +163,61 @@ def test_last_loads_of_real_history_match_replay(spark, scratch, small_dir):
         refresh.run_batch(loop, rows, b)
     expected = refresh.replay_fact(spark, rows, batches, batches[-1]).collect()
     assert_same_rows(table.read().collect(), expected, "real history")
+
+
+# Late-row report -------------------------------------------------------------------
+
+def _late_rows_by_hand(source_dir: str) -> dict:
+    """Per load day: (loaded, missed, missed amount, oldest, newest missed date).
+
+    Walks the daily loads one by one in plain Python, as the nightly job does:
+    each load recomputes the dates from the fact's latest date minus one day,
+    with every row loaded so far that is not dated after the load day.
+    """
+    def day(ts: datetime) -> date:
+        return (ts.astimezone(timezone.utc) if ts.tzinfo else ts).date()
+
+    raw = pq.read_table(f"{source_dir}/transactions.parquet").to_pylist()
+    loads = sorted({day(r["ingested_at"]) for r in raw})
+    rows = [(day(r["ingested_at"]), r["transaction_date"], r["amount"]) for r in raw if r["status"] == "completed"]
+    latest, last_for = None, {}
+    for b in loads:
+        cutoff = None if latest is None else latest - timedelta(days=1)
+        seen = [d for (loaded, d, _) in rows if loaded <= b and d is not None and d <= b]
+        for d in seen:
+            if cutoff is None or d >= cutoff:
+                last_for[d] = b
+        if seen:
+            latest = max(seen) if latest is None else max(latest, max(seen))
+    out = defaultdict(lambda: [0, 0, Decimal("0.00"), None, None])
+    for loaded, d, amount in rows:
+        o = out[loaded]
+        o[0] += 1
+        if d is None or d not in last_for or max(loaded, d) > last_for[d]:
+            o[1] += 1
+            o[2] += amount or Decimal("0.00")
+            if d is not None:
+                o[3] = d if o[3] is None else min(o[3], d)
+                o[4] = d if o[4] is None else max(o[4], d)
+    return {k: tuple(v) for k, v in out.items()}
+
+
+def _late_rows(spark, source_dir: str) -> dict:
+    df = refresh.late_row_impact(spark, RawTables(spark, source_dir))
+    assert df.columns == ["load_day", "loaded_rows", "missed_rows", "missed_amount", "oldest_missed_date",
+                          "newest_missed_date"]
+    return {r[0]: tuple(r[1:]) for r in df.collect()}
+
+
+def test_late_row_report_names_the_three_day_late_row(spark, loads_dir):
+    got = _late_rows(spark, loads_dir)
+    # Loaded on 5 March: the three-day-late debit (missed) and the row without account.
+    assert got[_d(5)] == (2, 1, Decimal("99.00"), _d(1), _d(1))
+    assert sum(v[1] for v in got.values()) == 1
+    assert got == _late_rows_by_hand(loads_dir)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_late_row_report_matches_a_plain_run_of_the_loop(spark, request, folder):
+    source_dir = request.getfixturevalue(folder)
+    assert _late_rows(spark, source_dir) == _late_rows_by_hand(source_dir)
