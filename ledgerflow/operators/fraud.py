@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.rules import count_where
+from ledgerflow.functions.rules import count_where, utc_date
 
 
 def _norm(c: str) -> Column:
@@ -121,3 +121,42 @@ def train(labelled: DataFrame, reg_param: float = 0.001) -> FraudModel:
     if labels[0] and labels[1]:
         auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(held)
     return FraudModel(model, auc)
+
+
+def pre_flag_activity(transactions: DataFrame, fraud_flags: DataFrame, days: int = 7) -> DataFrame:
+    """Each distinct fraud flag with its account's activity in the ``days``
+    calendar days before the flag's UTC day (the flag day itself excluded).
+
+    Rows of any status count, since failed attempts are part of what a
+    reviewer looks for; status and type compare trimmed and lower-cased.  A
+    flag on an account without transactions in the window gets zeros.
+
+    Transactions are first reduced to one row per account and day (partially
+    aggregated before the shuffle, so a hot account is spread over its days),
+    and each flag is expanded to the ``days`` dates of its window; the two
+    meet in an equi-join on account and date, never a range join.
+    """
+    per_day = (transactions.where(F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull())
+               .groupBy("account_id", "transaction_date")
+               .agg(F.count(F.lit(1)).alias("_n"),
+                    count_where(_norm("status") == "failed").alias("_failed"),
+                    count_where(_norm("transaction_type") == "transfer").alias("_transfers"),
+                    F.sum(F.when(_norm("transaction_type") == "transfer", F.col("amount"))).alias("_transfer_amount"),
+                    F.sum("amount").alias("_amount")))
+    flags = (fraud_flags.select("account_id", "flagged_at", "reason", "source").distinct()
+             .withColumn("_flag_day", utc_date("flagged_at")))
+    dates = F.sequence(F.date_sub("_flag_day", days), F.date_sub("_flag_day", 1))
+    window = flags.select("*", F.explode_outer(dates).alias("transaction_date"))
+    joined = window.join(per_day, ["account_id", "transaction_date"], "left")
+    return (joined.groupBy("account_id", "flagged_at", "reason", "source", "_flag_day")
+            .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("transaction_count"),
+                 F.coalesce(F.sum("_failed"), F.lit(0)).cast("bigint").alias("failed_count"),
+                 F.coalesce(F.sum("_transfers"), F.lit(0)).cast("bigint").alias("transfer_count"),
+                 F.coalesce(F.sum("_transfer_amount"), F.lit(0)).cast("decimal(20,2)").alias("transfer_amount"),
+                 F.coalesce(F.sum("_amount"), F.lit(0)).cast("decimal(20,2)").alias("total_amount"),
+                 F.count("_n").alias("active_days"))
+            .select("account_id", "flagged_at", "reason", "source",
+                    F.date_sub("_flag_day", days).alias("window_start"),
+                    F.date_sub("_flag_day", 1).alias("window_end"),
+                    "transaction_count", "failed_count", "transfer_count", "transfer_amount", "total_amount",
+                    "active_days"))

@@ -249,6 +249,12 @@ def customer_statement(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.customer_statement(raw.customers, raw.accounts, raw.transactions, STATEMENT_CUSTOMER)
 
 
+def pre_flag_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each fraud flag with its account's transactions of the seven days before it."""
+    raw = RawTables(spark, source_dir)
+    return fraud.pre_flag_activity(raw.transactions, raw.fraud_flags)
+
+
 def fraud_exposure_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of fraud-flagged accounts per customer segment."""
     run = _run(spark, source_dir)

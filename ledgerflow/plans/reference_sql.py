@@ -529,6 +529,28 @@ SELECT date_day, CAST(year(date_day) AS INTEGER) AS year, CAST(quarter(date_day)
 FROM d"""
 
 
+# Each distinct fraud flag with its account's rows of the seven UTC days before
+# the flag's day, any status; status and type compared trimmed and lower-cased.
+PRE_FLAG_ACTIVITY_SQL = """
+WITH f AS (SELECT DISTINCT account_id, flagged_at, reason, source,
+                  CAST(timezone('UTC', flagged_at) AS DATE) AS flag_day
+           FROM fraud_flags),
+t AS (SELECT account_id, transaction_date, amount, lower(trim(status)) AS st,
+             lower(trim(transaction_type)) AS ty
+      FROM transactions WHERE account_id IS NOT NULL AND transaction_date IS NOT NULL)
+SELECT f.account_id, f.flagged_at, f.reason, f.source,
+       CAST(f.flag_day - 7 AS DATE) AS window_start, CAST(f.flag_day - 1 AS DATE) AS window_end,
+       COUNT(t.account_id) AS transaction_count,
+       COUNT(*) FILTER (WHERE t.st = 'failed') AS failed_count,
+       COUNT(*) FILTER (WHERE t.ty = 'transfer') AS transfer_count,
+       CAST(COALESCE(SUM(t.amount) FILTER (WHERE t.ty = 'transfer'), 0) AS DECIMAL(20,2)) AS transfer_amount,
+       CAST(COALESCE(SUM(t.amount), 0) AS DECIMAL(20,2)) AS total_amount,
+       COUNT(DISTINCT t.transaction_date) AS active_days
+FROM f LEFT JOIN t ON t.account_id = f.account_id
+  AND t.transaction_date >= f.flag_day - 7 AND t.transaction_date < f.flag_day
+GROUP BY f.account_id, f.flagged_at, f.reason, f.source, f.flag_day"""
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL by job name: every ``<NAME>_SQL`` constant of this module."""
     return {name[:-4].lower(): value for name, value in globals().items()

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime, timezone
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import fraud
 from ledgerflow.plans import queries
+from ledgerflow.sources.schemas import TRANSACTIONS
 from ledgerflow.sources.tables import RawTables
 from tests.conftest import data_root, duck
 
@@ -34,3 +38,31 @@ def test_held_out_labels_do_not_change_the_model(spark, small_dir):
     a = fraud.train(labelled).score(labelled).orderBy("account_id").collect()
     b = fraud.train(flipped).score(flipped).orderBy("account_id").collect()
     assert [round(r.fraud_score, 9) for r in a] == [round(r.fraud_score, 9) for r in b]
+
+
+def test_pre_flag_activity_counts_the_seven_days_before_each_flag(spark):
+    def t(tid, account, day, amount, kind, status):
+        return (tid, account, date(2024, 3, day), Decimal(amount) if amount else None, kind, status, "m", "c",
+                datetime(2024, 3, 20, tzinfo=timezone.utc))
+
+    # Made-up rows: window edges, case and space variants, a NULL amount, a
+    # repeated flag, a flag late in its UTC day and a flag on an unknown account.
+    txns = spark.createDataFrame([
+        t("T1", "A1", 2, "5.00", "debit", "completed"),       # 8 days before: outside
+        t("T2", "A1", 3, "10.00", "Transfer ", "completed"),  # 7 days before: inside
+        t("T3", "A1", 9, "20.00", "TRANSFER", "FAILED"),      # day before: inside
+        t("T4", "A1", 9, None, "debit", "failed "),           # inside, no amount
+        t("T5", "A1", 10, "40.00", "transfer", "completed"),  # flag day: outside
+        t("T6", "A2", 5, "1.00", "debit", "completed"),
+        t("T7", None, 9, "1.00", "debit", "completed"),
+    ], TRANSACTIONS)
+    flagged = datetime(2024, 3, 10, 23, 59, tzinfo=timezone.utc)
+    flags = spark.createDataFrame(
+        [("A1", flagged, "velocity", "rules_engine", None), ("A1", flagged, "velocity", "rules_engine", None),
+         ("A9", flagged, "chargeback", "analyst", "made-up note")],
+        "account_id string, flagged_at timestamp, reason string, source string, note string")
+    got = {r.account_id: tuple(r)[4:] for r in fraud.pre_flag_activity(txns, flags).collect()}
+    assert got == {
+        "A1": (date(2024, 3, 3), date(2024, 3, 9), 3, 2, 2, Decimal("30.00"), Decimal("30.00"), 2),
+        "A9": (date(2024, 3, 3), date(2024, 3, 9), 0, 0, 0, Decimal("0.00"), Decimal("0.00"), 0),
+    }
