@@ -42,26 +42,28 @@ def connected_customers(customers: DataFrame, max_rounds: int = 100) -> DataFram
     # tasks when address labels are joined back to its customers.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     hot = hot_keys(links, "address", partitions).persist()
-    labels = (customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-              .withColumn("label", F.col("customer_id"))).checkpoint()
-    for _ in range(max_rounds):
-        per_address = (links.join(labels, "customer_id")
-                       .groupBy("address").agg(F.min("label").alias("address_label")))
-        offers = salted_join(links, per_address.withColumnRenamed("address", "_offered_address"), "address",
-                             "_offered_address", "inner", partitions, hot)
-        per_customer = offers.groupBy("customer_id").agg(F.min("address_label").alias("offered"))
-        updated = (labels.join(per_customer, "customer_id", "left")
-                   .select("customer_id", "label",
-                           F.least("label", F.coalesce("offered", "label")).alias("new_label")))
-        updated = updated.checkpoint()
-        changed = updated.where(F.col("new_label") != F.col("label")).limit(1).count()
-        labels = updated.select("customer_id", F.col("new_label").alias("label"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    links.unpersist()
-    hot.unpersist()
+    try:
+        labels = (customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+                  .withColumn("label", F.col("customer_id"))).checkpoint()
+        for _ in range(max_rounds):
+            per_address = (links.join(labels, "customer_id")
+                           .groupBy("address").agg(F.min("label").alias("address_label")))
+            offers = salted_join(links, per_address.withColumnRenamed("address", "_offered_address"), "address",
+                                 "_offered_address", "inner", partitions, hot)
+            per_customer = offers.groupBy("customer_id").agg(F.min("address_label").alias("offered"))
+            updated = (labels.join(per_customer, "customer_id", "left")
+                       .select("customer_id", "label",
+                               F.least("label", F.coalesce("offered", "label")).alias("new_label")))
+            updated = updated.checkpoint()
+            changed = updated.where(F.col("new_label") != F.col("label")).limit(1).count()
+            labels = updated.select("customer_id", F.col("new_label").alias("label"))
+            if changed == 0:
+                break
+        else:
+            raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    finally:
+        links.unpersist()
+        hot.unpersist()
     sizes = labels.groupBy(F.col("label").alias("cluster_id")).agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, labels["label"] == sizes["cluster_id"]).select("customer_id", "cluster_id",
                                                                              "cluster_size")
