@@ -551,6 +551,34 @@ FROM f LEFT JOIN t ON t.account_id = f.account_id
 GROUP BY f.account_id, f.flagged_at, f.reason, f.source, f.flag_day"""
 
 
+# Per UTC load day: completed rows loaded, and those the one-day look-back
+# refresh never applies.  A load recomputes dates from the latest date seen by
+# the loads before it minus one day (all dates on the first load); a row
+# counts when it entered by the last load that recomputes its date.
+LATE_ROW_IMPACT_SQL = """
+WITH t AS (SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS load_day, transaction_date, amount, status
+           FROM transactions),
+c AS (SELECT load_day, transaction_date, amount,
+             CASE WHEN transaction_date IS NULL OR load_day > transaction_date THEN load_day
+                  ELSE transaction_date END AS entry
+      FROM t WHERE status = 'completed'),
+loads AS (SELECT DISTINCT load_day AS b FROM t WHERE load_day IS NOT NULL),
+seen AS (SELECT l.b, (SELECT MAX(c.transaction_date) FROM c WHERE c.entry <= l.b) AS latest FROM loads l),
+cut AS (SELECT b, LAG(latest) OVER (ORDER BY b) - 1 AS cutoff FROM seen),
+last AS (SELECT d.transaction_date, MAX(cut.b) AS last_batch
+         FROM (SELECT DISTINCT transaction_date FROM c WHERE transaction_date IS NOT NULL) d
+         JOIN cut ON cut.cutoff IS NULL OR cut.cutoff <= d.transaction_date
+         GROUP BY d.transaction_date),
+marked AS (SELECT c.*, COALESCE(c.load_day IS NOT NULL AND c.entry <= l.last_batch, FALSE) AS applied
+           FROM c LEFT JOIN last l ON l.transaction_date = c.transaction_date)
+SELECT load_day, COUNT(*) AS loaded_rows,
+       COUNT(*) FILTER (WHERE NOT applied) AS missed_rows,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE NOT applied), 0) AS DECIMAL(20,2)) AS missed_amount,
+       MIN(transaction_date) FILTER (WHERE NOT applied) AS oldest_missed_date,
+       MAX(transaction_date) FILTER (WHERE NOT applied) AS newest_missed_date
+FROM marked GROUP BY load_day ORDER BY load_day NULLS FIRST"""
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL by job name: every ``<NAME>_SQL`` constant of this module."""
     return {name[:-4].lower(): value for name, value in globals().items()
