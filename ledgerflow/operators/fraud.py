@@ -131,22 +131,27 @@ def pre_flag_activity(transactions: DataFrame, fraud_flags: DataFrame, days: int
     reviewer looks for; status and type compare trimmed and lower-cased.  A
     flag on an account without transactions in the window gets zeros.
 
-    Transactions are first reduced to one row per account and day (partially
-    aggregated before the shuffle, so a hot account is spread over its days),
-    and each flag is expanded to the ``days`` dates of its window; the two
-    meet in an equi-join on account and date, never a range join.
+    Each flag is expanded to the ``days`` dates of its window, and flags meet
+    activity in an equi-join on account and date, never a range join.
+    Transactions are first cut to the (account, date) pairs some window
+    covers, a semi-join that runs before any shuffle of transactions when the
+    pairs are small enough to broadcast (flags are rare), then reduced to one
+    row per account and day, partially aggregated before the shuffle so a hot
+    account is spread over its days.
     """
+    flags = (fraud_flags.select("account_id", "flagged_at", "reason", "source").distinct()
+             .withColumn("_flag_day", utc_date("flagged_at")))
+    dates = F.sequence(F.date_sub("_flag_day", days), F.date_sub("_flag_day", 1))
+    window = flags.select("*", F.explode_outer(dates).alias("transaction_date"))
+    covered = window.select("account_id", "transaction_date").distinct()
     per_day = (transactions.where(F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull())
+               .join(covered, ["account_id", "transaction_date"], "left_semi")
                .groupBy("account_id", "transaction_date")
                .agg(F.count(F.lit(1)).alias("_n"),
                     count_where(_norm("status") == "failed").alias("_failed"),
                     count_where(_norm("transaction_type") == "transfer").alias("_transfers"),
                     F.sum(F.when(_norm("transaction_type") == "transfer", F.col("amount"))).alias("_transfer_amount"),
                     F.sum("amount").alias("_amount")))
-    flags = (fraud_flags.select("account_id", "flagged_at", "reason", "source").distinct()
-             .withColumn("_flag_day", utc_date("flagged_at")))
-    dates = F.sequence(F.date_sub("_flag_day", days), F.date_sub("_flag_day", 1))
-    window = flags.select("*", F.explode_outer(dates).alias("transaction_date"))
     joined = window.join(per_day, ["account_id", "transaction_date"], "left")
     return (joined.groupBy("account_id", "flagged_at", "reason", "source", "_flag_day")
             .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("transaction_count"),
