@@ -38,9 +38,10 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """All words of a batch of texts: a hash of each, its bytes, and where each text's words begin.
+    """All words of a batch of texts: a hash of each and its place in the bytes of all texts.
 
-    Row *i* has the words from ``first[i]`` up to ``first[i + 1]``.
+    Row *i* has the words from ``first[i]`` up to ``first[i + 1]``, and the
+    bytes from ``offsets[i]`` up to ``offsets[i + 1]``.
     """
 
     hashes: np.ndarray
@@ -48,6 +49,7 @@ class Words:
     stop: np.ndarray
     first: np.ndarray
     data: np.ndarray
+    offsets: np.ndarray
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +91,7 @@ def hash_words(column: pa.Array, lower: bool = False) -> Words:
         more = np.flatnonzero(left > 8)
         which = more if isinstance(which, slice) else which[more]
         at, left = at[more] + 8, left[more] - 8
-    return Words(hashes, start, stop, np.searchsorted(start, offsets), data)
+    return Words(hashes, start, stop, np.searchsorted(start, offsets), data, offsets)
 
 
 def runs(hashes: np.ndarray, length: int) -> np.ndarray:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import lengths, mixing, neardup, quality, sharding
+from ledgerflow.llm import lengths, lines, mixing, neardup, phrases, pieces, quality, sharding, toxicity
 
 SHARDS = 24
 
@@ -56,3 +56,28 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Schedule the documents so that sources are as even as two readings of each allow."""
     return (mixing.mix(_read(spark, source_dir, "documents"))
             .select("doc.doc_id", "doc.source", "tokens", "weight", "epoch", "block", "position", "turn"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove lines that another document, or an earlier line, already holds in the same or nearly the same words."""
+    cleaned = lines.drop_repeated_lines(_read(spark, source_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines_removed", F.length("text").alias("n_chars_kept"), "text")
+
+
+def documents_without_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove passages of 13 words or more that a document with a smaller id already holds."""
+    cleaned = phrases.remove_repeats(_read(spark, source_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every document with a chain of classifiers trained on the labelled ones."""
+    docs = _read(spark, source_dir, "documents")
+    labels = _read(spark, source_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
+    return toxicity.classify(docs, toxicity.train(docs, labels, ("low_quality", "toxic")))
+
+
+def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encode every document, decode the result, and report whether the text came back unchanged."""
+    docs = _read(spark, source_dir, "documents")
+    return pieces.round_trip(docs, tokenizer_file("piece_bpe_32k.model"))

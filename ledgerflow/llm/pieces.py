@@ -11,10 +11,14 @@ A null text counts as an empty one and has no pieces.
 
 from __future__ import annotations
 
-import json
+import re
+import struct
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from hashlib import sha256
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +28,8 @@ from ledgerflow.llm.arrow import in_slices
 
 MARKER = "▁"
 UNIGRAM, BYTE_PAIRS = 1, 2
+# A word with the spaces before it, once spaces are markers.
+_WORD = re.compile(f"{MARKER}+[^{MARKER}]*|[^{MARKER}]+")
 _NORMAL, _UNKNOWN, _CONTROL, _USER, _UNUSED, _BYTE = range(1, 7)
 
 
@@ -67,8 +73,6 @@ def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
 
 
 def parse_model(data: bytes) -> PieceModel:
-    import struct
-
     model = PieceModel()
     for part, value in _fields(data):
         if part == 1:
@@ -98,7 +102,7 @@ def _merges(model: PieceModel) -> list[tuple[str, str]]:
 
 def build_tokenizer(data: bytes):
     """A ``tokenizers.Tokenizer`` that encodes and decodes as the model file asks."""
-    from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
+    from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
     model = parse_model(data)
     unknown = next(i for i, (_, _, kind) in enumerate(model.pieces) if kind == _UNKNOWN)
@@ -117,30 +121,72 @@ def build_tokenizer(data: bytes):
         steps.append(normalizers.Prepend(MARKER))
     steps.append(normalizers.Replace(" ", MARKER))
     tokenizer.normalizer = normalizers.Sequence(steps)
-    if not any(MARKER in piece.lstrip(MARKER) for piece, _, _ in model.pieces):
-        # No piece reaches over the start of a word, so words can be encoded (and remembered) one by one.
-        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{MARKER}+[^{MARKER}]*"), "isolated")
     tokenizer.decoder = decoders.Sequence([
         decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse(),
         *([decoders.Strip(" ", 1, 0)] if model.add_prefix else [])])
     return tokenizer
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(data: bytes):
-    return build_tokenizer(data)
+class Codec:
+    """Encodes and decodes batches with the rebuilt tokenizer.
+
+    If no piece reaches over the start of a word, the words of a batch can be
+    encoded one by one: each distinct word goes to the library once and is
+    remembered, up to ``REMEMBERED`` words.
+    """
+
+    REMEMBERED = 400_000
+
+    def __init__(self, data: bytes):
+        model = parse_model(data)
+        self._whole = build_tokenizer(data)
+        self._by_word = not any(MARKER in piece.lstrip(MARKER) for piece, _, _ in model.pieces)
+        self._simple = not (model.charsmap or model.trim_spaces)
+        self._prefix = MARKER if model.add_prefix else ""
+        self._words = build_tokenizer(data)
+        self._words.normalizer = None
+        self._known: dict[str, list[int]] = {}
+        self._spelled = [bytes([int(piece[3:5], 16)]) if kind == _BYTE else piece.replace(MARKER, " ").encode()
+                         for piece, _, kind in model.pieces]
+
+    def _normalised(self, text: str) -> str:
+        if self._simple:
+            return (self._prefix + text).replace(" ", MARKER) if text else ""
+        return self._whole.normalizer.normalize_str(text)
+
+    def encode(self, texts: list[str | None]) -> list[list[int]]:
+        if not self._by_word:
+            return [e.ids for e in self._whole.encode_batch_fast([t or "" for t in texts], add_special_tokens=False)]
+        split = [_WORD.findall(self._normalised(t or "")) for t in texts]
+        if len(self._known) > self.REMEMBERED:
+            self._known.clear()
+        new = list(set(chain.from_iterable(split)).difference(self._known))
+        encoded = self._words.encode_batch_fast(new, add_special_tokens=False)
+        self._known.update(zip(new, [e.ids for e in encoded]))
+        return [list(chain.from_iterable(map(self._known.__getitem__, words))) for words in split]
+
+    def decode(self, ids: list[list[int]]) -> list[str]:
+        spelled = [b"".join(map(self._spelled.__getitem__, i)) for i in ids]
+        out = []
+        for i, data in zip(ids, spelled):
+            try:
+                text = data.decode()
+                out.append(text[1:] if self._prefix and text.startswith(" ") else text)
+            except UnicodeDecodeError:  # a character cut short; the library says how to show it
+                out.append(self._whole.decode(i, skip_special_tokens=False))
+        return out
 
 
-def encode_texts(data: bytes, texts: list[str | None]) -> list[list[int]]:
-    encoded = _tokenizer(data).encode_batch_fast([t or "" for t in texts], add_special_tokens=False)
-    return [e.ids for e in encoded]
+@lru_cache(maxsize=1)
+def codec(data: bytes) -> Codec:
+    return Codec(data)
 
 
 def encode(docs: DataFrame, model: bytes) -> DataFrame:
     """``doc_id``, ``token_ids`` and ``n_tokens`` of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text", 1_000_000):
-            ids = encode_texts(model, batch.column("text").to_pylist())
+            ids = codec(model).encode(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array([len(i) for i in ids], pa.int32())],
                 ["doc_id", "token_ids", "n_tokens"])
@@ -155,17 +201,34 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
             for start in range(0, whole.num_rows, 256):
                 batch = whole.slice(start, 256)
                 ids = [i or [] for i in batch.column("token_ids").to_pylist()]
-                texts = _tokenizer(model).decode_batch(ids, skip_special_tokens=False)
+                texts = codec(model).decode(ids)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
 
     return encoded.select("doc_id", "token_ids").mapInArrow(run, "doc_id long, text string")
 
 
+def round_trip(docs: DataFrame, model: bytes) -> DataFrame:
+    """Encode and decode every document: ``doc_id``, ``n_tokens``, ``ids_sha256`` (ids as
+    little-endian 32-bit numbers) and ``unchanged``, whether decoding gives the text back."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, "text", 1_000_000):
+            texts = batch.column("text").to_pylist()
+            ids = codec(model).encode(texts)
+            digests = [sha256(array("i", i).tobytes()).hexdigest() for i in ids]
+            same = [a == (b or "") for a, b in zip(codec(model).decode(ids), texts)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([len(i) for i in ids], pa.int32()), pa.array(digests), pa.array(same)],
+                ["doc_id", "n_tokens", "ids_sha256", "unchanged"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "doc_id long, n_tokens int, ids_sha256 string, unchanged boolean")
+
+
 def differences(texts: list[str], model: bytes) -> list[str]:
     """The texts that this tokenizer and the sentencepiece library encode or decode differently."""
     import sentencepiece
 
     own = sentencepiece.SentencePieceProcessor(model_proto=model)
-    ids = encode_texts(model, texts)
-    decoded = _tokenizer(model).decode_batch(ids, skip_special_tokens=False)
+    ids = codec(model).encode(texts)
+    decoded = codec(model).decode(ids)
     return [t for t, a, back, b in zip(texts, ids, decoded, own.encode(texts)) if a != b or back != own.decode(b)]

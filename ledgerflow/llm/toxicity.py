@@ -34,14 +34,17 @@ _BITS = 20
 class Training:
     """Bounds and settings of the fit.
 
-    ``min_documents``: words in fewer training documents are ignored.
+    A model reads at most ``max_words`` words: those found in ``min_documents``
+    or more whose presence sets positive documents apart by ``min_errors``
+    standard errors.
     """
 
     max_rows: int = 6000
     folds: int = 4
-    min_documents: int = 5
-    penalty: float = 2.0
-    steps: int = 120
+    min_documents: int = 4
+    min_errors: float = 4.0
+    max_words: int = 200
+    penalty: float = 0.5
 
 
 @dataclass(frozen=True)
@@ -68,29 +71,39 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _fit(rows: np.ndarray, columns: np.ndarray, n_columns: int, dense: np.ndarray, y: np.ndarray,
-         training: Training) -> tuple[np.ndarray, np.ndarray, float]:
-    """Logistic regression with an L2 penalty, by accelerated gradient steps."""
-    n = len(y)
-    rate = np.clip(y.mean(), 1e-3, 1 - 1e-3)
-    # Rare positives weigh as much as half of the negatives at most.
-    weight = np.where(y == 1, min(0.5 * (1 - rate) / rate, 10) if rate < 1 / 3 else 1, 1)
-    sparse, other, bias = np.zeros(n_columns), np.zeros(dense.shape[1]), np.log(rate / (1 - rate))
-    ahead = (sparse, other, bias)
-    # A step no longer than the curvature allows, for each column by itself.
-    scale = 1 / (np.bincount(columns, weight[rows], n_columns) * 0.25 + training.penalty)
-    scale_other = 1 / ((weight[:, None] * dense ** 2).sum(0) * 0.25 + training.penalty)
-    for step in range(training.steps):
-        s, o, b = ahead
-        miss = weight * (_sigmoid(np.bincount(rows, s[columns], n) + dense @ o + b) - y)
-        pace = 0.1
-        new = (s - pace * scale * (np.bincount(columns, miss[rows], n_columns) + training.penalty * s),
-               o - pace * scale_other * (miss @ dense + training.penalty * o),
-               b - pace * miss.sum() / (0.25 * weight.sum()))
-        push = step / (step + 3)
-        ahead = tuple(x + push * (x - old) for x, old in zip(new, (sparse, other, bias)))
-        sparse, other, bias = new
-    return sparse, other, float(bias)
+def _telling_words(rows: np.ndarray, columns: np.ndarray, n_columns: int, y: np.ndarray, training: Training) -> np.ndarray:
+    """The words whose presence differs most between positive and other documents, in standard errors."""
+    positive, total = np.bincount(columns, y[rows], n_columns), np.bincount(columns, minlength=n_columns)
+    n, n_positive = len(y), y.sum()
+    if not 0 < n_positive < n:
+        return np.empty(0, np.int64)
+    share = total / n
+    error = np.sqrt(share * (1 - share) * (1 / n_positive + 1 / (n - n_positive))) + 1e-9
+    z = np.abs(positive / n_positive - (total - positive) / (n - n_positive)) / error
+    z[total < training.min_documents] = 0
+    best = np.argsort(-z, kind="stable")[:training.max_words]
+    return best[z[best] > training.min_errors]
+
+
+def _fit(x: np.ndarray, y: np.ndarray, penalty: float) -> np.ndarray:
+    """Logistic regression with an L2 penalty, by Newton steps; the last coefficient is the bias."""
+    x = np.column_stack([x, np.ones(len(x))])
+    ridge = np.diag([*[penalty] * (x.shape[1] - 1), 1e-3])
+    w = np.zeros(x.shape[1])
+    for _ in range(12):
+        p = _sigmoid(x @ w)
+        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (p - y) + ridge @ w)
+    return w
+
+
+def _present(rows: np.ndarray, buckets: np.ndarray, n: int, chosen: np.ndarray) -> np.ndarray:
+    """Whether each of ``n`` texts holds each chosen word."""
+    place = np.full(1 << _BITS, -1)
+    place[chosen] = np.arange(len(chosen))
+    held = place[buckets] >= 0
+    out = np.zeros((n, len(chosen)))
+    out[rows[held], place[buckets[held]]] = 1
+    return out
 
 
 def _best_threshold(p: np.ndarray, y: np.ndarray) -> float:
@@ -108,29 +121,26 @@ def _best_threshold(p: np.ndarray, y: np.ndarray) -> float:
 def fit_chain(texts: pa.Array, labels: np.ndarray, categories: tuple[str, ...], training: Training = Training()) -> list[Model]:
     """Fit one model after another; ``labels`` has a column for each category."""
     rows, buckets = word_buckets(texts)
-    seen = np.bincount(buckets, minlength=1 << _BITS)
-    used = np.flatnonzero(seen >= training.min_documents)
-    place = np.full(1 << _BITS, -1)
-    place[used] = np.arange(len(used))
-    kept = place[buckets] >= 0
-    rows, columns = rows[kept], place[buckets[kept]]
-    fold = np.arange(len(texts)) % training.folds
-    chained, models = np.empty((len(texts), 0)), []
+    n = len(texts)
+    fold = np.arange(n) % training.folds
+    chained, models = np.empty((n, 0)), []
+
+    def fit(inside: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        own = inside[rows]
+        chosen = _telling_words((np.cumsum(inside) - 1)[rows[own]], buckets[own], 1 << _BITS, y[inside], training)
+        x = np.column_stack([_present(rows, buckets, n, chosen), chained])
+        return chosen, _fit(x[inside], y[inside], training.penalty)
+
     for category, y in zip(categories, labels.T.astype(float)):
-        held_out = np.zeros(len(texts))
-        for k in range(training.folds):
-            inside = fold != k
-            number = np.cumsum(inside) - 1
-            own = inside[rows]
-            if not inside.any():
-                continue
-            sparse, other, bias = _fit(number[rows[own]], columns[own], len(used), chained[inside], y[inside], training)
-            scores = np.bincount(rows, sparse[columns], len(texts)) + chained @ other + bias
-            held_out[~inside] = _sigmoid(scores)[~inside]
-        sparse, other, bias = _fit(rows, columns, len(used), chained, y, training)
+        held_out = np.zeros(n)
+        for k in range(min(training.folds, n)):
+            chosen, w = fit(fold != k, y)
+            x = np.column_stack([_present(rows, buckets, n, chosen), chained])
+            held_out[fold == k] = _sigmoid(x @ w[:-1] + w[-1])[fold == k]
+        chosen, w = fit(np.ones(n, bool), y)
         words = np.zeros(1 << _BITS, dtype=np.float32)
-        words[used] = sparse
-        models.append(Model(category, words, other, bias, _best_threshold(held_out, y)))
+        words[chosen] = w[:len(chosen)]
+        models.append(Model(category, words, w[len(chosen):-1], float(w[-1]), _best_threshold(held_out, y)))
         chained = np.column_stack([chained, held_out])
     return models
 
