@@ -23,21 +23,35 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrow import hash_words, in_slices, mixed
+from ledgerflow.llm.arrow import Words, hash_words, in_slices, mixed
 from ledgerflow.operators.components import connected_components
 from ledgerflow.sources.shared import write_through
 
 MIN_WORDS = 5
 MAX_BITS = 3
+SHORT_WORD = 3  # bytes
 # First bit and width of the five blocks.
 _BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 
 
-def _simhashes(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each line, the bits that most of its words' hashes have set."""
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-    counts = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
-    return np.packbits(2 * counts > sizes[:, None], axis=1).view(np.int64).ravel()
+def _simhashes(words: Words, starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For each line, the bits that most of its longer words' hashes have set.
+
+    Short words are shared by most lines of a language and would draw their
+    SimHashes together.  A line with few longer words keeps its own hash, which
+    is close to no other.
+    """
+    long_ = words.stop - words.start > SHORT_WORD
+    number = np.concatenate([[0], np.cumsum(long_)])
+    sizes = np.diff([*number[starts], number[-1]])
+    rich = sizes >= MIN_WORDS
+    out = hashes.view(np.int64).copy()
+    if rich.any():
+        own = np.repeat(rich, np.diff([*starts, len(long_)])) & long_
+        bits = np.unpackbits(words.hashes[own].view(np.uint8).reshape(-1, 8), axis=1)
+        counts = np.add.reduceat(bits, np.cumsum(sizes[rich]) - sizes[rich], axis=0, dtype=np.int32)
+        out[rich] = np.packbits(2 * counts > sizes[rich, None], axis=1).view(np.int64).ravel()
+    return out
 
 
 def line_signatures(docs: DataFrame) -> DataFrame:
@@ -62,7 +76,7 @@ def line_signatures(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(line_row[keep])),
                  pa.array((breaks[starts] - text_start[line_row])[keep].astype(np.int32)),
-                 pa.array(ordered[keep].view(np.int64)), pa.array(_simhashes(words.hashes, starts, sizes)[keep])],
+                 pa.array(ordered[keep].view(np.int64)), pa.array(_simhashes(words, starts, ordered)[keep])],
                 ["doc_id", "line", "hash", "simhash"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -95,8 +109,11 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, distinct: DataFrame, percent:
              .select(F.col("at.hash").alias("of"), F.trim(F.regexp_replace(F.get("lines", F.col("at.line")), r"\s+", " ")).alias("line")))
     both = (pairs.join(lines.select(F.col("of").alias("hash"), F.col("line").alias("line_a")), "hash")
             .join(lines.select(F.col("of").alias("hash_b"), F.col("line").alias("line_b")), "hash_b"))
-    allowed = F.floor(F.greatest(F.length("line_a"), F.length("line_b")) * (100 - percent) / 100)
-    return both.where(F.levenshtein("line_a", "line_b") <= allowed).select("hash", "hash_b")
+    both = both.withColumn("allowed", F.floor(
+        F.greatest(F.length("line_a"), F.length("line_b")) * (100 - percent) / 100).cast("int"))
+    # Most pairs differ in a word or two, which a narrow search finds; the others need the full width.
+    near = F.expr("levenshtein(line_a, line_b, least(allowed, 16)) >= 0 OR levenshtein(line_a, line_b, allowed) >= 0")
+    return both.where(near).select("hash", "hash_b")
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:

@@ -20,6 +20,7 @@ from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -145,7 +146,7 @@ class Codec:
         self._prefix = MARKER if model.add_prefix else ""
         self._words = build_tokenizer(data)
         self._words.normalizer = None
-        self._known: dict[str, list[int]] = {}
+        self._known: dict[str, bytes] = {}  # ids as 32-bit numbers
         self._spelled = [bytes([int(piece[3:5], 16)]) if kind == _BYTE else piece.replace(MARKER, " ").encode()
                          for piece, _, kind in model.pieces]
 
@@ -154,26 +155,27 @@ class Codec:
             return (self._prefix + text).replace(" ", MARKER) if text else ""
         return self._whole.normalizer.normalize_str(text)
 
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         if not self._by_word:
-            return [e.ids for e in self._whole.encode_batch_fast([t or "" for t in texts], add_special_tokens=False)]
+            encoded = self._whole.encode_batch_fast([t or "" for t in texts], add_special_tokens=False)
+            return [np.array(e.ids, dtype=np.int32) for e in encoded]
         split = [_WORD.findall(self._normalised(t or "")) for t in texts]
         if len(self._known) > self.REMEMBERED:
             self._known.clear()
         new = list(set(chain.from_iterable(split)).difference(self._known))
         encoded = self._words.encode_batch_fast(new, add_special_tokens=False)
-        self._known.update(zip(new, [e.ids for e in encoded]))
-        return [list(chain.from_iterable(map(self._known.__getitem__, words))) for words in split]
+        self._known.update(zip(new, [array("i", e.ids).tobytes() for e in encoded]))
+        return [np.frombuffer(b"".join(map(self._known.__getitem__, words)), dtype=np.int32) for words in split]
 
-    def decode(self, ids: list[list[int]]) -> list[str]:
-        spelled = [b"".join(map(self._spelled.__getitem__, i)) for i in ids]
+    def decode(self, ids: list[np.ndarray]) -> list[str]:
+        spelled = [b"".join(map(self._spelled.__getitem__, i.tolist())) for i in ids]
         out = []
         for i, data in zip(ids, spelled):
             try:
                 text = data.decode()
                 out.append(text[1:] if self._prefix and text.startswith(" ") else text)
             except UnicodeDecodeError:  # a character cut short; the library says how to show it
-                out.append(self._whole.decode(i, skip_special_tokens=False))
+                out.append(self._whole.decode(i.tolist(), skip_special_tokens=False))
         return out
 
 
@@ -188,7 +190,7 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
         for batch in in_slices(batches, "text", 1_000_000):
             ids = codec(model).encode(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array([len(i) for i in ids], pa.int32())],
+                [batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(map(len, ids), pa.int32())],
                 ["doc_id", "token_ids", "n_tokens"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, token_ids array<int>, n_tokens int")
@@ -200,7 +202,7 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
         for whole in batches:
             for start in range(0, whole.num_rows, 256):
                 batch = whole.slice(start, 256)
-                ids = [i or [] for i in batch.column("token_ids").to_pylist()]
+                ids = [np.array(i or [], dtype=np.int32) for i in batch.column("token_ids").to_pylist()]
                 texts = codec(model).decode(ids)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
 
@@ -214,10 +216,10 @@ def round_trip(docs: DataFrame, model: bytes) -> DataFrame:
         for batch in in_slices(batches, "text", 1_000_000):
             texts = batch.column("text").to_pylist()
             ids = codec(model).encode(texts)
-            digests = [sha256(array("i", i).tobytes()).hexdigest() for i in ids]
+            digests = [sha256(i).hexdigest() for i in ids]
             same = [a == (b or "") for a, b in zip(codec(model).decode(ids), texts)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(i) for i in ids], pa.int32()), pa.array(digests), pa.array(same)],
+                [batch.column("doc_id"), pa.array(map(len, ids), pa.int32()), pa.array(digests), pa.array(same)],
                 ["doc_id", "n_tokens", "ids_sha256", "unchanged"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -231,4 +233,4 @@ def differences(texts: list[str], model: bytes) -> list[str]:
     own = sentencepiece.SentencePieceProcessor(model_proto=model)
     ids = codec(model).encode(texts)
     decoded = codec(model).decode(ids)
-    return [t for t, a, back, b in zip(texts, ids, decoded, own.encode(texts)) if a != b or back != own.decode(b)]
+    return [t for t, a, back, b in zip(texts, ids, decoded, own.encode(texts)) if a.tolist() != b or back != own.decode(b)]
