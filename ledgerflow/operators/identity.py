@@ -1,16 +1,9 @@
 """Identity resolution: customers that share e-mail addresses.
 
-Customers and normalised addresses form a bipartite graph; clusters are its
-connected components, found by iterative minimum-label propagation:
-
-1. each address takes the smallest label among its customers;
-2. each customer takes the smallest label among its addresses;
-
-until no label changes.  Each round is two grouped aggregations (partially
-aggregated, so an address shared by a third of all customers is no hot spot)
-and two joins keyed by customer or address.  No pairs of customers are ever
-formed.  Labels are checkpointed to reliable storage every round, so the
-lineage stays short and a lost executor costs at most one round.
+Each customer is linked to the smallest customer of each of its normalised
+addresses; clusters are the connected components of these links.  An address
+shared by many customers so gives one link for each of them, never pairs, and
+chains of any length are followed to their end.
 """
 
 from __future__ import annotations
@@ -18,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.components import connected_components
 from ledgerflow.operators.skew import hot_keys, salted_join
-from ledgerflow.session import checkpoint_dir
 
 
 def normalized_email(email: str = "email") -> F.Column:
@@ -33,37 +26,16 @@ def email_links(customers: DataFrame) -> DataFrame:
             .where(F.col("address").isNotNull()).distinct())
 
 
-def connected_customers(customers: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_customers(customers: DataFrame) -> DataFrame:
     """Cluster of every distinct customer: smallest customer ID in it, and its size."""
-    spark = customers.sparkSession
-    checkpoint_dir(spark)
-    links = email_links(customers).persist()
-    # An address shared by a large share of customers is salted over several
-    # tasks when address labels are joined back to its customers.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot = hot_keys(links, "address", partitions).persist()
-    try:
-        labels = (customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-                  .withColumn("label", F.col("customer_id"))).checkpoint()
-        for _ in range(max_rounds):
-            per_address = (links.join(labels, "customer_id")
-                           .groupBy("address").agg(F.min("label").alias("address_label")))
-            offers = salted_join(links, per_address.withColumnRenamed("address", "_offered_address"), "address",
-                                 "_offered_address", "inner", partitions, hot)
-            per_customer = offers.groupBy("customer_id").agg(F.min("address_label").alias("offered"))
-            updated = (labels.join(per_customer, "customer_id", "left")
-                       .select("customer_id", "label",
-                               F.least("label", F.coalesce("offered", "label")).alias("new_label")))
-            updated = updated.checkpoint()
-            changed = updated.where(F.col("new_label") != F.col("label")).limit(1).count()
-            labels = updated.select("customer_id", F.col("new_label").alias("label"))
-            if changed == 0:
-                break
-        else:
-            raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    finally:
-        links.unpersist()
-        hot.unpersist()
-    sizes = labels.groupBy(F.col("label").alias("cluster_id")).agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, labels["label"] == sizes["cluster_id"]).select("customer_id", "cluster_id",
-                                                                             "cluster_size")
+    partitions = int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shared = email_links(customers)
+    smallest = shared.groupBy(F.col("address").alias("_shared")).agg(F.min("customer_id").alias("smallest"))
+    # An address shared by a large share of customers is salted over several tasks.
+    links = salted_join(shared, smallest, "address", "_shared", "inner", partitions, hot_keys(shared, "address", partitions))
+    components = connected_components(links.select("customer_id", "smallest"))
+    known = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    labels = (known.join(components, F.col("customer_id") == F.col("node"), "left")
+              .select("customer_id", F.coalesce("component", "customer_id").alias("cluster_id")))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("customer_id", "cluster_id", "cluster_size")

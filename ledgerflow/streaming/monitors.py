@@ -21,15 +21,15 @@ MONITOR_SCHEMA = T.StructType([
 ])
 
 
-def load_day_quality(transactions: DataFrame, watermark: str = "2 days") -> DataFrame:
+def load_day_quality(transactions: DataFrame) -> DataFrame:
     """Running counts of bad and late rows per UTC load day.
 
-    Grouping by a one-day event-time window on ``ingested_at`` lets the
-    watermark retire a day's state once later days have arrived.
+    The state is one row per day, so it is kept for good and a file that lands
+    weeks late still counts.
     """
-    rows = transactions.withWatermark("ingested_at", watermark).withColumn("load_day", utc_date("ingested_at"))
+    rows = transactions.withColumn("load_day", utc_date("ingested_at"))
     ttype, amount, day = F.col("transaction_type"), F.col("amount"), F.col("load_day")
-    return rows.groupBy(F.window("ingested_at", "1 day"), "load_day").agg(
+    return rows.groupBy("load_day").agg(
         F.count(F.lit(1)).alias("rows_loaded"),
         count_where(F.col("status") == "failed").alias("failed_rows"),
         count_where(F.col("status").isNull()).alias("null_status"),
@@ -37,16 +37,16 @@ def load_day_quality(transactions: DataFrame, watermark: str = "2 days") -> Data
         count_where(ttype.isNull() | ~ttype.isin(*KNOWN_TYPES)).alias("unknown_type"),
         count_where(F.col("transaction_date") > day).alias("future_dated"),
         count_where(F.col("transaction_date") < F.date_sub(day, 1)).alias("late_rows"),
-    ).drop("window")
+    )
 
 
 def start_quality_monitor(transactions: DataFrame, sink_path: str, checkpoint_path: str,
-                          watermark: str = "2 days", available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True) -> StreamingQuery:
     """Keep per-day counts current in a table partitioned by load day.
 
     Each micro-batch replaces exactly the partitions of the days it updated.
     """
-    counts = load_day_quality(transactions, watermark)
+    counts = load_day_quality(transactions)
 
     def write_days(batch: DataFrame, batch_id: int) -> None:
         (batch.select(*MONITOR_SCHEMA.fieldNames()).write.mode("overwrite")
@@ -68,14 +68,14 @@ ALERT_COLUMNS = ["transaction_id", "account_id", "customer_id", "customer_name",
 
 
 def high_value_alerts(transactions: DataFrame, accounts: DataFrame, customers: DataFrame, ctx: RunContext,
-                      threshold: float = 1000, watermark: str = "2 days") -> DataFrame:
+                      threshold: float = 1000) -> DataFrame:
     """Non-failed transactions above ``threshold``, once per re-sent copy, with owner and risk flag.
 
-    Copies share ``transaction_id`` and ``ingested_at``; deduplicating on both
-    with a watermark on ``ingested_at`` keeps the state to the last days.
+    Copies share ``transaction_id`` and ``ingested_at``.  No watermark limits
+    the state, so a file that lands weeks late still raises its alerts; the
+    state holds these two values for each alert, not for each transaction.
     """
     big = (transactions.where((F.col("amount") > threshold) & (F.col("status") != "failed"))
-           .withWatermark("ingested_at", watermark)
            .dropDuplicates(["transaction_id", "ingested_at"]))
     owners = account_owners(accounts, customers, ctx, "left").select(
         "_acct_key", "customer_id", "customer_name", "risk_category", "credit_score")

@@ -71,6 +71,13 @@ def test_identity_clusters_follow_chains_of_shared_addresses(spark):
                    "C6": ("C6", 1), "C7": ("C7", 1)}
 
 
+def test_identity_clusters_follow_long_chains(spark):
+    # Made-up customers, each sharing one address with the one before.
+    rows = [(f"C{i:04}", "x", f"m{i + k}@x.test", *[None] * 7) for i in range(400) for k in (0, 1)]
+    got = identity.connected_customers(spark.createDataFrame(rows, CUSTOMERS)).collect()
+    assert len(got) == 400 and {(r[1], r[2]) for r in got} == {("C0000", 400)}
+
+
 def test_history_appends_are_idempotent_and_match_one_pass(spark, scratch, odd_dir):
     snaps = spark.read.schema(CUSTOMER_SNAPSHOTS).parquet(f"{odd_dir}/customer_snapshots.parquet")
     months = sorted(r[0] for r in snaps.select("snapshot_date").distinct().collect())

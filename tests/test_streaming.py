@@ -95,3 +95,15 @@ def test_alerts_once_per_copy_with_owner_and_risk(spark, scratch, world):
     assert got == [("T1", "A1", "C1", True), ("T3", "A9", None, False), ("T7", "A2", "C2", True),
                    ("T7", "A2", "C2", True)]
     assert monitors.read_alerts(spark, sink).where(F.col("transaction_id") == "T6").count() == 0
+
+
+def test_rows_that_land_a_week_late_are_counted_and_alerted(spark, scratch, world):
+    customers, accounts, _ = world
+    big = [(f"L{day}", "A1", date(2024, 3, day), Decimal("5000.00"), "debit", "completed", "m", "x", _ts(day)) for day in (10, 12, 3)]
+    landing, out = f"{scratch}/late-landing", f"{scratch}/late-out"
+    for row in big:  # made-up loads; the last one is for a day long past
+        _land([spark.createDataFrame([row], TRANSACTIONS)], landing)
+    monitors.start_quality_monitor(transaction_stream(spark, landing, 1), f"{out}/q", f"{out}/qc").awaitTermination()
+    monitors.start_alerts(transaction_stream(spark, landing, 1), accounts, customers, CTX, f"{out}/a", f"{out}/ac").awaitTermination()
+    assert {r.load_day.day: r.rows_loaded for r in monitors.read_quality(spark, f"{out}/q").collect()} == {3: 1, 10: 1, 12: 1}
+    assert {r.transaction_id for r in monitors.read_alerts(spark, f"{out}/a").collect()} == {"L3", "L10", "L12"}
