@@ -4,8 +4,11 @@
    (case and spacing ignored) and a 64-bit SimHash.  Equal lines are counted
    as one from here on.
 2. SimHashes are cut into five blocks.  Two that differ in at most three bits
-   agree in at least two blocks, so lines are joined on each pair of blocks.
-3. Pairs within three bits are confirmed by the edit distance of the lines.
+   agree in at least two blocks, so lines meet in a bucket for each pair of
+   blocks.  Lines joined by chains of such near SimHashes form a family.
+3. Within a family, lines within three bits are confirmed by edit distance.
+   Neither step gives all pairs of a group of near copies, only as many as
+   hold it together.
 4. In each group of lines connected by confirmed pairs, the occurrence that
    comes first (by ``doc_id``, then by line) stays and all others are removed.
 
@@ -17,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrow import Words, hash_words, in_slices, mixed
+from ledgerflow.llm.groups import in_block_pairs, spanning_links
 from ledgerflow.operators.components import connected_components
 from ledgerflow.sources.shared import write_through
 
@@ -33,6 +38,10 @@ SHORT_WORD = 3  # bytes
 # First bit and width of the five blocks.
 _BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 
+# Lines of a bucket, and bytes of a family's lines, that one task compares with each other.
+_BUCKET_LINES = 500_000
+_FAMILY_BYTES = 20_000_000
+
 
 def _simhashes(words: Words, starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """For each line, the bits that most of its longer words' hashes have set.
@@ -55,7 +64,7 @@ def _simhashes(words: Words, starts: np.ndarray, hashes: np.ndarray) -> np.ndarr
 
 
 def line_signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` (from 0), ``hash`` and ``simhash`` of every line long enough."""
+    """``doc_id``, ``line`` (from 0), ``hash``, ``simhash`` and ``size`` in bytes of every line long enough."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text", 300_000):
             words = hash_words(batch.column("text"), lower=True)
@@ -76,53 +85,152 @@ def line_signatures(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(line_row[keep])),
                  pa.array((breaks[starts] - text_start[line_row])[keep].astype(np.int32)),
-                 pa.array(ordered[keep].view(np.int64)), pa.array(_simhashes(words, starts, ordered)[keep])],
-                ["doc_id", "line", "hash", "simhash"])
+                 pa.array(ordered[keep].view(np.int64)), pa.array(_simhashes(words, starts, ordered)[keep]),
+                 pa.array((words.stop[starts + sizes - 1] - words.start[starts])[keep].astype(np.int64))],
+                ["doc_id", "line", "hash", "simhash", "size"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, line int, hash long, simhash long")
+        sign, "doc_id long, line int, hash long, simhash long, size long")
 
 
 def _block(simhash: Column, first: int, width: int) -> Column:
     return F.shiftrightunsigned(simhash, first).bitwiseAND(F.lit((1 << width) - 1))
 
 
-def _close_pairs(distinct: DataFrame) -> DataFrame:
-    """Pairs of different lines whose SimHashes differ in few bits, each with its first occurrence."""
-    tables = [F.struct(F.lit(i).alias("table"), (F.shiftleft(_block(F.col("simhash"), *a), 13) + _block(F.col("simhash"), *b)).alias("blocks"))
-              for i, (a, b) in enumerate(combinations(_BLOCKS, 2))]
-    keyed = distinct.select("hash", "simhash", F.inline(F.array(*tables)))
-    other = keyed.select(*[F.col(c).alias(f"{c}_b") for c in keyed.columns])
-    return (keyed.join(other, (F.col("table") == F.col("table_b")) & (F.col("blocks") == F.col("blocks_b"))
-                       & (F.col("hash") < F.col("hash_b"))
-                       & (F.bit_count(F.col("simhash").bitwiseXOR(F.col("simhash_b"))) <= MAX_BITS))
-            .select("hash", "hash_b").distinct())
-
-
-def _confirmed(docs: DataFrame, pairs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose lines are alike by edit distance."""
-    named = pairs.select("hash").union(pairs.select("hash_b")).distinct()
-    places = (named.join(distinct.drop("simhash"), "hash")
-              .groupBy(F.col("first.doc_id").alias("_of")).agg(F.collect_list(F.struct("hash", "first.line")).alias("wanted")))
+def _near_bits(simhashes: np.ndarray, node: int, others: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((simhashes[others] ^ simhashes[node]).view(np.uint64)) <= MAX_BITS
+
+
+def _links_by_bits(rows: np.ndarray) -> pa.RecordBatch:
+    """Links within the buckets of sorted rows of key, hash and SimHash."""
+    keys, hashes, simhashes = np.ascontiguousarray(rows.T)
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    sizes = np.diff([*starts, len(keys)])
+    pairs = starts[sizes == 2]  # by far the most of those with links, so all at once
+    pairs = pairs[np.bitwise_count((simhashes[pairs] ^ simhashes[pairs + 1]).view(np.uint64)) <= MAX_BITS]
+    a, b = pairs.tolist(), (pairs + 1).tolist()
+    for start, size in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist()):
+        own = simhashes[start:start + size]
+        for one, other in spanning_links(size, lambda node, others: _near_bits(own, node, others)):
+            a.append(start + one)
+            b.append(start + other)
+    return _link_batch(hashes[np.array(a, dtype=np.int64)], hashes[np.array(b, dtype=np.int64)])
+
+
+def _link_batch(a: np.ndarray, b: np.ndarray, large: list[int | None] | None = None) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(large or [None] * len(a), pa.int64())], ["a", "b", "large"])
+
+
+def _link_buckets(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Links within each bucket of a sorted task; of a bucket of more than ``limit`` lines, the key instead."""
+    held = np.empty((0, 3), dtype=np.int64)
+    large = None
+    for batch in batches:
+        rows = np.column_stack([column.to_numpy() for column in batch.columns])
+        held = np.concatenate([held, rows[rows[:, 0] != large] if large is not None else rows])
+        if not len(held):
+            continue
+        last = np.searchsorted(held[:, 0], held[-1, 0])
+        if last:
+            yield _links_by_bits(held[:last])
+            held = held[last:]
+        if len(held) > limit:
+            large = int(held[0, 0])
+            yield _link_batch([None], [None], [large])
+            held = held[:0]
+    if len(held):
+        yield _links_by_bits(held)
+
+
+def _families(distinct: DataFrame, bucket_lines: int = _BUCKET_LINES) -> DataFrame:
+    """Links that connect all lines that chains of near SimHashes connect."""
+    keys = [F.lit(i << 26) + F.shiftleft(_block(F.col("simhash"), *a), 13) + _block(F.col("simhash"), *b)
+            for i, (a, b) in enumerate(combinations(_BLOCKS, 2))]
+    keyed = distinct.select(F.explode(F.array(*keys)).alias("key"), "hash", "simhash")
+    found = write_through(keyed.repartition("key").sortWithinPartitions("key").mapInArrow(
+        lambda batches: _link_buckets(batches, bucket_lines), "a long, b long, large long"), "line-buckets")
+    links, large = found.where("large IS NULL").select("a", "b"), found.where("large IS NOT NULL").select("large")
+    if large.isEmpty():
+        return links
+    members = keyed.join(large, F.col("key") == F.col("large")).select(
+        F.col("key").alias("family"), F.struct("hash", "simhash").alias("node"), F.lit(1).alias("size"))
+
+    def link(group: pa.Table) -> pa.Table:
+        rows = np.column_stack([group.column(name).to_numpy() for name in ("family", "hash", "simhash")])
+        return pa.Table.from_batches([_links_by_bits(rows)]).select(["a", "b"])
+
+    return links.union(in_block_pairs(members, bucket_lines // 2).select("family", "low", "high", "node.*")
+                       .groupBy("family", "low", "high").applyInArrow(link, "a long, b long"))
+
+
+def within_edits(a: str, b: str, allowed: int) -> bool:
+    """Whether at most ``allowed`` characters must be inserted, deleted or replaced to turn a into b.
+
+    Common ends are left out; the rest is compared a column of the distance
+    table at a time, held in the bits of two numbers (Myers, "A fast
+    bit-vector algorithm for approximate string matching").
+    """
+    start = len(commonprefix([a, b]))
+    a, b = a[start:][::-1], b[start:][::-1]
+    end = len(commonprefix([a, b]))
+    a, b = sorted((a[end:], b[end:]), key=len)
+    if len(b) - len(a) > allowed or not a:
+        return len(b) <= allowed
+    places: dict[str, int] = {}
+    for i, character in enumerate(a):
+        places[character] = places.get(character, 0) | 1 << i
+    every, last = (1 << len(a)) - 1, 1 << (len(a) - 1)
+    up, down, distance = every, 0, len(a)
+    for left, character in zip(range(len(b) - 1, -1, -1), b):
+        same = places.get(character, 0)
+        flat = (((same & up) + up) ^ up) | same | down
+        more, fewer = down | (every & ~(flat | up)), up & flat
+        distance += bool(more & last) - bool(fewer & last)
+        if distance - left > allowed:
+            return False
+        more, fewer = (more << 1 | 1) & every, (fewer << 1) & every
+        up, down = fewer | (every & ~(same | down | more)), more & (same | down)
+    return distance <= allowed
+
+
+def _confirmed(docs: DataFrame, families: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
+    """Links between lines of a family that are alike by SimHash and by edit distance."""
+    members = write_through(families.join(distinct, F.col("node") == F.col("hash"))
+                            .select(F.col("component").alias("family"), "node", "size", "simhash", "first"), "line-families")
+    places = members.groupBy(F.col("first.doc_id").alias("_of")).agg(
+        F.collect_list(F.struct("node", "simhash", "first.line")).alias("wanted"))
     held = docs.select(F.col("doc_id").cast("long"), "text").join(places, F.col("doc_id") == F.col("_of"))
     lines = (held.select(F.split(F.lower("text"), "\n").alias("lines"), F.explode("wanted").alias("at"))
-             .select(F.col("at.hash").alias("of"), F.trim(F.regexp_replace(F.get("lines", F.col("at.line")), r"\s+", " ")).alias("line")))
-    both = (pairs.join(lines.select(F.col("of").alias("hash"), F.col("line").alias("line_a")), "hash")
-            .join(lines.select(F.col("of").alias("hash_b"), F.col("line").alias("line_b")), "hash_b"))
-    both = both.withColumn("allowed", F.floor(
-        F.greatest(F.length("line_a"), F.length("line_b")) * (100 - percent) / 100).cast("int"))
-    # Most pairs differ in a word or two, which a narrow search finds; the others need the full width.
-    near = F.expr("levenshtein(line_a, line_b, least(allowed, 16)) >= 0 OR levenshtein(line_a, line_b, allowed) >= 0")
-    return both.where(near).select("hash", "hash_b")
+             .select(F.col("at.node").alias("hash"), "at.simhash",
+                     F.trim(F.regexp_replace(F.get("lines", F.col("at.line")), r"\s+", " ")).alias("line")).where("line IS NOT NULL"))
+    dealt = in_block_pairs(members.select("family", "node", "size"), _FAMILY_BYTES)
+
+    def confirm(group: pa.Table) -> pa.Table:
+        hashes, simhashes = (group.column(name).to_numpy() for name in ("hash", "simhash"))
+        texts = group.column("line").to_pylist()
+
+        def near(node: int, others: np.ndarray) -> np.ndarray:
+            found = _near_bits(simhashes, node, others)
+            for i in np.flatnonzero(found).tolist():
+                one, other = texts[node], texts[others[i]]
+                found[i] = within_edits(one, other, max(len(one), len(other)) * (100 - percent) // 100)
+            return found
+
+        links = np.array(spanning_links(len(texts), near), dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": hashes[links[:, 0]], "b": hashes[links[:, 1]]})
+
+    return (lines.join(dealt, F.col("hash") == F.col("node")).select("family", "low", "high", "hash", "simhash", "line")
+            .groupBy("family", "low", "high").applyInArrow(confirm, "a long, b long"))
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Lines to remove: ``doc_id`` and ``line``.  ``percent`` is the least edit similarity of near copies."""
     signed = write_through(line_signatures(docs), "lines")
     distinct = write_through(signed.groupBy("hash").agg(
-        F.min(F.struct("doc_id", "line")).alias("first"), F.first("simhash").alias("simhash"), F.count("*").alias("n")), "distinct-lines")
-    pairs = write_through(_close_pairs(distinct), "line-pairs")
-    groups = connected_components(_confirmed(docs, pairs, distinct, percent))
+        F.min(F.struct("doc_id", "line")).alias("first"), F.first("simhash").alias("simhash"),
+        F.max("size").alias("size"), F.count("*").alias("n")), "distinct-lines")
+    groups = connected_components(_confirmed(docs, connected_components(_families(distinct)), distinct, percent))
     grouped = distinct.join(groups, F.col("hash") == F.col("node"), "left").withColumn("group", F.coalesce("component", "hash"))
     kept = grouped.where("node IS NOT NULL").groupBy(F.col("group").alias("_group")).agg(F.min("first").alias("stays"))
     repeated = (grouped.where("n > 1 OR node IS NOT NULL").join(kept, F.col("group") == F.col("_group"), "left")

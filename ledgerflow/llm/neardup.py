@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerflow.llm.arrow import hash_words, in_slices, mixed, runs
+from ledgerflow.llm.groups import in_block_pairs
 from ledgerflow.operators.components import connected_components
 from ledgerflow.sources.shared import write_through
 
@@ -146,15 +147,9 @@ def _confirmed(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tu
 
 def _links(docs: DataFrame, families: DataFrame, sizes: DataFrame, like: Likeness) -> DataFrame:
     """Confirm links within each family on the full shingle sets."""
-    members = families.join(sizes, F.col("node") == F.col("doc_id")).select("node", "component", "n_shingles")
-    blocks = members.groupBy(F.col("component").alias("family")).agg(
-        F.ceil(F.sum("n_shingles") / _BLOCK_SHINGLES).alias("n_blocks"))
-    # A document of block b meets every other block once; up to two blocks meet as one.
-    dealt = (members.join(blocks, F.col("component") == F.col("family"))
-             .withColumn("block", F.expr("IF(n_blocks > 2, pmod(xxhash64(node), n_blocks), 0)"))
-             .withColumn("other", F.explode(F.expr("IF(n_blocks > 2, sequence(0, n_blocks - 1), array(1L))")))
-             .where("block != other")
-             .select("node", "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    members = families.join(sizes, F.col("node") == F.col("doc_id")).select(
+        F.col("component").alias("family"), "node", F.col("n_shingles").alias("size"))
+    dealt = in_block_pairs(members, _BLOCK_SHINGLES)
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(dealt, F.col("doc_id") == F.col("node"))
 
     def confirm(group: pa.Table) -> pa.Table:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+
 from ledgerflow.llm import lines
 from tests.llm.conftest import words
 
@@ -17,14 +21,37 @@ def test_first_occurrence_of_equal_and_nearly_equal_lines_stays(spark):
     assert found == {1: rows[0][1], 2: "own words here are five", 3: f"a\n{other}", 4: "", 5: None, 6: ""}
 
 
-def test_pairs_are_all_those_within_three_bits(spark, small_dir):
+def _groups(n, links):
+    label = list(range(n))
+    for a, b in links:
+        low, high = sorted((label[a], label[b]))
+        label = [low if x == high else x for x in label]
+    return label
+
+
+@pytest.mark.parametrize("bucket", [500_000, 20])
+def test_links_connect_all_within_three_bits(spark, small_dir, bucket):
     signed = lines.line_signatures(spark.read.parquet(f"{small_dir}/documents.parquet")).dropDuplicates(["hash"])
     flips = spark.range(400).selectExpr("id AS hash", "xxhash64(id div 8) ^ shiftleft(1L, int(id % 8) * 7) ^ shiftleft(1L, int(id % 3)) AS simhash")
-    for df in (signed.select("hash", "simhash"), flips):
+    one = spark.range(60).selectExpr("id AS hash", "shiftleft(1L, int(id % 60)) AS simhash")
+    for df in (signed.select("hash", "simhash"), flips, one):
         known = [(r.hash, r.simhash) for r in df.collect()]
-        near = {(min(a, b), max(a, b)) for i, (a, x) in enumerate(known) for b, y in known[i + 1:]
+        place = {h: i for i, (h, _) in enumerate(known)}
+        near = {(i, j) for i, (_, x) in enumerate(known) for j, (_, y) in enumerate(known[:i])
                 if ((x ^ y) & (2 ** 64 - 1)).bit_count() <= 3}
-        assert {(r.hash, r.hash_b) for r in lines._close_pairs(df).collect()} == near
+        links = {tuple(sorted((place[r.a], place[r.b]), reverse=True)) for r in lines._families(df, bucket).collect()}
+        assert links <= near
+        assert _groups(len(known), links) == _groups(len(known), near)
+
+
+@given(st.text("ab c", max_size=90), st.text("ab c", max_size=90), st.integers(0, 40))
+def test_edits_are_counted_like_the_full_table(a, b, allowed):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+    assert lines.within_edits(a, b, allowed) == (row[-1] <= allowed)
 
 
 def test_odd_rows_keep_their_columns(odd_docs, no_docs):
