@@ -1,6 +1,6 @@
 """The warehouse's check suite, the quality report and the publication gate.
 
-The suite holds 65 checks: 59 column checks declared on raw, staged and
+The suite holds 65 checks: 55 column checks declared on raw, staged and
 published tables, and six one-off checks that return violating rows, plus the
 aggregate checks on the marts.  ``quality_report`` runs all of them and
 reports one line per check; ``publish_if_valid`` writes the marts only when
@@ -117,7 +117,7 @@ def range_checks(ctx: RunContext, limits: SuiteLimits = SuiteLimits()) -> list[C
 
 
 def column_suite(ctx: RunContext, limits: SuiteLimits = SuiteLimits()) -> list[ColumnCheck]:
-    """All 59 declared column checks."""
+    """All 55 declared column checks."""
     return (unique_checks() + not_null_checks() + accepted_value_checks() + relationship_checks()
             + positive_checks() + id_format_checks() + range_checks(ctx, limits))
 

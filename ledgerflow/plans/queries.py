@@ -20,8 +20,9 @@ from ledgerflow.context import RunContext
 from ledgerflow.operators import enrich, fraud, identity, marts, quality, reports, sketches, staging
 from ledgerflow.plans import checks, history, refresh
 from ledgerflow.plans import warehouse as wh
+from ledgerflow.session import checkpoint_dir
 from ledgerflow.sources import feed
-from ledgerflow.sources.tables import RawTables, publish_view
+from ledgerflow.sources.tables import RawTables, Warehouse, publish_view
 
 REPORTING_RUN = RunContext.at(date(2024, 7, 1), "run-0001")
 
@@ -375,14 +376,15 @@ def check_amount_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The whole suite, run against freshly written marts."""
+    """The whole suite, run against marts built for the purpose; published marts stay as they are."""
     run = _run(spark, source_dir)
     warehouse = wh.default_warehouse(spark)
-    with wh.persisted(run.enriched), ThreadPoolExecutor(max_workers=2) as pool:
+    trial = Warehouse(spark, f"{checkpoint_dir(spark)}/checked-{uuid.uuid4().hex}")
+    with ThreadPoolExecutor(max_workers=2) as pool:
         # Checks on raw, staged and enriched data run while the marts are written.
         inputs = pool.submit(warehouse.write, checks.input_checks(run.tables(marts={}), run.ctx),
                              "quality_report_inputs", "audit")
-        written = wh.write_marts(run, warehouse)
+        written = wh.write_marts(run, trial)
         report = inputs.result().unionByName(checks.mart_checks(run.tables(written), run.ctx))
         return warehouse.write(report, "quality_report", namespace="audit")
 

@@ -7,6 +7,7 @@ written or a result is collected.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -91,19 +92,33 @@ class WarehouseRun:
     def dim_customers(self) -> DataFrame:
         return marts.dim_customers(self.stg_customers, self.customer_metrics)
 
-    def marts(self) -> dict[str, DataFrame]:
-        return {"fct_daily_transactions": self.fact, "dim_customers": self.dim_customers,
-                "dim_accounts": self.dim_accounts}
-
-    def tables(self, marts: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-        """Raw, staged, enriched and mart tables by name, as checks see them."""
-        named = {
-            "transactions": self.raw.transactions, "accounts": self.raw.accounts, "customers": self.raw.customers,
-            "stg_transactions": self.stg_transactions, "stg_accounts": self.stg_accounts,
-            "stg_customers": self.stg_customers, "enriched": self.enriched,
-        }
-        named.update(marts if marts is not None else self.marts())
-        return named
+    def tables(self, marts: dict[str, DataFrame] | None = None) -> Mapping[str, DataFrame]:
+        """Raw, staged, enriched and mart tables by name, as checks see them; each is built when first asked for."""
+        return RunTables(self, marts)
+
+
+class RunTables(Mapping[str, DataFrame]):
+    """The tables of a run by name.  ``marts`` replaces the marts the run would build."""
+
+    _RAW = ("transactions", "accounts", "customers")
+    _BUILT = ("stg_transactions", "stg_accounts", "stg_customers", "enriched")
+    _MARTS = {"fct_daily_transactions": "fact", "dim_customers": "dim_customers", "dim_accounts": "dim_accounts"}
+
+    def __init__(self, run: WarehouseRun, marts: dict[str, DataFrame] | None = None):
+        self._run, self._given = run, marts
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name in self._RAW:
+            return self._run.raw.table(name)
+        if name in self._BUILT:
+            return getattr(self._run, name)
+        return getattr(self._run, self._MARTS[name]) if self._given is None else self._given[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter((*self._RAW, *self._BUILT, *(self._MARTS if self._given is None else self._given)))
+
+    def __len__(self) -> int:
+        return sum(1 for _ in self)
 
 
 def default_warehouse(spark: SparkSession) -> Warehouse:
