@@ -47,17 +47,23 @@ def _simhashes(words: Words, starts: np.ndarray, hashes: np.ndarray) -> np.ndarr
     """For each line, the bits that most of its longer words' hashes have set.
 
     Short words are shared by most lines of a language and would draw their
-    SimHashes together.  A line with few longer words keeps its own hash, which
-    is close to no other.
+    SimHashes together.  So would a word that fills much of a line; a line
+    that mostly repeats its words counts each of them once.  A line with few
+    longer words keeps its own hash, which is close to no other.
     """
-    long_ = words.stop - words.start > SHORT_WORD
-    number = np.concatenate([[0], np.cumsum(long_)])
-    sizes = np.diff([*number[starts], number[-1]])
+    line = np.repeat(np.arange(len(starts)), np.diff([*starts, len(words.hashes)]))
+    places = np.flatnonzero(words.stop - words.start > SHORT_WORD)
+    _, first = np.unique(words.hashes[places] ^ mixed(line[places].astype(np.uint64) + np.uint64(1)), return_index=True)
+    new = np.zeros(len(places), dtype=bool)
+    new[first] = True
+    line_places = line[places]
+    varied = 2 * np.bincount(line_places[new], minlength=len(starts)) >= np.bincount(line_places, minlength=len(starts))
+    places = places[new | varied[line_places]]
+    sizes = np.bincount(line[places], minlength=len(starts))
     rich = sizes >= MIN_WORDS
     out = hashes.view(np.int64).copy()
     if rich.any():
-        own = np.repeat(rich, np.diff([*starts, len(long_)])) & long_
-        bits = np.unpackbits(words.hashes[own].view(np.uint8).reshape(-1, 8), axis=1)
+        bits = np.unpackbits(words.hashes[places[rich[line[places]]]].view(np.uint8).reshape(-1, 8), axis=1)
         counts = np.add.reduceat(bits, np.cumsum(sizes[rich]) - sizes[rich], axis=0, dtype=np.int32)
         out[rich] = np.packbits(2 * counts > sizes[rich, None], axis=1).view(np.int64).ravel()
     return out
@@ -214,7 +220,8 @@ def _confirmed(docs: DataFrame, families: DataFrame, distinct: DataFrame, percen
             found = _near_bits(simhashes, node, others)
             for i in np.flatnonzero(found).tolist():
                 one, other = texts[node], texts[others[i]]
-                found[i] = within_edits(one, other, max(len(one), len(other)) * (100 - percent) // 100)
+                allowed = max(len(one), len(other)) * (100 - percent) // 100
+                found[i] = within_edits(one, other, allowed)
             return found
 
         links = np.array(spanning_links(len(texts), near), dtype=np.int64).reshape(-1, 2)
