@@ -42,6 +42,9 @@ _BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 _BUCKET_LINES = 500_000
 _FAMILY_BYTES = 20_000_000
 
+# Words of 64 bits in the filter that keeps unlisted documents out of a shuffle: 2 MB, however many documents there are.
+_FILTER_WORDS = 1 << 18
+
 
 def _simhashes(words: Words, starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """For each line, the bits that most of its longer words' hashes have set.
@@ -200,13 +203,33 @@ def within_edits(a: str, b: str, allowed: int) -> bool:
     return distance <= allowed
 
 
+def _maybe_listed(docs: DataFrame, doc_id: Column, listed: DataFrame, listed_id: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``docs`` into those that may be listed and those that certainly are not.
+
+    Texts are by far the widest rows here, so only the first part should go
+    through a join on the document.  One bit per hashed id tells them apart.
+    The bits have a fixed size and are broadcast; with more ids than bits, more
+    unlisted documents end up in the first part, which the join sorts out.
+    """
+    def place(of: Column) -> Column:
+        return F.pmod(F.xxhash64(of.cast("long")), F.lit(64 * _FILTER_WORDS))
+
+    bits = (listed.select(place(F.col(listed_id)).alias("_place"))
+            .groupBy(F.shiftright("_place", 6).alias("_word")).agg(F.expr("bit_or(shiftleft(1L, int(_place & 63)))").alias("_bits")))
+    placed = (docs.withColumn("_place", place(doc_id))
+              .join(F.broadcast(bits.withColumnRenamed("_word", "_of_word")), F.shiftright("_place", 6) == F.col("_of_word"), "left"))
+    hit = F.expr("coalesce(shiftrightunsigned(_bits, int(_place & 63)) & 1L, 0L) = 1L")
+    return placed.where(hit).select(docs.columns), placed.where(~hit).select(docs.columns)
+
+
 def _confirmed(docs: DataFrame, families: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
     """Links between lines of a family that are alike by SimHash and by edit distance."""
     members = write_through(families.join(distinct, F.col("node") == F.col("hash"))
                             .select(F.col("component").alias("family"), "node", "size", "simhash", "first"), "line-families")
     places = members.groupBy(F.col("first.doc_id").alias("_of")).agg(
         F.collect_list(F.struct("node", "simhash", "first.line")).alias("wanted"))
-    held = docs.select(F.col("doc_id").cast("long"), "text").join(places, F.col("doc_id") == F.col("_of"))
+    texts, _ = _maybe_listed(docs.select(F.col("doc_id").cast("long"), "text"), F.col("doc_id"), members, "first.doc_id")
+    held = texts.join(places, F.col("doc_id") == F.col("_of"))
     lines = (held.select(F.split(F.lower("text"), "\n").alias("lines"), F.explode("wanted").alias("at"))
              .select(F.col("at.node").alias("hash"), "at.simhash",
                      F.trim(F.regexp_replace(F.get("lines", F.col("at.line")), r"\s+", " ")).alias("line")).where("line IS NOT NULL"))
@@ -249,10 +272,13 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The documents without their repeated lines, and ``n_lines_removed``; all other columns stay."""
     columns = [c for c in docs.columns if c != "n_lines_removed"]
-    gone = repeated_lines(docs, percent).groupBy(F.col("doc_id").alias("_of")).agg(F.collect_set("line").alias("_lines"))
+    gone = write_through(repeated_lines(docs, percent).groupBy(F.col("doc_id").alias("_of"))
+                         .agg(F.collect_set("line").alias("_lines")), "repeated-lines")
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_doc"))
-    held = packed.join(gone, F.col("_doc.doc_id") == F.col("_of"), "left")
+    changed, whole = _maybe_listed(packed, F.col("_doc.doc_id"), gone, "_of")
+    held = changed.join(gone, F.col("_doc.doc_id") == F.col("_of"), "left")
     text = F.when(F.col("_lines").isNull(), F.col("_doc.text")).otherwise(F.expr(
         "array_join(filter(split(_doc.text, '\\n'), (l, i) -> NOT array_contains(_lines, i)), '\\n')"))
-    return held.select(*[(text if c == "text" else F.col(f"_doc.`{c}`")).alias(c) for c in columns],
-                       F.coalesce(F.size("_lines"), F.lit(0)).alias("n_lines_removed"))
+    cleaned = held.select(*[(text if c == "text" else F.col(f"_doc.`{c}`")).alias(c) for c in columns],
+                          F.coalesce(F.size("_lines"), F.lit(0)).alias("n_lines_removed"))
+    return cleaned.union(whole.select(*[F.col(f"_doc.`{c}`").alias(c) for c in columns], F.lit(0).alias("n_lines_removed")))

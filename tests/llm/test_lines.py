@@ -59,3 +59,12 @@ def test_odd_rows_keep_their_columns(odd_docs, no_docs):
     assert cleaned.columns == [*odd_docs.columns, "n_lines_removed"]
     assert cleaned.count() == odd_docs.count()
     assert lines.drop_repeated_lines(no_docs).count() == 0
+
+
+def test_documents_that_are_not_listed_stay_out_of_the_join(spark):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "string(id) AS text")
+    listed = spark.range(0, 5000, 50).selectExpr("id AS listed_id")
+    maybe, others = lines._maybe_listed(docs, docs["doc_id"], listed, "listed_id")
+    found, rest = {r.doc_id for r in maybe.collect()}, {r.doc_id for r in others.collect()}
+    assert found | rest == set(range(5000)) and not found & rest
+    assert set(range(0, 5000, 50)) <= found and len(found) < 150
