@@ -53,7 +53,7 @@ def account_owners(accounts: DataFrame, customers: DataFrame, ctx: RunContext, h
 def _join_transactions(staged: DataFrame, owners: DataFrame, how: str, ctx: RunContext,
                        keep: tuple[str, ...] = ()) -> DataFrame:
     t = staged.withColumnRenamed("account_id", "_txn_account_id")
-    joined = salted_join(t, owners, "_txn_account_id", "_acct_key", how)
+    joined = salted_join(t, owners, "_txn_account_id", "_acct_key", how, spread_by=("transaction_id",))
     return joined.select(
         "transaction_id", "transaction_date", "amount", "transaction_type", "status", "category", "merchant_name",
         "transaction_age_days", "account_id", "account_type", "account_status", "current_balance",
@@ -80,6 +80,49 @@ def enrich_transactions(staged_transactions: DataFrame, accounts: DataFrame, cus
     return _join_transactions(staged_transactions, owners, "left", ctx, keep)
 
 
+def totals_with_owners(staged_transactions: DataFrame, accounts: DataFrame, customers: DataFrame, ctx: RunContext,
+                       *keys: str) -> DataFrame:
+    """Transactions summed per account and ``keys``, then joined to accounts and owners.
+
+    For reports that only count and sum enriched transactions: the join sees a
+    few rows per account, however busy it is.  ``_rows`` counts transactions,
+    ``_amount`` sums their amounts and ``_amounts`` counts the known ones.
+    ``keys`` may include ``transaction_size_band``.
+    """
+    totals = (staged_transactions.withColumn("transaction_size_band", size_band("amount"))
+              .groupBy(F.col("account_id").alias("_txn_account_id"), *keys)
+              .agg(F.count(F.lit(1)).alias("_rows"), F.sum("amount").alias("_amount"),
+                   F.count("amount").alias("_amounts")))
+    owners = account_owners(accounts, customers, ctx, "left")
+    return (totals.join(owners, totals["_txn_account_id"] == owners["_acct_key"], "left")
+            .withColumn("risk_flag", risk_flag("risk_category", "credit_score")))
+
+
+def risk_at_transaction_date(transactions: DataFrame, accounts: DataFrame, versions: DataFrame) -> DataFrame:
+    """Completed transactions with their customer's risk as it stood on the transaction's date.
+
+    ``versions`` holds each customer's risk category and credit score with the
+    dates between which they held.  A customer has few of them, so they are
+    packed into one row per customer and travel with the account's owner;
+    transactions are shuffled once, on their account.  Each distinct owner of
+    the account gives a row; without an owner there is one row.  Before a
+    customer's first version both values are NULL.
+    """
+    packed = versions.groupBy(F.col("customer_id").alias("_of")).agg(
+        F.collect_list(F.struct("valid_from", "valid_to", "risk_category", "credit_score")).alias("_versions"))
+    owned = accounts.where("customer_id IS NOT NULL").select(F.col("account_id").alias("_acct_key"), "customer_id").distinct()
+    owners = owned.join(packed, F.col("customer_id") == F.col("_of"), "left").drop("_of")
+    done = transactions.where(F.col("status") == "completed").select(
+        "transaction_id", "transaction_date", "amount", "account_id")
+    joined = salted_join(done, owners, "account_id", "_acct_key", "left", spread_by=("transaction_id",))
+    valid = F.expr("get(filter(_versions, v -> v.valid_from <= transaction_date"
+                   " AND (v.valid_to IS NULL OR v.valid_to > transaction_date)), 0)")
+    return (joined.withColumn("_version", valid)
+            .select("transaction_id", "transaction_date", "amount", "account_id", "customer_id",
+                    "_version.risk_category", "_version.credit_score")
+            .withColumn("risk_flag", risk_flag("risk_category", "credit_score")))
+
+
 def matched_transactions(staged_transactions: DataFrame, accounts: DataFrame, customers: DataFrame,
                          ctx: RunContext) -> DataFrame:
     """Inner-join variant: only transactions whose account and owner exist."""
@@ -92,5 +135,6 @@ def broken_customer_chain(staged_transactions: DataFrame, accounts: DataFrame, c
     """Transactions that reach no customer, with their own account ID."""
     owners = account_owners(accounts, customers, ctx, "left")
     t = staged_transactions.select("transaction_id", "account_id")
-    joined = salted_join(t, owners.select("_acct_key", "_has_customer"), "account_id", "_acct_key", "left")
+    joined = salted_join(t, owners.select("_acct_key", "_has_customer"), "account_id", "_acct_key", "left",
+                         spread_by=("transaction_id",))
     return joined.where(F.col("_has_customer").isNull()).select("transaction_id", "account_id")

@@ -104,6 +104,15 @@ class PartitionedTable:
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames())
 
+    def stored_schema(self) -> T.StructType:
+        """Columns of the table's files, the partition column included."""
+        return self.spark.read.parquet(self.path).schema
+
+    def guard(self, delta: T.StructType) -> None:
+        """Refuse rows whose columns differ from the stored files' or from the declared ones."""
+        guard_schema(self.stored_schema(), delta)
+        guard_schema(self.schema, delta)
+
     def is_empty(self) -> bool:
         return (not self.exists()) or self.read().limit(1).count() == 0
 
@@ -170,14 +179,14 @@ class IncrementalRefresh:
         date_col = t.partition_column
         cutoff = None if (full_refresh or t.is_empty()) else lookback_cutoff(t.read(), date_col, self.lookback_days)
         if cutoff is None:
+            # A full build may change the columns: no old rows stay beside the new ones.
             delta = build(source)
-            if t.exists():
-                guard_schema(t.schema, delta.schema)
+            guard_schema(t.schema, delta.schema)
             t.overwrite(delta)
             self._commit(batch_id, {"mode": "full"})
             return "full"
         delta = build(source.where(F.col(date_col) >= F.lit(cutoff)))
-        guard_schema(t.schema, delta.schema)
+        t.guard(delta.schema)
         affected = t.read().where(F.col(date_col) >= F.lit(cutoff))
         self._stage_and_replace(batch_id, upsert(affected, delta, self.merge_keys), {"cutoff": cutoff.isoformat()})
         return "incremental"
@@ -199,8 +208,8 @@ class IncrementalRefresh:
             self._replace_from_stage(batch_id, marker)
             return "resumed"
         date_col = t.partition_column
-        if t.exists():
-            guard_schema(t.schema, delta.schema)
+        if not t.is_empty():
+            t.guard(delta.schema)
             # One row per touched calendar day comes back to the driver.
             days = [r[0] for r in delta.select(date_col).distinct().collect()]
             affected = t.read().where(F.col(date_col).isin(days))
@@ -237,5 +246,9 @@ class IncrementalRefresh:
         if created_stage:
             t.storage.delete(marker["stage"])
 
+    def mark_applied(self, batch_id: str) -> None:
+        """Record a batch whose rows a full build already holds."""
+        self._commit(batch_id, {"mode": "full"})
+
     def _commit(self, batch_id: str, info: dict) -> None:
         self.table.storage.write_text(self.table._marker("committed", batch_id), json.dumps(info))

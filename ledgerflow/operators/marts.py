@@ -234,11 +234,11 @@ def value_tiers(dim: DataFrame) -> DataFrame:
                       customer_value_tier("total_lifetime_value").alias("value_tier"))
 
 
-def customer_category_totals(enriched: DataFrame) -> DataFrame:
-    """Debit spending per customer and exact category, any status."""
-    return (enriched.where(F.col("transaction_type") == "debit")
-            .groupBy("customer_id", "category")
-            .agg(F.sum("amount").alias("category_total"), F.count(F.lit(1)).alias("category_count")))
+def customer_category_totals(debits: DataFrame) -> DataFrame:
+    """Spending per customer and exact category, from debits summed per account and category."""
+    return (debits.groupBy("customer_id", "category")
+            .agg(F.sum("_amount").cast("decimal(20,2)").alias("category_total"),
+                 F.sum("_rows").cast("bigint").alias("category_count")))
 
 
 def top_spending_category(category_totals: DataFrame) -> DataFrame:

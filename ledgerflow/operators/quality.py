@@ -231,6 +231,11 @@ def malformed_emails(dim_customers: DataFrame, pattern: str = EMAIL_PATTERN) ->
         "customer_id", "email")
 
 
+def shared_keys(df: DataFrame, keys: list[str], count_name: str) -> DataFrame:
+    """Combinations of ``keys`` that more than one row holds (NULL equals NULL), with their number of rows."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) > 1)
+
+
 # Aggregate checks --------------------------------------------------------------------
 
 def _status(ok: Column) -> Column:

@@ -175,33 +175,46 @@ def _stacked_value_counts(df: DataFrame, table_name: str, columns: list[str]) ->
         F.lit(table_name).alias("table_name"), "column_name", "value", "n")
 
 
-def customer_account_type_totals(enriched: DataFrame) -> DataFrame:
-    out = enriched.groupBy("customer_name", "account_type").agg(_n().alias("transaction_count"),
-                                                                F.sum("amount").alias("total_amount"))
+# The next reports read totals per account joined to owners (``enrich.totals_with_owners``).
+
+def _rows() -> Column:
+    return F.sum("_rows").cast("bigint")
+
+
+def _amount() -> Column:
+    return F.sum("_amount").cast("decimal(20,2)")
+
+
+def _mean_amount() -> Column:
+    return mean_as_double(F.sum("_amount"), F.sum("_amounts"))
+
+
+def customer_account_type_totals(totals: DataFrame) -> DataFrame:
+    out = totals.groupBy("customer_name", "account_type").agg(_rows().alias("transaction_count"),
+                                                              _amount().alias("total_amount"))
     return sort_report(out, ("total_amount", True))
 
 
-def size_band_profile(enriched: DataFrame) -> DataFrame:
-    return enriched.groupBy("transaction_size_band").agg(_n().alias("transaction_count"),
-                                                         _avg("amount").alias("avg_amount"))
+def size_band_profile(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("transaction_size_band").agg(_rows().alias("transaction_count"),
+                                                       _mean_amount().alias("avg_amount"))
 
 
-def risk_flagged_customers(enriched: DataFrame) -> DataFrame:
-    return (enriched.where(F.col("risk_flag"))
+def risk_flagged_customers(totals: DataFrame) -> DataFrame:
+    return (totals.where(F.col("risk_flag"))
             .groupBy("customer_name", "credit_score", "risk_category")
-            .agg(_n().alias("flagged_transactions")))
+            .agg(_rows().alias("flagged_transactions")))
 
 
-def size_band_by_account_type(enriched: DataFrame) -> DataFrame:
-    out = enriched.groupBy("account_type", "transaction_size_band").agg(_n().alias("transaction_count"),
-                                                                        F.sum("amount").alias("total_amount"))
+def size_band_by_account_type(totals: DataFrame) -> DataFrame:
+    out = totals.groupBy("account_type", "transaction_size_band").agg(_rows().alias("transaction_count"),
+                                                                      _amount().alias("total_amount"))
     return sort_report(out, ("account_type", False), ("total_amount", True))
 
 
-def customer_type_profile(enriched: DataFrame) -> DataFrame:
-    return enriched.groupBy("customer_type").agg(_avg("amount").alias("avg_amount"),
-                                                 F.sum("amount").alias("total_amount"),
-                                                 _n().alias("transaction_count"))
+def customer_type_profile(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("customer_type").agg(_mean_amount().alias("avg_amount"), _amount().alias("total_amount"),
+                                               _rows().alias("transaction_count"))
 
 
 def join_coverage(staged_transactions: DataFrame, staged_accounts: DataFrame) -> DataFrame:
@@ -221,8 +234,10 @@ def join_coverage(staged_transactions: DataFrame, staged_accounts: DataFrame) ->
     return out.withColumn("unmatched", F.col("total_transactions") - F.col("matched_accounts"))
 
 
-def customer_coverage(enriched: DataFrame) -> DataFrame:
-    return (enriched.agg(_n().alias("total_rows"), F.count("customer_name").alias("with_customer"))
+def customer_coverage(totals: DataFrame) -> DataFrame:
+    named = F.sum(F.when(F.col("customer_name").isNotNull(), F.col("_rows")))
+    return (totals.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
+                       F.coalesce(named, F.lit(0)).cast("bigint").alias("with_customer"))
             .withColumn("without_customer", F.col("total_rows") - F.col("with_customer")))
 
 

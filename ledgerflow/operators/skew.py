@@ -42,11 +42,15 @@ def hot_keys(big: DataFrame, key: str, partitions: int) -> DataFrame:
 
 
 def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "left",
-                partitions: int | None = None, hot: DataFrame | None = None) -> DataFrame:
+                partitions: int | None = None, hot: DataFrame | None = None,
+                spread_by: tuple[str, ...] | None = None) -> DataFrame:
     """``big.join(small, big[big_key] == small[small_key], how)`` with hot keys spread.
 
     ``how`` is ``left`` or ``inner``.  Column names of the two sides must not
-    clash.  ``hot`` may be given to reuse a hot-key list.
+    clash.  ``hot`` may be given to reuse a hot-key list.  ``spread_by`` names
+    columns that vary within a key (default: all), so that the scan reads no
+    others for the salt.  Rows without a key match nothing and are spread over
+    all partitions.
     """
     if how not in ("left", "inner"):
         raise ValueError("salted_join supports left and inner joins")
@@ -57,9 +61,10 @@ def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     hot = hot if hot is not None else hot_keys(big, big_key, partitions)
     hot = F.broadcast(hot)
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    row_hash = F.xxhash64(*[F.col(c) for c in spread_by or big.columns])
     b = (big.join(hot, big[big_key] == hot["_hot_key"], "left")
          .withColumn("_salt", F.when(F.col("_buckets").isNotNull(), F.pmod(row_hash, F.col("_buckets")))
+                     .when(F.col(big_key).isNull(), F.pmod(row_hash, F.lit(partitions)))
                      .otherwise(F.lit(0)).cast("int"))
          .drop("_hot_key", "_buckets"))
     copies: Column = F.when(F.col("_buckets").isNotNull(), F.sequence(F.lit(0), F.col("_buckets") - 1)) \

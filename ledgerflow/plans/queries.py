@@ -22,7 +22,7 @@ from ledgerflow.plans import checks, history, refresh
 from ledgerflow.plans import warehouse as wh
 from ledgerflow.session import checkpoint_dir
 from ledgerflow.sources import feed
-from ledgerflow.sources.tables import RawTables, Warehouse, publish_view
+from ledgerflow.sources.tables import RawTables, Warehouse, publish_view, source_key
 
 REPORTING_RUN = RunContext.at(date(2024, 7, 1), "run-0001")
 
@@ -103,12 +103,12 @@ def customer_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_category_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Debit spending per customer and category, pending included."""
-    return marts.customer_category_totals(_run(spark, source_dir).enriched)
+    return _run(spark, source_dir).category_totals
 
 
 def top_spending_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's largest debit category."""
-    return marts.top_spending_category(marts.customer_category_totals(_run(spark, source_dir).enriched))
+    return marts.top_spending_category(_run(spark, source_dir).category_totals)
 
 
 def running_account_net_change(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -195,27 +195,27 @@ def column_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_account_type_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count and amount per customer name and account type."""
-    return reports.customer_account_type_totals(_run(spark, source_dir).enriched)
+    return reports.customer_account_type_totals(_run(spark, source_dir).totals())
 
 
 def size_band_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count and mean amount per size band."""
-    return reports.size_band_profile(_run(spark, source_dir).enriched)
+    return reports.size_band_profile(_run(spark, source_dir).totals("transaction_size_band"))
 
 
 def risk_flagged_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Risk-flagged transactions per customer name, score and risk."""
-    return reports.risk_flagged_customers(_run(spark, source_dir).enriched)
+    return reports.risk_flagged_customers(_run(spark, source_dir).totals())
 
 
 def size_band_by_account_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count and amount per account type and size band."""
-    return reports.size_band_by_account_type(_run(spark, source_dir).enriched)
+    return reports.size_band_by_account_type(_run(spark, source_dir).totals("transaction_size_band"))
 
 
 def customer_type_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean, total and count per customer type."""
-    return reports.customer_type_profile(_run(spark, source_dir).enriched)
+    return reports.customer_type_profile(_run(spark, source_dir).totals())
 
 
 def join_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -226,7 +226,7 @@ def join_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many enriched transactions reach a customer."""
-    return reports.customer_coverage(_run(spark, source_dir).enriched)
+    return reports.customer_coverage(_run(spark, source_dir).totals())
 
 
 def accounts_without_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -332,6 +332,11 @@ def check_customer_count(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.row_count_equals(_run(spark, source_dir).dim_customers, checks.SuiteLimits().customer_rows)
 
 
+def check_fact_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Update keys that several fact rows share; a refresh would mix these rows up."""
+    return quality.shared_keys(_run(spark, source_dir).fact, marts.FACT_MERGE_KEYS, "fact_rows")
+
+
 def check_email_format(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.malformed_emails(_run(spark, source_dir).dim_customers)
 
@@ -403,9 +408,8 @@ def store_check_failures(spark: SparkSession, source_dir: str) -> DataFrame:
 # incremental upkeep ---------------------------------------------------------------------
 
 def refresh_fact_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fact after replaying every daily load with a one-day look-back."""
-    return refresh.refresh_from_history(spark, source_dir, wh.default_warehouse(spark),
-                                        "fct_daily_transactions_incremental")
+    """The stored fact after applying the daily loads it lacks, each with a one-day look-back."""
+    return refresh.refresh_fact(spark, source_dir, wh.default_warehouse(spark), "fct_daily_transactions_incremental")
 
 
 def resume_interrupted_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -434,14 +438,20 @@ def guard_fact_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 def snapshot_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type-2 history of risk category and credit score from the monthly extracts.
 
-    The extracts are appended to a fresh append-only history table, then read
-    back with validity ranges.
+    New versions are appended to the history table kept for the source folder;
+    extracts it has seen add nothing.
     """
-    path = f"{wh.default_warehouse(spark).path('customer_risk_history', 'history')}/{uuid.uuid4().hex}"
+    path = wh.default_warehouse(spark).path(f"customer_risk_history_{source_key(source_dir)}", "history")
     history.append_snapshots(spark, path, RawTables(spark, source_dir).customer_snapshots)
     return history.read_history(spark, path)
 
 
+def risk_at_transaction_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed transactions flagged by their customer's risk on the day, not today's."""
+    raw = RawTables(spark, source_dir)
+    return enrich.risk_at_transaction_date(raw.transactions, raw.accounts, snapshot_customer_history(spark, source_dir))
+
+
 def ingest_transaction_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parse the CSV drop files: typed rows to bronze, malformed lines to quarantine."""
     warehouse = wh.default_warehouse(spark)

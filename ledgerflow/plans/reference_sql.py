@@ -579,6 +579,23 @@ SELECT load_day, COUNT(*) AS loaded_rows,
 FROM marked GROUP BY load_day ORDER BY load_day NULLS FIRST"""
 
 
+CHECK_FACT_KEY_SQL = _with(
+    "SELECT transaction_date, customer_id, account_id, COUNT(*) AS fact_rows FROM fact "
+    "GROUP BY transaction_date, customer_id, account_id HAVING COUNT(*) > 1")
+
+RISK_AT_TRANSACTION_DATE_SQL = f"""
+WITH versions AS ({SNAPSHOT_CUSTOMER_HISTORY_SQL}),
+owners AS (SELECT DISTINCT account_id, customer_id FROM accounts WHERE customer_id IS NOT NULL)
+SELECT t.transaction_id, t.transaction_date, t.amount, t.account_id, o.customer_id, v.risk_category, v.credit_score,
+       COALESCE(v.risk_category = 'high', FALSE) OR COALESCE(v.credit_score < 650, FALSE) AS risk_flag
+FROM transactions t
+LEFT JOIN owners o ON o.account_id = t.account_id
+LEFT JOIN versions v ON v.customer_id = o.customer_id AND v.valid_from <= t.transaction_date
+    AND (v.valid_to IS NULL OR v.valid_to > t.transaction_date)
+WHERE t.status = 'completed'
+"""
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL by job name: every ``<NAME>_SQL`` constant of this module."""
     return {name[:-4].lower(): value for name, value in globals().items()

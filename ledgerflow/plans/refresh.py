@@ -29,7 +29,7 @@ from ledgerflow.context import RunContext
 from ledgerflow.functions.rules import utc_date
 from ledgerflow.operators import enrich, marts, staging
 from ledgerflow.operators.incremental import Hook, IncrementalRefresh, PartitionedTable, _no_hook
-from ledgerflow.sources.tables import RawTables, Warehouse
+from ledgerflow.sources.tables import RawTables, Warehouse, source_key
 
 FACT_SCHEMA = T.StructType([
     T.StructField("transaction_date", T.DateType()), T.StructField("customer_id", T.StringType()),
@@ -156,10 +156,42 @@ def fact_table(spark: SparkSession, warehouse: Warehouse, name: str, state_locat
     return PartitionedTable(spark, warehouse.path(name), FACT_SCHEMA, "transaction_date", state_location)
 
 
+def build_history(refresh: IncrementalRefresh, rows: DataFrame, batches: list[date]) -> None:
+    """Build the fact as all ``batches`` left it, in one job, and record the last of them as applied."""
+    refresh.table.overwrite(replay_fact(refresh.table.spark, rows, batches, batches[-1]))
+    refresh.mark_applied(batches[-1].isoformat())
+
+
+def refresh_fact(spark: SparkSession, source_dir: str, warehouse: Warehouse, name: str) -> DataFrame:
+    """Apply the daily loads that the stored fact lacks.
+
+    The fact and its commit log stay from run to run, one pair for each source
+    folder.  Only a missing fact is built from the whole history; after that a
+    run applies the loads after the last committed one, each of which rewrites
+    the dates from its cutoff on, and a run without new loads writes nothing.
+    """
+    raw = RawTables(spark, source_dir)
+    table = fact_table(spark, warehouse, f"{name}_{source_key(source_dir)}")
+    refresh = fact_refresh(table)
+    applied = [date.fromisoformat(b) for b in table.committed_batches()]
+    batches = batch_days(raw.transactions)
+    if not batches:
+        return table.read() if applied else spark.createDataFrame([], FACT_SCHEMA)
+    rows = activity_with_load_day(raw, batch_context(batches[-1]))
+    if not applied:
+        # An uncommitted first build leaves nothing to rely on, so it is redone.
+        applied = batches[:-1] or batches
+        build_history(refresh, rows, applied)
+    for b in batches:
+        if b > max(applied):
+            run_batch(refresh, rows, b)
+    return table.read()
+
+
 def refresh_from_history(spark: SparkSession, source_dir: str, warehouse: Warehouse, name: str,
                          hook: Hook = _no_hook, partitions_per_chunk: int | None = None,
                          interruptions: int = 0) -> DataFrame:
-    """Bring the fact up to the latest daily load.
+    """Build the fact anew and bring it up to the latest daily load.
 
     The history before the latest load is rebuilt in one job as the replayed
     batches left it; the latest load then runs through the restartable

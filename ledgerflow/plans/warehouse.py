@@ -62,6 +62,17 @@ class WarehouseRun:
     def enriched(self) -> DataFrame:
         return enrich.enrich_transactions(self.stg_transactions, self.raw.accounts, self.raw.customers, self.ctx)
 
+    def totals(self, *keys: str, transactions: DataFrame | None = None) -> DataFrame:
+        """Staged transactions (or some of them) summed per account and ``keys``, with owners."""
+        staged = self.stg_transactions if transactions is None else transactions
+        return enrich.totals_with_owners(staged, self.raw.accounts, self.raw.customers, self.ctx, *keys)
+
+    @cached_property
+    def category_totals(self) -> DataFrame:
+        """Debit spending per customer and category."""
+        debits = self.stg_transactions.where("transaction_type = 'debit'")
+        return marts.customer_category_totals(self.totals("category", transactions=debits))
+
     @cached_property
     def owners(self) -> DataFrame:
         return enrich.account_owners(self.raw.accounts, self.raw.customers, self.ctx)

@@ -8,6 +8,7 @@ its declared schema, so callers get a cheap scan of the stored result.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +78,11 @@ class RawTables:
         return self.table("feed_lines")
 
 
+def source_key(source_dir: str) -> str:
+    """Short name of a source folder, for tables that are kept up to date from it."""
+    return hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def schema_namespace(custom: str | None, default: str = "main") -> str:
     """Namespace of a written table: the trimmed custom name, else the default."""
     if custom is None or not custom.strip():

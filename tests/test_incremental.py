@@ -6,14 +6,19 @@ import os
 from collections import defaultdict
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerflow.operators.incremental import SchemaChangedError, upsert
+from ledgerflow.operators import enrich, quality
+from ledgerflow.operators.incremental import IncrementalRefresh, PartitionedTable, SchemaChangedError, upsert
 from ledgerflow.plans import refresh
+from ledgerflow.plans.history import append_snapshots
 from ledgerflow.sources.schemas import ACCOUNTS, CUSTOMERS, TRANSACTIONS
-from ledgerflow.sources.tables import RawTables, Warehouse
+from ledgerflow.sources.tables import RawTables, Warehouse, source_key
 from tests.conftest import assert_same_rows
 
 
@@ -221,3 +226,67 @@ def test_late_row_report_names_the_three_day_late_row(spark, loads_dir):
 def test_late_row_report_matches_a_plain_run_of_the_loop(spark, request, folder):
     source_dir = request.getfixturevalue(folder)
     assert _late_rows(spark, source_dir) == _late_rows_by_hand(source_dir)
+
+
+def _files(path: str) -> dict:
+    return {str(p): p.stat().st_mtime_ns for p in Path(path).rglob("*.parquet")}
+
+
+def test_stored_fact_takes_only_loads_it_lacks(spark, scratch, loads_dir, tmp_path):
+    source = str(tmp_path / "source")
+    warehouse = Warehouse(spark, f"{scratch}/kept")
+    for name in ("customers", "accounts"):
+        spark.read.parquet(f"{loads_dir}/{name}.parquet").write.parquet(f"{source}/{name}.parquet")
+    log = spark.read.parquet(f"{loads_dir}/transactions.parquet")
+    log.where(F.col("ingested_at") < F.lit(_ts(7, hour=0))).write.parquet(f"{source}/transactions.parquet")
+    refresh.refresh_fact(spark, source, warehouse, "fact")
+    path = warehouse.path(f"fact_{source_key(source)}")
+    before = _files(path)
+    refresh.refresh_fact(spark, source, warehouse, "fact")
+    assert _files(path) == before
+    log.where(F.col("ingested_at") >= F.lit(_ts(7, hour=0))).write.mode("append").parquet(f"{source}/transactions.parquet")
+    after = refresh.refresh_fact(spark, source, warehouse, "fact").collect()
+    old = {p: t for p, t in before.items() if "=2024-03-0" in p and p.split("=2024-03-0")[1][0] in "123"}
+    assert old and old.items() <= _files(path).items()
+    whole = refresh.refresh_from_history(spark, source, Warehouse(spark, f"{scratch}/whole"), "fact").collect()
+    assert_same_rows(after, whole)
+
+
+def test_column_added_to_model_and_declaration_is_refused(spark, scratch, loads_dir):
+    table = PartitionedTable(spark, f"{scratch}/guarded", T.StructType.fromDDL("transaction_date date, n bigint"), "transaction_date")
+    old = spark.createDataFrame([(_d(1), 1), (_d(2), 2)], table.schema)
+    table.overwrite(old)
+    before = _files(table.path)
+    table.schema = T.StructType.fromDDL("transaction_date date, n bigint, fee double")
+    job = IncrementalRefresh(table, ["transaction_date"])
+    with pytest.raises(SchemaChangedError):
+        job.run("next", old, lambda rows: rows.withColumn("fee", F.lit(0.5)))
+    assert _files(table.path) == before
+    assert job.run("rebuilt", old, lambda rows: rows.withColumn("fee", F.lit(0.5)), full_refresh=True) == "full"
+    assert {r.fee for r in table.read().collect()} == {0.5}
+
+
+def test_seen_extracts_add_no_history(spark, scratch, small_dir):
+    snapshots = RawTables(spark, small_dir).customer_snapshots
+    path = f"{scratch}/history-kept"
+    assert append_snapshots(spark, path, snapshots) > 0
+    before = _files(path)
+    assert append_snapshots(spark, path, snapshots) == 0 and _files(path) == before
+
+
+def test_risk_is_that_of_the_transaction_date(spark):
+    accounts = spark.createDataFrame([("A", "C"), ("A", "C"), ("B", None)], "account_id string, customer_id string")
+    versions = spark.createDataFrame([("C", "low", 700, _d(2), _d(4)), ("C", "high", 700, _d(4), None)],
+                                     "customer_id string, risk_category string, credit_score int, valid_from date, valid_to date")
+    rows = [(str(day), _d(day), Decimal("1.00"), "A", "completed") for day in (1, 2, 3, 4)]
+    rows += [("5", _d(4), None, "B", "completed"), ("6", _d(4), None, None, "completed"), ("7", _d(4), None, "A", "failed")]
+    transactions = spark.createDataFrame(rows, "transaction_id string, transaction_date date, amount decimal(10,2), account_id string, status string")
+    found = {r.transaction_id: (r.customer_id, r.risk_category, r.risk_flag)
+             for r in enrich.risk_at_transaction_date(transactions, accounts, versions).collect()}
+    assert found == {"1": ("C", None, False), "2": ("C", "low", False), "3": ("C", "low", False), "4": ("C", "high", True),
+                     "5": (None, None, False), "6": (None, None, False)}
+
+
+def test_update_keys_of_several_rows_are_listed(spark):
+    rows = spark.createDataFrame([(None, "a"), (None, "a"), ("", "a"), ("x", None)], "k string, v string")
+    assert [tuple(r) for r in quality.shared_keys(rows, ["k", "v"], "n").collect()] == [(None, "a", 2)]

@@ -26,7 +26,7 @@ def _frames(run):
     return {
         "fact": run.fact, "dim_customers": run.dim_customers, "dim_accounts": run.dim_accounts,
         "daily_summary": marts.customer_daily_summary(run.activity),
-        "category_totals": marts.customer_category_totals(run.enriched),
+        "category_totals": run.category_totals,
         "daily_volume": reports.daily_volume(run.fact),
         "account_volume": reports.account_volume(run.raw.accounts, run.raw.customers, run.raw.transactions, CTX),
     }
@@ -47,6 +47,15 @@ def test_fact_scan_is_pruned_and_filtered(run):
         assert unused not in scan.split("ReadSchema")[1]
 
 
+def test_reports_sum_per_account_before_the_owner_join(run):
+    for df in (run.category_totals, reports.customer_type_profile(run.totals()), reports.customer_coverage(run.totals())):
+        plan = _plan(df)
+        join_at = plan.index("SortMergeJoin") if "SortMergeJoin" in plan else plan.index("BroadcastHashJoin")
+        assert "partial_count(1)" in plan[join_at:]
+        scan = next(line for line in plan.splitlines() if "FileScan parquet" in line and "transactions" in line)
+        assert "transaction_id" not in scan.split("ReadSchema")[1]
+
+
 def test_owners_are_joined_after_aggregation(run):
     plan = _plan(run.fact)
     join_at = plan.index("SortMergeJoin") if "SortMergeJoin" in plan else plan.index("BroadcastHashJoin")
