@@ -1,25 +1,26 @@
 """Keep one occurrence of each line across the corpus, near copies included.
 
-1. Each line of ``MIN_WORDS`` or more words is reduced to a hash of its words
-   (case and spacing ignored) and a 64-bit SimHash.  Equal lines are counted
-   as one from here on.
-2. SimHashes are cut into five blocks.  Two that differ in at most three bits
-   agree in at least two blocks, so lines meet in a bucket for each pair of
-   blocks.  Lines joined by chains of such near SimHashes form a family.
-3. Within a family, lines within three bits are confirmed by edit distance.
+1. Each line of ``MIN_CHARACTERS`` or more is reduced to a hash of its words (case and
+   spacing ignored).  Equal lines are counted as one from here on.
+2. Lines also get min-hashes of their runs of
+   ``RUN`` characters.  Lines that agree in one of ``BANDS`` groups of them meet
+   in a bucket, and a sketch tells there which are worth comparing.  Lines
+   joined by chains of such pairs form a family.
+3. Within a family, lines with near sketches are confirmed by edit distance.
    Neither step gives all pairs of a group of near copies, only as many as
    hold it together.
 4. In each group of lines connected by confirmed pairs, the occurrence that
    comes first (by ``doc_id``, then by line) stays and all others are removed.
 
-Shorter lines, such as headings, are left alone.  A null text has no lines and
-stays null.  Repeated rows count as one document.
+Near copies are found with high probability, not with certainty: the more
+places an edit is scattered over, the fewer runs survive it.  Shorter
+lines, such as headings, are left alone.  A null text has no lines and stays
+null.  Repeated rows count as one document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 from os.path import commonprefix
 
 import numpy as np
@@ -27,16 +28,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrow import Words, hash_words, in_slices, mixed
+from ledgerflow.llm.arrow import Words, hash_words, in_slices, mixed, runs
 from ledgerflow.llm.groups import in_block_pairs, spanning_links
 from ledgerflow.operators.components import connected_components
 from ledgerflow.sources.shared import write_through
 
-MIN_WORDS = 5
-MAX_BITS = 3
-SHORT_WORD = 3  # bytes
-# First bit and width of the five blocks.
-_BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
+MIN_CHARACTERS = 20
+MAX_BITS = 15  # of the 56 in which near sketches may differ
+RUN = 5  # characters
+BANDS, BAND = 20, 3
+MINIMA = BANDS * BAND
+_FUNCTIONS = np.random.default_rng(5).integers(0, 1 << 32, (MINIMA, 2), dtype=np.uint32) | np.array([0, 1], dtype=np.uint32)
+# Steps of the length per power of e; lengths 80% alike are at most 5 steps apart.
+_LENGTH_STEPS, _MAX_STEPS = 20, 5
+_FIRST_BYTES = np.array([(1 << (8 * n)) - 1 for n in range(5)], dtype=np.uint64)
 
 # Lines of a bucket, and bytes of a family's lines, that one task compares with each other.
 _BUCKET_LINES = 500_000
@@ -46,34 +51,60 @@ _FAMILY_BYTES = 20_000_000
 _FILTER_WORDS = 1 << 18
 
 
-def _simhashes(words: Words, starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """For each line, the bits that most of its longer words' hashes have set.
+def _characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of each UTF-8 character as one number, and the place of its first byte."""
+    places = np.flatnonzero((data & np.uint8(0xC0)) != 0x80)
+    if len(places) == len(data):
+        return data.astype(np.uint64), places
+    four = np.ndarray(len(data), dtype="<u4", buffer=np.concatenate([data, np.zeros(4, dtype=np.uint8)]), strides=(1,))
+    length = np.minimum(np.diff(np.append(places, len(data))), 4)
+    return four[places].astype(np.uint64) & _FIRST_BYTES[length], places
 
-    Short words are shared by most lines of a language and would draw their
-    SimHashes together.  So would a word that fills much of a line; a line
-    that mostly repeats its words counts each of them once.  A line with few
-    longer words keeps its own hash, which is close to no other.
+
+def _sketches(words: Words, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each line, a 64-bit sketch, the keys of its ``BANDS`` buckets, and its length in characters.
+
+    The first two come from the smallest values that hash functions take on the line's
+    runs of ``RUN`` characters, spaces left out.  Two lines agree in one of
+    them as often as they share runs.  The sketch has one bit of each of 56
+    such values and, in its last byte, the logarithm of the length.
     """
-    line = np.repeat(np.arange(len(starts)), np.diff([*starts, len(words.hashes)]))
-    places = np.flatnonzero(words.stop - words.start > SHORT_WORD)
-    _, first = np.unique(words.hashes[places] ^ mixed(line[places].astype(np.uint64) + np.uint64(1)), return_index=True)
-    new = np.zeros(len(places), dtype=bool)
-    new[first] = True
-    line_places = line[places]
-    varied = 2 * np.bincount(line_places[new], minlength=len(starts)) >= np.bincount(line_places, minlength=len(starts))
-    places = places[new | varied[line_places]]
-    sizes = np.bincount(line[places], minlength=len(starts))
-    rich = sizes >= MIN_WORDS
-    out = hashes.view(np.int64).copy()
-    if rich.any():
-        bits = np.unpackbits(words.hashes[places[rich[line[places]]]].view(np.uint8).reshape(-1, 8), axis=1)
-        counts = np.add.reduceat(bits, np.cumsum(sizes[rich]) - sizes[rich], axis=0, dtype=np.int32)
-        out[rich] = np.packbits(2 * counts > sizes[rich, None], axis=1).view(np.int64).ravel()
-    return out
+    sizes = words.stop - words.start
+    inside = np.zeros(len(words.data) + 1, dtype=np.int8)
+    inside[words.start] = 1
+    inside[words.stop] -= 1
+    values, places = _characters(words.data[np.cumsum(inside[:-1], dtype=np.int8).view(bool)])
+    first = np.searchsorted(places, (np.cumsum(sizes) - sizes)[starts])
+    ends = np.append(first[1:], len(values))
+    length = ends - first + np.diff(np.append(starts, len(sizes))) - 1
+    hashes = np.zeros(len(values), dtype=np.uint32)
+    found = runs(mixed(values + np.uint64(1)), RUN)
+    hashes[:len(found)] = found >> np.uint64(32)
+    # Runs must not reach into the next line; shorter lines count as one run.
+    crossing = ends - np.arange(1, RUN)[:, None]
+    whole = crossing > first
+    crossing = crossing[whole]
+    hashes[crossing] = hashes[np.broadcast_to(first, whole.shape)[whole]]
+    minima = np.empty((MINIMA, len(starts)), dtype=np.uint32)
+    taken = np.empty_like(hashes)
+    for i, (flip, factor) in enumerate(_FUNCTIONS):
+        np.bitwise_xor(hashes, flip, out=taken)
+        np.multiply(taken, factor, out=taken)
+        np.minimum.reduceat(taken, first, out=minima[i])
+    bits = (mixed(minima[:56].astype(np.uint64)) & np.uint64(1)).astype(np.uint8)
+    scale = np.minimum(np.log(length) * _LENGTH_STEPS, 255).astype(np.uint8)
+    sketch = np.ascontiguousarray(np.vstack([np.packbits(bits, axis=0), scale]).T).view(np.int64).ravel()
+    keys = np.zeros((BANDS, len(starts)), dtype=np.uint64)
+    for i in range(BAND):
+        keys = mixed(keys * np.uint64(31) + minima[i::BAND] + np.uint64(1))
+    return sketch, np.ascontiguousarray((keys >> np.uint64(32)).astype(np.uint32).view(np.int32).T), length
 
 
 def line_signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` (from 0), ``hash``, ``simhash`` and ``size`` in bytes of every line long enough."""
+    """``doc_id``, ``line`` (from 0), ``hash``, ``sketch``, ``size`` in bytes and ``bands`` of every line with a word.
+
+    ``bands`` is empty for lines too short to have near copies.
+    """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text", 300_000):
             words = hash_words(batch.column("text"), lower=True)
@@ -89,38 +120,45 @@ def line_signatures(docs: DataFrame) -> DataFrame:
             place = np.arange(n) - np.repeat(starts, sizes)
             ordered = np.add.reduceat(mixed(words.hashes + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), starts)
             text_start = np.searchsorted(np.flatnonzero(words.data == 0x0A), words.offsets[:-1])
-            keep = sizes >= MIN_WORDS
             line_row = row[starts]
+            sketches, bands, length = _sketches(words, starts)
+            short = length < MIN_CHARACTERS
+            ends = np.append(0, np.cumsum(np.where(short, 0, BANDS))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(line_row[keep])),
-                 pa.array((breaks[starts] - text_start[line_row])[keep].astype(np.int32)),
-                 pa.array(ordered[keep].view(np.int64)), pa.array(_simhashes(words, starts, ordered)[keep]),
-                 pa.array((words.stop[starts + sizes - 1] - words.start[starts])[keep].astype(np.int64))],
-                ["doc_id", "line", "hash", "simhash", "size"])
+                [batch.column("doc_id").take(pa.array(line_row)),
+                 pa.array((breaks[starts] - text_start[line_row]).astype(np.int32)),
+                 pa.array(ordered.view(np.int64)), pa.array(sketches),
+                 pa.array((words.stop[starts + sizes - 1] - words.start[starts]).astype(np.int64)),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(bands[~short].ravel()))],
+                ["doc_id", "line", "hash", "sketch", "size", "bands"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, line int, hash long, simhash long, size long")
-
+        sign, "doc_id long, line int, hash long, sketch long, size long, bands array<int>").where("size(bands) > 0")
 
-def _block(simhash: Column, first: int, width: int) -> Column:
-    return F.shiftrightunsigned(simhash, first).bitwiseAND(F.lit((1 << width) - 1))
 
+def _near(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether sketches differ in few bits and belong to lines of like length.
 
-def _near_bits(simhashes: np.ndarray, node: int, others: np.ndarray) -> np.ndarray:
-    return np.bitwise_count((simhashes[others] ^ simhashes[node]).view(np.uint64)) <= MAX_BITS
+    One changed word takes a larger share of a short line's runs, so below 100
+    characters more bits may differ.
+    """
+    one, other = one.view(np.uint64), other.view(np.uint64)
+    steps, others = (one >> np.uint64(56)).astype(np.int64), (other >> np.uint64(56)).astype(np.int64)
+    allowed = MAX_BITS + np.clip((92 - np.maximum(steps, others)) // 4, 0, 6)
+    return (np.bitwise_count((one ^ other) << np.uint64(8)) <= allowed) & (np.abs(steps - others) <= _MAX_STEPS)
 
 
-def _links_by_bits(rows: np.ndarray) -> pa.RecordBatch:
-    """Links within the buckets of sorted rows of key, hash and SimHash."""
-    keys, hashes, simhashes = np.ascontiguousarray(rows.T)
+def _links_by_sketch(rows: np.ndarray) -> pa.RecordBatch:
+    """Links within the buckets of sorted rows of key, hash and sketch."""
+    keys, hashes, sketches = np.ascontiguousarray(rows.T)
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     sizes = np.diff([*starts, len(keys)])
     pairs = starts[sizes == 2]  # by far the most of those with links, so all at once
-    pairs = pairs[np.bitwise_count((simhashes[pairs] ^ simhashes[pairs + 1]).view(np.uint64)) <= MAX_BITS]
+    pairs = pairs[_near(sketches[pairs], sketches[pairs + 1])]
     a, b = pairs.tolist(), (pairs + 1).tolist()
     for start, size in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist()):
-        own = simhashes[start:start + size]
-        for one, other in spanning_links(size, lambda node, others: _near_bits(own, node, others)):
+        own = sketches[start:start + size]
+        for one, other in spanning_links(size, lambda node, others: _near(own[node], own[others])):
             a.append(start + one)
             b.append(start + other)
     return _link_batch(hashes[np.array(a, dtype=np.int64)], hashes[np.array(b, dtype=np.int64)])
@@ -142,32 +180,31 @@ def _link_buckets(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.
             continue
         last = np.searchsorted(held[:, 0], held[-1, 0])
         if last:
-            yield _links_by_bits(held[:last])
+            yield _links_by_sketch(held[:last])
             held = held[last:]
         if len(held) > limit:
             large = int(held[0, 0])
             yield _link_batch([None], [None], [large])
             held = held[:0]
     if len(held):
-        yield _links_by_bits(held)
+        yield _links_by_sketch(held)
 
 
 def _families(distinct: DataFrame, bucket_lines: int = _BUCKET_LINES) -> DataFrame:
-    """Links that connect all lines that chains of near SimHashes connect."""
-    keys = [F.lit(i << 26) + F.shiftleft(_block(F.col("simhash"), *a), 13) + _block(F.col("simhash"), *b)
-            for i, (a, b) in enumerate(combinations(_BLOCKS, 2))]
-    keyed = distinct.select(F.explode(F.array(*keys)).alias("key"), "hash", "simhash")
+    """Links that connect all lines that chains of near sketches connect."""
+    keyed = (distinct.select(F.posexplode("bands").alias("band", "value"), "hash", "sketch")
+             .select((F.shiftleft(F.col("band").cast("long"), 32) + F.col("value").cast("long")).alias("key"), "hash", "sketch"))
     found = write_through(keyed.repartition("key").sortWithinPartitions("key").mapInArrow(
         lambda batches: _link_buckets(batches, bucket_lines), "a long, b long, large long"), "line-buckets")
     links, large = found.where("large IS NULL").select("a", "b"), found.where("large IS NOT NULL").select("large")
     if large.isEmpty():
         return links
     members = keyed.join(large, F.col("key") == F.col("large")).select(
-        F.col("key").alias("family"), F.struct("hash", "simhash").alias("node"), F.lit(1).alias("size"))
+        F.col("key").alias("family"), F.struct("hash", "sketch").alias("node"), F.lit(1).alias("size"))
 
     def link(group: pa.Table) -> pa.Table:
-        rows = np.column_stack([group.column(name).to_numpy() for name in ("family", "hash", "simhash")])
-        return pa.Table.from_batches([_links_by_bits(rows)]).select(["a", "b"])
+        rows = np.column_stack([group.column(name).to_numpy() for name in ("family", "hash", "sketch")])
+        return pa.Table.from_batches([_links_by_sketch(rows)]).select(["a", "b"])
 
     return links.union(in_block_pairs(members, bucket_lines // 2).select("family", "low", "high", "node.*")
                        .groupBy("family", "low", "high").applyInArrow(link, "a long, b long"))
@@ -223,24 +260,24 @@ def _maybe_listed(docs: DataFrame, doc_id: Column, listed: DataFrame, listed_id:
 
 
 def _confirmed(docs: DataFrame, families: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
-    """Links between lines of a family that are alike by SimHash and by edit distance."""
+    """Links between lines of a family that are alike by sketch and by edit distance."""
     members = write_through(families.join(distinct, F.col("node") == F.col("hash"))
-                            .select(F.col("component").alias("family"), "node", "size", "simhash", "first"), "line-families")
+                            .select(F.col("component").alias("family"), "node", "size", "sketch", "first"), "line-families")
     places = members.groupBy(F.col("first.doc_id").alias("_of")).agg(
-        F.collect_list(F.struct("node", "simhash", "first.line")).alias("wanted"))
+        F.collect_list(F.struct("node", "sketch", "first.line")).alias("wanted"))
     texts, _ = _maybe_listed(docs.select(F.col("doc_id").cast("long"), "text"), F.col("doc_id"), members, "first.doc_id")
     held = texts.join(places, F.col("doc_id") == F.col("_of"))
     lines = (held.select(F.split(F.lower("text"), "\n").alias("lines"), F.explode("wanted").alias("at"))
-             .select(F.col("at.node").alias("hash"), "at.simhash",
+             .select(F.col("at.node").alias("hash"), "at.sketch",
                      F.trim(F.regexp_replace(F.get("lines", F.col("at.line")), r"\s+", " ")).alias("line")).where("line IS NOT NULL"))
     dealt = in_block_pairs(members.select("family", "node", "size"), _FAMILY_BYTES)
 
     def confirm(group: pa.Table) -> pa.Table:
-        hashes, simhashes = (group.column(name).to_numpy() for name in ("hash", "simhash"))
+        hashes, sketches = (group.column(name).to_numpy() for name in ("hash", "sketch"))
         texts = group.column("line").to_pylist()
 
         def near(node: int, others: np.ndarray) -> np.ndarray:
-            found = _near_bits(simhashes, node, others)
+            found = _near(sketches[node], sketches[others])
             for i in np.flatnonzero(found).tolist():
                 one, other = texts[node], texts[others[i]]
                 allowed = max(len(one), len(other)) * (100 - percent) // 100
@@ -250,7 +287,7 @@ def _confirmed(docs: DataFrame, families: DataFrame, distinct: DataFrame, percen
         links = np.array(spanning_links(len(texts), near), dtype=np.int64).reshape(-1, 2)
         return pa.table({"a": hashes[links[:, 0]], "b": hashes[links[:, 1]]})
 
-    return (lines.join(dealt, F.col("hash") == F.col("node")).select("family", "low", "high", "hash", "simhash", "line")
+    return (lines.join(dealt, F.col("hash") == F.col("node")).select("family", "low", "high", "hash", "sketch", "line")
             .groupBy("family", "low", "high").applyInArrow(confirm, "a long, b long"))
 
 
@@ -258,7 +295,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Lines to remove: ``doc_id`` and ``line``.  ``percent`` is the least edit similarity of near copies."""
     signed = write_through(line_signatures(docs), "lines")
     distinct = write_through(signed.groupBy("hash").agg(
-        F.min(F.struct("doc_id", "line")).alias("first"), F.first("simhash").alias("simhash"),
+        F.min(F.struct("doc_id", "line")).alias("first"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands"),
         F.max("size").alias("size"), F.count("*").alias("n")), "distinct-lines")
     groups = connected_components(_confirmed(docs, connected_components(_families(distinct)), distinct, percent))
     grouped = distinct.join(groups, F.col("hash") == F.col("node"), "left").withColumn("group", F.coalesce("component", "hash"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -30,20 +32,46 @@ def _groups(n, links):
 
 
 @pytest.mark.parametrize("bucket", [500_000, 20])
-def test_links_connect_all_within_three_bits(spark, small_dir, bucket):
+def test_links_connect_all_near_sketches_that_share_a_bucket(spark, small_dir, bucket):
     signed = lines.line_signatures(spark.read.parquet(f"{small_dir}/documents.parquet")).dropDuplicates(["hash"])
-    flips = spark.range(400).selectExpr("id AS hash", "xxhash64(id div 8) ^ shiftleft(1L, int(id % 8) * 7) ^ shiftleft(1L, int(id % 3)) AS simhash")
-    one = spark.range(60).selectExpr("id AS hash", "shiftleft(1L, int(id % 60)) AS simhash")
-    for df in (signed.select("hash", "simhash"), flips, one):
-        known = [(r.hash, r.simhash) for r in df.collect()]
-        place = {h: i for i, (h, _) in enumerate(known)}
-        near = {(i, j) for i, (_, x) in enumerate(known) for j, (_, y) in enumerate(known[:i])
-                if ((x ^ y) & (2 ** 64 - 1)).bit_count() <= 3}
+    flips = spark.range(400).selectExpr("id AS hash", "xxhash64(id div 8) ^ shiftleft(1L, int(id % 8) * 7) ^ shiftleft(1L, int(id % 3)) AS sketch",
+                                        "array(int(id div 40), int(id % 7)) AS bands")
+    one = spark.range(60).selectExpr("id AS hash", "shiftleft(1L, int(id % 56)) AS sketch", "array(1) AS bands")
+    for df in (signed.select("hash", "sketch", "bands"), flips, one):
+        known = [(r.hash, r.sketch & (2 ** 64 - 1), set(enumerate(r.bands))) for r in df.collect()]
+        place = {h: i for i, (h, _, _) in enumerate(known)}
+        near = {(i, j) for i, (_, x, own) in enumerate(known) for j, (_, y, others) in enumerate(known[:i])
+                if own & others and ((x ^ y) % 2 ** 56).bit_count() <= 15 + min(max((92 - max(x >> 56, y >> 56)) // 4, 0), 6)
+                and abs((x >> 56) - (y >> 56)) <= 5}
         links = {tuple(sorted((place[r.a], place[r.b]), reverse=True)) for r in lines._families(df, bucket).collect()}
         assert links <= near
         assert _groups(len(known), links) == _groups(len(known), near)
 
 
+def _edits(a: str, b: str) -> int:
+    return next(n for n in range(max(len(a), len(b)) + 1) if lines.within_edits(a, b, n))
+
+
+def test_lines_with_a_changed_word_are_found_like_by_comparing_all_pairs(spark, small_dir):
+    """Each line of the documents again with one word replaced by another line's word."""
+    texts = [r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").where("text IS NOT NULL").collect()]
+    known = sorted({" ".join(line.lower().split()) for text in texts for line in text.split("\n")})
+    known = [line for line in known if 20 <= len(line) <= 400]
+    dice, pairs = random.Random(4), []
+    vocabulary = [word for line in known for word in line.split()]
+    for line in known:
+        own = line.split()
+        own[dice.randrange(len(own))] = dice.choice(vocabulary)
+        edited = " ".join(own)
+        if edited != line and _edits(line, edited) <= max(len(line), len(edited)) // 5:
+            pairs.append((line, edited))
+    rows = [(2 * i + k, line) for i, pair in enumerate(pairs) for k, line in enumerate(pair)]
+    gone = {r.doc_id for r in lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for low, high, least in ((20, 40, 0.8), (40, 100, 0.93), (100, 401, 0.97)):
+        of = [2 * i + 1 in gone for i, (line, _) in enumerate(pairs) if low <= len(line) < high]
+        assert len(of) > 30 and sum(of) >= least * len(of), (low, sum(of), len(of))
+
+
 @given(st.text("ab c", max_size=90), st.text("ab c", max_size=90), st.integers(0, 40))
 def test_edits_are_counted_like_the_full_table(a, b, allowed):
     row = list(range(len(b) + 1))
