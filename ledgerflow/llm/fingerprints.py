@@ -16,8 +16,12 @@ The lexicon is small whatever the corpus: at most 1 / ``min_share`` times the me
 number of distinct terms in a document.  It is looked up inside the
 expression, so texts are fingerprinted where they are, without a shuffle.
 
-A null text counts as an empty one.  Texts without a lexicon term all have the
-same, empty fingerprint, as likeness is about terms.
+Document frequencies count equal texts once, so that a text with many copies
+keeps its terms.  A text whose terms are all outside the lexicon, such as one in
+a rare language, is fingerprinted from all of them.
+
+A null text counts as an empty one.  Only texts without terms have the empty
+fingerprint.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.lines import _maybe_listed
+
 SUBSETS, LEVELS = 16, 3
 
 # The lexicon is held as an array of this many short lists, by hash.
@@ -38,7 +44,7 @@ _NONE = "." * _WIDTH
 
 @dataclass(frozen=True)
 class Band:
-    """Shares of all documents between which a term's document frequency must lie."""
+    """Shares of all distinct texts between which a term's document frequency must lie."""
 
     min_share: float = 0.001
     max_share: float = 0.1
@@ -49,11 +55,19 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.transform(F.array_remove(pieces, ""), lambda term: F.xxhash64(term)))
 
 
+def _distinct_texts(docs: DataFrame, text: str) -> tuple[DataFrame, Column]:
+    """Each text once, as ``text``, and how many there are.  Only texts that may have copies are shuffled."""
+    hashed = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("hash", F.xxhash64("text"))
+    copies = hashed.groupBy("hash").count()
+    repeated, single = _maybe_listed(hashed, F.col("hash"), copies.where("count > 1"), "hash")
+    return single.select("text").union(repeated.select("text").distinct()), copies.agg(F.count("*")).scalar()
+
+
 def lexicon(docs: DataFrame, band: Band = Band(), text: str = "text") -> Column:
     """The hashes of the terms within the band, as a value to give to ``fingerprint``."""
-    n_docs = docs.agg(F.count("*")).scalar()
-    counts = docs.select(F.explode(_terms(F.col(text))).alias("term")).groupBy("term").count()
-    inside = counts.where((F.col("count") >= n_docs * band.min_share) & (F.col("count") <= n_docs * band.max_share))
+    texts, n_texts = _distinct_texts(docs, text)
+    counts = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count()
+    inside = counts.where((F.col("count") >= n_texts * band.min_share) & (F.col("count") <= n_texts * band.max_share))
     lists = inside.groupBy(F.expr(f"pmod(term, {_BUCKETS})").cast("int").alias("bucket")).agg(F.collect_list("term").alias("terms"))
     every = docs.sparkSession.range(0, _BUCKETS, 1, 1).select(F.col("id").cast("int").alias("at"))
     whole = every.join(lists, F.col("at") == F.col("bucket"), "left").agg(
@@ -71,8 +85,10 @@ def with_fingerprint(rows: DataFrame, known: Column, text: str = "text", to: str
     columns = [F.col(f"`{c}`") for c in rows.columns if c != to]
     # Read in one place only, the lexicon is looked up where it lies and not copied to each row.
     found = rows.withColumns({"_terms": _terms(F.col(text)), "_known": known})
-    found = found.withColumn("_level0", F.sort_array(F.filter(
-        "_terms", lambda t: F.array_contains(F.get("_known", F.pmod(t, F.lit(_BUCKETS)).cast("int")), t)))).drop("_known", "_terms")
+    found = found.withColumn("_inside", F.filter(
+        "_terms", lambda t: F.array_contains(F.get("_known", F.pmod(t, F.lit(_BUCKETS)).cast("int")), t))).drop("_known")
+    found = found.withColumn("_level0", F.sort_array(F.when(F.size("_inside") > 0, F.col("_inside")).otherwise(F.col("_terms"))))
+    found = found.drop("_inside", "_terms")
     for level in range(1, LEVELS):
         # Terms stay in the next level by digits of their hash that no subset uses.
         found = found.withColumn(f"_level{level}", F.filter(
