@@ -1,8 +1,9 @@
 """Keep one occurrence of each line across the corpus, near copies included.
 
-1. Each line of ``MIN_CHARACTERS`` or more is reduced to a hash of its words (case and
-   spacing ignored).  Equal lines are counted as one from here on.
-2. Lines also get min-hashes of their runs of
+1. Each line with a word in it is reduced to a hash of its words (case and
+   spacing ignored).  Equal lines are counted as one from here on, whatever
+   their length.
+2. Lines of ``MIN_CHARACTERS`` or more also get min-hashes of their runs of
    ``RUN`` characters.  Lines that agree in one of ``BANDS`` groups of them meet
    in a bucket, and a sketch tells there which are worth comparing.  Lines
    joined by chains of such pairs form a family.
@@ -13,8 +14,9 @@
    comes first (by ``doc_id``, then by line) stays and all others are removed.
 
 Near copies are found with high probability, not with certainty: the more
-places an edit is scattered over, the fewer runs survive it.  Shorter
-lines, such as headings, are left alone.  A null text has no lines and stays
+places an edit is scattered over, the fewer runs survive it.  In lines below
+``MIN_CHARACTERS``, such as headings, a few edits make another word, so only
+their exact copies go.  Blank lines stay.  A null text has no lines and stays
 null.  Repeated rows count as one document.
 """
 
@@ -133,7 +135,7 @@ def line_signatures(docs: DataFrame) -> DataFrame:
                 ["doc_id", "line", "hash", "sketch", "size", "bands"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, line int, hash long, sketch long, size long, bands array<int>").where("size(bands) > 0")
+        sign, "doc_id long, line int, hash long, sketch long, size long, bands array<int>")
 
 
 def _near(one: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ def test_first_occurrence_of_equal_and_nearly_equal_lines_stays(spark):
     rows = [(1, f"short line\n{LONG}\nshort line"), (2, f"{LONG.upper()}\nown words here are five"),
             (3, f"a\n  {near}\n{other}"), (4, other + "\r"), (5, None), (6, f"{other}\n{other}")]
     found = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert found == {1: rows[0][1], 2: "own words here are five", 3: f"a\n{other}", 4: "", 5: None, 6: ""}
+    assert found == {1: f"short line\n{LONG}", 2: "own words here are five", 3: f"a\n{other}", 4: "", 5: None, 6: ""}
 
 
 def _groups(n, links):
@@ -72,6 +72,13 @@ def test_lines_with_a_changed_word_are_found_like_by_comparing_all_pairs(spark,
         assert len(of) > 30 and sum(of) >= least * len(of), (low, sum(of), len(of))
 
 
+def test_exact_copies_of_short_lines_and_of_lines_without_spaces_go(spark):
+    script = "天地玄黃宇宙洪荒日月盈昃辰宿列張寒來暑往秋收冬藏"
+    rows = [(1, f"Contents\n\n{script}\n- 1 -"), (2, f"contents\n\n{script}\nContent\n- 1 -"), (3, script[:-1] + "金")]
+    found = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "\nContent", 3: ""}
+
+
 @given(st.text("ab c", max_size=90), st.text("ab c", max_size=90), st.integers(0, 40))
 def test_edits_are_counted_like_the_full_table(a, b, allowed):
     row = list(range(len(b) + 1))
