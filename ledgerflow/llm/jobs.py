@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import lengths, lines, mixing, neardup, phrases, pieces, quality, sharding, toxicity
+from ledgerflow.llm import lengths, lines, manifest, mixing, neardup, phrases, pieces, quality, sharding, toxicity
+from ledgerflow.sources.shared import write_through
 
 SHARDS = 24
 
@@ -81,3 +82,24 @@ def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode every document, decode the result, and report whether the text came back unchanged."""
     docs = _read(spark, source_dir, "documents")
     return pieces.round_trip(docs, tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish a root over all documents, and show that a changed length is noticed.
+
+    Every seventh document or so, by a checksum of its id, is presented with a
+    length one too high.  Its leaf then no longer leads to the published root.
+    """
+    docs = _read(spark, source_dir, "documents")
+
+    def leaf(n_chars: Column) -> Column:
+        return manifest.leaf_hash(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    leaves = docs.select("doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"),
+                         F.when(altered & F.col("n_chars").isNotNull(), leaf(F.col("n_chars") + 1)).alias("altered_leaf"))
+    proofs = manifest.with_proofs(write_through(leaves, "leaves"), "leaf", "doc_id", "lang")
+    shown = F.coalesce("row.altered_leaf", "row.leaf")
+    return (proofs.withColumn("folded_root", manifest.folded_root(shown, F.col("path")))
+            .select("row.doc_id", "row.leaf", "subroot", "root", manifest.path_hash(F.col("path")).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
