@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import lengths, lines, manifest, mixing, neardup, phrases, pieces, quality, sharding, toxicity
+from ledgerflow.llm import lengths, lines, manifest, mixing, neardup, phrases, pieces, quality, sharding, suffixes, toxicity
 from ledgerflow.sources.shared import write_through
 
 SHARDS = 24
@@ -103,3 +103,9 @@ def document_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     return (proofs.withColumn("folded_root", manifest.folded_root(shown, F.col("path")))
             .select("row.doc_id", "row.leaf", "subroot", "root", manifest.path_hash(F.col("path")).alias("proof_sha256"),
                     "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def documents_without_repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove strings of 50 bytes or more that a document with a smaller id already holds."""
+    cleaned = suffixes.remove_repeats(_read(spark, source_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
