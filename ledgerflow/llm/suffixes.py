@@ -53,6 +53,7 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _PASSAGE = (np.uint32, np.uint64, np.int64, np.int32, np.int32)  # anchor, whole passage, doc_id, first byte, windows
 _SPAN = (np.int64, np.int32, np.int32)  # doc_id, first byte, byte after the last
+_EDGE = (f"V{WINDOW}", np.int64, np.int32)  # window, doc_id, first byte
 
 
 def _eights(data: np.ndarray, kind: str = "<u8") -> np.ndarray:
@@ -256,49 +257,57 @@ def _sorted_chunk(rows: pa.Table, parts: int) -> Iterator[pa.RecordBatch]:
     ends = np.flatnonzero(gone[:-1] & ~(gone[1:] & np.append(follows[1:], False)))
     of = row[begins]
     span = doc[of], (first[of] + within[begins]).astype(np.int32), (first[of] + within[ends] + WINDOW).astype(np.int32)
-    found = _packed((span[0] % parts).astype(np.int32), span, "repeated")
-    yield pa.RecordBatch.from_arrays([*found.columns, *(pa.nulls(len(found), t) for t in (pa.binary(), pa.int64(), pa.int32()))], _FOUND)
+    yield _packed((span[0] % parts).astype(np.int32), span, "repeated")
 
     edge = np.flatnonzero(np.isin(lead[row], lead[[0, -1]]) & ~gone[:-1])
+    eights = _eights(data)
     for i in range(0, len(edge), 100_000):
         at = edge[i:i + 100_000]
         starts = offsets[row[at]] + within[at]
-        strings = np.ascontiguousarray(data[starts[:, None] + np.arange(WINDOW)])
-        column = pa.Array.from_buffers(pa.binary(WINDOW), len(at), [None, pa.py_buffer(strings)]).cast(pa.binary())
-        yield pa.RecordBatch.from_arrays(
-            [pa.nulls(len(at), pa.int32()), pa.nulls(len(at), pa.binary()), column, pa.array(doc[row[at]]),
-             pa.array((first[row[at]] + within[at]).astype(np.int32))], _FOUND)
-
-
-_FOUND = ["bucket", "repeated", "window", "doc_id", "start"]
+        strings = data[starts[:, None] + np.arange(WINDOW)].view(f"V{WINDOW}").ravel()
+        key = np.zeros(len(at), dtype=np.uint64)
+        for step in (*range(0, WINDOW - 8, 8), WINDOW - 8):
+            key = mixed(key * _FACTOR + eights[starts + step])
+        yield _packed((key % np.uint64(parts)).astype(np.int32), (strings, doc[row[at]], (first[row[at]] + within[at]).astype(np.int32)), "edge")
+
+
+def _across(group: pa.Table, parts: int) -> pa.Table:
+    """Repeated spans among the windows that several chunks may hold."""
+    strings, doc, start = _unpacked(group["edge"], _EDGE)
+    alive, same = _equal_windows(strings.view(np.uint8), np.arange(len(doc)) * WINDOW, np.zeros(len(doc), np.int64))
+    low = np.full(same.max(initial=-1) + 1, _NO_ID)
+    np.minimum.at(low, same, doc[alive])
+    gone = alive[doc[alive] > low[same]]
+    return pa.Table.from_batches([_packed((doc[gone] % parts).astype(np.int32), (doc[gone], start[gone], start[gone] + np.int32(WINDOW)), "repeated")])
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Batches put together until they hold about ``size`` bytes."""
+    held, total = [], 0
+    for batch in batches:
+        held.append(batch)
+        total += batch.nbytes
+        if total >= size:
+            yield pa.Table.from_batches(held)
+            held, total = [], 0
+    if total:
+        yield pa.Table.from_batches(held)
 
 
 def _sorted_suffixes(passages: DataFrame, parts: int, chunk_bytes: int) -> DataFrame:
     """Repeated spans among passages, per part of the documents."""
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            held.append(batch)
-            size += batch.nbytes
-            if size >= chunk_bytes:
-                yield from _sorted_chunk(pa.Table.from_batches(held), parts)
-                held, size = [], 0
-        if size:
-            yield from _sorted_chunk(pa.Table.from_batches(held), parts)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            doc, start = (column.to_numpy() for column in batch.columns)
-            yield _packed((doc % parts).astype(np.int32), (doc, start, start + np.int32(WINDOW)), "repeated")
+        for chunk in _chunks(batches, chunk_bytes):
+            for found in _sorted_chunk(chunk, parts):
+                columns = [found["bucket"], *(found[c] if c in found.schema.names else pa.nulls(len(found), pa.binary()) for c in ("repeated", "edge"))]
+                yield pa.RecordBatch.from_arrays(columns, ["bucket", "repeated", "edge"])
 
     key = ("suffix", "before")
     found = write_through(passages.repartitionByRange(*key).sortWithinPartitions(*key).mapInArrow(
-        sort, "bucket int, repeated binary, window binary, doc_id long, start int"), "suffix-spans")
-    # At most one document of each chunk holds a window here, so groups are small.
-    across = (found.where("window IS NOT NULL").groupBy("window")
-              .agg(F.min("doc_id").alias("low"), F.collect_list(F.struct("doc_id", "start")).alias("held"))
-              .select("low", F.inline("held")).where("doc_id > low").select("doc_id", "start"))
-    return found.where("window IS NULL").select("bucket", "repeated").union(across.mapInArrow(pack, "bucket int, repeated binary"))
+        sort, "bucket int, repeated binary, edge binary"), "suffix-spans")
+    across = found.where("edge IS NOT NULL").groupBy("bucket").applyInArrow(
+        lambda group: _across(group, parts), "bucket int, repeated binary")
+    return found.where("repeated IS NOT NULL").select("bucket", "repeated").union(across)
 
 
 def _without_spans(texts: pa.Table, group: pa.Table) -> pa.Table:
