@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import lengths, lines, manifest, mixing, neardup, phrases, pieces, quality, sharding, suffixes, toxicity
+from ledgerflow.llm import alignment, lengths, lines, manifest, mixing, neardup, phrases, pieces, quality, sharding, suffixes, toxicity
 from ledgerflow.sources.shared import write_through
 
 SHARDS = 24
@@ -109,3 +109,12 @@ def documents_without_repeated_strings(spark: SparkSession, source_dir: str) ->
     """Remove strings of 50 bytes or more that a document with a smaller id already holds."""
     cleaned = suffixes.remove_repeats(_read(spark, source_dir, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Align two tokenizers on every document and count how well their tokens correspond."""
+    docs = _read(spark, source_dir, "documents")
+    aligned = write_through(alignment.align(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")), "aligned")
+    scored = alignment.score_links(aligned, write_through(alignment.pair_counts(aligned), "ranked-pairs"))
+    return scored.select("doc_id", F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"), "n_groups", "n_links", "n_best",
+                         "count_sum", "groups_sha256")

@@ -11,9 +11,11 @@ A null text counts as an empty one, of length 0.  Repeated rows count each.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,21 +30,43 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _RANGE = 4096
 
 
-@lru_cache(maxsize=1)
-def _encoding(ranks: bytes):
-    import tiktoken
+# Runs of white space this long exceed what the library's search with look-ahead can take.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
+class BytePairEncoder:
+    """Ids of a text under a byte-pair vocabulary, given as the id of each token's bytes; special tokens are plain text."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        import tiktoken
 
+        self._encoding, self._spaces = (
+            tiktoken.Encoding(name, pat_str=pattern, special_tokens={}, mergeable_ranks=ranks)
+            for name, pattern in (("text", SPLIT_PATTERN), ("spaces", r"\s+")))
+
+    def encode(self, text: str) -> np.ndarray:
+        parts, at = [], 0
+        for run in _LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
+            # The last of several spaces goes with the word after them.
+            end = run.end() - (run.end() < len(text))
+            parts += [self._encoding.encode_to_numpy(text[at:run.start()]), self._spaces.encode_to_numpy(text[run.start():end])]
+            at = end
+        last = self._encoding.encode_to_numpy(text[at:])
+        return np.concatenate([*parts, last]) if parts else last
+
+
+@lru_cache(maxsize=1)
+def _encoder(ranks: bytes) -> BytePairEncoder:
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, special_tokens={},
-                             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
+    return BytePairEncoder({base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
 def with_lengths(docs: DataFrame, ranks: bytes, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The columns in ``keep`` and ``n_tokens``, the length under a byte-pair vocabulary given as ranks."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks)
+        encoder = _encoder(ranks)
         for batch in in_slices(batches, "_text"):
-            lengths = [len(encoding.encode_ordinary(t)) if t else 0 for t in batch.column("_text").to_pylist()]
+            lengths = [len(encoder.encode(t)) if t else 0 for t in batch.column("_text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*[batch.column(name) for name in keep], pa.array(lengths, pa.int32())], [*keep, "n_tokens"])
 

@@ -147,7 +147,7 @@ class Codec:
         self._words = build_tokenizer(data)
         self._words.normalizer = None
         self._known: dict[str, bytes] = {}  # ids as 32-bit numbers
-        self._spelled = [bytes([int(piece[3:5], 16)]) if kind == _BYTE else piece.replace(MARKER, " ").encode()
+        self.spelled = [bytes([int(piece[3:5], 16)]) if kind == _BYTE else piece.replace(MARKER, " ").encode()
                          for piece, _, kind in model.pieces]
 
     def _normalised(self, text: str) -> str:
@@ -168,7 +168,7 @@ class Codec:
         return [np.frombuffer(b"".join(map(self._known.__getitem__, words)), dtype=np.int32) for words in split]
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
-        spelled = [b"".join(map(self._spelled.__getitem__, i.tolist())) for i in ids]
+        spelled = [b"".join(map(self.spelled.__getitem__, i.tolist())) for i in ids]
         out = []
         for i, data in zip(ids, spelled):
             try:

@@ -23,3 +23,13 @@ def test_histogram_answers_every_limit(odd_docs, no_docs):
         assert tuple(row) == (sum(n), sum(min(x, limit) for x in n), sum(x > limit for x in n))
     empty = lengths.by_limit(lengths.histogram(lengths.with_lengths(no_docs, ranks)))
     assert empty.count() == 0
+
+
+def test_long_runs_of_white_space_are_encoded_as_the_tokenizers_library_does():
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_str(jobs.tokenizer_file("byte_bpe_50k.json").decode())
+    encoder = lengths._encoder(jobs.tokenizer_file("byte_bpe_50k.tiktoken"))
+    for text in ("a" + " " * 12_000 + "b c", "\n" * 15_000, "x \n" + "\t" * 11_000 + "\n\u3000y", " " * 10_000 + "é" + " " * 20_001):
+        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(encoder.encode(" " * 2_000_000 + "x")) > 1000
