@@ -39,7 +39,7 @@ from ledgerflow.sources.shared import write_through
 # Pairs of ids sent to every task, and pairs that a task counts before it hands them on.
 FREQUENT = 1_000_000
 _HELD = 1_000_000
-_SLICE = 1_000_000
+_SLICE = 500_000
 
 _LINKS = "left_ids array<int>, right_ids array<int>, times array<long>"
 
@@ -83,8 +83,8 @@ class _Aligner:
         none = np.empty(0, np.int32)
         for i, text in enumerate(texts):
             whole = f" {text}".encode() if text else b""
-            if any(b"".join(map(side.spelled.__getitem__, ids[i].tolist())) != whole
-                   for side, ids in ((self.left, left), (self.right, right))):
+            # A vocabulary with all 256 bytes spells any text, so the left side's length tells enough.
+            if self.sizes[0][left[i]].sum() != len(whole) or b"".join(map(self.right.spelled.__getitem__, right[i].tolist())) != whole:
                 left[i] = right[i] = none
         return left, right
 
@@ -98,6 +98,12 @@ def _offsets(sizes: np.ndarray) -> np.ndarray:
     return np.append(0, np.cumsum(sizes)).astype(np.int32)
 
 
+def _counted(key: np.ndarray, times: np.ndarray | None = None) -> pa.Table:
+    """How often each ``key`` occurs (``n``), or the sum of its ``times``."""
+    rows = pa.table({"key": key, "times": np.ones(len(key), np.int64) if times is None else times})
+    return rows.group_by("key", use_threads=False).aggregate([("times", "sum")]).rename_columns(["key", "n"])
+
+
 def _align(batch: pa.RecordBatch, aligner: _Aligner) -> pa.RecordBatch:
     encoded = aligner.encode(batch.column("text").to_pylist())
     n = batch.num_rows
@@ -125,16 +131,25 @@ def _align(batch: pa.RecordBatch, aligner: _Aligner) -> pa.RecordBatch:
     written = pc.binary_join(pa.ListArray.from_arrays(_offsets(sizes[0] + sizes[1]), aligner.names.take(pa.array(codes))), "")
     digests = [sha256(w.encode()).hexdigest() if w else "" for w in written.to_pylist()]
 
+    # One key for a document (or group) and its ids: numbers of this size group fastest.
+    kinds_left, kinds_right = len(aligner.left.spelled), len(aligner.right.spelled)
+    alone = counts[0] * counts[1] == 1  # most groups: one link each
+    single = (document[alone] * kinds_left + left[last[0][alone]]) * kinds_right + right[last[1][alone]]
     # Ids that a group holds more than once are counted first, so a long group gives no more links than it has kinds.
-    kinds = [pa.table({"group": of, name: own, "n": np.ones(len(own), np.int64)}).group_by(["group", name], use_threads=False)
-             .aggregate([("n", "sum")]).rename_columns(["group", name, f"n_{name}"]) for of, own, name in zip(group, ids, ("left", "right"))]
-    links = kinds[0].join(kinds[1], "group", join_type="inner", use_threads=False)
-    links = (pa.table({"document": document[links["group"].to_numpy()], "left": links["left"], "right": links["right"],
-                       "times": pc.multiply(links["n_left"], links["n_right"])})
-             .group_by(["document", "left", "right"], use_threads=False).aggregate([("times", "sum")]))
-    of = links["document"].to_numpy()
-    order, bounds = pa.array(np.argsort(of, kind="stable")), _offsets(np.bincount(of, minlength=n))
-    columns = [pa.ListArray.from_arrays(bounds, links[c].combine_chunks().take(order)) for c in ("left", "right", "times_sum")]
+    held = []
+    for of, own, kinds, name in ((group[0], left, kinds_left, "left"), (group[1], right, kinds_right, "right")):
+        rest = np.flatnonzero(~alone[of])
+        counted = _counted(of[rest] * kinds + own[rest])
+        key = counted["key"].to_numpy()
+        held.append(pa.table({"group": key // kinds, name: key % kinds, f"n_{name}": counted["n"]}))
+    crossed = held[0].join(held[1], "group", join_type="inner", use_threads=False)
+    several = (document[crossed["group"].to_numpy()] * kinds_left + crossed["left"].to_numpy()) * kinds_right + crossed["right"].to_numpy()
+    links = _counted(np.append(single, several), np.append(np.ones(len(single), np.int64), pc.multiply(crossed["n_left"], crossed["n_right"]).to_numpy()))
+    key = np.sort(links["key"].to_numpy())
+    order = pa.array(np.argsort(links["key"].to_numpy()))
+    bounds = _offsets(np.bincount(key // (kinds_left * kinds_right), minlength=n))
+    lists = (key // kinds_right % kinds_left).astype(np.int32), (key % kinds_right).astype(np.int32), links["n"].combine_chunks().take(order)
+    columns = [pa.ListArray.from_arrays(bounds, pa.array(c)) for c in lists]
     return pa.RecordBatch.from_arrays(
         [batch.column("doc_id"), *(pa.array(s, pa.int64()) for s in sizes), pa.array(np.bincount(document, minlength=n), pa.int64()),
          pa.array(np.bincount(document, counts[0] * counts[1], n).astype(np.int64)), pa.array(digests, pa.string()), *columns],
