@@ -23,7 +23,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.rules import count_where
 
-RESULT_COLUMNS = ["table_name", "column_name", "failures"]
+# Names that reports give to the kinds of column checks.
+CHECK_NAMES = {"unique": "check_unique_keys", "not_null": "check_not_null", "accepted_values": "check_accepted_values",
+               "relationship": "check_relationships", "positive": "check_positive_amounts", "id_format": "check_id_format",
+               "between": "check_fact_ranges"}
 # A whole-value e-mail address: local part, '@', domain, '.', top-level domain.
 EMAIL_PATTERN = r"\A[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z"
 
@@ -46,9 +49,11 @@ class ColumnCheck:
     args: tuple = field(default=())
     label: str | None = None
 
-    def report_key(self) -> tuple[str, str | None]:
-        """(table_name, column_name) of the check's line in a report."""
-        return (self.label, None) if self.label else (self.table, self.column)
+    def line(self, failures: Column) -> Column:
+        """The check's line in a report."""
+        name, table, column = (self.label, self.label, None) if self.label else (CHECK_NAMES[self.kind], self.table, self.column)
+        return F.struct(F.lit(name).alias("check_name"), F.lit(table).alias("table_name"),
+                        F.lit(column).cast("string").alias("column_name"), failures.alias("failures"))
 
     def failing(self) -> Column:
         """Predicate that is true exactly on a violating row."""
@@ -96,54 +101,44 @@ def row_check_failures(df: DataFrame, checks: list[ColumnCheck], row_filters: di
         keep = row_filters.get(ch.table)
         return ch.failing() if keep is None else keep & ch.failing()
 
-    aggs = [count_where(predicate(ch)).alias(f"_c{i}") for i, ch in enumerate(checks)]
-    counted = df.agg(*aggs)
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(ch.report_key()[0]).alias("table_name"),
-                 F.lit(ch.report_key()[1]).cast("string").alias("column_name"),
-                 F.col(f"_c{i}").alias("failures"))
-        for i, ch in enumerate(checks)])).alias("r")
-    return counted.select(stacked).select("r.table_name", "r.column_name", "r.failures")
+    counted = df.agg(*[count_where(predicate(ch)).alias(f"_c{i}") for i, ch in enumerate(checks)])
+    return _lines(counted, [ch.line(F.col(f"_c{i}")) for i, ch in enumerate(checks)])
 
 
-def unique_failures(df: DataFrame, checks: list[tuple[str, str]], row_filters: dict | None = None) -> DataFrame:
-    """Per (table, column): distinct non-NULL values found on more than one row.
+def _lines(counted: DataFrame, lines: list[Column]) -> DataFrame:
+    """Turn one row with a count per check into one row per check."""
+    return counted.select(F.inline(F.array(*lines)))
 
-    All checked columns of ``df`` (and of views filtered from it) are stacked
-    into (table, column, value) rows and counted in one grouped aggregation.
+
+def unique_failures(df: DataFrame, checks: list[ColumnCheck], row_filters: dict | None = None) -> DataFrame:
+    """Per check: distinct non-NULL values found on more than one row.
+
+    All checked columns of ``df`` are stacked into (column, value) rows and
+    counted in one grouped aggregation, with one count for ``df`` and one for
+    each view filtered from it, so each value is shuffled once.
     """
     row_filters = row_filters or {}
-
-    def value(table: str, column: str) -> Column:
-        keep = row_filters.get(table)
-        v = F.col(column).cast("string")
-        return v if keep is None else F.when(keep, v)
-
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), value(t, c).alias("value"))
-        for t, c in checks])).alias("p")
-    stacked = df.select(pairs).select("p.*").where(F.col("value").isNotNull())
-    per_value = stacked.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    # One global aggregate counts repeated values of every checked column, so
-    # each gets a row, with zero when it has no repeats or no values.
+    tables = sorted({ch.table for ch in checks})
+    columns = sorted({ch.column for ch in checks})
+    inside = [F.coalesce(row_filters.get(t, F.lit(True)), F.lit(False)).alias(f"_in{i}") for i, t in enumerate(tables)]
+    pairs = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]))
+    stacked = df.select(*inside, *columns).select(*[f"_in{i}" for i in range(len(tables))], pairs).where(F.col("value").isNotNull())
+    per_value = stacked.groupBy("column_name", "value").agg(
+        *[count_where(F.col(f"_in{i}")).alias(f"_n{i}") for i in range(len(tables))])
+    # One global aggregate, so a column without repeats or values gets a row too.
     counted = per_value.agg(*[
-        count_where((F.col("table_name") == t) & (F.col("column_name") == c) & (F.col("n") > 1)).alias(f"_u{i}")
-        for i, (t, c) in enumerate(checks)])
-    rows = F.explode(F.array(*[F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
-                                        F.col(f"_u{i}").alias("failures"))
-                               for i, (t, c) in enumerate(checks)])).alias("u")
-    return counted.select(rows).select("u.table_name", "u.column_name", "u.failures")
+        count_where((F.col("column_name") == ch.column) & (F.col(f"_n{tables.index(ch.table)}") > 1)).alias(f"_u{i}")
+        for i, ch in enumerate(checks)])
+    return _lines(counted, [ch.line(F.col(f"_u{i}")) for i, ch in enumerate(checks)])
 
 
-def relationship_failures(child: DataFrame, child_table: str, child_column: str,
-                          parent: DataFrame, parent_column: str) -> DataFrame:
+def relationship_failures(check: ColumnCheck, child: DataFrame, parent: DataFrame) -> DataFrame:
     """Child rows whose non-NULL key matches no parent key."""
-    keys = child.where(F.col(child_column).isNotNull()).groupBy(F.col(child_column).alias("_key")).agg(
+    keys = child.where(F.col(check.column).isNotNull()).groupBy(F.col(check.column).alias("_key")).agg(
         F.count(F.lit(1)).alias("_rows"))
-    parents = parent.select(F.col(parent_column).alias("_pkey")).distinct()
+    parents = parent.select(F.col(check.args[1]).alias("_pkey")).distinct()
     missing = keys.join(parents, keys["_key"] == parents["_pkey"], "left_anti")
-    return missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("failures")).select(
-        F.lit(child_table).alias("table_name"), F.lit(child_column).alias("column_name"), "failures")
+    return _lines(missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("_n")), [check.line(F.col("_n"))])
 
 
 def run_column_checks(tables: dict[str, DataFrame], checks: list[ColumnCheck],
@@ -166,14 +161,12 @@ def run_column_checks(tables: dict[str, DataFrame], checks: list[ColumnCheck],
         row_level = [ch for ch in base_checks if ch.kind in ROW_LEVEL]
         if row_level:
             parts.append(row_check_failures(df, row_level, filters))
-        unique = [(ch.table, ch.column) for ch in base_checks if ch.kind == "unique"]
+        unique = [ch for ch in base_checks if ch.kind == "unique"]
         if unique:
             parts.append(unique_failures(df, unique, filters))
         for ch in base_checks:
             if ch.kind == "relationship":
-                parent_table, parent_column = ch.args
-                parts.append(relationship_failures(tables[ch.table], ch.table, ch.column, tables[parent_table],
-                                                   parent_column))
+                parts.append(relationship_failures(ch, tables[ch.table], tables[ch.args[0]]))
     return _union(parts)
 
 

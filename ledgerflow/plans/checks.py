@@ -24,9 +24,6 @@ from ledgerflow.operators.quality import ColumnCheck
 from ledgerflow.operators.staging import staged_views
 from ledgerflow.sources.tables import Warehouse
 
-RAW_TABLES = ("transactions", "accounts", "customers")
-STAGING_TABLES = ("stg_transactions", "stg_accounts", "stg_customers")
-SOURCE_AND_STAGING = RAW_TABLES + STAGING_TABLES
 
 ACCOUNT_TYPES = ("checking", "savings", "credit_card")
 TRANSACTION_TYPES = ("debit", "credit", "transfer")
@@ -190,13 +187,13 @@ def mart_checks(tables: dict[str, DataFrame], ctx: RunContext, limits: SuiteLimi
             ("check_fact_mean_amount", q.mean_between(fact, "avg_amount", *limits.fact_mean_amount)),
             ("check_fact_row_count", q.row_count_between(fact, *limits.fact_rows)),
             ("check_customer_count", q.row_count_equals(dim, limits.customer_rows))):
-        parts.append(verdict.select(F.lit(name).alias("table_name"), F.lit(None).cast("string").alias("column_name"),
+        parts.append(verdict.select(F.lit(name).alias("check_name"), F.lit(name).alias("table_name"), F.lit(None).cast("string").alias("column_name"),
                                     F.when(F.col("status") == "fail", 1).otherwise(0).cast("bigint").alias("failures")))
     return _with_status(_union(parts))
 
 
 def quality_report(tables: dict[str, DataFrame], ctx: RunContext, limits: SuiteLimits = SuiteLimits()) -> DataFrame:
-    """One line per check: table (or check name), column, failures and status.
+    """One line per check: its name, table (or name again), column, failures and status.
 
     Every check is reported whatever the others find.
     """
@@ -216,17 +213,15 @@ def _with_status(report: DataFrame) -> DataFrame:
 
 def _count_as_check(rows: DataFrame, name: str) -> DataFrame:
     return rows.agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(name).alias("table_name"), F.lit(None).cast("string").alias("column_name"), "failures")
+        F.lit(name).alias("check_name"), F.lit(name).alias("table_name"), F.lit(None).cast("string").alias("column_name"), "failures")
 
 
 def gate_failures(tables: dict[str, DataFrame], ctx: RunContext) -> int:
-    """Number of failing column checks on source and staging tables.
+    """Number of failing checks among all that read no mart.
 
     Only this one number returns to the driver.
     """
-    gate = [ch for ch in column_suite(ctx) if ch.table in SOURCE_AND_STAGING]
-    report = q.run_column_checks(tables, gate, staged_views())
-    return int(report.agg(F.count_if(F.col("failures") > 0)).first()[0])
+    return int(input_checks(tables, ctx).agg(F.count_if(F.col("status") == "fail")).first()[0])
 
 
 def store_failures(spark: SparkSession, tables: dict[str, DataFrame], ctx: RunContext,

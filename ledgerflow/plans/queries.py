@@ -9,7 +9,6 @@ reporting run: as of 2024-07-01, loaded at midnight UTC that day, run
 
 from __future__ import annotations
 
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timezone
 
@@ -20,9 +19,9 @@ from ledgerflow.context import RunContext
 from ledgerflow.operators import enrich, fraud, identity, marts, quality, reports, sketches, staging
 from ledgerflow.plans import checks, history, refresh
 from ledgerflow.plans import warehouse as wh
-from ledgerflow.session import checkpoint_dir
 from ledgerflow.sources import feed
-from ledgerflow.sources.tables import RawTables, Warehouse, publish_view, source_key
+from ledgerflow.sources.shared import written_for_now
+from ledgerflow.sources.tables import RawTables, publish_view, source_key
 
 REPORTING_RUN = RunContext.at(date(2024, 7, 1), "run-0001")
 
@@ -121,6 +120,21 @@ def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.build_warehouse(spark, source_dir, REPORTING_RUN)
 
 
+FIRST_RELEASE_BEFORE = datetime(2024, 4, 1, tzinfo=timezone.utc)
+
+
+def release_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the marts of the first quarter's loads, fail to replace them, then replace them; figures seen after each."""
+    def run_until(before: datetime | None) -> wh.WarehouseRun:
+        run = _run(spark, source_dir)
+        if before:
+            early = run.raw.transactions.where(F.col("ingested_at") < F.lit(before))
+            run.stg_transactions = staging.stage_transactions(early, run.ctx)
+        return run
+
+    return wh.release_history(run_until, wh.default_warehouse(spark), FIRST_RELEASE_BEFORE)
+
+
 # reports ------------------------------------------------------------------------------
 
 def segment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -289,7 +303,7 @@ def source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
 # checks ---------------------------------------------------------------------------------
 
 def _column_checks(spark: SparkSession, source_dir: str, checks) -> DataFrame:
-    return quality.run_column_checks(_run(spark, source_dir).tables(), checks, staging.staged_views())
+    return quality.run_column_checks(_run(spark, source_dir).tables(), checks, staging.staged_views()).drop("check_name")
 
 
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -384,14 +398,14 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole suite, run against marts built for the purpose; published marts stay as they are."""
     run = _run(spark, source_dir)
     warehouse = wh.default_warehouse(spark)
-    trial = Warehouse(spark, f"{checkpoint_dir(spark)}/checked-{uuid.uuid4().hex}")
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        # Checks on raw, staged and enriched data run while the marts are written.
+    with wh.persisted(run.activity), ThreadPoolExecutor(max_workers=1) as pool:
+        # Checks on raw, staged and enriched data run while the checked marts are written.
         inputs = pool.submit(warehouse.write, checks.input_checks(run.tables(marts={}), run.ctx),
                              "quality_report_inputs", "audit")
-        written = wh.write_marts(run, trial)
-        report = inputs.result().unionByName(checks.mart_checks(run.tables(written), run.ctx))
-        return warehouse.write(report, "quality_report", namespace="audit")
+        with written_for_now(run.fact, "checked-fact") as fact, written_for_now(run.dim_customers, "checked-customers") as customers:
+            marts_built = {"fct_daily_transactions": fact, "dim_customers": customers}
+            report = inputs.result().unionByName(checks.mart_checks(run.tables(marts_built), run.ctx))
+            return warehouse.write(report, "quality_report", namespace="audit")
 
 
 def publish_marts_if_valid(spark: SparkSession, source_dir: str) -> DataFrame:

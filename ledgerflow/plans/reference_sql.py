@@ -175,6 +175,16 @@ FROM (SELECT account_id, transaction_date,
                AS daily_net_change
       FROM enriched WHERE status = 'completed' AND account_id IS NOT NULL
       GROUP BY account_id, transaction_date) daily""")
+# Marts of the loads before April, seen again after a failed publication, then those of all loads.
+_RELEASE = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS row_count, CAST(COALESCE(SUM({count}), 0) AS BIGINT) AS transaction_total FROM {cte}"
+    for name, count, cte in (("fct_daily_transactions", "transaction_count", "fact"), ("dim_customers", "total_transactions", "dim_customers"),
+                             ("dim_accounts", "transaction_count", "dim_accounts")))
+_EARLY = "transactions AS (SELECT * FROM main.transactions WHERE ingested_at < TIMESTAMPTZ '2024-04-01 00:00:00+00')"
+RELEASE_MARTS_SQL = f"""
+SELECT p.publication, e.* FROM (VALUES (1), (2)) p(publication), (WITH {_EARLY}, {LAYERS} {_RELEASE}) e
+UNION ALL
+SELECT 3, a.* FROM (WITH {LAYERS} {_RELEASE}) a"""
 WAREHOUSE_BUILD_SQL = _with("""
 SELECT 'fct_daily_transactions' AS table_name, COUNT(*) AS row_count FROM fact
 UNION ALL SELECT 'dim_customers', COUNT(*) FROM dim_customers
@@ -433,26 +443,29 @@ SELECT 'stddev_samp', STDDEV_SAMP(CAST(amount AS DOUBLE)), CAST(0 AS DOUBLE), CA
        CASE WHEN STDDEV_SAMP(CAST(amount AS DOUBLE)) BETWEEN 0 AND 10000 THEN 'pass' ELSE 'fail' END
 FROM stg_t WHERE amount IS NOT NULL""")
 
-_COLUMN_CHECK_PARTS = (_UNIQUE_PARTS + _NOT_NULL_PARTS + _ACCEPTED_PARTS + _RELATIONSHIP_PARTS + _POSITIVE_PARTS
-                       + _ID_FORMAT_PARTS + _RANGE_PARTS)
+_COLUMN_CHECKS = {"check_unique_keys": _UNIQUE_PARTS, "check_not_null": _NOT_NULL_PARTS,
+                  "check_accepted_values": _ACCEPTED_PARTS, "check_relationships": _RELATIONSHIP_PARTS,
+                  "check_positive_amounts": _POSITIVE_PARTS, "check_id_format": _ID_FORMAT_PARTS,
+                  "check_fact_ranges": _RANGE_PARTS}
 _REPORT_PARTS = (
-    [f"SELECT table_name, column_name, failures FROM ({p})" for p in _COLUMN_CHECK_PARTS]
-    + [f"SELECT '{name}', CAST(NULL AS VARCHAR), CAST(COUNT(*) AS BIGINT) FROM ({rows})"
+    [f"SELECT '{name}' AS check_name, table_name, column_name, failures FROM ({p})"
+     for name, parts in _COLUMN_CHECKS.items() for p in parts]
+    + [f"SELECT '{name}', '{name}', CAST(NULL AS VARCHAR), CAST(COUNT(*) AS BIGINT) FROM ({rows})"
        for name, rows in _ROW_CHECKS.items()]
-    + [f"SELECT 'check_fact_mean_amount', CAST(NULL AS VARCHAR), "
+    + [f"SELECT 'check_fact_mean_amount', 'check_fact_mean_amount', CAST(NULL AS VARCHAR), "
        f"CAST(CASE WHEN status = 'fail' THEN 1 ELSE 0 END AS BIGINT) FROM ({_MEAN})",
-       f"SELECT 'check_email_format', CAST(NULL AS VARCHAR), CAST(COUNT(*) AS BIGINT) FROM ({_EMAIL_ROWS})",
-       f"SELECT 'check_fact_row_count', CAST(NULL AS VARCHAR), "
+       f"SELECT 'check_email_format', 'check_email_format', CAST(NULL AS VARCHAR), CAST(COUNT(*) AS BIGINT) FROM ({_EMAIL_ROWS})",
+       f"SELECT 'check_fact_row_count', 'check_fact_row_count', CAST(NULL AS VARCHAR), "
        f"CAST(CASE WHEN status = 'fail' THEN 1 ELSE 0 END AS BIGINT) FROM ({_FACT_ROWS})",
-       f"SELECT 'check_customer_count', CAST(NULL AS VARCHAR), "
+       f"SELECT 'check_customer_count', 'check_customer_count', CAST(NULL AS VARCHAR), "
        f"CAST(CASE WHEN status = 'fail' THEN 1 ELSE 0 END AS BIGINT) FROM ({_CUSTOMER_ROWS})"])
 QUALITY_REPORT_SQL = _with(
     ", report AS (" + _union(_REPORT_PARTS) + ")\n"
-    "SELECT table_name, column_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status "
+    "SELECT check_name, table_name, column_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status "
     "FROM report").replace("\n\n, report", ", report")
-_GATE = [f"SELECT failures FROM ({p})" for p in _COLUMN_CHECK_PARTS
-         if p.split("'")[1] in ("transactions", "accounts", "customers", "stg_transactions", "stg_accounts",
-                                "stg_customers")]
+_GATE = [f"SELECT failures FROM ({p})" for parts in _COLUMN_CHECKS.values() for p in parts
+         if p.split("'")[1] not in ("fct_daily_transactions", "dim_customers")]
+_GATE += [f"SELECT CAST(COUNT(*) AS BIGINT) FROM ({rows})" for rows in _ROW_CHECKS.values()]
 PUBLISH_MARTS_IF_VALID_SQL = _with(
     ", gate AS (SELECT CAST(COUNT(*) FILTER (WHERE failures > 0) AS BIGINT) AS blocking FROM ("
     + _union(_GATE) + "))\n"

@@ -7,20 +7,22 @@ written or a result is collected.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from datetime import datetime
+from functools import cached_property, reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.context import RunContext
 from ledgerflow.operators import enrich, marts, reports, staging
 from ledgerflow.plans import checks
 from ledgerflow.session import warehouse_dir
-from ledgerflow.sources.tables import RawTables, Warehouse, publish_view
+from ledgerflow.sources.tables import RawTables, StoredTable, Warehouse, publish_view
 
 MART_TABLES = ("fct_daily_transactions", "dim_customers", "dim_accounts")
 
@@ -137,14 +139,21 @@ def default_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, warehouse_dir(spark))
 
 
-def write_fact(warehouse: Warehouse, fact: DataFrame, name: str = "fct_daily_transactions") -> DataFrame:
-    """Replace the fact table, partitioned by transaction date.
+def store_fact(warehouse: Warehouse, fact: DataFrame, name: str = "fct_daily_transactions") -> StoredTable:
+    """Write the fact, partitioned by transaction date, without publishing it.
 
     Rows are rebalanced by date before the write: adaptive execution merges
     small dates into one task and splits a large date over several, so each
     date gets few files and no task holds more than its share.
     """
-    return warehouse.write(rebalance_by(fact, "transaction_date"), name, partition_by=["transaction_date"])
+    return warehouse.store(rebalance_by(fact, "transaction_date"), name, partition_by=["transaction_date"])
+
+
+def write_fact(warehouse: Warehouse, fact: DataFrame, name: str = "fct_daily_transactions") -> DataFrame:
+    """Write and publish the fact."""
+    stored = store_fact(warehouse, fact, name)
+    warehouse.publish({name: stored})
+    return stored.read(warehouse.spark)
 
 
 def rebalance_by(df: DataFrame, column: str) -> DataFrame:
@@ -166,23 +175,63 @@ def persisted(df: DataFrame):
             df.unpersist()
 
 
-def write_marts(run: WarehouseRun, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Build and write the fact and both dimensions of one run.
+def write_marts(run: WarehouseRun, warehouse: Warehouse,
+                after_each: Callable[[str], None] | None = None) -> dict[str, DataFrame]:
+    """Build the fact and both dimensions of one run, and publish them together.
 
-    The pre-aggregated activity feeds all three marts, so it is persisted for
-    the length of the run and computed once.  The three writes are then
-    submitted together as concurrent Spark jobs, which share the executors.
+    Readers see either all three marts of this run or all of the one before,
+    also when the run fails on the way.  The pre-aggregated activity feeds all
+    three, so it is persisted for the length of the run and computed once.  The
+    writes are submitted together as concurrent Spark jobs, which share the
+    executors; with ``after_each``, which is told the name of each mart once it
+    is written, they follow each other.
     """
     writes = {
-        "fct_daily_transactions": lambda: write_fact(warehouse, run.fact),
-        "dim_customers": lambda: warehouse.write(run.dim_customers, "dim_customers"),
-        "dim_accounts": lambda: warehouse.write(run.dim_accounts, "dim_accounts"),
+        "fct_daily_transactions": lambda: store_fact(warehouse, run.fact),
+        "dim_customers": lambda: warehouse.store(run.dim_customers, "dim_customers"),
+        "dim_accounts": lambda: warehouse.store(run.dim_accounts, "dim_accounts"),
     }
     with persisted(run.activity) as activity:
         activity.count()
-        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-            futures = {name: pool.submit(write) for name, write in writes.items()}
-            return {name: future.result() for name, future in futures.items()}
+        if after_each:
+            stored = {}
+            for name, write in writes.items():
+                stored[name] = write()
+                after_each(name)
+        else:
+            with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+                futures = {name: pool.submit(write) for name, write in writes.items()}
+                stored = {name: future.result() for name, future in futures.items()}
+    warehouse.publish(stored)
+    return {name: table.read(run.spark) for name, table in stored.items()}
+
+
+class PublicationStopped(RuntimeError):
+    """Raised between two marts to stop a publication, as a lost driver would."""
+
+
+def release_history(run_until: Callable[[datetime | None], WarehouseRun], warehouse: Warehouse, first_loads_before: datetime) -> DataFrame:
+    """Publish the marts of the early loads, fail to replace them, then replace them.
+
+    ``run_until`` gives a run over the rows loaded before a time, or over all.
+    After each of the three publications the marts are read by their SQL names:
+    ``publication``, ``table_name``, ``row_count`` and ``transaction_total``.
+    """
+    def stop(name: str) -> None:
+        raise PublicationStopped(f"stopped after {name}")
+
+    seen = []
+    for publication, before, after_each in ((1, first_loads_before, None), (2, None, stop), (3, None, None)):
+        try:
+            write_marts(run_until(before), warehouse, after_each)
+        except PublicationStopped:
+            pass
+        for name in MART_TABLES:
+            count = "total_transactions" if name == "dim_customers" else "transaction_count"
+            seen.append(warehouse.spark.table(f"marts.{name}").agg(
+                F.count("*").alias("row_count"), F.coalesce(F.sum(count), F.lit(0)).cast("bigint").alias("transaction_total"))
+                .select(F.lit(publication).alias("publication"), F.lit(name).alias("table_name"), "row_count", "transaction_total"))
+    return reduce(DataFrame.union, seen)
 
 
 def build_warehouse(spark: SparkSession, source_dir: str, ctx: RunContext,

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 from ledgerflow.session import checkpoint_dir
+from ledgerflow.sources.storage import Storage
 
 
 def write_through(df: DataFrame, name: str = "step") -> DataFrame:
@@ -21,3 +24,15 @@ def write_through(df: DataFrame, name: str = "step") -> DataFrame:
     path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def written_for_now(df: DataFrame, name: str = "step") -> Iterator[DataFrame]:
+    """Like ``write_through``, for a block that stores all results it draws from the table; the table goes afterwards."""
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        Storage(spark).delete(path)

@@ -6,6 +6,7 @@ API, so they work wherever Spark's tables live.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -32,6 +33,20 @@ class Storage:
         finally:
             out.close()
 
+    def create_text(self, path: str, text: str) -> bool:
+        """Write a small file unless there is one already; tell whether it was written."""
+        try:
+            out = self._fs(path).create(self._path(path), False)
+        except Py4JJavaError:
+            if self.exists(path):
+                return False
+            raise
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        return True
+
     def read_text(self, path: str) -> str:
         fs = self._fs(path)
         stream = fs.open(self._path(path))

@@ -1,14 +1,24 @@
 """Reading raw tables and publishing results.
 
 Raw tables are Parquet files named ``<name>.parquet`` under a source folder.
-Published tables are Parquet folders under a warehouse folder, one sub-folder
-per namespace; each write replaces the previous contents and is read back with
-its declared schema, so callers get a cheap scan of the stored result.
+Published tables lie under a warehouse folder, one sub-folder per namespace.
+Each write goes to a folder of its own and is never changed afterwards.  Which
+folder a table's name stands for is said by the namespace's latest manifest, a
+small file that names all of its tables.  So several tables switch to new
+contents together, a failed write changes nothing, and a result stays readable
+after the table has been written again.  Tables are also readable by SQL as
+``namespace.table``.
+
+Replaced folders stay until someone removes them; do so once no reader can still
+use them.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
+import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,9 +100,20 @@ def schema_namespace(custom: str | None, default: str = "main") -> str:
     return custom.strip()
 
 
+@dataclass(frozen=True)
+class StoredTable:
+    """A table written to a folder of its own, with the schema it was written with."""
+
+    path: str
+    schema: T.StructType
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(self.path).select(*[f"`{c}`" for c in self.schema.fieldNames()])
+
+
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder of published Parquet tables, grouped into namespaces."""
+    """A folder of published tables, grouped into namespaces."""
 
     spark: SparkSession
     location: str
@@ -101,19 +122,68 @@ class Warehouse:
         return f"{self.location.rstrip('/')}/{namespace}/{name}"
 
     def exists(self, name: str, namespace: str = "marts") -> bool:
-        """Whether the table has been written completely."""
-        return Storage(self.spark).exists(f"{self.path(name, namespace)}/_SUCCESS")
+        """Whether the table has been published."""
+        return name in self.published(namespace)
 
     def write(self, df: DataFrame, name: str, namespace: str = "marts",
               partition_by: list[str] | None = None) -> DataFrame:
         """Replace the table ``name`` with ``df`` and return a scan of it."""
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name, namespace))
-        return self.read(name, df.schema, namespace)
-
-    def read(self, name: str, schema: T.StructType, namespace: str = "marts") -> DataFrame:
-        """Scan a published table with its declared schema, in declared column order."""
-        df = self.spark.read.schema(schema).parquet(self.path(name, namespace))
-        return df.select(*schema.fieldNames())
+        stored = self.store(df, name, namespace, partition_by)
+        self.publish({name: stored}, namespace)
+        return stored.read(self.spark)
+
+    def read(self, name: str, namespace: str = "marts") -> DataFrame:
+        """Scan a published table; the scan keeps to what is published now."""
+        return self.published(namespace)[name].read(self.spark)
+
+    def store(self, df: DataFrame, name: str, namespace: str = "marts",
+              partition_by: list[str] | None = None) -> StoredTable:
+        """Write ``df`` to a new folder without publishing it."""
+        stored = StoredTable(f"{self.path(name, namespace)}/{uuid.uuid4().hex}", df.schema)
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(stored.path)
+        return stored
+
+    def published(self, namespace: str = "marts") -> dict[str, StoredTable]:
+        """All tables of the namespace as the latest whole manifest names them."""
+        return self._latest(namespace)[1]
+
+    def publish(self, tables: Mapping[str, StoredTable], namespace: str = "marts") -> None:
+        """Let the names stand for these tables from now on, all at once; other names stay.
+
+        Manifests are numbered, and a number can be taken only once, so two
+        publications at the same time do not undo each other.
+        """
+        while True:
+            number, known = self._latest(namespace)
+            content = {name: {"path": t.path, "schema": t.schema.jsonValue()} for name, t in {**known, **tables}.items()}
+            if Storage(self.spark).create_text(f"{self.path('_manifests', namespace)}/{number + 1:012d}.json", json.dumps(content)):
+                break
+        self.name_in_sql(namespace, tables)
+
+    def name_in_sql(self, namespace: str = "marts", tables: Mapping[str, StoredTable] | None = None) -> None:
+        """Make published tables readable as ``namespace.table`` in this session's catalog.
+
+        ``publish`` does this for its own session.  Others call it to move on to
+        the latest release; until then their names stand for the one before.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+        storage = Storage(self.spark)
+        for name, table in (self.published(namespace) if tables is None else tables).items():
+            has_files = any(not n.startswith(("_", ".")) for n in storage.list_names(table.path))
+            columns = ", ".join(f"CAST({f'`{f.name}`' if has_files else 'NULL'} AS {f.dataType.simpleString()}) AS `{f.name}`"
+                                for f in table.schema)
+            source = f"FROM parquet.`{table.path}`" if has_files else "WHERE false"
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS SELECT {columns} {source}")
+
+    def _latest(self, namespace: str) -> tuple[int, dict[str, StoredTable]]:
+        """Number of the last manifest, and the tables of the last whole one (a crash may have cut one short)."""
+        storage, folder = Storage(self.spark), self.path("_manifests", namespace)
+        names = [n for n in storage.list_names(folder) if n.endswith(".json")]
+        for name in reversed(names):
+            try:
+                content = json.loads(storage.read_text(f"{folder}/{name}"))
+            except json.JSONDecodeError:
+                continue
+            return int(names[-1][:-5]), {t: StoredTable(v["path"], T.StructType.fromJson(v["schema"])) for t, v in content.items()}
+        return (int(names[-1][:-5]) if names else 0), {}
