@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -107,3 +107,26 @@ def runs(hashes: np.ndarray, length: int) -> np.ndarray:
         out *= _FACTOR
         out += hashes[i:i + n]
     return mixed(out)
+
+
+def packed(bucket: np.ndarray, columns: Sequence[np.ndarray], name: str) -> pa.RecordBatch:
+    """One row per bucket with all its values, byte by byte in planes, which compress far better than rows."""
+    order = np.argsort(bucket, kind="stable")
+    buckets, starts = np.unique(bucket[order], return_index=True)
+    columns = [np.ascontiguousarray(c[order]).view(np.uint8).reshape(len(order), c.itemsize) for c in columns]
+    ends = np.append(starts[1:], len(order)).tolist()
+    cells = [b"".join(c[a:b].T.tobytes() for c in columns) for a, b in zip(starts.tolist(), ends)]
+    return pa.RecordBatch.from_arrays([pa.array(buckets, pa.int32()), pa.array(cells, pa.binary())], ["bucket", name])
+
+
+def unpacked(cells: pa.ChunkedArray, kinds: Sequence[type]) -> list[np.ndarray]:
+    """The values that ``packed`` put into some cells, as one array for each kind."""
+    sizes = [np.dtype(kind).itemsize for kind in kinds]
+    parts: list[list[np.ndarray]] = [[np.empty((0, size), np.uint8)] for size in sizes]
+    for cell in cells.to_pylist():
+        if cell:
+            n, at = len(cell) // sum(sizes), 0
+            for part, size in zip(parts, sizes):
+                part.append(np.frombuffer(cell, np.uint8, n * size, at).reshape(size, n).T)
+                at += n * size
+    return [np.ascontiguousarray(np.concatenate(part)).view(kind).ravel() for part, kind in zip(parts, kinds)]

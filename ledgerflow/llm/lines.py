@@ -23,6 +23,7 @@ null.  Repeated rows count as one document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 from os.path import commonprefix
 
 import numpy as np
@@ -30,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrow import Words, hash_words, in_slices, mixed, runs
+from ledgerflow.llm.arrow import Words, hash_words, in_slices, mixed, packed, runs, unpacked
 from ledgerflow.llm.groups import in_block_pairs, spanning_links
 from ledgerflow.operators.components import connected_components
 from ledgerflow.sources.shared import write_through
@@ -48,6 +49,12 @@ _FIRST_BYTES = np.array([(1 << (8 * n)) - 1 for n in range(5)], dtype=np.uint64)
 # Lines of a bucket, and bytes of a family's lines, that one task compares with each other.
 _BUCKET_LINES = 500_000
 _FAMILY_BYTES = 20_000_000
+# Bytes of lines of small families that one task takes.
+_TASK_BYTES = 500_000
+# Entries of buckets that one task looks through for shared ones.
+_BUCKET_ROWS = 1_000_000
+# Lines to compare with one from which on this is done all at once, and the longest such line.
+_TOGETHER, _LONGEST = 24, 512
 
 # Words of 64 bits in the filter that keeps unlisted documents out of a shuffle: 2 MB, however many documents there are.
 _FILTER_WORDS = 1 << 18
@@ -192,10 +199,41 @@ def _link_buckets(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.
         yield _links_by_sketch(held)
 
 
+def _shared_buckets(distinct: DataFrame) -> DataFrame:
+    """The ``key`` of each bucket that holds several lines, with their ``hash``.
+
+    Nearly all buckets hold one line, so only short keys and hashes are dealt
+    out to find the others.
+    """
+    tasks = distinct.count() * BANDS // _BUCKET_ROWS + 1
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bands = batch.column("bands")
+            values = bands.flatten().to_numpy().view(np.uint32).astype(np.uint64)
+            sizes = bands.value_lengths().to_numpy()
+            hashes = np.repeat(batch.column("hash").to_numpy(), sizes)
+            band = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            key = mixed(values | band.astype(np.uint64) << np.uint64(32))
+            yield packed((key % np.uint64(tasks)).astype(np.int32), ((key >> np.uint64(32)).astype(np.uint32), hashes), "lines")
+
+    def meet(group: pa.Table) -> pa.Table:
+        key, hashes = unpacked(group["lines"], (np.uint32, np.int64))
+        order = np.argsort(key, kind="stable")
+        key = key[order]
+        same = key[1:] == key[:-1]
+        shared = np.append(same, False) | np.append(False, same)
+        at = np.int64(group["bucket"][0].as_py()) << np.int64(32)
+        return pa.table({"key": key[shared].astype(np.int64) | at, "hash": hashes[order][shared]})
+
+    return distinct.where(F.size("bands") > 0).select("hash", "bands").mapInArrow(deal, "bucket int, lines binary").groupBy("bucket").applyInArrow(
+        meet, "key long, hash long")
+
+
 def _families(distinct: DataFrame, bucket_lines: int = _BUCKET_LINES) -> DataFrame:
     """Links that connect all lines that chains of near sketches connect."""
-    keyed = (distinct.select(F.posexplode("bands").alias("band", "value"), "hash", "sketch")
-             .select((F.shiftleft(F.col("band").cast("long"), 32) + F.col("value").cast("long")).alias("key"), "hash", "sketch"))
+    sketches = distinct.select(F.col("hash").alias("_hash"), "sketch")
+    keyed = write_through(_shared_buckets(distinct).join(sketches, F.col("hash") == F.col("_hash")).select("key", "hash", "sketch"), "shared-buckets")
     found = write_through(keyed.repartition("key").sortWithinPartitions("key").mapInArrow(
         lambda batches: _link_buckets(batches, bucket_lines), "a long, b long, large long"), "line-buckets")
     links, large = found.where("large IS NULL").select("a", "b"), found.where("large IS NOT NULL").select("large")
@@ -242,6 +280,78 @@ def within_edits(a: str, b: str, allowed: int) -> bool:
     return distance <= allowed
 
 
+class EditSearch:
+    """Compares one line of a group with many others, as ``within_edits`` does with one.
+
+    All others advance by one character at a time.  A column of the distance
+    table is held in numbers of 64 bits, each passing on its last difference to
+    the next (Hyyrö, "A bit-vector algorithm for computing Levenshtein and
+    Damerau edit distances").  Lines that can no longer come near drop out.
+    """
+
+    def __init__(self, lines: list[str]):
+        self._lines = lines
+        self._length = np.array([len(line) for line in lines], dtype=np.int64)
+        self._start = np.cumsum(self._length) - self._length
+
+    @cached_property
+    def _text(self) -> np.ndarray:
+        return np.frombuffer("".join(self._lines).encode("utf-32-le"), dtype=np.uint32)
+
+    @cached_property
+    def _number(self) -> np.ndarray:
+        """Number of each character in the line compared, 0 for all others."""
+        return np.zeros(0x110000, dtype=np.uint16)
+
+    def near(self, node: int, others: np.ndarray, percent: int) -> np.ndarray:
+        """Which of the others are at least ``percent`` alike to line ``node``."""
+        allowed = np.maximum(self._length[others], self._length[node]) * (100 - percent) // 100
+        if len(others) < _TOGETHER or self._length[node] > _LONGEST:
+            one = self._lines[node]
+            return np.array([within_edits(one, self._lines[i], a) for i, a in zip(others.tolist(), allowed.tolist())], dtype=bool)
+        own = self._text[self._start[node]:self._start[node] + self._length[node]]
+        characters, which = np.unique(own, return_inverse=True)
+        blocks = -(-len(own) // 64)
+        places = np.zeros((blocks, len(characters) + 1), dtype=np.uint64)
+        at = np.arange(len(own))
+        np.bitwise_or.at(places, (at // 64, which.ravel() + 1), np.uint64(1) << (at % 64).astype(np.uint64))
+        self._number[characters] = np.arange(1, len(characters) + 1)
+
+        rows = np.argsort(-self._length[others], kind="stable")  # so that those still running come first
+        length, start, allowed = self._length[others][rows], self._start[others][rows], allowed[rows]
+        distance = np.full(len(rows), len(own), dtype=np.int64)
+        up, down = np.full((blocks, len(rows)), ~np.uint64(0)), np.zeros((blocks, len(rows)), dtype=np.uint64)
+        result = np.zeros(len(others), dtype=bool)
+        one, top = np.uint64(1), [np.uint64(63)] * (blocks - 1) + [np.uint64((len(own) - 1) % 64)]
+        column = 0
+        while len(rows):
+            running = int(np.searchsorted(-length, -column, side="left"))
+            if running < len(rows) or column % 8 == 0:
+                done = distance[running:] <= allowed[running:]
+                result[rows[running:][done]] = True
+                open_ = np.flatnonzero(distance[:running] - (length[:running] - column) <= allowed[:running])
+                rows, length, start, allowed, distance = (c[open_] for c in (rows, length, start, allowed, distance))
+                up, down = up[:, open_], down[:, open_]
+                if not len(rows):
+                    break
+            number = self._number[self._text[start + column]]
+            more, fewer = np.ones(len(rows), dtype=np.uint64), np.zeros(len(rows), dtype=np.uint64)
+            for block in range(blocks):
+                same, rising, falling = places[block][number], up[block], down[block]
+                vertical = same | falling
+                same = same | fewer
+                flat = (((same & rising) + rising) ^ rising) | same
+                grows, shrinks = falling | ~(flat | rising), rising & flat
+                next_more, next_fewer = (grows >> top[block]) & one, (shrinks >> top[block]) & one
+                grows, shrinks = grows << one | more, shrinks << one | fewer
+                up[block], down[block] = shrinks | ~(vertical | grows), grows & vertical
+                more, fewer = next_more, next_fewer
+            distance += more.astype(np.int64) - fewer.astype(np.int64)
+            column += 1
+        self._number[characters] = 0
+        return result
+
+
 def _maybe_listed(docs: DataFrame, doc_id: Column, listed: DataFrame, listed_id: str) -> tuple[DataFrame, DataFrame]:
     """Split ``docs`` into those that may be listed and those that certainly are not.
 
@@ -274,23 +384,29 @@ def _confirmed(docs: DataFrame, families: DataFrame, distinct: DataFrame, percen
                      F.trim(F.regexp_replace(F.get("lines", F.col("at.line")), r"\s+", " ")).alias("line")).where("line IS NOT NULL"))
     dealt = in_block_pairs(members.select("family", "node", "size"), _FAMILY_BYTES)
 
-    def confirm(group: pa.Table) -> pa.Table:
-        hashes, sketches = (group.column(name).to_numpy() for name in ("hash", "sketch"))
-        texts = group.column("line").to_pylist()
+    def confirmed(hashes: np.ndarray, sketches: np.ndarray, texts: list[str]) -> np.ndarray:
+        search = EditSearch(texts)
 
         def near(node: int, others: np.ndarray) -> np.ndarray:
             found = _near(sketches[node], sketches[others])
-            for i in np.flatnonzero(found).tolist():
-                one, other = texts[node], texts[others[i]]
-                allowed = max(len(one), len(other)) * (100 - percent) // 100
-                found[i] = within_edits(one, other, allowed)
+            found[found] = search.near(node, others[found], percent)
             return found
 
-        links = np.array(spanning_links(len(texts), near), dtype=np.int64).reshape(-1, 2)
-        return pa.table({"a": hashes[links[:, 0]], "b": hashes[links[:, 1]]})
+        return hashes[np.array(spanning_links(len(texts), near), dtype=np.int64).reshape(-1, 2)]
 
-    return (lines.join(dealt, F.col("hash") == F.col("node")).select("family", "low", "high", "hash", "sketch", "line")
-            .groupBy("family", "low", "high").applyInArrow(confirm, "a long, b long"))
+    def confirm(group: pa.Table) -> pa.Table:
+        group = group.sort_by("family")
+        family, hashes, sketches = (group.column(name).to_numpy() for name in ("family", "hash", "sketch"))
+        texts = group.column("line").to_pylist()
+        starts = np.flatnonzero(np.append(True, family[1:] != family[:-1])).tolist()
+        links = np.concatenate([confirmed(hashes[a:b], sketches[a:b], texts[a:b]) for a, b in zip(starts, [*starts[1:], len(texts)])])
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+    # Most families are small, so many share a task.
+    tasks = (members.agg(F.sum("size")).first()[0] or 0) // _TASK_BYTES + 1
+    return (lines.join(dealt, F.col("hash") == F.col("node"))
+            .select(F.pmod(F.xxhash64("family"), F.lit(tasks)).alias("task"), "low", "high", "family", "hash", "sketch", "line")
+            .groupBy("task", "low", "high").applyInArrow(confirm, "a long, b long"))
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:

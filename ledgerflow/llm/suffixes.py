@@ -26,7 +26,7 @@ are not returned.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrow import in_slices, mixed, text_bytes
+from ledgerflow.llm.arrow import in_slices, mixed, packed, text_bytes, unpacked
 from ledgerflow.sources.shared import write_through
 
 WINDOW = 50
@@ -94,28 +94,6 @@ def _passages(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return of[starts], first - offsets[of[starts]], windows, best[starts], passage
 
 
-def _packed(bucket: np.ndarray, columns: Sequence[np.ndarray], name: str) -> pa.RecordBatch:
-    """One row per bucket with all its values, byte by byte in planes, which compress far better than rows."""
-    order = np.argsort(bucket, kind="stable")
-    buckets, starts = np.unique(bucket[order], return_index=True)
-    columns = [np.ascontiguousarray(c[order]).view(np.uint8).reshape(len(order), c.itemsize) for c in columns]
-    ends = np.append(starts[1:], len(order)).tolist()
-    cells = [b"".join(c[a:b].T.tobytes() for c in columns) for a, b in zip(starts.tolist(), ends)]
-    return pa.RecordBatch.from_arrays([pa.array(buckets, pa.int32()), pa.array(cells, pa.binary())], ["bucket", name])
-
-
-def _unpacked(cells: pa.ChunkedArray, kinds: Sequence[type]) -> list[np.ndarray]:
-    sizes = [np.dtype(kind).itemsize for kind in kinds]
-    parts: list[list[np.ndarray]] = [[np.empty((0, size), np.uint8)] for size in sizes]
-    for cell in cells.to_pylist():
-        if cell:
-            n, at = len(cell) // sum(sizes), 0
-            for part, size in zip(parts, sizes):
-                part.append(np.frombuffer(cell, np.uint8, n * size, at).reshape(size, n).T)
-                at += n * size
-    return [np.ascontiguousarray(np.concatenate(part)).view(kind).ravel() for part, kind in zip(parts, kinds)]
-
-
 def _crowded(docs: DataFrame, n_docs: int, group: int) -> tuple[np.ndarray, np.ndarray]:
     """Anchors that would overfill a task, in order, and over how many tasks to spread each.
 
@@ -153,13 +131,13 @@ def _met_by_anchor(docs: DataFrame, buckets: int, parts: int, crowded: tuple[np.
                 at = np.minimum(np.searchsorted(known, anchor), len(known) - 1)
                 spread = np.flatnonzero(known[at] == anchor)
                 key[spread] += mixed(doc[spread].view(np.uint64)) % tasks[at[spread]]
-            yield _packed((mixed(key) % np.uint64(buckets)).astype(np.int32), [
+            yield packed((mixed(key) % np.uint64(buckets)).astype(np.int32), [
                 (anchor >> np.uint64(32)).astype(np.uint32), passage, doc, first.astype(np.int32), windows.astype(np.int32)], "passages")
 
     crowded_tops = np.unique((known >> np.uint64(32)).astype(np.uint32))
 
     def meet(group: pa.Table) -> pa.Table:
-        anchor, passage, doc, first, windows = _unpacked(group["passages"], _PASSAGE)
+        anchor, passage, doc, first, windows = unpacked(group["passages"], _PASSAGE)
         order = np.lexsort((doc, passage, anchor))
         anchor, passage, doc, first, windows = (c[order] for c in (anchor, passage, doc, first, windows))
         new_anchor = np.append(True, anchor[1:] != anchor[:-1])
@@ -174,7 +152,7 @@ def _met_by_anchor(docs: DataFrame, buckets: int, parts: int, crowded: tuple[np.
         out = []
         for chosen, name in ((repeated, "repeated"), (still_open, "open")):
             span = doc[chosen], first[chosen], first[chosen] + windows[chosen] + np.int32(WINDOW - 1)
-            out.append(pa.Table.from_batches([_packed((span[0] % parts).astype(np.int32), span, name)]))
+            out.append(pa.Table.from_batches([packed((span[0] % parts).astype(np.int32), span, name)]))
         return pa.concat_tables(out, promote_options="default")
 
     return (docs.mapInArrow(deal, "bucket int, passages binary").groupBy("bucket")
@@ -183,7 +161,7 @@ def _met_by_anchor(docs: DataFrame, buckets: int, parts: int, crowded: tuple[np.
 
 def _cut(texts: pa.Table, group: pa.Table) -> pa.Table:
     """The bytes of the open passages, from their anchor on (``suffix``) and before it (``before``)."""
-    doc, first, stop = _unpacked(group["open"], _SPAN)
+    doc, first, stop = unpacked(group["open"], _SPAN)
     ids = texts["doc_id"].to_numpy()
     by_id = np.argsort(ids, kind="stable")
     data, offsets = text_bytes(texts["text"].combine_chunks())
@@ -257,7 +235,7 @@ def _sorted_chunk(rows: pa.Table, parts: int) -> Iterator[pa.RecordBatch]:
     ends = np.flatnonzero(gone[:-1] & ~(gone[1:] & np.append(follows[1:], False)))
     of = row[begins]
     span = doc[of], (first[of] + within[begins]).astype(np.int32), (first[of] + within[ends] + WINDOW).astype(np.int32)
-    yield _packed((span[0] % parts).astype(np.int32), span, "repeated")
+    yield packed((span[0] % parts).astype(np.int32), span, "repeated")
 
     edge = np.flatnonzero(np.isin(lead[row], lead[[0, -1]]) & ~gone[:-1])
     eights = _eights(data)
@@ -268,17 +246,17 @@ def _sorted_chunk(rows: pa.Table, parts: int) -> Iterator[pa.RecordBatch]:
         key = np.zeros(len(at), dtype=np.uint64)
         for step in (*range(0, WINDOW - 8, 8), WINDOW - 8):
             key = mixed(key * _FACTOR + eights[starts + step])
-        yield _packed((key % np.uint64(parts)).astype(np.int32), (strings, doc[row[at]], (first[row[at]] + within[at]).astype(np.int32)), "edge")
+        yield packed((key % np.uint64(parts)).astype(np.int32), (strings, doc[row[at]], (first[row[at]] + within[at]).astype(np.int32)), "edge")
 
 
 def _across(group: pa.Table, parts: int) -> pa.Table:
     """Repeated spans among the windows that several chunks may hold."""
-    strings, doc, start = _unpacked(group["edge"], _EDGE)
+    strings, doc, start = unpacked(group["edge"], _EDGE)
     alive, same = _equal_windows(strings.view(np.uint8), np.arange(len(doc)) * WINDOW, np.zeros(len(doc), np.int64))
     low = np.full(same.max(initial=-1) + 1, _NO_ID)
     np.minimum.at(low, same, doc[alive])
     gone = alive[doc[alive] > low[same]]
-    return pa.Table.from_batches([_packed((doc[gone] % parts).astype(np.int32), (doc[gone], start[gone], start[gone] + np.int32(WINDOW)), "repeated")])
+    return pa.Table.from_batches([packed((doc[gone] % parts).astype(np.int32), (doc[gone], start[gone], start[gone] + np.int32(WINDOW)), "repeated")])
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
@@ -312,7 +290,7 @@ def _sorted_suffixes(passages: DataFrame, parts: int, chunk_bytes: int) -> DataF
 
 def _without_spans(texts: pa.Table, group: pa.Table) -> pa.Table:
     """The texts less all their repeated spans."""
-    doc, start, stop = _unpacked(group["repeated"], _SPAN)
+    doc, start, stop = unpacked(group["repeated"], _SPAN)
     order = np.argsort(doc, kind="stable")
     doc, start, stop = doc[order], start[order], stop[order]
     out = []
