@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Generator
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -25,12 +25,12 @@ def in_block_pairs(members: DataFrame, limit: int) -> DataFrame:
             .select("family", "node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
 
 
-def spanning_links(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
-    """Links that join all of 0 to n - 1 that chains of near ones join.
+def spanning_search(n: int) -> Generator[tuple[int, np.ndarray], np.ndarray, list[tuple[int, int]]]:
+    """Look for links that join all of 0 to n - 1 that chains of near ones join.
 
-    ``near`` tells which of the given numbers are near one of them.  A number
-    leaves the search as soon as it is reached, so a group of n copies gives
-    n - 1 links after one look at each.
+    Asks which of some numbers are near one of them, by yielding that one and
+    the others, and returns the links.  A number leaves the search as soon as it
+    is reached, so a group of n copies gives n - 1 links after one look at each.
     """
     links = []
     open_ = np.arange(n)
@@ -38,9 +38,44 @@ def spanning_links(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> lis
         queue, open_ = [int(open_[0])], open_[1:]
         while queue and len(open_):
             node = queue.pop()
-            found = near(node, open_)
+            found = yield node, open_
             reached = open_[found].tolist()
             links += [(node, other) for other in reached]
             queue += reached
             open_ = open_[~found]
     return links
+
+
+def spanning_links(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """The links that ``spanning_search`` finds when ``near`` answers it."""
+    search = spanning_search(n)
+    found = None
+    while True:
+        try:
+            found = near(*search.send(found))
+        except StopIteration as end:
+            return end.value
+
+
+def spanning_links_together(starts: np.ndarray, n: int, near: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Links within several groups, the rows from each of ``starts`` up to the next, as an array of two columns.
+
+    All groups are searched side by side, so that ``near``, which compares the
+    rows of one array with those of another, is asked about many pairs at once.
+    """
+    links, answers = [np.empty((0, 2), dtype=np.int64)], {}
+    searches = {start: spanning_search(stop - start) for start, stop in zip(starts.tolist(), [*starts[1:].tolist(), n])}
+    while searches:
+        asked = []
+        for start, search in list(searches.items()):
+            try:
+                node, others = search.send(answers.get(start))
+                asked.append((start, start + node, start + others))
+            except StopIteration as end:
+                links.append(np.array(end.value, dtype=np.int64).reshape(-1, 2) + start)
+                del searches[start]
+        if asked:
+            sizes = [len(others) for _, _, others in asked]
+            found = near(np.repeat([node for _, node, _ in asked], sizes), np.concatenate([others for _, _, others in asked]))
+            answers = {start: part for (start, _, _), part in zip(asked, np.split(found, np.cumsum(sizes)[:-1]))}
+    return np.concatenate(links)

@@ -23,7 +23,6 @@ null.  Repeated rows count as one document.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
 from os.path import commonprefix
 
 import numpy as np
@@ -32,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrow import Words, hash_words, in_slices, mixed, packed, runs, unpacked
-from ledgerflow.llm.groups import in_block_pairs, spanning_links
+from ledgerflow.llm.groups import in_block_pairs, spanning_links, spanning_links_together
 from ledgerflow.operators.components import connected_components
 from ledgerflow.sources.shared import write_through
 
@@ -48,13 +47,14 @@ _FIRST_BYTES = np.array([(1 << (8 * n)) - 1 for n in range(5)], dtype=np.uint64)
 
 # Lines of a bucket, and bytes of a family's lines, that one task compares with each other.
 _BUCKET_LINES = 500_000
-_FAMILY_BYTES = 20_000_000
+_FAMILY_BYTES = 4_000_000
 # Bytes of lines of small families that one task takes.
-_TASK_BYTES = 500_000
+_TASK_BYTES = 1_000_000
 # Entries of buckets that one task looks through for shared ones.
 _BUCKET_ROWS = 1_000_000
-# Lines to compare with one from which on this is done all at once, and the longest such line.
-_TOGETHER, _LONGEST = 24, 512
+# Pairs of lines from which on they are compared all at once, the longest such lines in blocks of 64 characters,
+# and how many kinds of characters are told apart there.
+_TOGETHER, _MOST_BLOCKS, _KINDS = 24, 16, 64
 
 # Words of 64 bits in the filter that keeps unlisted documents out of a shuffle: 2 MB, however many documents there are.
 _FILTER_WORDS = 1 << 18
@@ -200,10 +200,11 @@ def _link_buckets(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.
 
 
 def _shared_buckets(distinct: DataFrame) -> DataFrame:
-    """The ``key`` of each bucket that holds several lines, with their ``hash``.
+    """The lines (``hash``) of each bucket that holds several, under a ``key`` made of them.
 
-    Nearly all buckets hold one line, so only short keys and hashes are dealt
-    out to find the others.
+    Many buckets hold one line, so only short keys and hashes are dealt out to
+    find the others.  Near copies share many buckets; those with the same lines
+    are kept once.
     """
     tasks = distinct.count() * BANDS // _BUCKET_ROWS + 1
 
@@ -221,13 +222,19 @@ def _shared_buckets(distinct: DataFrame) -> DataFrame:
         key, hashes = unpacked(group["lines"], (np.uint32, np.int64))
         order = np.argsort(key, kind="stable")
         key = key[order]
-        same = key[1:] == key[:-1]
-        shared = np.append(same, False) | np.append(False, same)
-        at = np.int64(group["bucket"][0].as_py()) << np.int64(32)
-        return pa.table({"key": key[shared].astype(np.int64) | at, "hash": hashes[order][shared]})
+        starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        sizes = np.diff(np.append(starts, len(key)))
+        shared = np.repeat(sizes > 1, sizes)
+        hashes, sizes = hashes[order][shared], sizes[sizes > 1]
+        bounds = np.append(0, np.cumsum(sizes))
+        content = np.add.reduceat(mixed(hashes.view(np.uint64)), bounds[:-1]) if len(sizes) else np.empty(0, np.uint64)
+        once = np.unique(content, return_index=True)[1]
+        lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes)).take(pa.array(once))
+        return pa.table({"key": content[once].view(np.int64), "hashes": lists})
 
-    return distinct.where(F.size("bands") > 0).select("hash", "bands").mapInArrow(deal, "bucket int, lines binary").groupBy("bucket").applyInArrow(
-        meet, "key long, hash long")
+    found = distinct.where(F.size("bands") > 0).select("hash", "bands").mapInArrow(deal, "bucket int, lines binary").groupBy("bucket").applyInArrow(
+        meet, "key long, hashes array<long>")
+    return found.dropDuplicates(["key"]).select("key", F.explode("hashes").alias("hash"))
 
 
 def _families(distinct: DataFrame, bucket_lines: int = _BUCKET_LINES) -> DataFrame:
@@ -281,75 +288,78 @@ def within_edits(a: str, b: str, allowed: int) -> bool:
 
 
 class EditSearch:
-    """Compares one line of a group with many others, as ``within_edits`` does with one.
+    """Compares many pairs of lines at once, as ``within_edits`` does with one.
 
-    All others advance by one character at a time.  A column of the distance
+    All pairs advance by one character at a time.  A column of the distance
     table is held in numbers of 64 bits, each passing on its last difference to
     the next (Hyyrö, "A bit-vector algorithm for computing Levenshtein and
-    Damerau edit distances").  Lines that can no longer come near drop out.
+    Damerau edit distances").  Pairs that can no longer come near drop out.
     """
 
     def __init__(self, lines: list[str]):
         self._lines = lines
         self._length = np.array([len(line) for line in lines], dtype=np.int64)
         self._start = np.cumsum(self._length) - self._length
+        text = np.frombuffer("".join(lines).encode("utf-32-le"), dtype=np.uint32)
+        characters, numbers, counts = np.unique(text, return_inverse=True, return_counts=True)
+        # The rarest characters share a number, so pairs that both hold some are looked at again.
+        rank = np.minimum(np.argsort(np.argsort(-counts)), _KINDS - 1).astype(np.uint8)
+        self._text = rank[numbers.ravel()]
+        row = np.repeat(np.arange(len(lines)), self._length)
+        self._rare = np.bincount(row[self._text == _KINDS - 1], minlength=len(lines)) > 0 if len(characters) > _KINDS else np.zeros(len(lines), dtype=bool)
+        self._blocks = -(-self._length // 64)
+        self._first = np.cumsum(self._blocks) - self._blocks
+        at = np.arange(len(text)) - self._start[row]
+        self._places = np.zeros((int(self._blocks.sum()), _KINDS), dtype=np.uint64)
+        np.add.at(self._places, (self._first[row] + at // 64, self._text), np.uint64(1) << (at % 64).astype(np.uint64))
+
+    def near(self, one: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
+        """Which lines of ``one`` are at least ``percent`` alike to those of ``other``."""
+        allowed = np.maximum(self._length[one], self._length[other]) * (100 - percent) // 100
+        result = np.ones(len(one), dtype=bool)
+        again = self._rare[one] & self._rare[other]
+        for blocks in np.unique(self._blocks[one]).tolist():
+            pairs = np.flatnonzero(self._blocks[one] == blocks)
+            if len(pairs) < _TOGETHER or not 0 < blocks <= _MOST_BLOCKS:
+                again[pairs] = True
+            else:
+                result[pairs] = self._within(one[pairs], other[pairs], allowed[pairs], blocks)
+        for i in np.flatnonzero(result & again).tolist():
+            result[i] = within_edits(self._lines[one[i]], self._lines[other[i]], int(allowed[i]))
+        return result
 
-    @cached_property
-    def _text(self) -> np.ndarray:
-        return np.frombuffer("".join(self._lines).encode("utf-32-le"), dtype=np.uint32)
-
-    @cached_property
-    def _number(self) -> np.ndarray:
-        """Number of each character in the line compared, 0 for all others."""
-        return np.zeros(0x110000, dtype=np.uint16)
-
-    def near(self, node: int, others: np.ndarray, percent: int) -> np.ndarray:
-        """Which of the others are at least ``percent`` alike to line ``node``."""
-        allowed = np.maximum(self._length[others], self._length[node]) * (100 - percent) // 100
-        if len(others) < _TOGETHER or self._length[node] > _LONGEST:
-            one = self._lines[node]
-            return np.array([within_edits(one, self._lines[i], a) for i, a in zip(others.tolist(), allowed.tolist())], dtype=bool)
-        own = self._text[self._start[node]:self._start[node] + self._length[node]]
-        characters, which = np.unique(own, return_inverse=True)
-        blocks = -(-len(own) // 64)
-        places = np.zeros((blocks, len(characters) + 1), dtype=np.uint64)
-        at = np.arange(len(own))
-        np.bitwise_or.at(places, (at // 64, which.ravel() + 1), np.uint64(1) << (at % 64).astype(np.uint64))
-        self._number[characters] = np.arange(1, len(characters) + 1)
-
-        rows = np.argsort(-self._length[others], kind="stable")  # so that those still running come first
-        length, start, allowed = self._length[others][rows], self._start[others][rows], allowed[rows]
-        distance = np.full(len(rows), len(own), dtype=np.int64)
+    def _within(self, one: np.ndarray, other: np.ndarray, allowed: np.ndarray, blocks: int) -> np.ndarray:
+        result = np.zeros(len(one), dtype=bool)
+        rows = np.argsort(-self._length[other], kind="stable")  # so that those still running come first
+        one, other, allowed = one[rows], other[rows], allowed[rows]
+        length, start, first, distance = self._length[other], self._start[other], self._first[one], self._length[one]
+        top = ((distance - 1) % 64).astype(np.uint64)
         up, down = np.full((blocks, len(rows)), ~np.uint64(0)), np.zeros((blocks, len(rows)), dtype=np.uint64)
-        result = np.zeros(len(others), dtype=bool)
-        one, top = np.uint64(1), [np.uint64(63)] * (blocks - 1) + [np.uint64((len(own) - 1) % 64)]
-        column = 0
-        while len(rows):
+        bit, column = np.uint64(1), 0
+        while True:
             running = int(np.searchsorted(-length, -column, side="left"))
             if running < len(rows) or column % 8 == 0:
-                done = distance[running:] <= allowed[running:]
-                result[rows[running:][done]] = True
+                result[rows[running:][distance[running:] <= allowed[running:]]] = True
                 open_ = np.flatnonzero(distance[:running] - (length[:running] - column) <= allowed[:running])
-                rows, length, start, allowed, distance = (c[open_] for c in (rows, length, start, allowed, distance))
+                if not len(open_):
+                    return result
+                rows, length, start, first, top, allowed, distance = (c[open_] for c in (rows, length, start, first, top, allowed, distance))
                 up, down = up[:, open_], down[:, open_]
-                if not len(rows):
-                    break
-            number = self._number[self._text[start + column]]
+            character = self._text[start + column]
             more, fewer = np.ones(len(rows), dtype=np.uint64), np.zeros(len(rows), dtype=np.uint64)
             for block in range(blocks):
-                same, rising, falling = places[block][number], up[block], down[block]
+                same, rising, falling = self._places[first + block, character], up[block], down[block]
                 vertical = same | falling
-                same = same | fewer
+                same |= fewer
                 flat = (((same & rising) + rising) ^ rising) | same
                 grows, shrinks = falling | ~(flat | rising), rising & flat
-                next_more, next_fewer = (grows >> top[block]) & one, (shrinks >> top[block]) & one
-                grows, shrinks = grows << one | more, shrinks << one | fewer
+                last = top if block == blocks - 1 else np.uint64(63)
+                next_more, next_fewer = (grows >> last) & bit, (shrinks >> last) & bit
+                grows, shrinks = grows << bit | more, shrinks << bit | fewer
                 up[block], down[block] = shrinks | ~(vertical | grows), grows & vertical
                 more, fewer = next_more, next_fewer
-            distance += more.astype(np.int64) - fewer.astype(np.int64)
+            distance = distance + more.astype(np.int64) - fewer.astype(np.int64)
             column += 1
-        self._number[characters] = 0
-        return result
 
 
 def _maybe_listed(docs: DataFrame, doc_id: Column, listed: DataFrame, listed_id: str) -> tuple[DataFrame, DataFrame]:
@@ -384,23 +394,18 @@ def _confirmed(docs: DataFrame, families: DataFrame, distinct: DataFrame, percen
                      F.trim(F.regexp_replace(F.get("lines", F.col("at.line")), r"\s+", " ")).alias("line")).where("line IS NOT NULL"))
     dealt = in_block_pairs(members.select("family", "node", "size"), _FAMILY_BYTES)
 
-    def confirmed(hashes: np.ndarray, sketches: np.ndarray, texts: list[str]) -> np.ndarray:
-        search = EditSearch(texts)
-
-        def near(node: int, others: np.ndarray) -> np.ndarray:
-            found = _near(sketches[node], sketches[others])
-            found[found] = search.near(node, others[found], percent)
-            return found
-
-        return hashes[np.array(spanning_links(len(texts), near), dtype=np.int64).reshape(-1, 2)]
-
     def confirm(group: pa.Table) -> pa.Table:
         group = group.sort_by("family")
         family, hashes, sketches = (group.column(name).to_numpy() for name in ("family", "hash", "sketch"))
-        texts = group.column("line").to_pylist()
-        starts = np.flatnonzero(np.append(True, family[1:] != family[:-1])).tolist()
-        links = np.concatenate([confirmed(hashes[a:b], sketches[a:b], texts[a:b]) for a, b in zip(starts, [*starts[1:], len(texts)])])
-        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+        search = EditSearch(group.column("line").to_pylist())
+
+        def near(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+            found = _near(sketches[one], sketches[other])
+            found[found] = search.near(one[found], other[found], percent)
+            return found
+
+        links = spanning_links_together(np.flatnonzero(np.append(True, family[1:] != family[:-1])), len(family), near)
+        return pa.table({"a": hashes[links[:, 0]], "b": hashes[links[:, 1]]})
 
     # Most families are small, so many share a task.
     tasks = (members.agg(F.sum("size")).first()[0] or 0) // _TASK_BYTES + 1

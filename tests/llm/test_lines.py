@@ -90,11 +90,11 @@ def test_edits_are_counted_like_the_full_table(a, b, allowed):
     assert lines.within_edits(a, b, allowed) == (row[-1] <= allowed)
 
 
-@given(st.lists(st.text("abc é", min_size=1, max_size=150), min_size=30, max_size=60), st.integers(50, 95))
+@given(st.lists(st.text("abc é" + "".join(map(chr, range(0x4E00, 0x4E50))), min_size=1, max_size=150), min_size=30, max_size=60), st.integers(50, 95))
 def test_comparing_with_many_lines_at_once_is_like_one_by_one(texts, percent):
     texts = [*texts, *(t[:5] + "c" + t[6:] for t in texts), texts[0] + "a"]
     others = np.arange(1, len(texts))
-    near = lines.EditSearch(texts).near(0, others, percent)
+    near = lines.EditSearch(texts).near(np.zeros_like(others), others, percent)
     limit = [max(len(texts[0]), len(t)) * (100 - percent) // 100 for t in texts[1:]]
     assert near.tolist() == [lines.within_edits(texts[0], t, n) for t, n in zip(texts[1:], limit)]
 
