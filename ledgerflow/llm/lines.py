@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrow import Words, hash_words, in_slices, mixed, packed, runs, unpacked
-from ledgerflow.llm.groups import in_block_pairs, spanning_links, spanning_links_together
+from ledgerflow.llm.groups import in_block_pairs, spanning_links_together
 from ledgerflow.operators.components import connected_components
 from ledgerflow.sources.shared import write_through
 
@@ -52,6 +52,8 @@ _FAMILY_BYTES = 4_000_000
 _TASK_BYTES = 1_000_000
 # Entries of buckets that one task looks through for shared ones.
 _BUCKET_ROWS = 1_000_000
+# Lines of a bucket of which all pairs are compared by sketch.
+_FEW = 16
 # Pairs of lines from which on they are compared all at once, the longest such lines in blocks of 64 characters,
 # and how many kinds of characters are told apart there.
 _TOGETHER, _MOST_BLOCKS, _KINDS = 24, 16, 64
@@ -157,101 +159,84 @@ def _near(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return (np.bitwise_count((one ^ other) << np.uint64(8)) <= allowed) & (np.abs(steps - others) <= _MAX_STEPS)
 
 
-def _links_by_sketch(rows: np.ndarray) -> pa.RecordBatch:
-    """Links within the buckets of sorted rows of key, hash and sketch."""
-    keys, hashes, sketches = np.ascontiguousarray(rows.T)
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    sizes = np.diff([*starts, len(keys)])
-    pairs = starts[sizes == 2]  # by far the most of those with links, so all at once
-    pairs = pairs[_near(sketches[pairs], sketches[pairs + 1])]
-    a, b = pairs.tolist(), (pairs + 1).tolist()
-    for start, size in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist()):
-        own = sketches[start:start + size]
-        for one, other in spanning_links(size, lambda node, others: _near(own[node], own[others])):
-            a.append(start + one)
-            b.append(start + other)
-    return _link_batch(hashes[np.array(a, dtype=np.int64)], hashes[np.array(b, dtype=np.int64)])
-
-
-def _link_batch(a: np.ndarray, b: np.ndarray, large: list[int | None] | None = None) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(large or [None] * len(a), pa.int64())], ["a", "b", "large"])
-
-
-def _link_buckets(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """Links within each bucket of a sorted task; of a bucket of more than ``limit`` lines, the key instead."""
-    held = np.empty((0, 3), dtype=np.int64)
-    large = None
-    for batch in batches:
-        rows = np.column_stack([column.to_numpy() for column in batch.columns])
-        held = np.concatenate([held, rows[rows[:, 0] != large] if large is not None else rows])
-        if not len(held):
-            continue
-        last = np.searchsorted(held[:, 0], held[-1, 0])
-        if last:
-            yield _links_by_sketch(held[:last])
-            held = held[last:]
-        if len(held) > limit:
-            large = int(held[0, 0])
-            yield _link_batch([None], [None], [large])
-            held = held[:0]
-    if len(held):
-        yield _links_by_sketch(held)
-
-
-def _shared_buckets(distinct: DataFrame) -> DataFrame:
-    """The lines (``hash``) of each bucket that holds several, under a ``key`` made of them.
-
-    Many buckets hold one line, so only short keys and hashes are dealt out to
-    find the others.  Near copies share many buckets; those with the same lines
-    are kept once.
+def _links_by_sketch(keys: np.ndarray, hashes: np.ndarray, sketches: np.ndarray) -> pa.Table:
+    """Links (``a``, ``b``) that connect all lines of a bucket that chains of near sketches connect; keys are in order."""
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    sizes = np.diff(np.append(starts, len(keys)))
+    few = np.repeat(sizes <= _FEW, sizes)
+    a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    small = np.flatnonzero(few)
+    for step in range(1, _FEW):  # all pairs of the many small buckets, by their distance in the rows
+        one, other = small[:-step], small[step:]
+        same = keys[one] == keys[other]
+        if not same.any():
+            break
+        one, other = one[same], other[same]
+        near = _near(sketches[one], sketches[other])
+        a.append(one[near])
+        b.append(other[near])
+    large = np.flatnonzero(~few)
+    if len(large):
+        bounds = np.flatnonzero(np.append(True, keys[large][1:] != keys[large][:-1]))
+        links = large[spanning_links_together(bounds, len(large), lambda one, other: _near(sketches[large[one]], sketches[large[other]]))]
+        a.append(links[:, 0])
+        b.append(links[:, 1])
+    ends = np.sort(np.column_stack([hashes[np.concatenate(a)], hashes[np.concatenate(b)]]), axis=1)
+    ends = ends[np.lexsort(ends.T)]
+    ends = ends[np.append(True, (ends[1:] != ends[:-1]).any(axis=1))[:len(ends)]]
+    return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+
+
+def _large_buckets(keyed: DataFrame, limit: int) -> DataFrame:
+    """Buckets of about ``limit`` lines or more, told from a sample that holds thousands of the lines of each."""
+    share = min(1.0, 2000 / limit)
+    return (keyed.sample(share, seed=1).groupBy(F.col("band").alias("_band"), F.col("value").alias("_value")).count()
+            .where(F.col("count") >= share * limit).select("_band", "_value"))
+
+
+def _families(distinct: DataFrame, bucket_lines: int = _BUCKET_LINES) -> DataFrame:
+    """Links that connect all lines that chains of near sketches connect within the buckets.
+
+    Buckets are looked through many at a time.  One that holds too many lines
+    for a task is dealt out in blocks.
     """
     tasks = distinct.count() * BANDS // _BUCKET_ROWS + 1
+    keyed = distinct.select(F.posexplode("bands").alias("band", "value"), "hash", "sketch")
+    large = write_through(_large_buckets(keyed, bucket_lines), "large-buckets")
+    # At most as many as there are tasks' shares of lines.
+    apart = np.array([(r["_band"] << 32) | (r["_value"] & 0xFFFFFFFF) for r in large.collect()], dtype=np.uint64)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bands = batch.column("bands")
-            values = bands.flatten().to_numpy().view(np.uint32).astype(np.uint64)
             sizes = bands.value_lengths().to_numpy()
-            hashes = np.repeat(batch.column("hash").to_numpy(), sizes)
-            band = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            key = mixed(values | band.astype(np.uint64) << np.uint64(32))
-            yield packed((key % np.uint64(tasks)).astype(np.int32), ((key >> np.uint64(32)).astype(np.uint32), hashes), "lines")
+            row = np.repeat(np.arange(batch.num_rows), sizes)
+            band = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            key = bands.flatten().to_numpy().view(np.uint32) | band.astype(np.uint64) << np.uint64(32)
+            if len(apart):
+                usual = ~np.isin(key, apart)
+                key, row = key[usual], row[usual]
+            key = mixed(key)
+            hashes, sketches = (batch.column(name).to_numpy()[row] for name in ("hash", "sketch"))
+            yield packed((key % np.uint64(tasks)).astype(np.int32), ((key >> np.uint64(32)).astype(np.uint32), hashes, sketches), "lines")
 
     def meet(group: pa.Table) -> pa.Table:
-        key, hashes = unpacked(group["lines"], (np.uint32, np.int64))
-        order = np.argsort(key, kind="stable")
-        key = key[order]
-        starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-        sizes = np.diff(np.append(starts, len(key)))
-        shared = np.repeat(sizes > 1, sizes)
-        hashes, sizes = hashes[order][shared], sizes[sizes > 1]
-        bounds = np.append(0, np.cumsum(sizes))
-        content = np.add.reduceat(mixed(hashes.view(np.uint64)), bounds[:-1]) if len(sizes) else np.empty(0, np.uint64)
-        once = np.unique(content, return_index=True)[1]
-        lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes)).take(pa.array(once))
-        return pa.table({"key": content[once].view(np.int64), "hashes": lists})
-
-    found = distinct.where(F.size("bands") > 0).select("hash", "bands").mapInArrow(deal, "bucket int, lines binary").groupBy("bucket").applyInArrow(
-        meet, "key long, hashes array<long>")
-    return found.dropDuplicates(["key"]).select("key", F.explode("hashes").alias("hash"))
-
-
-def _families(distinct: DataFrame, bucket_lines: int = _BUCKET_LINES) -> DataFrame:
-    """Links that connect all lines that chains of near sketches connect."""
-    sketches = distinct.select(F.col("hash").alias("_hash"), "sketch")
-    keyed = write_through(_shared_buckets(distinct).join(sketches, F.col("hash") == F.col("_hash")).select("key", "hash", "sketch"), "shared-buckets")
-    found = write_through(keyed.repartition("key").sortWithinPartitions("key").mapInArrow(
-        lambda batches: _link_buckets(batches, bucket_lines), "a long, b long, large long"), "line-buckets")
-    links, large = found.where("large IS NULL").select("a", "b"), found.where("large IS NOT NULL").select("large")
-    if large.isEmpty():
+        columns = unpacked(group["lines"], (np.uint32, np.int64, np.int64))
+        order = np.argsort(columns[0], kind="stable")
+        key, hashes, sketches = (c[order] for c in columns)
+        same = key[1:] == key[:-1]
+        shared = np.append(same, False) | np.append(False, same)
+        return _links_by_sketch(key[shared], hashes[shared], sketches[shared])
+
+    links = (distinct.where(F.size("bands") > 0).select("hash", "sketch", "bands").mapInArrow(deal, "bucket int, lines binary")
+             .groupBy("bucket").applyInArrow(meet, "a long, b long"))
+    if not len(apart):
         return links
-    members = keyed.join(large, F.col("key") == F.col("large")).select(
-        F.col("key").alias("family"), F.struct("hash", "sketch").alias("node"), F.lit(1).alias("size"))
+    members = keyed.join(large, (F.col("band") == F.col("_band")) & (F.col("value") == F.col("_value"))).select(
+        F.xxhash64("band", "value").alias("family"), F.struct("hash", "sketch").alias("node"), F.lit(1).alias("size"))
 
     def link(group: pa.Table) -> pa.Table:
-        rows = np.column_stack([group.column(name).to_numpy() for name in ("family", "hash", "sketch")])
-        return pa.Table.from_batches([_links_by_sketch(rows)]).select(["a", "b"])
+        return _links_by_sketch(*(group.column(name).to_numpy() for name in ("family", "hash", "sketch")))
 
     return links.union(in_block_pairs(members, bucket_lines // 2).select("family", "low", "high", "node.*")
                        .groupBy("family", "low", "high").applyInArrow(link, "a long, b long"))
