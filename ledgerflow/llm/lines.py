@@ -54,9 +54,9 @@ _TASK_BYTES = 1_000_000
 _BUCKET_ROWS = 1_000_000
 # Lines of a bucket of which all pairs are compared by sketch.
 _FEW = 16
-# Pairs of lines from which on they are compared all at once, the longest such lines in blocks of 64 characters,
-# and how many kinds of characters are told apart there.
-_TOGETHER, _MOST_BLOCKS, _KINDS = 24, 16, 64
+# Pairs of lines, for each 64 characters of their length, from which on it pays to compare them all at once;
+# the longest such lines in blocks of 64; and how many kinds of characters are told apart there.
+_TOGETHER, _MOST_BLOCKS, _KINDS = 50, 16, 64
 
 # Words of 64 bits in the filter that keeps unlisted documents out of a shuffle: 2 MB, however many documents there are.
 _FILTER_WORDS = 1 << 18
@@ -305,7 +305,7 @@ class EditSearch:
         again = self._rare[one] & self._rare[other]
         for blocks in np.unique(self._blocks[one]).tolist():
             pairs = np.flatnonzero(self._blocks[one] == blocks)
-            if len(pairs) < _TOGETHER or not 0 < blocks <= _MOST_BLOCKS:
+            if len(pairs) < _TOGETHER * blocks or not 0 < blocks <= _MOST_BLOCKS:
                 again[pairs] = True
             else:
                 result[pairs] = self._within(one[pairs], other[pairs], allowed[pairs], blocks)

@@ -90,7 +90,7 @@ def test_edits_are_counted_like_the_full_table(a, b, allowed):
     assert lines.within_edits(a, b, allowed) == (row[-1] <= allowed)
 
 
-@given(st.lists(st.text("abc é" + "".join(map(chr, range(0x4E00, 0x4E50))), min_size=1, max_size=150), min_size=30, max_size=60), st.integers(50, 95))
+@given(st.lists(st.text("abc é" + "".join(map(chr, range(0x4E00, 0x4E50))), min_size=1, max_size=150), min_size=60, max_size=90), st.integers(50, 95))
 def test_comparing_with_many_lines_at_once_is_like_one_by_one(texts, percent):
     texts = [*texts, *(t[:5] + "c" + t[6:] for t in texts), texts[0] + "a"]
     others = np.arange(1, len(texts))
