@@ -130,6 +130,12 @@ class PartitionedTable:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.partition_column).parquet(self.path))
 
+    def clear(self, values: list) -> None:
+        """Leave the partitions of these values without rows."""
+        empty = self.spark.createDataFrame([], self.schema).drop(self.partition_column)
+        for value in values:
+            empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.path}/{self.partition_column}={value}")
+
     # commit log ------------------------------------------------------------
     def _marker(self, kind: str, batch_id: str) -> str:
         return f"{self.state_path}/{kind}/{batch_id}.json"
@@ -218,6 +224,14 @@ class IncrementalRefresh:
         self._stage_and_replace(batch_id, upsert(affected, delta, keys or self.merge_keys), {})
         return "merged"
 
+    def replace(self, batch_id: str, rows: DataFrame) -> list:
+        """Replace all rows of the partitions that ``rows`` has, restartably; returns these partitions' values."""
+        self.table.guard(rows.schema)
+        days = [r[0] for r in rows.select(self.table.partition_column).distinct().collect()]
+        if days:
+            self._stage_and_replace(batch_id, rows, {})
+        return days
+
     def _stage_and_replace(self, batch_id: str, merged: DataFrame, info: dict) -> None:
         t = self.table
         date_col = t.partition_column

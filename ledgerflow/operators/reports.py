@@ -304,3 +304,16 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
         out = out.unionByName(p)
     return out
 
+
+def column_controls(table: DataFrame, name: str) -> DataFrame:
+    """Control figures of each column from one scan: rows, NULLs, smallest and largest value as text, characters."""
+    figures, lines = [F.count("*").alias("_rows")], []
+    for i, field in enumerate(table.schema):
+        c, is_text = F.col(f"`{field.name}`"), field.dataType.typeName() == "string"
+        figures += [F.count(c).alias(f"_n{i}"), F.min(c).cast("string").alias(f"_low{i}"), F.max(c).cast("string").alias(f"_high{i}"),
+                    (F.coalesce(F.sum(F.length(c)), F.lit(0)) if is_text else F.lit(None)).cast("bigint").alias(f"_chars{i}")]
+        lines.append(F.struct(
+            F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"), F.lit(field.dataType.simpleString()).alias("data_type"),
+            F.col("_rows").alias("row_count"), (F.col("_rows") - F.col(f"_n{i}")).alias("null_count"),
+            F.col(f"_low{i}").alias("min_value"), F.col(f"_high{i}").alias("max_value"), F.col(f"_chars{i}").alias("total_chars")))
+    return table.agg(*figures).select(F.inline(F.array(*lines)))

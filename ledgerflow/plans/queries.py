@@ -9,6 +9,7 @@ reporting run: as of 2024-07-01, loaded at midnight UTC that day, run
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timezone
 
@@ -16,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.context import RunContext
-from ledgerflow.operators import enrich, fraud, identity, marts, quality, reports, sketches, staging
-from ledgerflow.plans import checks, history, refresh
+from ledgerflow.operators import current, enrich, fraud, identity, marts, quality, reports, sketches, staging, statements
+from ledgerflow.operators.incremental import PartitionedTable
+from ledgerflow.plans import checks, history, refresh, repair
 from ledgerflow.plans import warehouse as wh
 from ledgerflow.sources import feed
 from ledgerflow.sources.shared import written_for_now
@@ -120,6 +122,12 @@ def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.build_warehouse(spark, source_dir, REPORTING_RUN)
 
 
+def monthly_account_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Statement figures of every account for each month of the first half of 2024."""
+    raw = RawTables(spark, source_dir)
+    return statements.monthly_statements(raw.transactions, raw.accounts, date(2024, 1, 1), date(2024, 6, 1))
+
+
 FIRST_RELEASE_BEFORE = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
 
@@ -437,6 +445,22 @@ def resume_interrupted_refresh(spark: SparkSession, source_dir: str) -> DataFram
                                         partitions_per_chunk=1, interruptions=1)
 
 
+def repair_fact_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repair a fact kept by daily loads where it missed late rows; one line per date that was wrong.
+
+    Works on a copy of the fact, so that the one kept by the refresh stays as its loads left it.
+    """
+    raw = RawTables(spark, source_dir)
+    warehouse = wh.default_warehouse(spark)
+    batches = refresh.batch_days(raw.transactions)
+    rows = refresh.activity_with_load_day(raw, refresh.batch_context(batches[-1]))
+    name = f"fct_daily_transactions_repaired_{source_key(source_dir)}"
+    table = refresh.fact_table(spark, warehouse, name, f"{warehouse.path(name)}__state/{uuid.uuid4().hex}")
+    table.overwrite(refresh.replay_fact(spark, rows, batches, batches[-1]))
+    right = _run(spark, source_dir).fact.where(F.col("transaction_date") <= F.lit(batches[-1]))
+    return warehouse.write(repair.repair(table, right), "fact_repairs", namespace="audit")
+
+
 def late_row_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per daily load, the completed rows the look-back refresh never applies."""
     return refresh.late_row_impact(spark, RawTables(spark, source_dir))
@@ -474,6 +498,26 @@ def ingest_transaction_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.write(feed.well_formed(parsed), "transaction_feed", namespace="bronze")
 
 
+MERGE_BUCKETS = 64
+
+
+def merge_transaction_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fold the drop files into the transaction log: one current row per transaction, re-sent and corrected rows included.
+
+    The merged table is kept for each state of the log; feed rows without an ID go to quarantine.
+    """
+    warehouse = wh.default_warehouse(spark)
+    log = RawTables(spark, source_dir).transactions
+    rows = feed.well_formed(feed.parse_feed_lines(RawTables(spark, source_dir).feed_lines))
+    warehouse.write(rows.where("transaction_id IS NULL"), "transaction_feed_without_id", namespace="quarantine")
+    first = current.in_buckets(current.current_from_log(log), MERGE_BUCKETS)
+    table = PartitionedTable(spark, warehouse.path(f"transactions_{current.checksum(log)}", "current"), first.schema, "bucket")
+    if not table.exists():
+        table.overwrite(first)
+    current.merge_files(table, rows, MERGE_BUCKETS)
+    return table.read().select(*current.COLUMNS)
+
+
 def approx_distinct_merchants_per_account(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct merchants per account."""
     return sketches.distinct_merchants_per_account(RawTables(spark, source_dir).transactions)

@@ -608,6 +608,28 @@ LEFT JOIN versions v ON v.customer_id = o.customer_id AND v.valid_from <= t.tran
 WHERE t.status = 'completed'
 """
 
+# The last feed row of a transaction by file and line, else the last loaded row of the log.
+MERGE_TRANSACTION_FEED_SQL = f"""
+WITH feed AS ({INGEST_TRANSACTION_FEED_SQL}),
+fields AS (SELECT *, 1 AS origin, NULL::TIMESTAMPTZ AS loaded FROM feed WHERE transaction_id IS NOT NULL
+           UNION ALL SELECT * EXCLUDE (ingested_at), NULL, NULL, 0, ingested_at FROM transactions)
+SELECT * EXCLUDE (origin, loaded) FROM fields
+QUALIFY ROW_NUMBER() OVER (PARTITION BY transaction_id ORDER BY origin DESC, file_name DESC, line_number DESC, loaded DESC) = 1"""
+MONTHLY_ACCOUNT_STATEMENTS_SQL = """
+WITH t AS (SELECT * FROM transactions QUALIFY ROW_NUMBER() OVER (PARTITION BY transaction_id ORDER BY ingested_at DESC) = 1),
+c AS (SELECT account_id, transaction_date AS d, amount, transaction_type AS kind FROM t WHERE status = 'completed'),
+m AS (SELECT a.account_id, CAST(g.generate_series AS DATE) AS month_start FROM (SELECT DISTINCT account_id FROM accounts) a,
+             generate_series(DATE '2024-01-01', DATE '2024-06-01', INTERVAL 1 MONTH) g),
+s AS (SELECT m.account_id, m.month_start, COUNT(*) FILTER (WHERE c.d >= m.month_start) AS transaction_count,
+             COALESCE(SUM(amount) FILTER (WHERE kind = 'credit' AND d >= month_start), 0) AS total_credits,
+             COALESCE(SUM(amount) FILTER (WHERE kind = 'debit' AND d >= month_start), 0) AS total_debits,
+             COALESCE(SUM(amount) FILTER (WHERE kind = 'transfer' AND d >= month_start), 0) AS total_transfers,
+             COALESCE(SUM(CASE WHEN kind = 'debit' THEN amount * 0.01 WHEN kind = 'transfer' AND amount >= 1000 THEN amount * 0.005
+                               WHEN kind = 'transfer' AND amount < 1000 THEN 2.5 ELSE 0 END) FILTER (WHERE d >= month_start), 0) AS total_fees,
+             COALESCE(SUM(CASE kind WHEN 'credit' THEN amount WHEN 'debit' THEN -amount END) FILTER (WHERE d < month_start), 0) AS opening_net_change
+      FROM m LEFT JOIN c ON c.account_id = m.account_id AND c.d < m.month_start + INTERVAL 1 MONTH GROUP BY 1, 2)
+SELECT *, opening_net_change + total_credits - total_debits AS closing_net_change FROM s"""
+
 
 def by_query() -> dict[str, str]:
     """Reference SQL by job name: every ``<NAME>_SQL`` constant of this module."""

@@ -22,6 +22,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.sources.schemas import RAW_SCHEMAS
@@ -34,17 +35,22 @@ def read_raw(spark: SparkSession, source_dir: str, name: str, schema: T.StructTy
     return spark.read.schema(schema).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+# How text is kept whole in CSV files: quotes are doubled, and line breaks may stand between quotes.
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Load headed CSV files with declared types; an empty field is NULL.
+    """Load headed CSV files with declared types; an empty field is NULL, quoted or not.
 
+    All other text arrives unchanged, line breaks and backslashes included.
     ``FAILFAST`` rejects rows that do not fit the schema, and the header is
-    checked against the schema's column names.
+    checked against the schema's column names.  As a quoted field may hold line
+    breaks, one file is read by one task: large tables should come as many files.
     """
-    return (spark.read.schema(schema)
-            .option("header", True)
-            .option("mode", "FAILFAST")
-            .option("enforceSchema", False)
+    rows = (spark.read.schema(schema).options(**CSV_FORMAT, multiLine=True, mode="FAILFAST", enforceSchema=False, maxCharsPerColumn=-1)
             .csv(path))
+    return rows.select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+                         for f in schema])
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
