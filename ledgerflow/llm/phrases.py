@@ -39,6 +39,8 @@ ANCHOR = 5
 
 _SHARD_PASSAGES = 30_000
 _SLICE = 1_000_000
+# Distinct words up to which one character stands for each.
+_CHARACTERS = 1_100_000
 
 
 def _anchored(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -102,11 +104,20 @@ def _passages(docs: DataFrame, anchors: DataFrame, shards: int) -> DataFrame:
     return held.mapInArrow(cut, "shard int, doc_id long, first int, codes binary")
 
 
-def _as_text(codes: np.ndarray) -> str:
-    """One character for each word, numbered within the shard; surrogates are no characters."""
-    numbers = np.unique(codes, return_inverse=True)[1].ravel().astype("<u4") + 1
-    numbers[numbers >= 0xD800] += 0x800
-    return numbers.tobytes().decode("utf-32-le")
+def _as_text(codes: np.ndarray) -> tuple[str, int]:
+    """The words as characters, numbered within the shard, and how many characters stand for each word.
+
+    There are about 1.1 million characters.  A shard with more distinct words
+    takes two for each, from ranges of their own, so that no match can begin in
+    the middle of a word.
+    """
+    numbers = np.unique(codes, return_inverse=True)[1].ravel().astype("<u4")
+    width = 1 if numbers.max(initial=0) < _CHARACTERS else 2
+    if width == 2:
+        numbers = np.column_stack([numbers >> 16, (numbers & 0xFFFF) + 0x20000]).ravel()
+    numbers = numbers + np.uint32(1)
+    numbers[numbers >= 0xD800] += 0x800  # surrogates are no characters
+    return numbers.astype("<u4").tobytes().decode("utf-32-le"), width
 
 
 def _locate(shard: pa.Table) -> pa.Table:
@@ -118,15 +129,15 @@ def _locate(shard: pa.Table) -> pa.Table:
     for doc, part in zip(docs, parts):
         low, high = holders.get(part, (doc, doc))
         holders[part] = min(low, doc), max(high, doc)
-    text = _as_text(np.frombuffer(b"".join(holders), dtype="<u4"))
-    stops = np.cumsum([len(part) // 4 for part in holders]).tolist()
+    text, width = _as_text(np.frombuffer(b"".join(holders), dtype="<u4"))
+    stops = np.cumsum([len(part) // 4 * width for part in holders]).tolist()
     passages = dict(zip(holders, [text[a:b] for a, b in zip([0, *stops], stops)]))
 
     windows: dict[str, tuple[int, int]] = {}
     for part, (low, high) in holders.items():
         passage = passages[part]
-        for i in range(len(passage) - WINDOW + 1):
-            window = passage[i:i + WINDOW]
+        for i in range(0, len(passage) - WINDOW * width + 1, width):
+            window = passage[i:i + WINDOW * width]
             known = windows.get(window)
             windows[window] = (min(low, known[0]), max(high, known[1])) if known else (low, high)
     automaton = ahocorasick.Automaton()
@@ -134,7 +145,8 @@ def _locate(shard: pa.Table) -> pa.Table:
         if low < high:
             automaton.add_word(window, low)
     automaton.make_automaton()
-    hits = {part: list(automaton.iter(passage)) for part, passage in passages.items()} if len(automaton) else {}
+    hits = {part: [(last // width, earliest) for last, earliest in automaton.iter(passage)]
+            for part, passage in passages.items()} if len(automaton) else {}
 
     spans = []
     for doc, first, part in zip(docs, firsts, parts):

@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from ledgerflow.llm import phrases
 from tests.llm.conftest import words
 
@@ -38,3 +41,13 @@ def test_removed_words_match_a_full_search(spark, small_dir, odd_docs, odd_rows,
     assert removed(spark.createDataFrame(rows, "doc_id long, text string")) == searched(rows)
     assert removed(odd_docs) == searched([(r[0], r[1]) for r in odd_rows])
     assert removed(no_docs) == {}
+
+
+def test_shards_take_more_distinct_words_than_there_are_characters():
+    """A made-up shard in which 26 of 1.3 million words repeat."""
+    codes = np.arange(1_300_000, dtype="<u4")
+    parts = [codes[i:i + 26].tobytes() for i in range(0, len(codes), 26)]
+    docs = [*range(len(parts)), len(parts)]
+    shard = pa.table({"doc_id": pa.array(docs, pa.int64()), "first": pa.array([0] * len(docs), pa.int32()),
+                      "codes": pa.array([*parts, codes[5:18].tobytes() + codes[:13].tobytes()], pa.binary())})
+    assert phrases._locate(shard).to_pylist() == [{"doc_id": len(parts), "start": 0, "stop": 26}]
