@@ -5,8 +5,9 @@
    their length.
 2. Lines of ``MIN_CHARACTERS`` or more also get min-hashes of their runs of
    ``RUN`` characters.  Lines that agree in one of ``BANDS`` groups of them meet
-   in a bucket, and a sketch tells there which are worth comparing.  Lines
-   joined by chains of such pairs form a family.
+   in a bucket, and a sketch tells there which are worth comparing.  A pair
+   whose min-hashes hardly agree elsewhere met by chance and is dropped.  Lines
+   joined by chains of the other pairs form a family.
 3. Within a family, lines with near sketches are confirmed by edit distance.
    Neither step gives all pairs of a group of near copies, only as many as
    hold it together.
@@ -40,6 +41,8 @@ MAX_BITS = 15  # of the 56 in which near sketches may differ
 RUN = 5  # characters
 BANDS, BAND = 20, 3
 MINIMA = BANDS * BAND
+MIN_SHARED = 10  # min-hashes in which the lines of a pair must agree
+_KEY_BITS = (11, 11, 10)  # of each min-hash in the key of its bucket
 _FUNCTIONS = np.random.default_rng(5).integers(0, 1 << 32, (MINIMA, 2), dtype=np.uint32) | np.array([0, 1], dtype=np.uint32)
 # Steps of the length per power of e; lengths 80% alike are at most 5 steps apart.
 _LENGTH_STEPS, _MAX_STEPS = 20, 5
@@ -78,7 +81,9 @@ def _sketches(words: Words, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     The first two come from the smallest values that hash functions take on the line's
     runs of ``RUN`` characters, spaces left out.  Two lines agree in one of
     them as often as they share runs.  The sketch has one bit of each of 56
-    such values and, in its last byte, the logarithm of the length.
+    such values and, in its last byte, the logarithm of the length.  A key holds
+    some bits of each of its ``BAND`` values side by side, so that keys also tell
+    in how many values two lines agree.
     """
     sizes = words.stop - words.start
     inside = np.zeros(len(words.data) + 1, dtype=np.int8)
@@ -106,9 +111,9 @@ def _sketches(words: Words, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     scale = np.minimum(np.log(length) * _LENGTH_STEPS, 255).astype(np.uint8)
     sketch = np.ascontiguousarray(np.vstack([np.packbits(bits, axis=0), scale]).T).view(np.int64).ravel()
     keys = np.zeros((BANDS, len(starts)), dtype=np.uint64)
-    for i in range(BAND):
-        keys = mixed(keys * np.uint64(31) + minima[i::BAND] + np.uint64(1))
-    return sketch, np.ascontiguousarray((keys >> np.uint64(32)).astype(np.uint32).view(np.int32).T), length
+    for i, width in enumerate(_KEY_BITS):
+        keys = keys << np.uint64(width) | mixed(minima[i::BAND] + np.uint64(1)) >> np.uint64(64 - width)
+    return sketch, np.ascontiguousarray(keys.astype(np.uint32).view(np.int32).T), length
 
 
 def line_signatures(docs: DataFrame) -> DataFrame:
@@ -366,6 +371,34 @@ def _maybe_listed(docs: DataFrame, doc_id: Column, listed: DataFrame, listed_id:
     return placed.where(hit).select(docs.columns), placed.where(~hit).select(docs.columns)
 
 
+def _not_by_chance(links: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The links between lines that agree in at least ``MIN_SHARED`` min-hashes.
+
+    Among millions of lines, many pairs share one bucket and a near sketch by
+    chance.  Left in, they would chain most lines of a language into one family.
+    """
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"))
+    held, _ = _maybe_listed(distinct.select("hash", "bands"), F.col("hash"), ends, "node")
+    one, other = (held.select(F.col("hash").alias(f"_{end}"), F.col("bands").alias(f"{end}_bands")) for end in "ab")
+    masks = np.array([0xFFE00000, 0x001FFC00, 0x000003FF], dtype=np.uint32).view(np.int32).tolist()
+    equal = " + ".join(f"int(((p ^ q) & {mask}) = 0)" for mask in masks)
+    shared = F.expr(f"aggregate(zip_with(a_bands, b_bands, (p, q) -> {equal}), 0, (n, m) -> n + m)")
+    return (links.join(one, F.col("a") == F.col("_a")).join(other, F.col("b") == F.col("_b"))
+            .where(shared >= MIN_SHARED).select("a", "b"))
+
+
+def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines that each text is wanted for, in lower case and with single spaces; each text is split once."""
+    for batch in in_slices(batches, "text"):
+        found = []
+        for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist()):
+            lines = (text or "").lower().split("\n")
+            found += [(at["node"], at["sketch"], " ".join(lines[at["line"]].split())) for at in wanted if at["line"] < len(lines)]
+        hashes, sketches, texts = zip(*found) if found else ((), (), ())
+        yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64()), pa.array(sketches, pa.int64()), pa.array(texts, pa.string())],
+                                         ["hash", "sketch", "line"])
+
+
 def _confirmed(docs: DataFrame, families: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
     """Links between lines of a family that are alike by sketch and by edit distance."""
     members = write_through(families.join(distinct, F.col("node") == F.col("hash"))
@@ -374,9 +407,7 @@ def _confirmed(docs: DataFrame, families: DataFrame, distinct: DataFrame, percen
         F.collect_list(F.struct("node", "sketch", "first.line")).alias("wanted"))
     texts, _ = _maybe_listed(docs.select(F.col("doc_id").cast("long"), "text"), F.col("doc_id"), members, "first.doc_id")
     held = texts.join(places, F.col("doc_id") == F.col("_of"))
-    lines = (held.select(F.split(F.lower("text"), "\n").alias("lines"), F.explode("wanted").alias("at"))
-             .select(F.col("at.node").alias("hash"), "at.sketch",
-                     F.trim(F.regexp_replace(F.get("lines", F.col("at.line")), r"\s+", " ")).alias("line")).where("line IS NOT NULL"))
+    lines = held.select("text", "wanted").mapInArrow(_wanted_lines, "hash long, sketch long, line string")
     dealt = in_block_pairs(members.select("family", "node", "size"), _FAMILY_BYTES)
 
     def confirm(group: pa.Table) -> pa.Table:
@@ -405,7 +436,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     distinct = write_through(signed.groupBy("hash").agg(
         F.min(F.struct("doc_id", "line")).alias("first"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands"),
         F.max("size").alias("size"), F.count("*").alias("n")), "distinct-lines")
-    groups = connected_components(_confirmed(docs, connected_components(_families(distinct)), distinct, percent))
+    links = write_through(_families(distinct).distinct(), "line-links")
+    families = connected_components(_not_by_chance(links, distinct))
+    groups = connected_components(_confirmed(docs, families, distinct, percent))
     grouped = distinct.join(groups, F.col("hash") == F.col("node"), "left").withColumn("group", F.coalesce("component", "hash"))
     kept = grouped.where("node IS NOT NULL").groupBy(F.col("group").alias("_group")).agg(F.min("first").alias("stays"))
     repeated = (grouped.where("n > 1 OR node IS NOT NULL").join(kept, F.col("group") == F.col("_group"), "left")
