@@ -8,6 +8,8 @@ account with a large share of all rows costs no more than any other.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,3 +70,23 @@ def merchant_heavy_hitters(transactions: DataFrame, share: float = 0.01) -> Data
     debits = transactions.where((F.col("status") == "completed") & (F.col("transaction_type") == "debit")
                                 & F.col("merchant_name").isNotNull()).select("merchant_name")
     return heavy_hitters(debits, "merchant_name", share)
+
+
+def daily_account_summaries(transactions: DataFrame) -> DataFrame:
+    """A mergeable summary of the accounts with completed activity on each date.
+
+    Distinct counts of single days can't be added up, but these summaries can be
+    merged for any period.  Each takes at most 32 KB and errs by about 0.6%.
+    """
+    return (transactions.where("status = 'completed' AND account_id IS NOT NULL").groupBy("transaction_date")
+            .agg(F.hll_sketch_agg(F.xxhash64("account_id"), 15).alias("accounts")))
+
+
+def rolling_active_accounts(summaries: DataFrame, first: date, last: date, periods: tuple[int, ...] = (7, 30, 90)) -> DataFrame:
+    """For every day from ``first`` to ``last``, accounts active in the periods that end on it, from daily summaries alone."""
+    days = summaries.sparkSession.range((last - first).days + 1).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("activity_date"))
+    reached = summaries.select("accounts", "transaction_date", F.explode(F.sequence(F.lit(0), F.lit(max(periods) - 1))).alias("age")).select(
+        "accounts", "age", F.date_add("transaction_date", F.col("age")).alias("activity_date")).where(F.col("activity_date").between(first, last))
+    merged = reached.groupBy("activity_date").agg(*[
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < n, F.col("accounts")))).alias(f"active_{n}d") for n in periods])
+    return days.join(merged, "activity_date", "left").na.fill(0)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.context import RunContext
-from ledgerflow.operators import current, enrich, fraud, identity, marts, quality, reports, sketches, staging, statements
+from ledgerflow.operators import current, enrich, fraud, identity, marts, merchants, quality, reports, sketches, splits, staging, statements
 from ledgerflow.operators.incremental import PartitionedTable
 from ledgerflow.plans import checks, history, refresh, repair
 from ledgerflow.plans import warehouse as wh
@@ -569,3 +569,32 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     t = RawTables(spark, source_dir).transactions
     bounds = t.agg(F.min("transaction_date").alias("start_date"), F.max("transaction_date").alias("end_date"))
     return marts.dim_date(bounds)
+
+
+def build_dim_merchants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per merchant, the spellings of its name merged."""
+    return wh.default_warehouse(spark).write(merchants.dim_merchants(RawTables(spark, source_dir).transactions), "dim_merchants")
+
+
+def categorize_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill in missing categories with a model trained on the categorised transactions.
+
+    Its accuracy on held-out transactions is written to ``audit/category_model_metrics``.
+    """
+    warehouse = wh.default_warehouse(spark)
+    described = merchants.with_features(RawTables(spark, source_dir).transactions)
+    result = warehouse.write(merchants.categorized(described, merchants.train_categories(described)), "categorized_transactions")
+    warehouse.write(merchants.held_out_accuracy(result), "category_model_metrics", namespace="audit")
+    return result
+
+
+def find_split_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts that split money into transfers below the high-value limit, but above it within a week."""
+    return splits.split_transfers(current.current_from_log(RawTables(spark, source_dir).transactions))
+
+
+def rolling_active_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts active in the 7, 30 and 90 days up to each day of the first half of 2024, from stored daily summaries."""
+    summaries = sketches.daily_account_summaries(RawTables(spark, source_dir).transactions)
+    stored = wh.default_warehouse(spark).write(summaries, "daily_account_summaries", namespace="summaries")
+    return sketches.rolling_active_accounts(stored, date(2024, 1, 1), date(2024, 6, 30))
