@@ -61,6 +61,9 @@ _FEW = 16
 # the longest such lines in blocks of 64; and how many kinds of characters are told apart there.
 _TOGETHER, _MOST_BLOCKS, _KINDS = 50, 16, 64
 
+# Lengths of the pieces in which equal parts of two lines are passed over, and characters that must agree after a difference.
+_COMMON_STEPS, _MEETING = tuple(1 << n for n in range(9, -1, -1)), 12
+
 # Words of 64 bits in the filter that keeps unlisted documents out of a shuffle: 2 MB, however many documents there are.
 _FILTER_WORDS = 1 << 18
 
@@ -247,6 +250,31 @@ def _families(distinct: DataFrame, bucket_lines: int = _BUCKET_LINES) -> DataFra
                        .groupBy("family", "low", "high").applyInArrow(link, "a long, b long"))
 
 
+def surely_within_edits(a: str, b: str, allowed: int) -> bool:
+    """A quick test for most near copies: when true, at most ``allowed`` edits turn a into b; when false, more may or may not be needed.
+
+    Passes over what both have in common.  Where they part, it goes on at the
+    next characters of a that b holds nearby, and counts all in between as replaced.
+    """
+    i = j = 0
+    while True:
+        for step in _COMMON_STEPS:
+            part = a[i:i + step]
+            while part and part == b[j:j + step]:
+                i, j = i + len(part), j + len(part)
+                part = a[i:i + step] if step == _COMMON_STEPS[0] else ""
+        if max(len(a) - i, len(b) - j) <= allowed:
+            return True
+        for start in range(i, min(i + allowed + 1, len(a)), 3):
+            found = b.find(a[start:start + _MEETING], j, j + allowed + _MEETING)
+            if found >= 0:
+                break
+        else:
+            return False
+        allowed -= max(start - i, found - j)
+        i, j = start, found
+
+
 def within_edits(a: str, b: str, allowed: int) -> bool:
     """Whether at most ``allowed`` characters must be inserted, deleted or replaced to turn a into b.
 
@@ -306,6 +334,13 @@ class EditSearch:
     def near(self, one: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
         """Which lines of ``one`` are at least ``percent`` alike to those of ``other``."""
         allowed = np.maximum(self._length[one], self._length[other]) * (100 - percent) // 100
+        result = np.array([surely_within_edits(self._lines[a], self._lines[b], n)
+                           for a, b, n in zip(one.tolist(), other.tolist(), allowed.tolist())], dtype=bool)
+        unsure = np.flatnonzero(~result)
+        result[unsure] = self._compared(one[unsure], other[unsure], allowed[unsure])
+        return result
+
+    def _compared(self, one: np.ndarray, other: np.ndarray, allowed: np.ndarray) -> np.ndarray:
         result = np.ones(len(one), dtype=bool)
         again = self._rare[one] & self._rare[other]
         for blocks in np.unique(self._blocks[one]).tolist():

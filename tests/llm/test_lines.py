@@ -90,6 +90,25 @@ def test_edits_are_counted_like_the_full_table(a, b, allowed):
     assert lines.within_edits(a, b, allowed) == (row[-1] <= allowed)
 
 
+@given(st.text("ab c", min_size=30, max_size=90), st.lists(st.tuples(st.integers(0, 90), st.integers(0, 9), st.text("abx", max_size=6)), max_size=4),
+       st.integers(0, 40))
+def test_quick_acceptance_never_takes_lines_that_need_more_edits(a, changes, allowed):
+    b = a
+    for place, gone, new in changes:
+        b = b[:place] + new + b[place + gone:]
+    if lines.surely_within_edits(a, b, allowed):
+        assert lines.within_edits(a, b, allowed)
+
+
+def test_quick_acceptance_takes_lines_with_few_changed_words():
+    line = words(23, 80)
+    edited = line.split()
+    edited[10], edited[40] = "changed", "words"
+    del edited[60]
+    assert lines.surely_within_edits(line, " ".join(edited), len(line) // 5)
+    assert not lines.surely_within_edits(line, words(24, 80), len(line) // 5)
+
+
 @given(st.lists(st.text("abc é" + "".join(map(chr, range(0x4E00, 0x4E50))), min_size=1, max_size=150), min_size=60, max_size=90), st.integers(50, 95))
 def test_comparing_with_many_lines_at_once_is_like_one_by_one(texts, percent):
     texts = [*texts, *(t[:5] + "c" + t[6:] for t in texts), texts[0] + "a"]
