@@ -35,7 +35,7 @@ def quality_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
 def token_length_answers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token totals, cut totals and quantiles of the documents for every context limit."""
     encoded = lengths.with_lengths(_read(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
-    return lengths.by_limit(lengths.histogram(encoded))
+    return lengths.by_limit(write_through(lengths.histogram(encoded), "token-lengths"))
 
 
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
