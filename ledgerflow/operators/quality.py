@@ -20,8 +20,10 @@ from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerflow.functions.rules import count_where
+from ledgerflow.sources.shared import write_through
 
 # Names that reports give to the kinds of column checks.
 CHECK_NAMES = {"unique": "check_unique_keys", "not_null": "check_not_null", "accepted_values": "check_accepted_values",
@@ -253,19 +255,36 @@ def row_count_equals(df: DataFrame, expected: int) -> DataFrame:
         _status(F.col("row_count") == expected).alias("status"))
 
 
-def statistics_between(df: DataFrame, column: str, bounds: dict[str, tuple[float, float]]) -> DataFrame:
-    """Named statistics of a column checked against inclusive bounds.
+def exact_median(df: DataFrame, column: str) -> DataFrame:
+    """The median of a column's values as one row with the double ``median``; NULL when there is no value.
 
-    ``median`` is exact: Spark's percentile keeps a count per distinct value
-    and merges partial maps, so memory follows the number of distinct
-    amounts, not of rows.  ``stddev_samp`` and ``mean`` are algebraic.
+    Rows are counted per value and the counts are put in order in ranges, one
+    to a task.  The totals of the ranges tell which of them holds the middle
+    row, or the middle two, and only that one is searched.  So no task sees
+    all distinct values.
     """
-    stats = {
-        "median": F.median(F.col(column)),
-        "stddev_samp": F.stddev_samp(F.col(column).cast("double")),
-        "mean": F.avg(F.col(column).cast("double")),
-    }
-    values = df.where(F.col(column).isNotNull()).agg(*[stats[name].cast("double").alias(name) for name in bounds])
+    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    ranged = write_through(counts.repartitionByRange("value").withColumn("range", F.spark_partition_id()), "value-counts")
+    # One row per range from here to the join.
+    ranges = Window.orderBy("range")
+    total, before = F.sum("rows").over(Window.partitionBy()), F.sum("rows").over(ranges) - F.col("rows")
+    middle = (ranged.groupBy("range").agg(F.sum("n").alias("rows"))
+              .select(F.col("range").alias("_range"), "rows", before.alias("before"),
+                      F.floor((total + 1) / 2).alias("low"),
+                      (F.floor(total / 2) + 1).alias("high"))
+              .where((F.col("before") < F.col("high")) & (F.col("before") + F.col("rows") >= F.col("low"))))
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("range").orderBy("value"))
+    return (ranged.join(F.broadcast(middle), F.col("range") == F.col("_range")).withColumn("upto", upto)
+            .where((F.col("upto") - F.col("n") < F.col("high")) & (F.col("upto") >= F.col("low")))
+            .agg(F.avg(F.col("value").cast("double")).alias("median")))
+
+
+def statistics_between(df: DataFrame, column: str, bounds: dict[str, tuple[float, float]]) -> DataFrame:
+    """Named statistics of a column (``median``, ``stddev_samp``, ``mean``) checked against inclusive bounds."""
+    number = F.col(column).cast("double")
+    values = df.agg(F.stddev_samp(number).alias("stddev_samp"), F.avg(number).alias("mean"))
+    if "median" in bounds:
+        values = values.withColumn("median", exact_median(df, column).scalar())
     rows = F.explode(F.array(*[
         F.struct(F.lit(name).alias("statistic"), F.col(name).alias("value"),
                  F.lit(float(lo)).alias("lower_bound"), F.lit(float(hi)).alias("upper_bound"))

@@ -26,6 +26,7 @@ from ledgerflow.functions.rules import amount_if_type, count_where, mean_as_doub
 from ledgerflow.operators import enrich, marts, staging
 from ledgerflow.operators.incremental import IncrementalRefresh, PartitionedTable
 from ledgerflow.plans.refresh import FACT_SCHEMA
+from ledgerflow.streaming.sources import keep_state_on_disk
 
 _STATE_COLUMNS = ["transaction_count", "total_amount", "_amount_count", "min_amount", "max_amount", "total_debits",
                   "total_credits", "total_transfers", "total_fees", "_categories", "high_value_count",
@@ -68,6 +69,7 @@ def to_fact_rows(state: DataFrame, run_id: F.Column, stamp: F.Column) -> DataFra
 def start_fact_stream(transactions: DataFrame, accounts: DataFrame, customers: DataFrame, ctx: RunContext,
                       sink_path: str, checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
     """Start maintaining the fact from a transaction stream."""
+    keep_state_on_disk(transactions.sparkSession)
     staged = staging.stage_transactions(transactions, ctx)
     enriched = enrich.enrich_transactions(staged, accounts, customers, ctx)
     state = group_state(enriched)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow.context import RunContext
 from ledgerflow.functions.rules import count_where, risk_flag, utc_date
 from ledgerflow.operators.enrich import account_owners
+from ledgerflow.streaming.sources import keep_state_on_disk
 
 KNOWN_TYPES = ("debit", "credit", "transfer")
 
@@ -46,6 +47,7 @@ def start_quality_monitor(transactions: DataFrame, sink_path: str, checkpoint_pa
 
     Each micro-batch replaces exactly the partitions of the days it updated.
     """
+    keep_state_on_disk(transactions.sparkSession)
     counts = load_day_quality(transactions)
 
     def write_days(batch: DataFrame, batch_id: int) -> None:
@@ -88,6 +90,7 @@ def high_value_alerts(transactions: DataFrame, accounts: DataFrame, customers: D
 def start_alerts(transactions: DataFrame, accounts: DataFrame, customers: DataFrame, ctx: RunContext,
                  sink_path: str, checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
     """Append alerts to a Parquet sink (exactly once through the sink's log)."""
+    keep_state_on_disk(transactions.sparkSession)
     writer = (high_value_alerts(transactions, accounts, customers, ctx).writeStream.outputMode("append")
               .format("parquet").option("path", sink_path).option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -16,3 +16,16 @@ def transaction_stream(spark: SparkSession, landing_dir: str, files_per_trigger:
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(landing_dir)
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let streams started from now on hold their state in RocksDB on the executors' disks.
+
+    Only changes go to the checkpoint with each batch.  A session that names a
+    state store keeps its choice, and a restarted stream keeps the store it
+    began with.
+    """
+    store = "spark.sql.streaming.stateStore"
+    if f"{store}.providerClass" not in spark.conf.getAll:
+        spark.conf.set(f"{store}.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        spark.conf.set(f"{store}.rocksdb.changelogCheckpointing.enabled", "true")

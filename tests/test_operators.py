@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import statistics
 from datetime import date
 from decimal import Decimal
 
+import pytest
 
-from ledgerflow.operators import identity, sketches
+from ledgerflow.operators import identity, quality, sketches
 from ledgerflow.plans import history, queries
 from ledgerflow.sources import feed
 from ledgerflow.sources.schemas import CUSTOMER_SNAPSHOTS, CUSTOMERS, FEED_LINES
@@ -134,3 +136,24 @@ def test_feed_parsing_edge_cases(spark):
     assert reasons == {4: "bad date", 5: "bad date", 6: "bad amount", 7: "bad amount", 8: "bad amount",
                        9: "field count or quoting", 10: "field count or quoting", 11: "empty line",
                        12: "repeated header"}
+
+
+@pytest.mark.parametrize("values", [[], [None], [5], [1, 2], [3, 1, 2], [1, 1, 1, 9], [1, 1, 9, 9], [None, -4, 7, 7, 0, 7],
+                                    [n * n % 1009 for n in range(2001)], [n * 7919 % 5003 for n in range(4000)]])
+def test_exact_median_is_the_middle_value(spark, values):
+    df = spark.createDataFrame([(v if v is None else Decimal(v) / 100,) for v in values], "amount decimal(12,2)").repartition(3)
+    known = [v / 100 for v in values if v is not None]
+    found = quality.exact_median(df, "amount").collect()
+    assert [r["median"] for r in found] == [pytest.approx(statistics.median(known)) if known else None]
+
+
+def test_exact_median_between_two_ranges(spark):
+    """Without merged partitions, four values lie in ranges of their own."""
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        for count in (4, 5, 20_000):
+            assert quality.exact_median(spark.range(count), "id").first()["median"] == (count - 1) / 2
+    finally:
+        spark.conf.set(merging, before)

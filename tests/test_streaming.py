@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +66,8 @@ def test_stream_fact_equals_batch_fact_across_a_restart(spark, scratch, world):
             _land(frames[1:], landing)
         q = fact.start_fact_stream(transaction_stream(spark, landing, 1), accounts, customers, CTX, sink, ck)
         q.awaitTermination()
+    # The stream's state lies in RocksDB, of which the checkpoint holds the changes.
+    assert list(Path(ck).glob("state/0/*/*.changelog"))
     streamed = fact.read_fact(spark, sink).drop("created_at", "updated_at", "run_id")
     everything = frames[0].unionByName(frames[1]).unionByName(frames[2])
     staged = staging.stage_transactions(everything, CTX)
