@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from ledgerflow.llm import lines
+from ledgerflow.llm.groups import spanning_links_together
 from tests.llm.conftest import words
 
 LONG = words(21, 60)
@@ -118,6 +119,34 @@ def test_comparing_with_many_lines_at_once_is_like_one_by_one(texts, percent):
     assert near.tolist() == [lines.within_edits(texts[0], t, n) for t, n in zip(texts[1:], limit)]
 
 
+def test_long_lines_of_the_same_words_are_told_apart_without_a_full_comparison():
+    dice = random.Random(6)
+    texts = [" ".join(dice.choice(["tion", "the", "ing,", "and", "erth", "haes", "on.", "ble"]) + dice.choice("abcdef") for _ in range(200)) for _ in range(60)]
+    near = [t[:300] + "x" * dice.randrange(150) + t[300 + dice.randrange(150):] for t in texts]
+    search = lines.EditSearch(texts + near)
+    one, other = np.triu_indices(len(texts) * 2, 1)
+    allowed = np.maximum(search._length[one], search._length[other]) // 5
+    apart, copies = search._surely_apart(one, other, allowed), other - one == len(texts)
+    assert apart[~copies].mean() > 0.95
+    few = np.concatenate([np.flatnonzero(copies), np.flatnonzero(apart)[::40]])
+    assert not any(apart[i] and lines.within_edits(search._lines[one[i]], search._lines[other[i]], int(allowed[i])) for i in few)
+
+
+@given(st.lists(st.lists(st.integers(0, 12), max_size=40), max_size=5), st.integers(1, 200))
+def test_searching_groups_side_by_side_connects_all_that_chains_connect(groups, pairs):
+    values = np.array([v for g in groups for v in g], dtype=np.int64)
+    sizes = np.array([len(g) for g in groups if g], dtype=np.int64)
+    if not len(values):
+        return
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("ledgerflow.llm.groups._PAIRS", pairs)
+        links = spanning_links_together(np.cumsum(sizes) - sizes, len(values), lambda a, b: abs(values[a] - values[b]) == 3)
+    group = np.repeat(np.arange(len(sizes)), sizes)
+    near = [(i, j) for i in range(len(values)) for j in range(i) if group[i] == group[j] and abs(values[i] - values[j]) == 3]
+    assert {tuple(sorted(link, reverse=True)) for link in links.tolist()} <= set(near)
+    assert _groups(len(values), links.tolist()) == _groups(len(values), near)
+
+
 def test_odd_rows_keep_their_columns(odd_docs, no_docs):
     cleaned = lines.drop_repeated_lines(odd_docs)
     assert cleaned.columns == [*odd_docs.columns, "n_lines_removed"]
