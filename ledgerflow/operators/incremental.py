@@ -65,6 +65,17 @@ def upsert(target: DataFrame, delta: DataFrame, keys: list[str]) -> DataFrame:
     return kept.unionByName(delta.select(*target.columns))
 
 
+def gathered(df: DataFrame, column: str) -> DataFrame:
+    """Bring rows with the same ``column`` together before a partitioned write, so that each partition gets few files.
+
+    Adaptive execution sizes the tasks.  It is off in the micro-batches of a
+    stateful stream, where a rebalance hint does nothing, so rows are hashed there.
+    """
+    if df.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        return df.hint("rebalance", column)
+    return df.repartition(column)
+
+
 def lookback_cutoff(target: DataFrame, date_column: str, days: int = 1) -> date | None:
     """The target's latest date minus ``days``; None for an empty target.
 
@@ -118,15 +129,13 @@ class PartitionedTable:
 
     def overwrite(self, df: DataFrame) -> None:
         """Replace the whole table (a full build)."""
-        (df.select(*self.schema.fieldNames())
-         .hint("rebalance", self.partition_column)
+        (gathered(df.select(*self.schema.fieldNames()), self.partition_column)
          .write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(self.partition_column).parquet(self.path))
 
     def replace_partitions(self, df: DataFrame) -> None:
         """Replace exactly the date partitions present in ``df``."""
-        (df.select(*self.schema.fieldNames())
-         .hint("rebalance", self.partition_column)
+        (gathered(df.select(*self.schema.fieldNames()), self.partition_column)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.partition_column).parquet(self.path))
 
@@ -219,9 +228,11 @@ class IncrementalRefresh:
             # One row per touched calendar day comes back to the driver.
             days = [r[0] for r in delta.select(date_col).distinct().collect()]
             affected = t.read().where(F.col(date_col).isin(days))
+            merged = upsert(affected, delta, keys or self.merge_keys)
         else:
-            affected = t.spark.createDataFrame([], t.schema)
-        self._stage_and_replace(batch_id, upsert(affected, delta, keys or self.merge_keys), {})
+            guard_schema(t.schema, delta.schema)
+            merged = delta.select(*t.schema.fieldNames())
+        self._stage_and_replace(batch_id, merged, {})
         return "merged"
 
     def replace(self, batch_id: str, rows: DataFrame) -> list:
@@ -236,7 +247,7 @@ class IncrementalRefresh:
         t = self.table
         date_col = t.partition_column
         stage = f"{t.state_path}/staged/{batch_id}"
-        merged.hint("rebalance", date_col).write.mode("overwrite").partitionBy(date_col).parquet(stage)
+        gathered(merged, date_col).write.mode("overwrite").partitionBy(date_col).parquet(stage)
         marker = {"batch_id": batch_id, "stage": stage, **info}
         t.storage.write_text(t._marker("pending", batch_id), json.dumps(marker))
         self.hook("staged", 0)

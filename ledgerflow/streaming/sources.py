@@ -7,14 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.sources.schemas import TRANSACTIONS
 
 
-def transaction_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+def transaction_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None,
+                       bytes_per_trigger: int | None = None) -> DataFrame:
     """Stream of raw transactions from Parquet files landing in ``landing_dir``.
 
-    Files are taken oldest first; ``files_per_trigger`` bounds each micro-batch.
+    Files are taken oldest first.  ``bytes_per_trigger`` or
+    ``files_per_trigger`` bounds each micro-batch.  Prefer bytes where loads
+    land as many files: each micro-batch has a fixed cost, and a bound on files
+    multiplies it by their number.
     """
     reader = spark.readStream.schema(TRANSACTIONS)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     return reader.parquet(landing_dir)
 
 

@@ -110,3 +110,16 @@ def test_rows_that_land_a_week_late_are_counted_and_alerted(spark, scratch, worl
     monitors.start_alerts(transaction_stream(spark, landing, 1), accounts, customers, CTX, f"{out}/a", f"{out}/ac").awaitTermination()
     assert {r.load_day.day: r.rows_loaded for r in monitors.read_quality(spark, f"{out}/q").collect()} == {3: 1, 10: 1, 12: 1}
     assert {r.transaction_id for r in monitors.read_alerts(spark, f"{out}/a").collect()} == {"L3", "L10", "L12"}
+
+
+def test_a_micro_batch_takes_many_small_files_and_writes_few(spark, scratch, world):
+    customers, _, _ = world
+    landing, sink, ck = f"{scratch}/many/landing", f"{scratch}/many/sink", f"{scratch}/many/ck"
+    # Made-up activity of one day on many accounts, landed as several files.
+    rows = [(f"M{i}", f"X{i}", date(2024, 3, 1), Decimal("5.00"), "debit", "completed", "m", "food", _ts(1)) for i in range(40)]
+    owned = spark.createDataFrame([(f"X{i}", "C1", "checking", "active", date(2020, 1, 1), None, Decimal("1.00")) for i in range(40)], ACCOUNTS)
+    _land([spark.createDataFrame(rows[i::4], TRANSACTIONS) for i in range(4)], landing)
+    fact.start_fact_stream(transaction_stream(spark, landing, bytes_per_trigger=1 << 30), owned, customers, CTX, sink, ck).awaitTermination()
+    assert [p.name for p in Path(f"{ck}/offsets").iterdir() if not p.name.startswith(".")] == ["0"]
+    assert fact.read_fact(spark, sink).count() == 40
+    assert len(list(Path(sink).glob("transaction_date=2024-03-01/*.parquet"))) == 1
