@@ -112,9 +112,20 @@ def _risk_count() -> Column:
     return F.sum(F.when(F.col("_risky"), F.col("_n")).otherwise(F.lit(0))).cast("bigint")
 
 
+# Parts into which the customers of a date are dealt, so that a busy date is not one task's work.
+_PARTS_PER_DATE = 8
+
+
 def daily_fact_measures(activity: DataFrame) -> DataFrame:
-    """Completed activity per date, customer and account, without audit columns."""
-    agg = (activity.groupBy(*FACT_KEYS)
+    """Completed activity per date, customer and account, without audit columns.
+
+    Rows are shuffled once, by date and a part of the customers.  That holds
+    each group together for all steps of the aggregation, and leaves each date
+    in few tasks, so that the result can be written by date as it is.
+    """
+    part = F.pmod(F.hash("customer_id"), F.lit(_PARTS_PER_DATE))
+    dealt = activity.withColumn("_part", part).repartition("transaction_date", "_part")
+    agg = (dealt.groupBy(*FACT_KEYS, "_part")
            .agg(*_activity_measures(),
                 F.count_distinct("category").alias("unique_categories"),
                 F.sum("_high_value").cast("bigint").alias("high_value_count"),

@@ -142,11 +142,11 @@ def default_warehouse(spark: SparkSession) -> Warehouse:
 def store_fact(warehouse: Warehouse, fact: DataFrame, name: str = "fct_daily_transactions") -> StoredTable:
     """Write the fact, partitioned by transaction date, without publishing it.
 
-    Rows are rebalanced by date before the write: adaptive execution merges
-    small dates into one task and splits a large date over several, so each
-    date gets few files and no task holds more than its share.
+    The fact's rows already lie together by date and part of the customers
+    (``marts.daily_fact_measures``), so each date gets few files without
+    another shuffle.
     """
-    return warehouse.store(rebalance_by(fact, "transaction_date"), name, partition_by=["transaction_date"])
+    return warehouse.store(fact, name, partition_by=["transaction_date"])
 
 
 def write_fact(warehouse: Warehouse, fact: DataFrame, name: str = "fct_daily_transactions") -> DataFrame:
@@ -156,11 +156,6 @@ def write_fact(warehouse: Warehouse, fact: DataFrame, name: str = "fct_daily_tra
     return stored.read(warehouse.spark)
 
 
-def rebalance_by(df: DataFrame, column: str) -> DataFrame:
-    """Hash rows by ``column`` into partitions that adaptive execution sizes."""
-    return df.hint("rebalance", column)
-
-
 @contextmanager
 def persisted(df: DataFrame):
     """Keep ``df`` cached while the block runs (spilling to disk; blocks lost

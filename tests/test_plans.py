@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from ledgerflow.context import RunContext
 from ledgerflow.operators import marts, reports
-from ledgerflow.plans.warehouse import WarehouseRun
+from ledgerflow.plans.warehouse import WarehouseRun, store_fact
+from ledgerflow.sources.tables import Warehouse
 
 CTX = RunContext.at(date(2024, 7, 1), "run-0001")
 
@@ -61,3 +64,11 @@ def test_owners_are_joined_after_aggregation(run):
     join_at = plan.index("SortMergeJoin") if "SortMergeJoin" in plan else plan.index("BroadcastHashJoin")
     # The partial aggregation of transactions sits below (after, in the text) the owner join.
     assert "partial_count(1)" in plan[join_at:]
+
+
+def test_fact_is_shuffled_once_between_the_owner_join_and_the_write(spark, run, scratch):
+    before, after = (_plan(df).count("Exchange hashpartitioning") for df in (run.activity, run.fact))
+    assert after == before + 1
+    stored = store_fact(Warehouse(spark, f"{scratch}/once-shuffled"), run.fact)
+    files = Counter(p.parent.name for p in Path(stored.path).glob("transaction_date=*/*.parquet"))
+    assert files and max(files.values()) <= 8
