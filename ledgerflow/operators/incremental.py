@@ -127,9 +127,10 @@ class PartitionedTable:
     def is_empty(self) -> bool:
         return (not self.exists()) or self.read().limit(1).count() == 0
 
-    def overwrite(self, df: DataFrame) -> None:
-        """Replace the whole table (a full build)."""
-        (gathered(df.select(*self.schema.fieldNames()), self.partition_column)
+    def overwrite(self, df: DataFrame, is_gathered: bool = False) -> None:
+        """Replace the whole table (a full build); ``is_gathered`` rows of a partition already lie together."""
+        rows = df.select(*self.schema.fieldNames())
+        ((rows if is_gathered else gathered(rows, self.partition_column))
          .write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(self.partition_column).parquet(self.path))
 

@@ -456,7 +456,7 @@ def repair_fact_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = refresh.activity_with_load_day(raw, refresh.batch_context(batches[-1]))
     name = f"fct_daily_transactions_repaired_{source_key(source_dir)}"
     table = refresh.fact_table(spark, warehouse, name, f"{warehouse.path(name)}__state/{uuid.uuid4().hex}")
-    table.overwrite(refresh.replay_fact(spark, rows, batches, batches[-1]))
+    table.overwrite(refresh.replay_fact(spark, rows, batches, batches[-1]), is_gathered=True)
     right = _run(spark, source_dir).fact.where(F.col("transaction_date") <= F.lit(batches[-1]))
     return warehouse.write(repair.repair(table, right), "fact_repairs", namespace="audit")
 

@@ -158,7 +158,7 @@ def fact_table(spark: SparkSession, warehouse: Warehouse, name: str, state_locat
 
 def build_history(refresh: IncrementalRefresh, rows: DataFrame, batches: list[date]) -> None:
     """Build the fact as all ``batches`` left it, in one job, and record the last of them as applied."""
-    refresh.table.overwrite(replay_fact(refresh.table.spark, rows, batches, batches[-1]))
+    refresh.table.overwrite(replay_fact(refresh.table.spark, rows, batches, batches[-1]), is_gathered=True)
     refresh.mark_applied(batches[-1].isoformat())
 
 
@@ -204,7 +204,7 @@ def refresh_from_history(spark: SparkSession, source_dir: str, warehouse: Wareho
     state = f"{warehouse.path(name)}__state/{uuid.uuid4().hex}"
     table = fact_table(spark, warehouse, name, state)
     if len(batches) > 1:
-        table.overwrite(replay_fact(spark, rows, batches, batches[-2]))
+        table.overwrite(replay_fact(spark, rows, batches, batches[-2]), is_gathered=True)
     refresh = fact_refresh(table, hook, partitions_per_chunk)
     attempts = 0
     while True:
@@ -262,7 +262,7 @@ def schema_guard_report(spark: SparkSession, source_dir: str, warehouse: Warehou
     rows = activity_with_load_day(raw, batch_context(batches[-1]))
     state = f"{warehouse.path('fct_daily_transactions_guarded')}__state/{uuid.uuid4().hex}"
     table = fact_table(spark, warehouse, "fct_daily_transactions_guarded", state)
-    table.overwrite(replay_fact(spark, rows, batches, batches[-1]))
+    table.overwrite(replay_fact(spark, rows, batches, batches[-1]), is_gathered=True)
     ctx = batch_context(batches[-1])
     drifts = {
         "added": lambda df: df.withColumn("fee_rate", F.lit(0.01)),
