@@ -19,6 +19,7 @@ from ledgerflow.context import RunContext
 from ledgerflow.functions.rules import (account_health, amount_if_type, count_where, customer_segment,
                                         customer_value_tier, days_between, is_high_value, mean_as_double,
                                         risk_flag, signed_amount, transaction_fee)
+from ledgerflow.operators.skew import dealt_by_key
 
 FACT_KEYS = ["transaction_date", "customer_id", "customer_name", "customer_type", "account_id", "account_type"]
 # The fact's update key: a recomputed row replaces every row sharing these.
@@ -48,12 +49,13 @@ def audit_columns(df: DataFrame, ctx: RunContext) -> DataFrame:
 # Pre-aggregated activity ------------------------------------------------------------
 #
 # The marts never need single transactions, only sums, counts, extremes and
-# distinct dates, categories and accounts.  Completed transactions are first
-# aggregated per date, raw account ID and category (partially on every
-# partition, then once per key), and only these rows are joined to the
-# account owners.  The join input shrinks from every transaction to one row
-# per account, day and category, so a clearing account holding a large share
-# of all rows is a few hundred rows by the time it is shuffled for the join.
+# distinct dates, categories and accounts.  Completed transactions are
+# aggregated per date, raw account ID and category, and only these rows are
+# joined to the account owners.  Most accounts have few transactions of one
+# category on a day, so aggregating saves few rows before a shuffle but makes
+# them much wider.  So the few columns needed are shuffled once, by account, and
+# aggregated and joined where they arrive.  A clearing account that holds a large
+# share of all rows is dealt to several tasks by date and category.
 # Joining pre-aggregated rows to owners reproduces the row-level join
 # exactly: each owner row matching an account takes a full copy of the
 # account's sums, as each transaction would have been copied.
@@ -78,15 +80,28 @@ def completed_activity(staged_transactions: DataFrame, extra_keys: tuple[str, ..
                  count_where(is_high_value("amount")).alias("_high_value")))
 
 
+def owned_activity(staged_transactions: DataFrame, owners: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Completed activity joined to account owners, with one shuffle of the transactions."""
+    rows = completed(staged_transactions).select(
+        "account_id", "transaction_date", "category", "transaction_type", "amount", "status", *extra_keys)
+    dealt, copied = dealt_by_key(rows, owners, "account_id", "_acct_key", spread_by=("transaction_date", "category"))
+    return activity_with_owners(completed_activity(dealt, (*extra_keys, "_share")), copied)
+
+
 def activity_with_owners(activity: DataFrame, owners: DataFrame) -> DataFrame:
     """Activity rows left-joined to account owners, with the owner's risk flag.
 
     ``owners`` comes from ``enrich.account_owners``; unknown accounts keep one
-    row with NULL account and owner columns.
+    row with NULL account and owner columns.  Both sides may come dealt into
+    shares (``skew.dealt_by_key``).
     """
+    shares = [c for c in owners.columns if c == "_share_of"]
     o = owners.select("_acct_key", "account_id", "account_type", "customer_id", "customer_name", "customer_type",
-                      risk_flag("risk_category", "credit_score").alias("_risky"))
-    return activity.join(o, activity["_txn_account_id"] == o["_acct_key"], "left").drop("_acct_key")
+                      risk_flag("risk_category", "credit_score").alias("_risky"), *shares)
+    same = activity["_txn_account_id"] == o["_acct_key"]
+    if shares:
+        same = same & (activity["_share"] == o["_share_of"])
+    return activity.join(o, same, "left").drop("_acct_key", "_share_of")
 
 
 def _total(c: str, dtype: str = "decimal(20,2)") -> Column:
@@ -116,6 +131,22 @@ def _risk_count() -> Column:
 _PARTS_PER_DATE = 8
 
 
+def _dealt_by_date(activity: DataFrame) -> DataFrame:
+    """Activity shuffled by date and a part of the customers, ``_part``."""
+    part = F.pmod(F.hash("customer_id"), F.lit(_PARTS_PER_DATE))
+    return activity.withColumn("_part", part).repartition("transaction_date", "_part")
+
+
+def _first_of(column: str, keys: list[str]) -> Column:
+    """1 on one row of each known value of ``column`` within a group, else 0; the sum is the number of distinct values.
+
+    Rows that already lie together by group are only sorted, where several
+    distinct counts would copy each row once per count.
+    """
+    before = F.lag(column).over(Window.partitionBy(*keys).orderBy(column))
+    return (F.col(column).isNotNull() & ~F.col(column).eqNullSafe(before)).cast("bigint")
+
+
 def daily_fact_measures(activity: DataFrame) -> DataFrame:
     """Completed activity per date, customer and account, without audit columns.
 
@@ -123,9 +154,7 @@ def daily_fact_measures(activity: DataFrame) -> DataFrame:
     each group together for all steps of the aggregation, and leaves each date
     in few tasks, so that the result can be written by date as it is.
     """
-    part = F.pmod(F.hash("customer_id"), F.lit(_PARTS_PER_DATE))
-    dealt = activity.withColumn("_part", part).repartition("transaction_date", "_part")
-    agg = (dealt.groupBy(*FACT_KEYS, "_part")
+    agg = (_dealt_by_date(activity).groupBy(*FACT_KEYS, "_part")
            .agg(*_activity_measures(),
                 F.count_distinct("category").alias("unique_categories"),
                 F.sum("_high_value").cast("bigint").alias("high_value_count"),
@@ -145,12 +174,18 @@ def fact_daily_transactions(activity: DataFrame, ctx: RunContext) -> DataFrame:
 
 
 def customer_daily_summary(activity: DataFrame) -> DataFrame:
-    """Completed activity per date and customer across all of their accounts."""
+    """Completed activity per date and customer across all of their accounts.
+
+    Rows are shuffled once, as for the daily fact.
+    """
     keys = ["transaction_date", "customer_id", "customer_name", "customer_type"]
-    agg = (activity.groupBy(*keys)
+    groups = [*keys, "_part"]
+    marked = (_dealt_by_date(activity).withColumn("_new_account", _first_of("account_id", groups))
+              .withColumn("_new_category", _first_of("category", groups)))
+    agg = (marked.groupBy(*groups)
            .agg(*_activity_measures(),
-                F.count_distinct("account_id").alias("unique_accounts"),
-                F.count_distinct("category").alias("unique_categories"),
+                F.sum("_new_account").alias("unique_accounts"),
+                F.sum("_new_category").alias("unique_categories"),
                 F.sum("_high_value").cast("bigint").alias("high_value_transaction_count")))
     return agg.select(*keys, "transaction_count", "unique_accounts", "unique_categories", "total_amount",
                       mean_as_double(F.col("total_amount"), F.col("_amount_count")).alias("avg_amount"),

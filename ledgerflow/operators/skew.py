@@ -14,7 +14,8 @@ buckets as the tasks it would fill:
 Every big-side row still meets every matching small-side row exactly once,
 so results equal the plain join.  The hot-key list has at most one row per
 shuffle partition, a proven bound, so it is broadcast; the counting pass
-reads only the key column.
+reads only the key column.  ``dealt_by_key`` prepares a join in the same way
+whose big side is also aggregated.
 """
 
 from __future__ import annotations
@@ -28,19 +29,41 @@ from pyspark.sql import functions as F
 def hot_keys(big: DataFrame, key: str, partitions: int) -> DataFrame:
     """Keys with more than ``total / partitions`` rows, with their bucket count.
 
-    Two small jobs run: the row count (one number) and the hot keys (at most
-    ``partitions`` rows).
+    One pass over the key column keeps a small sketch of the most frequent
+    values, so nothing is shuffled but the sketches.  It misses no key of that
+    share; counts may be slightly too high, which only changes how far a key is
+    spread.
     """
     spark = big.sparkSession
-    keyed = big.select(F.col(key).alias("_hot_key")).where(F.col("_hot_key").isNotNull())
-    counts = keyed.groupBy("_hot_key").agg(F.count(F.lit(1)).alias("_rows"))
-    total = keyed.count()
+    tracked = min(1_000_000, max(10_000, 50 * partitions))
+    total, top = big.select(F.col(key).cast("string").alias("_hot_key")).where(F.col("_hot_key").isNotNull()).agg(
+        F.count(F.lit(1)), F.expr(f"approx_top_k(_hot_key, {2 * partitions}, {tracked})")).first()
     per_task = max(1, math.ceil(total / max(1, partitions)))
-    hot = counts.where(F.col("_rows") > per_task).collect()
-    rows = [(r["_hot_key"], int(math.ceil(r["_rows"] / per_task))) for r in hot]
+    rows = [(r["item"], int(math.ceil(r["count"] / per_task))) for r in top or [] if r["count"] > per_task]
     return spark.createDataFrame(rows, "_hot_key string, _buckets int")
 
 
+def dealt_by_key(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
+                 spread_by: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a left join with a ``_share``, so that they can be shuffled by key and share.
+
+    Rows of ``big`` that agree in the key and in ``spread_by`` get the same
+    share, so they can be aggregated where they are joined, without another
+    shuffle.  Only hot keys have several shares; their rows of ``small`` are
+    repeated for each, with ``_share_of`` as its number.
+    """
+    partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = F.broadcast(hot_keys(big, big_key, partitions))
+    spread = F.xxhash64(*spread_by)
+    share = (F.when(F.col(big_key).isNull(), F.pmod(spread, F.lit(partitions)))
+             .otherwise(F.pmod(spread, F.coalesce("_buckets", F.lit(1)))).cast("int"))
+    dealt = big.join(hot, big[big_key] == hot["_hot_key"], "left").withColumn("_share", share).drop("_hot_key", "_buckets")
+    shares = F.sequence(F.lit(0), F.coalesce("_buckets", F.lit(1)) - 1)
+    copied = (small.join(hot, small[small_key] == hot["_hot_key"], "left")
+              .withColumn("_share_of", F.explode(shares)).drop("_hot_key", "_buckets"))
+    return dealt.repartition(big_key, "_share"), copied
+
+
 def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "left",
                 partitions: int | None = None, hot: DataFrame | None = None,
                 spread_by: tuple[str, ...] | None = None) -> DataFrame:

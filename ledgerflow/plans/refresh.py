@@ -59,8 +59,7 @@ def activity_with_load_day(raw: RawTables, ctx: RunContext) -> DataFrame:
     """
     staged = (staging.stage_transactions(raw.transactions, ctx, keep=("ingested_at",))
               .withColumn("load_day", utc_date("ingested_at")))
-    activity = marts.completed_activity(staged, extra_keys=("load_day",))
-    return marts.activity_with_owners(activity, enrich.account_owners(raw.accounts, raw.customers, ctx))
+    return marts.owned_activity(staged, enrich.account_owners(raw.accounts, raw.customers, ctx), extra_keys=("load_day",))
 
 
 def batch_days(transactions: DataFrame) -> list[date]:

@@ -82,7 +82,7 @@ class WarehouseRun:
     @cached_property
     def activity(self) -> DataFrame:
         """Completed activity per date, account and category, joined to owners."""
-        return marts.activity_with_owners(marts.completed_activity(self.stg_transactions), self.owners)
+        return marts.owned_activity(self.stg_transactions, self.owners)
 
     # marts -----------------------------------------------------------------
     @cached_property
