@@ -234,13 +234,21 @@ def dim_accounts(staged_accounts: DataFrame, balances: DataFrame) -> DataFrame:
 
 
 def customer_metrics(activity: DataFrame, ctx: RunContext) -> DataFrame:
-    """Completed activity per customer; lifetime value is the unsigned sum."""
-    agg = (activity.groupBy("customer_id")
+    """Completed activity per customer; lifetime value is the unsigned sum.
+
+    Dates are summed up first, where each account's activity already lies, so
+    that the two distinct counts work on few rows.
+    """
+    at = [c for c in ("_txn_account_id", "_share") if c in activity.columns]
+    totals = activity.groupBy("customer_id", "account_id", "category", *at).agg(
+        F.sum("_n").alias("_n"), F.sum("_amount").alias("_amount"), F.sum("_amount_n").alias("_amount_n"),
+        F.min("transaction_date").alias("_first"), F.max("transaction_date").alias("_last"))
+    agg = (totals.groupBy("customer_id")
            .agg(F.sum("_n").cast("bigint").alias("total_transactions"),
                 _total("_amount").alias("total_lifetime_value"),
                 F.sum("_amount_n").alias("_amount_count"),
-                F.min("transaction_date").alias("first_transaction_date"),
-                F.max("transaction_date").alias("last_transaction_date"),
+                F.min("_first").alias("first_transaction_date"),
+                F.max("_last").alias("last_transaction_date"),
                 F.count_distinct("account_id").alias("account_count"),
                 F.count_distinct("category").alias("category_count")))
     return agg.select(

@@ -36,3 +36,9 @@ def test_a_busy_account_gives_the_same_activity_as_a_plain_join(spark, tmp_path)
     assert run.activity.select("_share").distinct().count() > 1
     summary = queries.customer_daily_summary(spark, run.raw.source_dir).where("customer_id IS NOT NULL").collect()
     assert {r["unique_accounts"] for r in summary} <= {1, 2} and sum(r["transaction_count"] for r in summary) == 2 * 198 + 34
+
+
+def test_customer_metrics_sum_up_dates_before_they_count_distinct_values(spark, tmp_path):
+    plan = _plan(queries.customer_metrics(spark, write_bank(spark, tmp_path)))
+    below = plan[plan.index("Expand"):]
+    assert below.index("HashAggregate(keys=[customer_id") < below.index("Join")
