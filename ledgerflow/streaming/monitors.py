@@ -76,11 +76,13 @@ def high_value_alerts(transactions: DataFrame, accounts: DataFrame, customers: D
     Copies share ``transaction_id`` and ``ingested_at``.  No watermark limits
     the state, so a file that lands weeks late still raises its alerts; the
     state holds these two values for each alert, not for each transaction.
+    Customers are joined by a shuffle: a broadcast would take them through the
+    driver again with every micro-batch.
     """
     big = (transactions.where((F.col("amount") > threshold) & (F.col("status") != "failed"))
            .dropDuplicates(["transaction_id", "ingested_at"]))
-    owners = account_owners(accounts, customers, ctx, "left").select(
-        "_acct_key", "customer_id", "customer_name", "risk_category", "credit_score")
+    owners = account_owners(accounts.hint("merge"), customers, ctx, "left").select(
+        "_acct_key", "customer_id", "customer_name", "risk_category", "credit_score").hint("merge")
     joined = big.join(owners, big["account_id"] == owners["_acct_key"], "left")
     return joined.select("transaction_id", "account_id", "customer_id", "customer_name", "amount",
                          "transaction_type", "transaction_date", "ingested_at",

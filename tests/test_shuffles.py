@@ -42,3 +42,9 @@ def test_customer_metrics_sum_up_dates_before_they_count_distinct_values(spark,
     plan = _plan(queries.customer_metrics(spark, write_bank(spark, tmp_path)))
     below = plan[plan.index("Expand"):]
     assert below.index("HashAggregate(keys=[customer_id") < below.index("Join")
+
+
+def test_alerts_do_not_broadcast_customers_with_each_micro_batch(spark, tmp_path):
+    raw = queries._run(spark, write_bank(spark, tmp_path)).raw
+    plan = _plan(monitors.high_value_alerts(raw.transactions, raw.accounts, raw.customers, queries.REPORTING_RUN))
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
