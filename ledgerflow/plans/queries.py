@@ -133,14 +133,15 @@ FIRST_RELEASE_BEFORE = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
 def release_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the marts of the first quarter's loads, fail to replace them, then replace them; figures seen after each."""
-    def run_until(before: datetime | None) -> wh.WarehouseRun:
-        run = _run(spark, source_dir)
-        if before:
-            early = run.raw.transactions.where(F.col("ingested_at") < F.lit(before))
-            run.stg_transactions = staging.stage_transactions(early, run.ctx)
-        return run
-
-    return wh.release_history(run_until, wh.default_warehouse(spark), FIRST_RELEASE_BEFORE)
+    first, whole = _run(spark, source_dir), _run(spark, source_dir)
+    staged = staging.stage_transactions(whole.raw.transactions, whole.ctx, keep=("ingested_at",))
+    early = F.coalesce(F.col("ingested_at") < F.lit(FIRST_RELEASE_BEFORE), F.lit(False))
+    # All three publications draw on one activity table, in which early loads are told apart.
+    whole.activity = marts.owned_activity(staged.withColumn("_early", early), whole.owners, extra_keys=("_early",))
+    first.activity = whole.activity.where("_early")
+    first.shares_activity = whole.shares_activity = True
+    with wh.persisted(whole.activity):
+        return wh.release_history(first, whole, wh.default_warehouse(spark))
 
 
 # reports ------------------------------------------------------------------------------

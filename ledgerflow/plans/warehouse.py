@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property, reduce
@@ -31,6 +31,8 @@ MART_TABLES = ("fct_daily_transactions", "dim_customers", "dim_accounts")
 class WarehouseRun:
     raw: RawTables
     ctx: RunContext
+    # Whether the caller keeps ``activity`` cached, for several publications.
+    shares_activity: bool = False
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str, ctx: RunContext) -> "WarehouseRun":
@@ -186,8 +188,9 @@ def write_marts(run: WarehouseRun, warehouse: Warehouse,
         "dim_customers": lambda: warehouse.store(run.dim_customers, "dim_customers"),
         "dim_accounts": lambda: warehouse.store(run.dim_accounts, "dim_accounts"),
     }
-    with persisted(run.activity) as activity:
-        activity.count()
+    with nullcontext() if run.shares_activity else persisted(run.activity):
+        if not run.shares_activity:
+            run.activity.count()
         if after_each:
             stored = {}
             for name, write in writes.items():
@@ -205,10 +208,9 @@ class PublicationStopped(RuntimeError):
     """Raised between two marts to stop a publication, as a lost driver would."""
 
 
-def release_history(run_until: Callable[[datetime | None], WarehouseRun], warehouse: Warehouse, first_loads_before: datetime) -> DataFrame:
-    """Publish the marts of the early loads, fail to replace them, then replace them.
+def release_history(first: WarehouseRun, whole: WarehouseRun, warehouse: Warehouse) -> DataFrame:
+    """Publish the marts of the ``first`` run, fail to replace them by those of the ``whole`` one, then replace them.
 
-    ``run_until`` gives a run over the rows loaded before a time, or over all.
     After each of the three publications the marts are read by their SQL names:
     ``publication``, ``table_name``, ``row_count`` and ``transaction_total``.
     """
@@ -216,9 +218,9 @@ def release_history(run_until: Callable[[datetime | None], WarehouseRun], wareho
         raise PublicationStopped(f"stopped after {name}")
 
     seen = []
-    for publication, before, after_each in ((1, first_loads_before, None), (2, None, stop), (3, None, None)):
+    for publication, run, after_each in ((1, first, None), (2, whole, stop), (3, whole, None)):
         try:
-            write_marts(run_until(before), warehouse, after_each)
+            write_marts(run, warehouse, after_each)
         except PublicationStopped:
             pass
         for name in MART_TABLES:

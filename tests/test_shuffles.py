@@ -44,6 +44,24 @@ def test_customer_metrics_sum_up_dates_before_they_count_distinct_values(spark,
     assert below.index("HashAggregate(keys=[customer_id") < below.index("Join")
 
 
+def test_a_release_history_aggregates_transactions_once(spark, tmp_path, monkeypatch):
+    calls, plain = [], marts.completed_activity
+    monkeypatch.setattr(marts, "completed_activity", lambda *args: calls.append(1) or plain(*args))
+    queries.release_marts(spark, write_bank(spark, tmp_path)).collect()
+    assert len(calls) == 1
+
+
+def test_a_repair_moves_rows_that_lie_together_by_date_as_they_are(spark, tmp_path, monkeypatch):
+    late = {**TRANSACTION, "transaction_id": "TXN000000000002", "ingested_at": TRANSACTION["ingested_at"].replace(month=5)}
+    newer = {**late, "transaction_id": "TXN000000000003", "transaction_date": TRANSACTION["transaction_date"].replace(month=4)}
+    first = {**newer, "transaction_id": "TXN000000000004", "ingested_at": TRANSACTION["ingested_at"].replace(month=4)}
+    calls, plain = [], incremental.gathered
+    monkeypatch.setattr(incremental, "gathered", lambda *args: calls.append(1) or plain(*args))
+    repaired = queries.repair_fact_dates(spark, write_bank(spark, tmp_path, transactions=[TRANSACTION, first, late, newer])).collect()
+    assert [(r["transactions_before"], r["transactions_after"]) for r in repaired] == [(1, 2)]
+    assert not calls
+
+
 def test_alerts_do_not_broadcast_customers_with_each_micro_batch(spark, tmp_path):
     raw = queries._run(spark, write_bank(spark, tmp_path)).raw
     plan = _plan(monitors.high_value_alerts(raw.transactions, raw.accounts, raw.customers, queries.REPORTING_RUN))
