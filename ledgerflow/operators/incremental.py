@@ -134,9 +134,10 @@ class PartitionedTable:
          .write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(self.partition_column).parquet(self.path))
 
-    def replace_partitions(self, df: DataFrame) -> None:
-        """Replace exactly the date partitions present in ``df``."""
-        (gathered(df.select(*self.schema.fieldNames()), self.partition_column)
+    def replace_partitions(self, df: DataFrame, is_gathered: bool = False) -> None:
+        """Replace exactly the date partitions present in ``df``; ``is_gathered`` rows of a partition already lie together."""
+        rows = df.select(*self.schema.fieldNames())
+        ((rows if is_gathered else gathered(rows, self.partition_column))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.partition_column).parquet(self.path))
 
@@ -236,19 +237,22 @@ class IncrementalRefresh:
         self._stage_and_replace(batch_id, merged, {})
         return "merged"
 
-    def replace(self, batch_id: str, rows: DataFrame) -> list:
-        """Replace all rows of the partitions that ``rows`` has, restartably; returns these partitions' values."""
+    def replace(self, batch_id: str, rows: DataFrame, is_gathered: bool = False) -> list:
+        """Replace all rows of the partitions that ``rows`` has, restartably; returns these partitions' values.
+
+        ``is_gathered`` rows of a partition already lie together.
+        """
         self.table.guard(rows.schema)
         days = [r[0] for r in rows.select(self.table.partition_column).distinct().collect()]
         if days:
-            self._stage_and_replace(batch_id, rows, {})
+            self._stage_and_replace(batch_id, rows, {}, is_gathered)
         return days
 
-    def _stage_and_replace(self, batch_id: str, merged: DataFrame, info: dict) -> None:
+    def _stage_and_replace(self, batch_id: str, merged: DataFrame, info: dict, is_gathered: bool = False) -> None:
         t = self.table
         date_col = t.partition_column
         stage = f"{t.state_path}/staged/{batch_id}"
-        gathered(merged, date_col).write.mode("overwrite").partitionBy(date_col).parquet(stage)
+        (merged if is_gathered else gathered(merged, date_col)).write.mode("overwrite").partitionBy(date_col).parquet(stage)
         marker = {"batch_id": batch_id, "stage": stage, **info}
         t.storage.write_text(t._marker("pending", batch_id), json.dumps(marker))
         self.hook("staged", 0)
@@ -265,7 +269,7 @@ class IncrementalRefresh:
             chunks = [None]
         for i, chunk in enumerate(chunks):
             part = staged if chunk is None else staged.where(F.col(date_col).isin(chunk))
-            t.replace_partitions(part)
+            t.replace_partitions(part, is_gathered=True)  # staged files hold one partition each
             self.hook("replaced", i + 1)
         self._commit(batch_id, marker)
         t.storage.delete(t._marker("pending", batch_id))

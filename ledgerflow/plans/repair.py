@@ -38,14 +38,14 @@ def repair(table: PartitionedTable, right: DataFrame) -> DataFrame:
     """Replace the rows of each wrong date by those of ``right``, and report the dates before and after.
 
     The right fact is written once, as it is read for the comparison and for the
-    repair.  Files of all other dates stay as they are.
+    repair; its rows lie together by date as they were aggregated.  Files of all other dates stay as they are.
     """
     right = write_through(right, "right-fact")
     days = sorted(r[0] for r in wrong_dates(table.read(), right).collect())  # one per calendar day at most
     wrong = F.col(_DAY).isin(days)
     before = write_through(daily_checksums(table.read().where(wrong)), "before-repair")
     if days:
-        kept = IncrementalRefresh(table, []).replace(f"repair-{uuid.uuid4().hex}", right.where(wrong))
+        kept = IncrementalRefresh(table, []).replace(f"repair-{uuid.uuid4().hex}", right.where(wrong), is_gathered=True)
         table.clear([day for day in days if day not in kept])
     after = daily_checksums(table.read().where(wrong)).withColumnsRenamed(
         {_DAY: "_day", "rows": "_rows", "transactions": "_transactions", "amount": "_amount"})
