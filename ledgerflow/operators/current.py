@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.incremental import IncrementalRefresh, PartitionedTable
+from ledgerflow.operators.incremental import IncrementalRefresh, PartitionedTable, dealt_by
 from ledgerflow.sources.schemas import TRANSACTION_FIELDS
 
 FIELDS = TRANSACTION_FIELDS.fieldNames()
@@ -13,16 +13,23 @@ KEY = "transaction_id"
 COLUMNS = [*FIELDS, "file_name", "line_number"]
 
 
-def _newest(rows: DataFrame, *order: str) -> DataFrame:
-    """The whole row that comes last for each transaction; one aggregation, combined before the shuffle."""
+def _newest(rows: DataFrame, *order: str, bucket: str | None = None) -> DataFrame:
+    """The whole row that comes last for each transaction, in one aggregation.
+
+    It is combined before the shuffle.  With ``bucket`` rows are shuffled by
+    that column first, aggregated where they arrive and stay together by it.
+    """
     last = F.max_by(F.struct(*COLUMNS), F.struct(*order)).alias("row")
-    return rows.where(F.col(KEY).isNotNull()).groupBy(F.col(KEY).alias("_key")).agg(last).select("row.*")
+    known = rows.where(F.col(KEY).isNotNull())
+    if bucket is None:
+        return known.groupBy(F.col(KEY).alias("_key")).agg(last).select("row.*")
+    return dealt_by(known, bucket, KEY).groupBy(bucket, "_part", F.col(KEY).alias("_key")).agg(last).select("row.*", bucket)
 
 
-def current_from_log(transactions: DataFrame) -> DataFrame:
-    """The last loaded row of each transaction in the log."""
+def current_from_log(transactions: DataFrame, bucket: str | None = None) -> DataFrame:
+    """The last loaded row of each transaction in the log, together by ``bucket`` if the log has such a column (``in_buckets``)."""
     rows = transactions.withColumns({"file_name": F.lit(None).cast("string"), "line_number": F.lit(None).cast("bigint")})
-    return _newest(rows, "ingested_at")
+    return _newest(rows, "ingested_at", bucket=bucket)
 
 
 def in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
@@ -47,11 +54,12 @@ def merge_files(table: PartitionedTable, feed: DataFrame, buckets: int) -> str:
     """
     newest = in_buckets(_newest(feed, "file_name", "line_number"), buckets)
     touched = [r[0] for r in newest.select("bucket").distinct().collect()]  # at most ``buckets`` numbers
-    known = (table.read().where(F.col("bucket").isin(touched))
+    # Any row of a file is newer than one from the log, so only rows from files are compared.
+    known = (table.read().where(F.col("bucket").isin(touched) & F.col("line_number").isNotNull())
              .select(F.col(KEY).alias("_key"), F.struct("file_name", "line_number").alias("_from")))
-    # A NULL file name, as of rows from the log, comes before all others.
+    # A NULL file name comes before all others.
     changed = (newest.join(known, F.col(KEY) == F.col("_key"), "left")
                .where(F.col("_from").isNull() | (F.struct("file_name", "line_number") > F.col("_from"))).drop("_key", "_from"))
     if changed.isEmpty():
         return "skipped"
-    return IncrementalRefresh(table, [KEY]).merge(checksum(feed), changed)
+    return IncrementalRefresh(table, ["bucket", KEY]).merge(checksum(feed), changed)

@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,6 +76,31 @@ def gathered(df: DataFrame, column: str) -> DataFrame:
     return df.repartition(column)
 
 
+# Parts into which the rows of one table partition are dealt, so that a large partition is not one task's work.
+_PARTS = 8
+
+
+def dealt_by(df: DataFrame, column: str, *keys: str) -> DataFrame:
+    """Rows shuffled by ``column`` and a part of the other ``keys``, ``_part``.
+
+    All rows of a key meet in one task, and each value of ``column`` in few
+    tasks.  So rows can be compared by key and then written by ``column``
+    without another shuffle.  Micro-batches of a stateful stream are small and
+    not in parts, as their tasks are not sized adaptively.
+    """
+    parts = _PARTS if df.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true" else 1
+    return df.withColumn("_part", F.pmod(F.hash(*keys), F.lit(parts))).repartition(column, "_part")
+
+
+def upsert_dealt(target: DataFrame, delta: DataFrame, keys: list[str], column: str) -> DataFrame:
+    """``upsert`` with one shuffle, for keys that include ``column``; rows come out together by ``column``."""
+    rows = target.withColumn("_new", F.lit(False)).unionByName(delta.select(*target.columns).withColumn("_new", F.lit(True)))
+    others = [k for k in keys if k != column]
+    is_replaced = F.max("_new").over(Window.partitionBy(column, "_part", *others))
+    return (dealt_by(rows, column, *others).withColumn("_replaced", is_replaced)
+            .where(F.col("_new") | ~F.col("_replaced")).select(*target.columns))
+
+
 def lookback_cutoff(target: DataFrame, date_column: str, days: int = 1) -> date | None:
     """The target's latest date minus ``days``; None for an empty target.
 
@@ -205,7 +230,7 @@ class IncrementalRefresh:
         delta = build(source.where(F.col(date_col) >= F.lit(cutoff)))
         t.guard(delta.schema)
         affected = t.read().where(F.col(date_col) >= F.lit(cutoff))
-        self._stage_and_replace(batch_id, upsert(affected, delta, self.merge_keys), {"cutoff": cutoff.isoformat()})
+        self._upsert(batch_id, affected, delta, self.merge_keys, {"cutoff": cutoff.isoformat()})
         return "incremental"
 
     def merge(self, batch_id: str, delta: DataFrame, keys: list[str] | None = None) -> str:
@@ -230,13 +255,19 @@ class IncrementalRefresh:
             # One row per touched calendar day comes back to the driver.
             days = [r[0] for r in delta.select(date_col).distinct().collect()]
             affected = t.read().where(F.col(date_col).isin(days))
-            merged = upsert(affected, delta, keys or self.merge_keys)
+            self._upsert(batch_id, affected, delta, keys or self.merge_keys, {})
         else:
             guard_schema(t.schema, delta.schema)
-            merged = delta.select(*t.schema.fieldNames())
-        self._stage_and_replace(batch_id, merged, {})
+            self._stage_and_replace(batch_id, delta.select(*t.schema.fieldNames()), {})
         return "merged"
 
+    def _upsert(self, batch_id: str, affected: DataFrame, delta: DataFrame, keys: list[str], info: dict) -> None:
+        column = self.table.partition_column
+        if column in keys:
+            self._stage_and_replace(batch_id, upsert_dealt(affected, delta, keys, column), info, is_gathered=True)
+        else:
+            self._stage_and_replace(batch_id, upsert(affected, delta, keys), info)
+
     def replace(self, batch_id: str, rows: DataFrame, is_gathered: bool = False) -> list:
         """Replace all rows of the partitions that ``rows`` has, restartably; returns these partitions' values.
 

@@ -511,10 +511,10 @@ def merge_transaction_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     log = RawTables(spark, source_dir).transactions
     rows = feed.well_formed(feed.parse_feed_lines(RawTables(spark, source_dir).feed_lines))
     warehouse.write(rows.where("transaction_id IS NULL"), "transaction_feed_without_id", namespace="quarantine")
-    first = current.in_buckets(current.current_from_log(log), MERGE_BUCKETS)
+    first = current.current_from_log(current.in_buckets(log, MERGE_BUCKETS), "bucket")
     table = PartitionedTable(spark, warehouse.path(f"transactions_{current.checksum(log)}", "current"), first.schema, "bucket")
     if not table.exists():
-        table.overwrite(first)
+        table.overwrite(first, is_gathered=True)
     current.merge_files(table, rows, MERGE_BUCKETS)
     return table.read().select(*current.COLUMNS)
 

@@ -66,3 +66,24 @@ def test_alerts_do_not_broadcast_customers_with_each_micro_batch(spark, tmp_path
     raw = queries._run(spark, write_bank(spark, tmp_path)).raw
     plan = _plan(monitors.high_value_alerts(raw.transactions, raw.accounts, raw.customers, queries.REPORTING_RUN))
     assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
+
+
+def test_merging_files_shuffles_stored_rows_once(spark, tmp_path, monkeypatch):
+    line = "TXN000000000001,ACC0000000001,2024-03-05,7.00,debit,completed,Shop,food"
+    lines = [("a.csv", 1, "header"), ("a.csv", 2, line), ("a.csv", 3, line.replace("001,ACC", "003,ACC"))]
+    source = write_bank(spark, tmp_path, transactions=[TRANSACTION, {**TRANSACTION, "transaction_id": "TXN000000000002"}])
+    spark.createDataFrame(lines, "file_name string, line_number bigint, line string").write.parquet(f"{source}/feed_lines.parquet")
+    calls, plain = [], incremental.gathered
+    monkeypatch.setattr(incremental, "gathered", lambda *args: calls.append(1) or plain(*args))
+    merged = {r["transaction_id"][-1]: r["line_number"] for r in queries.merge_transaction_feed(spark, source).collect()}
+    assert merged == {"1": 2, "2": None, "3": 3}
+    assert not calls
+
+
+def test_an_upsert_that_keeps_rows_together_equals_the_plain_one(spark):
+    schema = "day int, k string, v int"
+    target = spark.createDataFrame([(1, "a", 1), (1, None, 2), (1, "b", 3), (1, "b", 4), (2, "a", 5), (None, "a", 6)], schema)
+    delta = spark.createDataFrame([(1, "a", 10), (1, "a", 11), (1, None, 12), (2, "c", 13), (None, "a", 14)], schema)
+    dealt = incremental.upsert_dealt(target, delta, ["day", "k"], "day")
+    assert _plan(dealt).count("Exchange") == 1
+    assert_same_rows(dealt.collect(), incremental.upsert(target, delta, ["day", "k"]).collect())
