@@ -133,11 +133,11 @@ def pre_flag_activity(transactions: DataFrame, fraud_flags: DataFrame, days: int
 
     Each flag is expanded to the ``days`` dates of its window, and flags meet
     activity in an equi-join on account and date, never a range join.
-    Transactions are first cut to the (account, date) pairs some window
-    covers, a semi-join that runs before any shuffle of transactions when the
-    pairs are small enough to broadcast (flags are rare), then reduced to one
-    row per account and day, partially aggregated before the shuffle so a hot
-    account is spread over its days.
+    Transactions are first cut to the flagged accounts, which are few even where
+    their windows have too many (account, date) pairs to broadcast, and then to
+    these pairs.  So few transactions are shuffled.  They are reduced to one row
+    per account and day, partially aggregated before the shuffle so a hot account
+    is spread over its days.
     """
     flags = (fraud_flags.select("account_id", "flagged_at", "reason", "source").distinct()
              .withColumn("_flag_day", utc_date("flagged_at")))
@@ -145,6 +145,7 @@ def pre_flag_activity(transactions: DataFrame, fraud_flags: DataFrame, days: int
     window = flags.select("*", F.explode_outer(dates).alias("transaction_date"))
     covered = window.select("account_id", "transaction_date").distinct()
     per_day = (transactions.where(F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull())
+               .join(flags.select("account_id").distinct(), "account_id", "left_semi")
                .join(covered, ["account_id", "transaction_date"], "left_semi")
                .groupBy("account_id", "transaction_date")
                .agg(F.count(F.lit(1)).alias("_n"),
