@@ -135,11 +135,15 @@ def unique_failures(df: DataFrame, checks: list[ColumnCheck], row_filters: dict
 
 
 def relationship_failures(check: ColumnCheck, child: DataFrame, parent: DataFrame) -> DataFrame:
-    """Child rows whose non-NULL key matches no parent key."""
+    """Child rows whose non-NULL key matches no parent key.
+
+    An outer join keeps the count per key below it; Spark would move an anti
+    join under the count and shuffle every child row.
+    """
     keys = child.where(F.col(check.column).isNotNull()).groupBy(F.col(check.column).alias("_key")).agg(
         F.count(F.lit(1)).alias("_rows"))
     parents = parent.select(F.col(check.args[1]).alias("_pkey")).distinct()
-    missing = keys.join(parents, keys["_key"] == parents["_pkey"], "left_anti")
+    missing = keys.join(parents, keys["_key"] == parents["_pkey"], "left").where(F.col("_pkey").isNull())
     return _lines(missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("_n")), [check.line(F.col("_n"))])
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from ledgerflow.operators import enrich, incremental, marts, staging
+from ledgerflow.operators import enrich, incremental, marts, quality, staging
 from ledgerflow.plans import queries
 from ledgerflow.streaming import monitors
 from tests.bank import ACCOUNT, CUSTOMER, TRANSACTION, write_bank
@@ -87,3 +87,14 @@ def test_an_upsert_that_keeps_rows_together_equals_the_plain_one(spark):
     dealt = incremental.upsert_dealt(target, delta, ["day", "k"], "day")
     assert _plan(dealt).count("Exchange") == 1
     assert_same_rows(dealt.collect(), incremental.upsert(target, delta, ["day", "k"]).collect())
+
+
+def test_relationship_checks_count_keys_before_they_meet_parents(spark):
+    child = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "parent_id string")
+    parent = spark.createDataFrame([("b",), ("b",), (None,)], "id string")
+    check = quality.ColumnCheck("children", "parent_id", "relationship", ("parents", "id"))
+    found = quality.relationship_failures(check, child, parent)
+    plan = _plan(found)
+    # Moved under the count, the join would see every child row.
+    assert "partial_count" in plan[plan.index("Join"):]
+    assert [r["failures"] for r in found.collect()] == [2]
