@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,7 +62,7 @@ def with_features(transactions: DataFrame) -> DataFrame:
     kind = F.concat(F.lit("type="), F.coalesce(F.lower(F.trim("transaction_type")), F.lit("none")))
     name = F.concat(F.lit("merchant="), F.coalesce(merchant_key(F.col("merchant_name")), F.lit("none")))
     words = F.coalesce(_words(F.col("merchant_name")), F.array().cast("array<string>"))
-    return transactions.dropDuplicates(LOAD).select(
+    return transactions.repartition(*LOAD).dropDuplicates(LOAD).select(
         *LOAD, "category", category_label(F.col("category")).alias("label"),
         F.col("transaction_id").endswith("0").alias("held_out"), F.concat(F.array(name, kind, size), words).alias("terms"))
 
@@ -70,14 +70,22 @@ def with_features(transactions: DataFrame) -> DataFrame:
 def train_categories(described: DataFrame) -> PipelineModel:
     """Learn categories from the labelled transactions that are not held out.
 
-    Naive Bayes needs one sum per term and category, so training is one
-    aggregation, however many transactions there are.
+    Naive Bayes needs one sum per term and category.  So transactions that are
+    described alike are counted first, and each such group is one training row
+    with its count as weight.
     """
-    known = described.where("label IS NOT NULL AND NOT held_out").select("label", "terms")
-    labels = StringIndexer(inputCol="label", outputCol="label_index").fit(known)
-    terms = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 15, binary=True)
-    model = Pipeline(stages=[terms, NaiveBayes(labelCol="label_index")]).fit(labels.transform(known))
-    return PipelineModel([*model.stages, IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels)])
+    known = described.where("label IS NOT NULL AND NOT held_out").groupBy("label", "terms").agg(
+        F.count("*").cast("double").alias("transactions")).persist()
+    try:
+        # One row per category, the most frequent first.
+        totals = known.groupBy("label").agg(F.sum("transactions").alias("n")).orderBy(F.desc("n"), "label").collect()
+        names = [r["label"] for r in totals]
+        labels = StringIndexerModel.from_labels(names, inputCol="label", outputCol="label_index")
+        terms = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 15, binary=True)
+        model = Pipeline(stages=[terms, NaiveBayes(labelCol="label_index", weightCol="transactions")]).fit(labels.transform(known))
+    finally:
+        known.unpersist()
+    return PipelineModel([*model.stages, IndexToString(inputCol="prediction", outputCol="predicted_category", labels=names)])
 
 
 def categorized(described: DataFrame, model: PipelineModel) -> DataFrame:

@@ -583,8 +583,9 @@ def categorize_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     Its accuracy on held-out transactions is written to ``audit/category_model_metrics``.
     """
     warehouse = wh.default_warehouse(spark)
-    described = merchants.with_features(RawTables(spark, source_dir).transactions)
-    result = warehouse.write(merchants.categorized(described, merchants.train_categories(described)), "categorized_transactions")
+    # Training and prediction read the described transactions from one table, made once.
+    with written_for_now(merchants.with_features(RawTables(spark, source_dir).transactions), "described") as described:
+        result = warehouse.write(merchants.categorized(described, merchants.train_categories(described)), "categorized_transactions")
     warehouse.write(merchants.held_out_accuracy(result), "category_model_metrics", namespace="audit")
     return result
 
